@@ -17,6 +17,7 @@ from earmark.sources.scratch import materialize
 DAY = "day"
 START = "start_date"
 END = "end_date"
+LAST_DAY = "last_day"
 
 _BUCKET_DAYS = 64
 
@@ -29,7 +30,7 @@ def range_totals(ranges: DataFrame, events: DataFrame, keys: Sequence[str], meas
     """
     daily = events.groupBy(*keys, DAY).agg(*_sums(measures))
     totals = _sweep(_spans(ranges, keys), daily, keys, {name: (name, name) for name in measures})
-    return _attach(ranges, totals, keys, measures)
+    return _attach(ranges, totals, keys, measures).drop(LAST_DAY)
 
 
 def range_totals_with_distinct(
@@ -41,7 +42,7 @@ def range_totals_with_distinct(
     count_as: str,
     weight: str | None = None,
 ) -> DataFrame:
-    """``range_totals`` plus the exact number of distinct ``item`` values inside each range.
+    """``range_totals`` plus the exact number of distinct ``item`` values inside each range, and its ``last_day``.
 
     The items inside a range are those first seen by its end, less those last seen before its
     start, less the few that occur before and after the range but skip it. The first two are
@@ -169,7 +170,9 @@ def _sweep(
         F.when(is_end, F.sum(added).over(so_far)).otherwise(-F.sum(removed).over(so_far)).alias(name)
         for name, (added, removed) in differences.items()
     ]
-    return timeline.select(*keys, START, END, *readings).where(F.col(START).isNotNull())
+    latest_event = F.max(F.when(is_end.isNull(), F.col(DAY))).over(so_far)
+    last_day = F.when(latest_event >= F.col(START), latest_event).alias(LAST_DAY)
+    return timeline.select(*keys, START, END, *readings, last_day).where(F.col(START).isNotNull())
 
 
 def _spans_inside_gaps(spans: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -183,6 +186,6 @@ def _spans_inside_gaps(spans: DataFrame, daily: DataFrame, keys: Sequence[str])
 
 def _attach(ranges: DataFrame, parts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     span = [*keys, START, END]
-    totals = parts.groupBy(*span).agg(*_sums(measures))
+    totals = parts.groupBy(*span).agg(*_sums(measures), F.max(LAST_DAY).alias(LAST_DAY))
     zero_filled = {name: F.coalesce(name, F.lit(0)) for name in measures}
     return lookup(ranges, totals, span, nulls_match=True).withColumns(zero_filled)

@@ -25,5 +25,6 @@ SELECT * EXCLUDE (piece, days, numbers),
             apo_location DESC NULLS LAST, quantity DESC NULLS LAST, reason_code DESC NULLS LAST,
             reason_code_descript DESC NULLS LAST, date_from DESC NULLS LAST, date_to DESC NULLS LAST,
             account_number DESC NULLS LAST, requestor_for_fixed DESC NULLS LAST, fixreq_comments_note DESC NULLS LAST
-    ) = 1 AS is_current
+    ) AS version_age,
+    version_age = 1 AS is_current
 FROM readings

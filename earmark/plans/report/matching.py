@@ -5,14 +5,14 @@ its account, or by the account itself. Level and key are ordinary columns on bot
 pass over the order lines serves all three.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.decimals import QUANTITY
 from earmark.operators.joins import lookup
-from earmark.operators.ranges import DAY, range_totals_with_distinct, within_reach
+from earmark.operators.ranges import DAY, LAST_DAY, range_totals_with_distinct, within_reach
 from earmark.plans.report.commitments import parse
 from earmark.plans.report.sales import sold_and_missed
 from earmark.scope import DEFAULT_SCOPE, Scope
@@ -25,6 +25,10 @@ PLANT_LEVEL = "MAT_PLANT"
 # The column that each level compares, from the narrowest level to the widest.
 LEVEL_COLUMNS = {ACCOUNT_LEVEL: "sold_to", TRACK_LEVEL: "track_code", PLANT_LEVEL: "plant"}
 
+# No commitment is matched by its material alone, but analyses compare against that.
+MATERIAL_LEVEL = "MATERIAL"
+ALL_LEVELS = {**LEVEL_COLUMNS, MATERIAL_LEVEL: "material"}
+
 MATCH_KEY = ["material", "sale_level_flag", "match_key"]
 
 
@@ -81,25 +85,20 @@ def with_match_level(commitments: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
-def level_keys(keys: dict[str, Column]) -> Column:
-    """A generator of one ``(sale_level_flag, match_key)`` row per level."""
-    pairs = (F.struct(F.lit(level).alias("sale_level_flag"), key.alias("match_key")) for level, key in keys.items())
-    return F.inline(F.array(*pairs))
+def level_keys(keys: Mapping[str, str]) -> Column:
+    """A generator of one ``(sale_level_flag, match_key)`` row per level, from the column named for it."""
+    pairs = ", ".join(f"'{level}', {column}" for level, column in keys.items())
+    return F.expr(f"stack({len(keys)}, {pairs}) AS (sale_level_flag, match_key)")
 
 
-def keyed_sales(lines: DataFrame, levels: Sequence[str] = tuple(LEVEL_COLUMNS)) -> DataFrame:
-    """Each line as a dated event, once for every level at which it has a key."""
-    keys = {level: F.col(LEVEL_COLUMNS[level]) for level in levels}
-    return (
-        lines.where(F.col("material").isNotNull() & F.col("doc_date").isNotNull())
-        .select("*", F.col("doc_date").alias(DAY), level_keys(keys))
+def sales_in_reach(lines: DataFrame, commitments: DataFrame, levels: Mapping[str, str] = LEVEL_COLUMNS) -> DataFrame:
+    """Order lines as dated events, once per level, less most of those that no commitment matches."""
+    events = (
+        lines.where(F.col("material").isNotNull())
+        .select("*", F.col("doc_date").alias(DAY), level_keys(levels))
         .where(F.col("match_key").isNotNull())
     )
-
-
-def sales_in_reach(lines: DataFrame, commitments: DataFrame) -> DataFrame:
-    """``keyed_sales`` less most of those that none of the commitments matches."""
-    return within_reach(keyed_sales(lines), commitments, MATCH_KEY)
+    return within_reach(events, commitments, MATCH_KEY)
 
 
 def with_sales(commitments: DataFrame, lines: DataFrame) -> DataFrame:
@@ -110,4 +109,4 @@ def with_sales(commitments: DataFrame, lines: DataFrame) -> DataFrame:
     quantities = sold_and_missed()
     sales = sales_in_reach(lines, commitments).withColumns(quantities)
     totals = range_totals_with_distinct(commitments, sales, MATCH_KEY, list(quantities), "s_ord_num", "order_count")
-    return totals.withColumns({name: F.col(name).cast(QUANTITY) for name in quantities})
+    return totals.withColumns({name: F.col(name).cast(QUANTITY) for name in quantities}).drop(LAST_DAY)

@@ -28,6 +28,16 @@ def is_accepted() -> Column:
     return F.col("reason_rej").isNull()
 
 
+def is_sale(scope: Scope) -> Column:
+    """Whether an order line is an accepted or a missed sale of the scope."""
+    return (
+        F.col("doc_type").isin(*scope.sales_doc_types)
+        & (F.col("salesorg") == scope.sales_org)
+        & F.col("ship_cond").isin(*scope.shipping_conditions)
+        & (is_accepted() | F.col("reason_rej").isin(*scope.missed_sale_codes))
+    )
+
+
 def sold_and_missed() -> dict[str, Column]:
     """A line's quantity as ``sold_qty`` or as ``missed_qty``, with null for the other."""
     quantity = F.col("cml_or_qty")
@@ -36,17 +46,7 @@ def sold_and_missed() -> dict[str, Column]:
 
 def sale_lines(warehouse: Warehouse) -> DataFrame:
     """The accepted and missed order lines of any date."""
-    scope = warehouse.scope
-    return (
-        warehouse.table("order_lines")
-        .where(
-            F.col("doc_type").isin(*scope.sales_doc_types)
-            & (F.col("salesorg") == scope.sales_org)
-            & F.col("ship_cond").isin(*scope.shipping_conditions)
-            & (is_accepted() | F.col("reason_rej").isin(*scope.missed_sale_codes))
-        )
-        .withColumnRenamed("zzna_cd", "track_code")
-    )
+    return warehouse.table("order_lines").where(is_sale(warehouse.scope)).withColumnRenamed("zzna_cd", "track_code")
 
 
 def accepted_lines(warehouse: Warehouse) -> DataFrame:

@@ -49,9 +49,12 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._committed())
 
+    def labels(self) -> list[str]:
+        """The labels of all completed writes, oldest first."""
+        return [write.label for write in self._committed()]
+
     def has(self, label: str) -> bool:
-        """Whether a write with this label was ever completed."""
-        return any(write.label == label for write in self._committed())
+        return label in self.labels()
 
     def read(self) -> DataFrame:
         return self._scan(self._current())
@@ -64,7 +67,7 @@ class StoredTable:
         self.stage(rows, label, partition_by, is_full=False)()
 
     def stage(
-        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), is_full: bool = True
+        self, rows: DataFrame, label: str = "all", partition_by: Sequence[str] = (), is_full: bool = True
     ) -> Callable[[], None]:
         """Write the rows out of readers' sight and return the call that makes them visible."""
         taken = [Write.at(folder).number for folder in self._files.glob(f"{self.path}/[0-9]*-*-*")]
