@@ -1,4 +1,4 @@
-"""Earmark: Spark jobs that judge stock commitments against the sales that followed them."""
+"""Earmark: Spark jobs that measure stock commitments against the sales that followed them."""
 
 from earmark.scope import Scope
 from earmark.sources.warehouse import Warehouse

@@ -11,7 +11,8 @@ SECONDS_PER_DAY = 86_400
 
 def compact_date(text: Column) -> Column:
     """The date that exactly eight digits spell as ``yyyyMMdd``, or null."""
-    return F.when(text.rlike(r"^(?!0000)[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(r"^(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
 def span_steps(start: Column, end: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark.operators.joins import lookup
-from earmark.sources.scratch import materialize_counting
+from earmark.sources.scratch import materialize
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def ancestors(parents: DataFrame) -> DataFrame:
     walks, reach = first_steps.where(F.col("ancestor").isNotNull()), 1
     while True:
         is_farthest = F.col("distance") == reach
-        walks, unfinished = materialize_counting(walks, is_farthest, "ancestors")
-        if not unfinished:
+        walks = materialize(walks, "ancestors")
+        if walks.where(is_farthest).isEmpty():
             return walks
         onward = walks.where(F.col("distance") > 0).withColumnRenamed("node", "via")
         farther = lookup(walks.where(is_farthest).selectExpr("node", "ancestor AS via"), onward, "via", "inner")
@@ -47,9 +47,9 @@ def fold_to_root(forest: DataFrame, node: str, parent: str, fold: Mapping[str, C
     rows = forest.withColumn("_next", F.col(parent))
     finished: list[DataFrame] = []
     while True:
-        rows, unfinished = materialize_counting(rows, is_unfinished, "paths")
+        rows = materialize(rows, "paths")
         everything = reduce(DataFrame.unionByName, finished, rows)
-        if not unfinished:
+        if rows.where(is_unfinished).isEmpty():
             return everything.drop("_next")
         finished.append(rows.where(~is_unfinished))
         above = everything.selectExpr(f"{node} AS _next", *(f"{name} AS above_{name}" for name in [*fold, "_next"]))
@@ -72,8 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     while True:
         links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, remaining = materialize_counting(links, F.lit(True), "links")
-        if not remaining:
+        links = materialize(links, "links")
+        if links.isEmpty():
             break
         neighbours = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
         lot = F.struct(F.xxhash64(F.lit(len(renamings)), "neighbour"), "neighbour")

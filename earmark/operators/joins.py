@@ -35,3 +35,12 @@ def lookup(
         conditions.append(where)
     partners = table.withColumn(_KEY_HASH, key_hash).withColumnsRenamed(other)
     return rows.withColumn(_KEY_HASH, key_hash).join(partners, conditions, how).drop(_KEY_HASH, *other.values())
+
+
+def in_new_stage(table: DataFrame) -> DataFrame:
+    """Have a lookup shuffle even while the table is small enough to broadcast.
+
+    Spark fuses a run of broadcast joins into one generated method. Over wide rows that method
+    outgrows the 8,000 bytes that the JVM will compile, and then runs several times slower.
+    """
+    return table.hint("merge")

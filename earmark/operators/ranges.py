@@ -1,79 +1,25 @@
 """Operators between dated events and date ranges that share a key.
 
 Events have a ``day``. Ranges have a ``start_date`` and an ``end_date``, both included. A plain join
-on the key would compare every range with every event of that key. These operators never do, and
-what one task sees of a key is bounded by the calendar, however many rows the key holds.
+on the key would compare every range with every event of that key; these operators do not.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earmark.operators.joins import lookup
-from earmark.sources.scratch import materialize
 
 DAY = "day"
 START = "start_date"
 END = "end_date"
-LAST_DAY = "last_day"
 
-_BUCKET_DAYS = 64
-
-
-def range_totals(ranges: DataFrame, events: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Add to every range the sum of each measure over the events inside it, 0 without any.
-
-    A sum over a range is the key's running total at the range's end less the one before its start.
-    A null key is a key of its own.
-    """
-    daily = events.groupBy(*keys, DAY).agg(*_sums(measures))
-    totals = _sweep(_spans(ranges, keys), daily, keys, {name: (name, name) for name in measures})
-    return _attach(ranges, totals, keys, measures).drop(LAST_DAY)
-
-
-def range_totals_with_distinct(
-    ranges: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    item: str,
-    count_as: str,
-    weight: str | None = None,
-) -> DataFrame:
-    """``range_totals`` plus the exact number of distinct ``item`` values inside each range, and its ``last_day``.
-
-    The items inside a range are those first seen by its end, less those last seen before its
-    start, less the few that occur before and after the range but skip it. The first two are
-    running totals. Only the gaps between an item's days are ever joined to ranges.
+# Up to this many ranges, their reach is broadcast. At 16 bytes of data each, that is under 200 MB in memory.
+MAX_BROADCAST_RANGES = 3_000_000
 
-    With ``weight``, the events of each weight form a set of their own whose items count that much,
-    so weights of +1 and -1 give the difference between two sets in one pass.
-    """
-    identity = [*keys, item, *([weight] if weight else [])]
-    unit = F.col(weight) if weight else F.lit(1)
-    by_day = Window.partitionBy(*identity).orderBy(DAY)
-    visits = (
-        events.where(F.col(DAY).isNotNull())
-        .groupBy(*identity, DAY)
-        .agg(*_sums(measures))
-        .withColumns({"_is_first": F.lag(DAY).over(by_day).isNull(), "_next_day": F.lead(DAY).over(by_day)})
-    )
-    daily = materialize(
-        visits.groupBy(*keys, DAY, "_next_day").agg(
-            *_sums(measures),
-            F.sum(F.when(F.col("_is_first"), unit)).alias("_first_seen"),
-            F.sum(F.when(F.col("_next_day").isNull(), unit)).alias("_last_seen"),
-            F.sum(unit).alias("_seen"),
-        ),
-        "daily-events",
-    )
-    spans = _spans(ranges, keys)
-    differences = {name: (name, name) for name in measures} | {count_as: ("_first_seen", "_last_seen")}
-    skipping = _spans_inside_gaps(spans, daily, keys).select(*keys, START, END, (-F.col("_seen")).alias(count_as))
-    totals = _sweep(spans, daily, keys, differences).unionByName(skipping, allowMissingColumns=True)
-    return _attach(ranges, totals, keys, [*measures, count_as])
+_BUCKET_DAYS = 64
 
 
 def range_join(
@@ -85,107 +31,61 @@ def range_join(
     the number of pairs returned. Days after ``horizon`` share one bucket, which keeps open-ended
     ranges cheap; the horizon never changes the result.
     """
-
-    def bucket(day: str) -> Column:
-        return _bucket(F.least(F.col(day), F.lit(horizon)))
-
-    pieces = ranges.where(F.col(START) <= F.col(END)).withColumn(
-        "_bucket", F.explode(F.sequence(bucket(START), bucket(END)))
-    )
-    inside = F.col(DAY).between(F.col(START), F.col(END))
-    return lookup(events.withColumn("_bucket", bucket(DAY)), pieces, [*keys, "_bucket"], how, inside).drop("_bucket")
+    day, first, last = (day_bucket(F.least(name, F.lit(horizon))) for name in (DAY, START, END))
+    pieces = ranges.where(f"{START} <= {END}").withColumn("_bucket", F.explode(F.sequence(first, last)))
+    inside = F.expr(f"{DAY} BETWEEN {START} AND {END}")
+    return lookup(events.withColumn("_bucket", day), pieces, [*keys, "_bucket"], how, inside).drop("_bucket")
 
 
 def within_reach(events: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Thin out events cheaply before they are aggregated, keeping all that some range may contain.
+    """Thin out events before they are shuffled any further, keeping all that some range may contain.
 
-    The test needs only a hash and two dates per key, so it stays small enough for Spark to
-    broadcast long after the ranges themselves have outgrown that.
+    The test needs only a hash and two dates per key, so it can be broadcast long after the ranges
+    themselves have outgrown that. Beyond that size it is a shuffle join, whose hot keys Spark splits.
     """
-    key_hash = F.xxhash64(*keys)
-    reach = ranges.groupBy(key_hash.alias("_reach")).agg(F.min(START).alias("_from"), F.max(END).alias("_to"))
-    inside = F.col(DAY).between(F.col("_from"), F.col("_to"))
-    return lookup(events.withColumn("_reach", key_hash), reach, "_reach", "left_semi", inside).drop("_reach")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    reach = (
+        ranges.groupBy(*keys)
+        .agg(F.min(START).alias("_from"), F.max(END).alias("_to"))
+        .selectExpr(f"{key_hash} AS _reached", "_from", "_to")
+    )
+    if ranges.count() <= MAX_BROADCAST_RANGES:
+        reach = F.broadcast(reach)
+    return events.join(reach, F.expr(f"{key_hash} = _reached AND {DAY} BETWEEN _from AND _to"), "left_semi")
 
 
 def segments(
-    ranges: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], merge_equal: bool = False
+    ranges: DataFrame, keys: Sequence[str], measures: Sequence[str] = (), merge_equal: bool = False
 ) -> DataFrame:
     """Cut each key's ranges into disjoint ranges over which the same ones are in force.
 
     ``range_count`` says how many are, and each measure is summed over them. With ``merge_equal``,
-    neighbours that agree on all of these are returned as one.
+    neighbours that agree on all of these are returned as one. A key has at most one row per day.
     """
-    amounts = {"range_count": F.lit(1), **measures}
-    edges = F.array(
-        F.struct(F.col(START).alias(DAY), *(amount.alias(name) for name, amount in amounts.items())),
-        F.struct(F.date_add(END, 1).alias(DAY), *((-amount).alias(name) for name, amount in amounts.items())),
-    )
+    names = ["range_count", *measures]
+    edges = f"stack(2, {START}, 1, date_add({END}, 1), -1) AS ({DAY}, range_count)"
     changes = (
-        ranges.where(F.col(START) <= F.col(END))
-        .select(*keys, F.inline(edges))
+        ranges.where(f"{START} <= {END}")
+        .selectExpr(*keys, *measures, edges)
+        .withColumns({name: F.expr(f"if(range_count > 0, {name}, -{name})") for name in measures})
         .groupBy(*keys, DAY)
-        .agg(*_sums(amounts))
+        .agg(*sums(names))
     )
     if merge_equal:
-        changes = changes.where(" OR ".join(f"{name} != 0" for name in amounts))
+        changes = changes.where(" OR ".join(f"{name} != 0" for name in names))
     by_day = Window.partitionBy(*keys).orderBy(DAY)
     return changes.select(
         *keys,
         F.col(DAY).alias(START),
         F.date_sub(F.lead(DAY).over(by_day), 1).alias(END),
-        *(F.sum(name).over(by_day).alias(name) for name in amounts),
-    ).where(F.col("range_count") > 0)
+        *(F.sum(name).over(by_day).alias(name) for name in names),
+    ).where("range_count > 0")
 
 
-def _sums(names) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+def sums(names: Iterable[str]) -> list[Column]:
+    """Aggregates that sum each column under its own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
-def _bucket(day: Column) -> Column:
+def day_bucket(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / _BUCKET_DAYS)
-
-
-def _spans(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct date pairs of each key that can contain a day."""
-    return ranges.where(F.col(START) <= F.col(END)).select(*keys, START, END).distinct()
-
-
-def _sweep(
-    spans: DataFrame, daily: DataFrame, keys: Sequence[str], differences: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    """Two rows per span that add up to its totals.
-
-    ``differences`` names, for each total, the daily column that is accumulated through the span's
-    end and the one that is accumulated, negated, up to the day before its start.
-    """
-    edges = F.array(
-        F.struct(F.col(END).alias(DAY), F.lit(True).alias("_is_end")),
-        F.struct(F.date_sub(START, 1).alias(DAY), F.lit(False).alias("_is_end")),
-    )
-    timeline = daily.unionByName(spans.select("*", F.inline(edges)), allowMissingColumns=True)
-    is_end = F.col("_is_end")
-    so_far = Window.partitionBy(*keys).orderBy(DAY)
-    readings = [
-        F.when(is_end, F.sum(added).over(so_far)).otherwise(-F.sum(removed).over(so_far)).alias(name)
-        for name, (added, removed) in differences.items()
-    ]
-    latest_event = F.max(F.when(is_end.isNull(), F.col(DAY))).over(so_far)
-    last_day = F.when(latest_event >= F.col(START), latest_event).alias(LAST_DAY)
-    return timeline.select(*keys, START, END, *readings, last_day).where(F.col(START).isNotNull())
-
-
-def _spans_inside_gaps(spans: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    gaps = daily.where(F.datediff("_next_day", DAY) > 1).withColumn(
-        "_bucket", F.explode(F.sequence(_bucket(F.col(DAY)), _bucket(F.col("_next_day"))))
-    )
-    inside = (F.col(DAY) < F.col(START)) & (F.col(END) < F.col("_next_day"))
-    starts = spans.withColumn("_bucket", _bucket(F.col(START)))
-    return lookup(starts, gaps, [*keys, "_bucket"], "inner", inside, nulls_match=True)
-
-
-def _attach(ranges: DataFrame, parts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    span = [*keys, START, END]
-    totals = parts.groupBy(*span).agg(*_sums(measures), F.max(LAST_DAY).alias(LAST_DAY))
-    zero_filled = {name: F.coalesce(name, F.lit(0)) for name in measures}
-    return lookup(ranges, totals, span, nulls_match=True).withColumns(zero_filled)

@@ -56,10 +56,7 @@ def repeated_key_audit(spark: SparkSession, source: str, scope: Scope = DEFAULT_
 def orphan_key_audit(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per column that points at a master table: the rows that find nothing, and how many would if tidied."""
     warehouse = Warehouse(spark, source, scope)
-    masters = reduce(
-        DataFrame.unionByName,
-        (warehouse.table(table).selectExpr(f"'{table}' AS master", f"{key} AS value") for table, key in MASTER_KEYS.items()),
-    )
+    masters = reduce(DataFrame.unionByName, (_master_values(warehouse, table) for table in MASTER_KEYS))
     exact = masters.distinct().withColumn("is_known", F.lit(True))
     tidied = masters.select("master", _tidied("value")).distinct().withColumn("is_repairable", F.lit(True))
 
@@ -93,6 +90,10 @@ def _variants(rows: DataFrame, table: str, key: str, plant: str | None = None) -
     )
 
 
+def _master_values(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.table(table).select(F.lit(table).alias("master"), F.col(MASTER_KEYS[table]).alias("value"))
+
+
 def _value_counts(warehouse: Warehouse, table: str) -> DataFrame:
     """How often each value occurs in each of the table's foreign keys, from one scan."""
     columns = FOREIGN_KEYS[table]

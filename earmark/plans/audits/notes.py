@@ -60,27 +60,26 @@ def malformed_note_recovery(spark: SparkSession, source: str, scope: Scope = DEF
 
 
 def _read_endings(broken: DataFrame) -> DataFrame:
-    def ending(layout: str, pattern: str) -> Column:
-        groups = enumerate(("quantity", "frequency", "requestor"), start=1)
-        return F.struct(
-            F.lit(layout).alias("layout"),
-            F.regexp_replace(NOTE, pattern, "").alias("text"),
-            *(F.regexp_extract(NOTE, pattern, group).alias(name) for group, name in groups),
-        )
-
-    first_fit = F.coalesce(*(F.when(F.col(NOTE).rlike(regex), ending(name, regex)) for name, regex in LAYOUTS.items()))
+    first_fit = F.coalesce(*(F.when(F.col(NOTE).rlike(pattern), name) for name, pattern in LAYOUTS.items()))
+    patterns = F.map_from_arrays(F.lit(list(LAYOUTS)), F.lit(list(LAYOUTS.values())))
+    groups = enumerate(("quantity", "frequency", "requestor"), start=1)
     # Thousands separators and a unit, as in '1,200ea'.
-    bare_quantity = F.regexp_replace("ending.quantity", r",(?=[0-9]{3})|(?<=[0-9]) *[A-Za-z]{1,3} *\z", "")
-    frequency = whole_number(F.col("ending.frequency"))
-    return broken.withColumn("ending", first_fit).select(
-        "order_guid",
-        NOTE,
-        F.coalesce("ending.layout", F.lit("UNREADABLE")).alias("layout"),
-        F.trim(F.translate("ending.text", NOTE_SEPARATOR, " ")).alias("free_text"),
-        whole_number(bare_quantity).alias("forecast_sale"),
-        F.when(frequency.isin(*FREQUENCY_MONTHS), frequency).alias("typed_frequency"),
-        F.nullif(F.trim("ending.requestor"), F.lit("")).alias("typed_requestor"),
-        _requestor_key("ending.requestor"),
+    bare_quantity = F.regexp_replace("quantity", r",(?=[0-9]{3})|(?<=[0-9]) *[A-Za-z]{1,3} *\z", "")
+    frequency = whole_number(F.col("frequency"))
+    return (
+        broken.select("order_guid", NOTE, first_fit.alias("layout"))
+        .withColumn("pattern", patterns[F.col("layout")])
+        .withColumns({name: F.expr(f"regexp_extract({NOTE}, pattern, {group})") for group, name in groups})
+        .select(
+            "order_guid",
+            NOTE,
+            F.coalesce("layout", F.lit("UNREADABLE")).alias("layout"),
+            F.trim(F.translate(F.regexp_replace(NOTE, F.col("pattern"), ""), NOTE_SEPARATOR, " ")).alias("free_text"),
+            whole_number(bare_quantity).alias("forecast_sale"),
+            F.when(frequency.isin(*FREQUENCY_MONTHS), frequency).alias("typed_frequency"),
+            F.nullif(F.trim("requestor"), F.lit("")).alias("typed_requestor"),
+            _requestor_key("requestor"),
+        )
     )
 
 

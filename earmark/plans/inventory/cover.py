@@ -37,12 +37,12 @@ def stock_transfer_proposals(spark: SparkSession, source: str, scope: Scope = DE
     is_donor, size = F.col("surplus_qty") > 0, F.col("shortfall_qty") + F.col("surplus_qty")
     material = Window.partitionBy("material")
     largest_first = material.orderBy(size.desc(), "plant")
-    end = F.when(is_donor, F.sum("surplus_qty").over(largest_first)).otherwise(F.sum("shortfall_qty").over(largest_first))
+    given, taken = (F.sum(name).over(largest_first) for name in ("surplus_qty", "shortfall_qty"))
     backwards = material.orderBy(F.desc("end"))
     return (
         plant_stock_cover(spark, source, scope)
         .where(size > 0)
-        .withColumn("end", end)
+        .withColumn("end", F.when(is_donor, given).otherwise(taken))
         .select(
             "material",
             F.last(F.when(is_donor, F.col("plant")), ignorenulls=True).over(backwards).alias("from_plant"),

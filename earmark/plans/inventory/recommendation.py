@@ -93,13 +93,14 @@ def _recent_demand(warehouse: Warehouse, windows: DataFrame, policy: HoldingPoli
     )
     usable = warehouse.table("plants").where(F.col("plant").startswith(scope.plant_prefix))
     busiest = F.max(F.struct("quantity", "usable_plant"))
+    dominates = busiest["quantity"] > F.sum("quantity") * policy.move_share
     by_key = (
         lookup(by_plant, usable.selectExpr("plant", "plant AS usable_plant").distinct(), "plant")
         .groupBy(*MATCH_KEY)
         .agg(
             F.sum("quantity").alias("quantity"),
             F.sum("squares").alias("squares"),
-            F.when(busiest["quantity"] > F.sum("quantity") * policy.move_share, busiest["usable_plant"]).alias("main_plant"),
+            F.when(dominates, busiest["usable_plant"]).alias("main_plant"),
         )
     )
     window_days = F.col("sharing") * policy.look_back_days
@@ -159,5 +160,6 @@ def _with_advice(rows: DataFrame, policy: HoldingPolicy) -> DataFrame:
 def _expected_cost(stock: Column, policy: HoldingPolicy) -> Column:
     """The expected cost of shortage and leftovers when holding ``stock``, in unit prices."""
     gap, spread = F.col("mean") - stock, F.col("spread")
-    shortage = F.greatest(gap, F.lit(0.0)) + or_zero(spread * F.log1p(F.exp(-F.try_divide(F.abs(gap), spread))), "double")
+    by_chance = spread * F.log1p(F.exp(-F.try_divide(F.abs(gap), spread)))
+    shortage = F.greatest(gap, F.lit(0.0)) + or_zero(by_chance, "double")
     return policy.lost_margin * shortage + F.col("leftover_cost") * (shortage - gap)

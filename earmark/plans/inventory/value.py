@@ -9,7 +9,7 @@ from earmark.operators.running import running_totals
 from earmark.plans.report.materials import highest_latest_prices
 from earmark.plans.report.sales import trailing_lines
 from earmark.plans.report.stock import is_excess, material_supply
-from earmark.plans.windows.base import current_windows, with_sold_qty
+from earmark.plans.windows.base import current_windows, sold_lines, with_sold_qty
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize
 from earmark.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def excess_stock_value(spark: SparkSession, source: str, scope: Scope = DEFAULT_
     ended = lookup(current_windows(warehouse).where(F.col("end_date") < scope.as_of), excess, "material", "left_semi")
     unsold = F.least(at_least_zero(F.col("held_qty") - F.col("sold_qty")), "held_qty")
     leftovers = (
-        with_sold_qty(materialize(ended, "windows"), warehouse)
+        with_sold_qty(materialize(ended, "windows"), sold_lines(warehouse))
         .groupBy("material")
         .agg(F.count("*").alias("ended_commitments"), F.sum(unsold).alias("unsold_qty"))
     )

@@ -23,14 +23,15 @@ def calibrate(rows: DataFrame, examples: DataFrame) -> DataFrame:
     """
     ratio = F.round(F.least(F.greatest(F.col("actual") / F.col("guess"), F.lit(0.0)), F.lit(MAX_FACTOR)), 2)
     segment = Window.partitionBy("segment")
+    is_upper_half = 2 * F.sum("weight").over(segment.orderBy("factor")) >= F.sum("weight").over(segment)
     factors = materialize(
         examples.where(F.col("guess") > 0)
         .select(F.explode(F.array("segment", F.lit(_OVERALL))).alias("segment"), ratio.alias("factor"), "guess")
         .groupBy("segment", "factor")
         .agg(F.sum("guess").alias("weight"), F.count("*").alias("examples"))
-        .withColumn("is_upper_half", 2 * F.sum("weight").over(segment.orderBy("factor")) >= F.sum("weight").over(segment))
+        .withColumn("upper_factor", F.when(is_upper_half, F.col("factor")))
         .groupBy("segment")
-        .agg(F.min(F.when(F.col("is_upper_half"), F.col("factor"))).alias("factor"), F.sum("examples").alias("examples"))
+        .agg(F.min("upper_factor").alias("factor"), F.sum("examples").alias("examples"))
         .where((F.col("examples") >= MIN_EXAMPLES) | (F.col("segment") == _OVERALL))
         .drop("examples"),
         "factors",

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +23,21 @@ LOOK_BACK_DAYS = 180
 
 def zero_sales_risk(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The probability that a window draws no order at all, from a logistic regression on the ended ones."""
-    cases = _cases(Warehouse(spark, source, scope)).withColumns(
-        {"features": _risk_features(scope), "label": (F.col("line_count") == 0).cast("double")}
+    cases = _cases(Warehouse(spark, source, scope))
+    features, had_no_orders = _risk_features(scope), F.col("line_count") == 0
+    training = cases.where("is_training").select(
+        array_to_vector(F.array(*features)).alias("features"), had_no_orders.cast("double").alias("label")
+    )
+    log_odds = F.lit(0.0)
+    if training.select("label").distinct().count() == 2:
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+        terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist()))
+        log_odds = sum(terms, F.lit(model.intercept))
+    return cases.where("NOT is_training").select(
+        "order_guid",
+        (1 / (1 + F.exp(-log_odds))).alias("risk"),
+        F.when(F.col("end_date") < scope.as_of, had_no_orders).alias("had_no_orders"),
     )
-    training, scored = cases.where("is_training"), cases.where("NOT is_training")
-    if training.select("label").distinct().count() < 2:
-        risk = F.lit(0.5)
-    else:
-        scored = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(scored)
-        risk = vector_to_array(F.col("probability"))[1]
-    outcome = F.when(F.col("end_date") < scope.as_of, F.col("line_count") == 0)
-    return scored.select("order_guid", risk.alias("risk"), outcome.alias("had_no_orders"))
 
 
 def commitment_demand_estimate(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -75,8 +79,8 @@ def _cases(warehouse: Warehouse) -> DataFrame:
     cut_off = F.lit(training_cut_off(scope))
     windows = stored_windows(warehouse)
     known_until = F.least("start_date", cut_off)
-    periods = windows.withColumns({"since": F.date_sub(known_until, LOOK_BACK_DAYS), "until": F.date_sub(known_until, 1)})
-    periods = periods.selectExpr(
+    look_back = {"since": F.date_sub(known_until, LOOK_BACK_DAYS), "until": F.date_sub(known_until, 1)}
+    periods = windows.withColumns(look_back).selectExpr(
         "order_guid",
         "material",
         f"""stack(3,
@@ -86,15 +90,13 @@ def _cases(warehouse: Warehouse) -> DataFrame:
         ) AS (period, sale_level_flag, match_key, start_date, end_date)""",
     )
     is_attributable = F.col("fiscyear") >= scope.first_year
-    totals = with_quantities(
-        periods,
-        sale_lines(warehouse),
-        ALL_LEVELS,
-        quantity=F.col("cml_or_qty"),
-        all_lines=F.lit(1),
-        attributable_quantity=F.when(is_attributable, F.col("cml_or_qty")),
-        attributable_lines=F.when(is_attributable, 1),
-    )
+    measures = {
+        "quantity": F.col("cml_or_qty"),
+        "all_lines": F.lit(1),
+        "attributable_quantity": F.when(is_attributable, F.col("cml_or_qty")),
+        "attributable_lines": F.when(is_attributable, 1),
+    }
+    totals = with_quantities(periods, sale_lines(warehouse), measures, ALL_LEVELS)
     figures = {
         "demand_qty": ("during", "attributable_quantity"),
         "line_count": ("during", "attributable_lines"),
@@ -103,13 +105,13 @@ def _cases(warehouse: Warehouse) -> DataFrame:
         "material_lines": ("material", "all_lines"),
     }
     per_window = totals.groupBy("order_guid").agg(
-        *(F.expr(f"max({total}) FILTER (WHERE period = '{period}') AS {name}") for name, (period, total) in figures.items())
+        *(F.expr(f"max(if(period = '{period}', {total}, NULL)) AS {name}") for name, (period, total) in figures.items())
     )
     cases = windows.join(per_window, "order_guid").withColumn("is_training", F.col("end_date") < cut_off)
     return materialize(cases, "cases")
 
 
-def _risk_features(scope: Scope) -> Column:
+def _risk_features(scope: Scope) -> list[Column]:
     features = [
         *(F.col("reason_code") == reason for reason in scope.reported_reasons),
         F.col("sale_level_flag") == TRACK_LEVEL,
@@ -121,7 +123,7 @@ def _risk_features(scope: Scope) -> Column:
         F.col("material_lines") > 0,
         F.log1p("material_lines"),
     ]
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    return [feature.cast("double") for feature in features]
 
 
 def _days() -> Column:

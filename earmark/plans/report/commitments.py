@@ -13,6 +13,7 @@ from earmark.sources.warehouse import Warehouse
 
 NOTE = "fixreq_comments_note"
 NOTE_SEPARATOR = "_"
+NOTE_PIECES = 4
 
 # Frequency codes that requestors type, and the months over which each promises its quantity.
 FREQUENCY_MONTHS = {6: 6, 12: 12, 26: 6, 52: 12, 255: 9}
@@ -59,11 +60,12 @@ def commitment_expectations(spark: SparkSession, source: str, scope: Scope = DEF
 
 def note_is_well_formed() -> Column:
     """Whether the note has exactly four pieces; false for a null note."""
-    return F.regexp_count(NOTE, F.lit(NOTE_SEPARATOR)).eqNullSafe(3)
+    return F.expr(f"octet_length({NOTE}) - octet_length(replace({NOTE}, '{NOTE_SEPARATOR}')) <=> {NOTE_PIECES - 1}")
 
 
 def note_piece(position: int) -> Column:
-    return F.split_part(NOTE, F.lit(NOTE_SEPARATOR), F.lit(position))
+    """A piece of a well-formed note, counted from 1. It is found from the end, past which the free text lies."""
+    return F.substring_index(F.substring_index(NOTE, NOTE_SEPARATOR, position - NOTE_PIECES - 1), NOTE_SEPARATOR, 1)
 
 
 def is_active() -> Column:
@@ -91,7 +93,8 @@ def in_scope(commitments: DataFrame, scope: Scope, reasons: tuple[int, ...]) ->
         F.col("reason_code").isin(*reasons)
         & F.col("plant").startswith(scope.plant_prefix)
         & note_is_well_formed()
-        & (F.year("start_date") >= scope.first_year)
+        & (F.col("date_from") >= f"{scope.first_year:04d}")  # as text, so that the scan can apply it
+        & F.col("start_date").isNotNull()
     )
 
 

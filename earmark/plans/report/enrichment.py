@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.decimals import QUANTITY, or_zero
-from earmark.operators.joins import lookup
+from earmark.operators.joins import in_new_stage, lookup
 from earmark.plans.report.commitments import EXPECTATION_COLUMNS, parse, with_expectations
 from earmark.plans.report.contacts import CONTACT_COLUMNS, analysts, requestor_name, requestors, sellers
-from earmark.plans.report.matching import MATCH_KEY, customers, with_match_level, with_sales
+from earmark.plans.report.matching import customers, with_match_level, with_sales
 from earmark.plans.report.sales import attributable_lines
 from earmark.plans.report.stock import material_supply, plant_stock
 from earmark.scope import DEFAULT_SCOPE, Scope
@@ -44,7 +44,7 @@ def commitments_enriched(spark: SparkSession, source: str, scope: Scope = DEFAUL
     """Every commitment in scope with its people, plant, customer, stock, trailing demand and matching level."""
     warehouse = Warehouse(spark, source, scope)
     expectations = with_expectations(parse(warehouse.table("commitments"), scope), scope)
-    rows = with_match_level(lookup(expectations, customers(warehouse), "sold_to"), scope)
+    rows = with_match_level(lookup(expectations, in_new_stage(customers(warehouse)), "sold_to"), scope)
     for keys, partner in _repeating_partners(warehouse):
         rows = lookup(rows, partner, keys)
     return _complete(rows, warehouse).select(ENRICHED_COLUMNS)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from earmark.functions.decimals import QUANTITY
 from earmark.operators.joins import lookup
-from earmark.operators.ranges import DAY, LAST_DAY, range_totals_with_distinct, within_reach
+from earmark.operators.range_totals import LAST_DAY, DistinctCount, range_totals
+from earmark.operators.ranges import DAY, within_reach
 from earmark.plans.report.commitments import parse
 from earmark.plans.report.sales import sold_and_missed
 from earmark.scope import DEFAULT_SCOPE, Scope
@@ -98,7 +99,7 @@ def sales_in_reach(lines: DataFrame, commitments: DataFrame, levels: Mapping[str
         .select("*", F.col("doc_date").alias(DAY), level_keys(levels))
         .where(F.col("match_key").isNotNull())
     )
-    return within_reach(events, commitments, MATCH_KEY)
+    return within_reach(events, commitments, ["material", "match_key"])
 
 
 def with_sales(commitments: DataFrame, lines: DataFrame) -> DataFrame:
@@ -108,5 +109,5 @@ def with_sales(commitments: DataFrame, lines: DataFrame) -> DataFrame:
     """
     quantities = sold_and_missed()
     sales = sales_in_reach(lines, commitments).withColumns(quantities)
-    totals = range_totals_with_distinct(commitments, sales, MATCH_KEY, list(quantities), "s_ord_num", "order_count")
+    totals = range_totals(commitments, sales, MATCH_KEY, list(quantities), DistinctCount("s_ord_num", "order_count"))
     return totals.withColumns({name: F.col(name).cast(QUANTITY) for name in quantities}).drop(LAST_DAY)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.dates import STEPS_PER_MONTH, span_steps
 from earmark.functions.decimals import or_zero, quotient, value_at
-from earmark.operators.joins import lookup
+from earmark.operators.joins import in_new_stage, lookup
 from earmark.plans.report.enrichment import ATTRIBUTED_COLUMNS, attribute
 from earmark.plans.report.materials import classify_items, is_discontinued_early, latest_prices
 from earmark.plans.report.stock import excess_indicator
@@ -91,9 +91,9 @@ def commitment_performance(spark: SparkSession, source: str, scope: Scope = DEFA
 
 
 def build_report(warehouse: Warehouse) -> DataFrame:
-    valued = with_value(with_rank(attribute(warehouse)), latest_prices(warehouse), warehouse.scope)
+    materials = lookup(latest_prices(warehouse), classify_items(warehouse.table("item_master")), "material")
     return (
-        lookup(valued, classify_items(warehouse.table("item_master")), "material")
+        with_value(with_rank(attribute(warehouse)), in_new_stage(materials), warehouse.scope)
         .withColumns({"report_date": F.lit(warehouse.scope.as_of), "excess_indicator": excess_indicator()})
         .select(REPORT_COLUMNS)
     )

@@ -24,7 +24,8 @@ REVIEW_LIST_LENGTH = 10
 
 def requestor_scorecard(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """How well requestors keep their promises, with totals for their managers and senior managers."""
-    senior, manager, requestor = line = ["requestor_senior_manager_racfid", "requestor_manager_racfid", "requestor_racfid"]
+    line = ["requestor_senior_manager_racfid", "requestor_manager_racfid", "requestor_racfid"]
+    senior, manager, requestor = line
     level = F.when(F.grouping(manager) == 1, "SENIOR_MANAGER").when(F.grouping(requestor) == 1, "MANAGER")
     rank = F.col("performance_rank")
     counts = {

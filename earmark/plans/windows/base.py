@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from earmark.functions.decimals import LINE_QUANTITY, QUANTITY, at_least_zero
 from earmark.operators.joins import lookup
-from earmark.operators.ranges import DAY, range_totals
+from earmark.operators.range_totals import LAST_DAY, MAX_JOINED_RANGES, range_totals
+from earmark.operators.ranges import DAY
 from earmark.operators.versions import latest_rows
 from earmark.plans.report.commitments import is_active, parse, with_expectations
 from earmark.plans.report.matching import (
@@ -78,16 +79,21 @@ def sold_lines(warehouse: Warehouse) -> DataFrame:
 
 
 def with_quantities(
-    ranges: DataFrame, lines: DataFrame, levels: Mapping[str, str] = LEVEL_COLUMNS, **quantities: Column
+    ranges: DataFrame,
+    lines: DataFrame,
+    quantities: Mapping[str, Column],
+    levels: Mapping[str, str] = LEVEL_COLUMNS,
+    keys: Sequence[str] = MATCH_KEY,
 ) -> DataFrame:
     """Add the named sums over the lines that each range matches. Cheaper than also counting orders."""
     sales = sales_in_reach(lines, ranges, levels).withColumns(quantities)
-    totals = range_totals(ranges, sales, MATCH_KEY, list(quantities))
-    return totals.withColumns({name: F.col(name).cast(QUANTITY) for name in quantities})
+    # Sums are folded before they are shuffled, so more ranges can be joined than when counting orders.
+    totals = range_totals(ranges, sales, keys, list(quantities), max_joined=4 * MAX_JOINED_RANGES)
+    return totals.withColumns({name: F.col(name).cast(QUANTITY) for name in quantities}).drop(LAST_DAY)
 
 
-def with_sold_qty(ranges: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return with_quantities(ranges, sold_lines(warehouse), sold_qty=F.col("cml_or_qty"))
+def with_sold_qty(ranges: DataFrame, lines: DataFrame, levels: Mapping[str, str] = LEVEL_COLUMNS) -> DataFrame:
+    return with_quantities(ranges, lines, {"sold_qty": F.col("cml_or_qty")}, levels)
 
 
 def sales_by_level(lines: DataFrame, windows: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def _pool() -> Column:
 def _sales_that_may_draw(lines: DataFrame, windows: DataFrame, scope: Scope) -> DataFrame:
     sales = sales_by_level(lines, windows).where(F.col("cml_or_qty") > 0)
     matched = (
-        range_join(sales, segments(windows, MATCH_KEY, {"held_qty": F.col("held_qty")}), MATCH_KEY, scope.as_of)
+        range_join(sales, segments(windows, MATCH_KEY, ["held_qty"]), MATCH_KEY, scope.as_of)
         .groupBy("material", *_SALE_ORDER)
         .agg(
             F.max("cml_or_qty").cast(QUANTITY).alias("quantity"),

@@ -39,7 +39,8 @@ def demand_coverage(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCO
         .agg(total(quantity).alias("demand_qty"))
         .join(covered, "material", "left")
         .withColumns({name: or_zero(name) for name in ("covered_qty", "shared_qty", "overcounted_qty")})
-        .withColumns({"max_claims": or_zero("max_claims", "bigint"), "covered_share": share("covered_qty", "demand_qty")})
+        .withColumn("max_claims", or_zero("max_claims", "bigint"))
+        .withColumn("covered_share", share("covered_qty", "demand_qty"))
     )
 
 
@@ -90,7 +91,7 @@ def commitment_candidates(spark: SparkSession, source: str, scope: Scope = DEFAU
     )
     purchases = materialize(lookup(sales, regulars, buyer, "inner"), "purchases")
 
-    covered = range_join(sales_in_reach(purchases, windows), segments(windows, MATCH_KEY, {}), MATCH_KEY, scope.as_of)
+    covered = range_join(sales_in_reach(purchases, windows), segments(windows, MATCH_KEY), MATCH_KEY, scope.as_of)
     main_plants = (
         purchases.where(F.col("plant").isNotNull())
         .groupBy(*buyer, "plant")
@@ -113,7 +114,7 @@ def commitment_candidates(spark: SparkSession, source: str, scope: Scope = DEFAU
 def _claimed(sales: DataFrame, windows: DataFrame, scope: Scope) -> DataFrame:
     """Each sale that any window matches, once, with the number of windows as ``claims``."""
     return (
-        range_join(sales, segments(windows, MATCH_KEY, {}), MATCH_KEY, scope.as_of)
+        range_join(sales, segments(windows, MATCH_KEY), MATCH_KEY, scope.as_of)
         .groupBy(*SALE_GRAIN)
         .agg(F.max("cml_or_qty").alias("cml_or_qty"), F.sum("range_count").alias("claims"))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from earmark.functions.decimals import MONEY, QUANTITY, or_zero, share, total, value_at
 from earmark.operators.joins import lookup
-from earmark.operators.ranges import DAY, range_join, range_totals
+from earmark.operators.range_totals import range_totals
+from earmark.operators.ranges import DAY, range_join
 from earmark.operators.running import running_totals
 from earmark.plans.report.matching import (
     ACCOUNT_LEVEL,
@@ -23,7 +24,7 @@ from earmark.plans.report.matching import (
 )
 from earmark.plans.report.materials import snapshots, unit_price
 from earmark.plans.report.sales import SALE_GRAIN, attributable_lines, sold_and_missed
-from earmark.plans.windows.base import sales_by_level, sold_lines, stored_windows, with_quantities
+from earmark.plans.windows.base import sales_by_level, sold_lines, stored_windows, with_sold_qty
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize
 from earmark.sources.warehouse import Warehouse
@@ -82,7 +83,7 @@ def attribution_level_comparison(spark: SparkSession, source: str, scope: Scope
         .where(F.col("match_key").isNotNull())
     )
     return (
-        with_quantities(variants, sold_lines(warehouse), ALL_LEVELS, sold_qty=F.col("cml_or_qty"))
+        with_sold_qty(variants, sold_lines(warehouse), ALL_LEVELS)
         .groupBy("order_guid", "own_level")
         .agg(*(F.max(F.when(level == key, F.col("sold_qty"))).alias(name) for key, name in shown_as.items()))
         .withColumnRenamed("own_level", "sale_level_flag")

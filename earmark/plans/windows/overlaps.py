@@ -43,7 +43,7 @@ def held_quantity_timeline(spark: SparkSession, source: str, scope: Scope = DEFA
     """The quantity of each material held at each plant over time, one row per unchanged stretch, with its peaks."""
     place = ["material", "plant"]
     held = F.col("held_qty")
-    stretches = segments(current_windows(Warehouse(spark, source, scope)), place, {"held_qty": held}, merge_equal=True)
+    stretches = segments(current_windows(Warehouse(spark, source, scope)), place, ["held_qty"], merge_equal=True)
     return stretches.select(
         *place,
         F.col("start_date").alias("from_date"),

@@ -8,7 +8,7 @@ from earmark.operators.ranges import DAY, range_join, segments
 from earmark.plans.report.commitments import expected_between
 from earmark.plans.report.matching import MATCH_KEY
 from earmark.plans.report.sales import accepted_lines, attributable_lines, sold_and_missed
-from earmark.plans.windows.base import stored_windows, with_quantities, with_sold_qty
+from earmark.plans.windows.base import sold_lines, stored_windows, with_quantities, with_sold_qty
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.warehouse import Warehouse
 
@@ -37,7 +37,8 @@ def commitment_monthly_progress(spark: SparkSession, source: str, scope: Scope =
         )
     )
     so_far = Window.partitionBy("order_guid").orderBy("month_start")
-    return with_quantities(months, attributable_lines(warehouse), **sold_and_missed()).select(
+    lines = attributable_lines(warehouse).withColumn("month_start", F.trunc("doc_date", "month"))
+    return with_quantities(months, lines, sold_and_missed(), keys=[*MATCH_KEY, "month_start"]).select(
         "order_guid",
         "month_start",
         "sold_qty",
@@ -62,7 +63,7 @@ def cohort_sell_through(spark: SparkSession, source: str, scope: Scope = DEFAULT
         .withColumn("end_date", F.least("end_date", cut_off))
     )
     return (
-        with_sold_qty(aged, warehouse)
+        with_sold_qty(aged, sold_lines(warehouse))
         .groupBy(F.trunc("start_date", "quarter").alias("cohort_start"), "reason_code", "age_days")
         .agg(
             F.count("*").alias("commitment_count"),
@@ -87,9 +88,9 @@ def expiring_commitments(spark: SparkSession, source: str, scope: Scope = DEFAUL
 
     days_gone, sold = F.datediff(as_of, "start_date") + 1, F.col("sold_qty")
     left = quotient((F.col("held_qty") - sold) * days_gone - sold * F.col("days_left"), days_gone, 3)
-    projected = with_sold_qty(elapsed, warehouse).withColumn("projected_left_qty", at_least_zero(left))
+    projected = with_sold_qty(elapsed, sold_lines(warehouse)).withColumn("projected_left_qty", at_least_zero(left))
 
-    covered = segments(windows, MATCH_KEY, {})
+    covered = segments(windows, MATCH_KEY)
     return range_join(projected.drop("start_date", "end_date"), covered, MATCH_KEY, scope.as_of, "left").select(
         "order_guid",
         "material",
@@ -123,7 +124,7 @@ def commitment_sales_uplift(spark: SparkSession, source: str, scope: Scope = DEF
     before, during = F.col("before_qty"), F.col("during_qty")
     uplift = quotient(during * BASELINE_DAYS - before * F.col("during_days"), F.lit(BASELINE_DAYS), 3)
     return (
-        with_quantities(periods, accepted_lines(warehouse), sold_qty=F.col("cml_or_qty"))
+        with_sold_qty(periods, accepted_lines(warehouse))
         .groupBy("order_guid")
         .agg(
             total("sold_qty", where=is_before).alias("before_qty"),

@@ -36,7 +36,7 @@ def _outcomes(warehouse: Warehouse) -> DataFrame:
     )
     # A promise too large to multiply is larger than any demand.
     failed = F.coalesce(demand < F.try_multiply(promised, F.lit(KEPT_SHARE)), F.lit(True))
-    return with_quantities(ended, attributable_lines(warehouse), demand_qty=F.col("cml_or_qty")).select(
+    return with_quantities(ended, attributable_lines(warehouse), {"demand_qty": F.col("cml_or_qty")}).select(
         *_CUSTOMER,
         "order_guid",
         "end_date",

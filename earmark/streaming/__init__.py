@@ -1,7 +1,9 @@
 """Structured Streaming jobs.
 
-Each job takes streaming DataFrames and an ``output`` folder, processes whatever has arrived, and
-returns its stored result. Its checkpoint lies in the same folder, so calling it again, after more
-arrivals or after a crash, carries on without losing or repeating a row. The ``stream_*`` functions
-start a job from history by replaying a source table through it.
+A job takes a warehouse in which some tables are streams, and an ``output`` folder. It processes
+whatever has arrived and returns its stored result. Its checkpoint lies in the same folder, so calling
+it again, after more arrivals or after a crash, carries on without losing or repeating a row.
+
+The ``stream_*`` queries replay stored source tables through a job, to show what it would have made
+of that history. ``live`` runs the same jobs on landing folders.
 """

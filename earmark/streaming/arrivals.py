@@ -1,55 +1,72 @@
 """Reading landing folders as streams, replaying history into them, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from earmark.plans.windows.base import current_windows
 from earmark.sources.schemas import SCHEMAS
 from earmark.sources.scratch import scratch_folder
+from earmark.sources.tables import StoredTable
 from earmark.sources.warehouse import Warehouse
 
+Job = Callable[[Warehouse, str], DataFrame]
+
+ARRIVAL_COLUMNS = {"order_lines": "loaded_at", "commitments": "loaded_at", "material_weeks": "week_of"}
 REPLAY_DELIVERIES = 3
 
 
-def read_arrivals(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of a source table that appear in a folder, as a stream with the declared schema."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(landing)
+def read_arrivals(warehouse: Warehouse, landing: str, tables: Sequence[str]) -> Warehouse:
+    """The warehouse with each of the tables replaced by the stream of Parquet files in ``<landing>/<table>``."""
+    reader = warehouse.spark.readStream
+    return warehouse.with_tables(**{name: reader.schema(SCHEMAS[name]).parquet(f"{landing}/{name}") for name in tables})
 
 
-def replay(
-    warehouse: Warehouse, table: str, arrival: str = "loaded_at", deliveries: int = REPLAY_DELIVERIES
-) -> Iterator[DataFrame]:
-    """Land a table in deliveries of similar size, oldest first, and yield the stream of them after each.
+def replay(job: Job, warehouse: Warehouse, tables: Sequence[str], deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
+    """Land the tables in deliveries of similar size, oldest first, and resume the job after each."""
+    folder = scratch_folder(warehouse.spark, "replay")
+    slices = {name: _slices(warehouse.table(name), ARRIVAL_COLUMNS[name], deliveries) for name in tables}
+    for number in range(deliveries):
+        for name in tables:
+            slices[name][number].write.mode("append").parquet(f"{folder}/landing/{name}")
+        result = job(read_arrivals(warehouse, f"{folder}/landing", tables), f"{folder}/output")
+    return result
 
-    Rows with the same ``arrival`` value are always delivered together.
-    """
-    rows, moment = warehouse.table(table), F.col(arrival)
-    landing = scratch_folder(warehouse.spark, f"landing-{table}")
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    # Microseconds since the epoch, because a Python datetime would pass through the local time zone.
-    (quantiles,) = rows.select(F.percentile_approx(F.unix_micros(moment.cast("timestamp")), shares, 100)).first()
-    kind = rows.schema[arrival].dataType
-    cuts = [F.timestamp_micros(F.lit(micros)).cast(kind) for micros in (quantiles or [0] * deliveries)[:-1]]
-    for delivered, due in pairwise([F.lit(False), *(moment <= cut for cut in cuts), F.lit(True)]):
-        rows.where(due & ~delivered).write.mode("append").parquet(landing)
-        yield read_arrivals(warehouse.spark, landing, table)
+
+def standing_windows(warehouse: Warehouse, output: str) -> DataFrame:
+    """The windows as they were when the job first ran. Its stored totals are only valid for those."""
+    table = StoredTable(warehouse.spark, f"{output}/windows")
+    if not table.exists():
+        table.replace(current_windows(warehouse))
+    return table.read()
 
 
 def for_each_batch(stream: DataFrame, output: str, apply: Callable[[DataFrame, str], None]) -> None:
     """Call ``apply`` with each new batch and a label that stays the same if the batch has to be repeated."""
-    _catch_up(stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}")), output)
+    _run_until_caught_up(stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}")), output)
 
 
 def append_once(stream: DataFrame, output: str, table: str) -> DataFrame:
     """Append the stream's new rows to a Parquet table through Spark's exactly-once file sink, and read it."""
     folder = f"{output}/{table}"
-    _catch_up(stream.writeStream.format("parquet").option("path", folder), output)
+    _run_until_caught_up(stream.writeStream.format("parquet").option("path", folder), output)
     return stream.sparkSession.read.schema(stream.schema).parquet(folder)
 
 
-def _catch_up(writer: DataStreamWriter, output: str) -> None:
+def _slices(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """Consecutive parts of the rows. Rows that arrived at the same moment stay together."""
+    moment = F.col(arrival)
+    shares = [number / count for number in range(1, count + 1)]
+    # Microseconds since the epoch, because a Python datetime would pass through the local time zone.
+    (quantiles,) = rows.select(F.percentile_approx(F.unix_micros(moment.cast("timestamp")), shares, 100)).first()
+    kind = rows.schema[arrival].dataType
+    cuts = [F.timestamp_micros(F.lit(micros)).cast(kind) for micros in (quantiles or [0] * count)[:-1]]
+    limits = [F.lit(False), *(moment <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(due & ~delivered) for delivered, due in pairwise(limits)]
+
+
+def _run_until_caught_up(writer: DataStreamWriter, output: str) -> None:
     writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()

@@ -5,36 +5,32 @@ from pyspark.sql import functions as F
 
 from earmark.functions.decimals import total
 from earmark.operators.joins import lookup
-from earmark.operators.ranges import DAY, LAST_DAY, range_totals_with_distinct
+from earmark.operators.range_totals import LAST_DAY, DistinctCount, range_totals
+from earmark.operators.ranges import DAY
 from earmark.plans.report.matching import MATCH_KEY, sales_in_reach
 from earmark.plans.report.sales import attributable_lines, sold_and_missed
-from earmark.plans.windows.base import stored_windows, windows_near
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.scratch import scratch_folder
 from earmark.sources.tables import MergedTable, StoredTable
 from earmark.sources.warehouse import Warehouse
-from earmark.streaming.arrivals import for_each_batch, replay
+from earmark.streaming.arrivals import for_each_batch, replay, standing_windows
 
 _ORDER = [*MATCH_KEY, "s_ord_num"]
 
 
 def stream_attributed_sales(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Replay the order lines into each window's sold quantity, missed quantity, order count and last sale."""
-    warehouse = Warehouse(spark, source, scope)
-    windows, output = stored_windows(warehouse), scratch_folder(spark, "attribution")
-    for lines in replay(warehouse, "order_lines"):
-        totals = keep_window_sales(attributable_lines(warehouse.with_tables(order_lines=lines)), windows, output)
-    return totals
+    return replay(keep_window_sales, Warehouse(spark, source, scope), ["order_lines"])
 
 
-def keep_window_sales(sales: DataFrame, windows: DataFrame, output: str) -> DataFrame:
-    """Add a stream of ``attributable_lines`` to the stored totals of fixed windows.
+def keep_window_sales(warehouse: Warehouse, output: str) -> DataFrame:
+    """Add arriving order lines to the stored totals of fixed windows.
 
     An order must count once even if its lines arrive months apart, so a ledger records the days on
     which each order was seen. It grows with the sales, not with the windows that each sale matches.
     """
-    ledger = StoredTable(sales.sparkSession, f"{output}/order_days")
-    totals = MergedTable(sales.sparkSession, f"{output}/window_sales", _add_up)
+    windows = standing_windows(warehouse, output)
+    ledger = StoredTable(warehouse.spark, f"{output}/order_days")
+    totals = MergedTable(warehouse.spark, f"{output}/window_sales", _add_up)
 
     def apply(batch: DataFrame, label: str) -> None:
         quantities = (F.sum(quantity).alias(name) for name, quantity in sold_and_missed().items())
@@ -43,7 +39,7 @@ def keep_window_sales(sales: DataFrame, windows: DataFrame, output: str) -> Data
         known, is_new = ledger.read(), F.col("batch") == label
         totals.merge(_add_up(_gains(windows, known.where(is_new), known.where(~is_new))), label)
 
-    for_each_batch(sales, output, apply)
+    for_each_batch(attributable_lines(warehouse), output, apply)
     return totals.read()
 
 
@@ -51,9 +47,8 @@ def _gains(windows: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
     """What a batch adds to each window: its orders counted on all their days, less on their earlier days alone."""
     earlier = lookup(old.select(*_ORDER, DAY), new, _ORDER, "left_semi").withColumn("weight", F.explode(F.lit([1, -1])))
     events = new.withColumn("weight", F.lit(1)).unionByName(earlier, allowMissingColumns=True)
-    gains = range_totals_with_distinct(
-        windows_near(windows, new), events, MATCH_KEY, ["sold_qty", "missed_qty"], "s_ord_num", "order_count", "weight"
-    )
+    orders = DistinctCount("s_ord_num", "order_count", "weight")
+    gains = range_totals(windows, events, MATCH_KEY, ["sold_qty", "missed_qty"], orders)
     return gains.where(F.col(LAST_DAY).isNotNull()).withColumnRenamed(LAST_DAY, "last_sale_date")
 
 

@@ -7,7 +7,6 @@ from earmark.plans.report.commitments import in_scope
 from earmark.plans.report.errors import build_error_report
 from earmark.plans.report.sales import is_accepted, is_sale
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.scratch import scratch_folder
 from earmark.sources.warehouse import Warehouse
 from earmark.streaming.arrivals import append_once, replay
 
@@ -22,46 +21,41 @@ JOIN_SALTS = 16
 
 def stream_commitment_errors(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Replay the commitments and write each missing account, unknown account and early discontinuation once."""
-    warehouse, output = Warehouse(spark, source, scope), scratch_folder(spark, "errors")
-    for commitments in replay(warehouse, "commitments"):
-        errors = flag_errors(commitments, warehouse, output)
-    return errors
+    return replay(flag_errors, Warehouse(spark, source, scope), ["commitments"])
 
 
 def stream_early_orders(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Replay commitments and order lines, pairing each commitment with its account's orders of the next 30 days."""
-    warehouse, output = Warehouse(spark, source, scope), scratch_folder(spark, "early-orders")
-    for commitments, lines in zip(replay(warehouse, "commitments"), replay(warehouse, "order_lines"), strict=True):
-        pairs = pair_early_orders(commitments, lines, scope, output)
-    return pairs
+    return replay(pair_early_orders, Warehouse(spark, source, scope), ["commitments", "order_lines"])
 
 
-def flag_errors(commitments: DataFrame, warehouse: Warehouse, output: str) -> DataFrame:
+def flag_errors(warehouse: Warehouse, output: str) -> DataFrame:
     """Run the error report on a stream. Its state is the findings written so far, which never expire."""
-    return append_once(build_error_report(warehouse.with_tables(commitments=commitments)), output, "commitment_errors")
+    return append_once(build_error_report(warehouse), output, "commitment_errors")
 
 
-def pair_early_orders(
-    commitments: DataFrame, lines: DataFrame, scope: Scope, output: str, salts: int = JOIN_SALTS
-) -> DataFrame:
+def pair_early_orders(warehouse: Warehouse, output: str, salts: int = JOIN_SALTS) -> DataFrame:
     """Join two streams, each in ``loaded_at`` order. ``salts`` must stay the same for the life of the output.
 
     The watermark follows the slower stream, so either may run ahead, and rows leave the join's state
     once nothing can pair with them any more. The pairs are remembered for good, because a later
     version of a commitment can meet a later version of the same line.
     """
-    promises = _distinct_arrivals(
-        in_scope(commitments, scope, scope.account_reasons).withColumnRenamed("account_number", "sold_to"), "order_guid"
-    ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    orders = _distinct_arrivals(lines.where(is_sale(scope) & is_accepted()), "s_ord_num", "s_ord_item").withColumn(
-        "salt", F.pmod(F.hash("s_ord_num", "s_ord_item"), salts)
-    )
+    scope = warehouse.scope
+    commitments = in_scope(warehouse.table("commitments"), scope, scope.account_reasons)
+    lines = warehouse.table("order_lines").where(is_sale(scope) & is_accepted())
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
+    own_salt = F.pmod(F.hash("s_ord_num", "s_ord_item"), salts).alias("salt")
+    promises = _distinct_arrivals(commitments.withColumnRenamed("account_number", "sold_to"), "order_guid")
+    promises = promises.select("*", every_salt)
+    orders = _distinct_arrivals(lines, "s_ord_num", "s_ord_item").select("*", own_salt)
+    # Unlike an interval literal, make_interval keeps hours exact across a change of daylight saving time.
     pairs = promises.alias("promise").join(
         orders.alias("line"),
         F.expr(
             "line.material = promise.material AND line.sold_to = promise.sold_to AND line.salt = promise.salt"
             " AND line.loaded_at >= promise.loaded_at"
-            f" AND line.loaded_at <= promise.loaded_at + INTERVAL {EARLY_ORDER_HOURS} HOURS"
+            f" AND line.loaded_at <= promise.loaded_at + make_interval(0, 0, 0, 0, {EARLY_ORDER_HOURS})"
         ),
     )
     distinct_pairs = pairs.select("order_guid", "s_ord_num", "s_ord_item", "line.material", "line.sold_to").distinct()

@@ -5,31 +5,26 @@ from pyspark.sql import functions as F
 
 from earmark.operators.joins import lookup
 from earmark.operators.versions import latest_rows
-from earmark.plans.report.materials import is_discontinued, is_soon_after_start
-from earmark.plans.windows.base import stored_windows
+from earmark.plans.report.materials import is_discontinued, is_soon_after_start, snapshots
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.scratch import scratch_folder
 from earmark.sources.tables import MergedTable, StoredTable
 from earmark.sources.warehouse import Warehouse
-from earmark.streaming.arrivals import for_each_batch, replay
+from earmark.streaming.arrivals import for_each_batch, replay, standing_windows
 
 
 def stream_discontinuation_alerts(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Replay the weekly snapshots and alert on running and future windows whenever their material turns discontinued."""
-    warehouse = Warehouse(spark, source, scope)
-    windows, output = stored_windows(warehouse), scratch_folder(spark, "discontinuations")
-    for snapshots in replay(warehouse, "material_weeks", arrival="week_of"):
-        alerts = alert_on_discontinuation(snapshots, windows, scope, output)
-    return alerts
+    """Replay the weekly snapshots and alert on running and future windows whose material turns discontinued."""
+    return replay(alert_on_discontinuation, Warehouse(spark, source, scope), ["material_weeks"])
 
 
-def alert_on_discontinuation(snapshots: DataFrame, windows: DataFrame, scope: Scope, output: str) -> DataFrame:
+def alert_on_discontinuation(warehouse: Warehouse, output: str) -> DataFrame:
     """Watch fixed windows against a stream of whole snapshots, oldest first.
 
     A material turns when it is discontinued but was not in the last snapshot that listed it.
     """
-    alerts = StoredTable(snapshots.sparkSession, f"{output}/discontinuation_alerts")
-    last_statuses = MergedTable(snapshots.sparkSession, f"{output}/last_statuses", _latest_statuses)
+    scope, windows = warehouse.scope, standing_windows(warehouse, output)
+    alerts = StoredTable(warehouse.spark, f"{output}/discontinuation_alerts")
+    last_statuses = MergedTable(warehouse.spark, f"{output}/last_statuses", _latest_statuses)
     discontinued = is_discontinued("dchain_sales_status", scope).eqNullSafe(True)
 
     def apply(batch: DataFrame, label: str) -> None:
@@ -43,7 +38,7 @@ def alert_on_discontinuation(snapshots: DataFrame, windows: DataFrame, scope: Sc
             alerts.put(_alerts(known, windows, scope), label)
         last_statuses.merge(_latest_statuses(statuses), label)
 
-    for_each_batch(snapshots.where(F.col("sales_org") == scope.sales_org), output, apply)
+    for_each_batch(snapshots(warehouse), output, apply)
     return alerts.read()
 
 

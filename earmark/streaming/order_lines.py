@@ -8,7 +8,6 @@ from earmark.functions.decimals import total
 from earmark.operators.versions import latest_rows
 from earmark.plans.report.sales import is_sale, sold_and_missed
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.scratch import scratch_folder
 from earmark.sources.tables import MergedTable, StoredTable
 from earmark.sources.warehouse import Warehouse
 from earmark.streaming.arrivals import for_each_batch, replay
@@ -18,35 +17,30 @@ ALLOWED_LAG_DAYS = 14
 
 def stream_order_line_versions(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Replay the order lines into a table that holds the current version of each."""
-    output = scratch_folder(spark, "line-versions")
-    for lines in replay(Warehouse(spark, source, scope), "order_lines"):
-        versions = keep_line_versions(lines, output)
-    return versions
+    return replay(keep_line_versions, Warehouse(spark, source, scope), ["order_lines"])
 
 
 def stream_daily_plant_sales(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Replay the order lines into daily totals per plant, setting aside the lines that came too late."""
-    output = scratch_folder(spark, "daily-sales")
-    for lines in replay(Warehouse(spark, source, scope), "order_lines"):
-        totals = keep_daily_plant_sales(lines, scope, output)
-    return totals
+    return replay(keep_daily_plant_sales, Warehouse(spark, source, scope), ["order_lines"])
 
 
-def keep_line_versions(lines: DataFrame, output: str) -> DataFrame:
+def keep_line_versions(warehouse: Warehouse, output: str) -> DataFrame:
     """Upsert lines by order number and item. An older version that arrives later never wins."""
-    table = MergedTable(lines.sparkSession, f"{output}/current_order_lines", _current_versions)
+    table = MergedTable(warehouse.spark, f"{output}/current_order_lines", _current_versions)
+    lines = warehouse.table("order_lines")
     for_each_batch(lines, output, lambda batch, label: table.merge(_current_versions(batch), label))
     return table.read()
 
 
-def keep_daily_plant_sales(lines: DataFrame, scope: Scope, output: str) -> DataFrame:
+def keep_daily_plant_sales(warehouse: Warehouse, output: str) -> DataFrame:
     """Add arriving sales to their day's totals, and write late ones to a side table instead.
 
     Lateness is read from the line's own dates. A watermark would make it depend on the other lines
     that happened to arrive first.
     """
-    totals = MergedTable(lines.sparkSession, f"{output}/daily_plant_sales", _daily_totals)
-    late_lines = StoredTable(lines.sparkSession, f"{output}/late_order_lines")
+    totals = MergedTable(warehouse.spark, f"{output}/daily_plant_sales", _daily_totals)
+    late_lines = StoredTable(warehouse.spark, f"{output}/late_order_lines")
     is_late = F.datediff(utc_date("loaded_at"), "doc_date") > ALLOWED_LAG_DAYS
     amounts = {
         "line_count": (~is_late).cast("int"),
@@ -58,7 +52,8 @@ def keep_daily_plant_sales(lines: DataFrame, scope: Scope, output: str) -> DataF
         late_lines.put(batch.where(is_late), label)
         totals.merge(_daily_totals(batch.withColumns(amounts)), label)
 
-    for_each_batch(lines.where(is_sale(scope) & F.col("doc_date").isNotNull()), output, apply)
+    sales = warehouse.table("order_lines").where(is_sale(warehouse.scope) & F.col("doc_date").isNotNull())
+    for_each_batch(sales, output, apply)
     return totals.read()
 
 

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from earmark.functions.dates import SECONDS_PER_DAY
 from earmark.functions.decimals import QUANTITY, at_least_zero, or_zero, total
 from earmark.operators.joins import lookup
-from earmark.operators.ranges import DAY, range_join, range_totals
+from earmark.operators.range_totals import range_totals
+from earmark.operators.ranges import DAY, range_join
 from earmark.operators.running import running_totals
 from earmark.plans.report.matching import MATCH_KEY, sales_in_reach
-from earmark.plans.windows.base import sold_lines, stored_windows, windows_near
+from earmark.plans.windows.base import sold_lines, windows_near
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.scratch import materialize, scratch_folder
+from earmark.sources.scratch import materialize
 from earmark.sources.tables import MergedTable, StoredTable
 from earmark.sources.warehouse import Warehouse
-from earmark.streaming.arrivals import for_each_batch, replay
+from earmark.streaming.arrivals import for_each_batch, replay, standing_windows
 
 _SLOT_SECONDS = 7 * SECONDS_PER_DAY
 _SLOT = [*MATCH_KEY, "slot"]
@@ -22,22 +23,19 @@ _SLOT = [*MATCH_KEY, "slot"]
 
 def stream_sell_through_alerts(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Replay the order lines and alert once for each window whose accepted sales reach its held quantity."""
-    warehouse = Warehouse(spark, source, scope)
-    windows, output = stored_windows(warehouse), scratch_folder(spark, "sell-through")
-    for lines in replay(warehouse, "order_lines"):
-        alerts = alert_on_sell_through(sold_lines(warehouse.with_tables(order_lines=lines)), windows, scope, output)
-    return alerts
+    return replay(alert_on_sell_through, Warehouse(spark, source, scope), ["order_lines"])
 
 
-def alert_on_sell_through(sales: DataFrame, windows: DataFrame, scope: Scope, output: str) -> DataFrame:
-    """Watch fixed windows against a stream of ``sold_lines`` that arrive in ``loaded_at`` order.
+def alert_on_sell_through(warehouse: Warehouse, output: str) -> DataFrame:
+    """Watch fixed windows against order lines that arrive in ``loaded_at`` order.
 
     Returns can lower a total again, so the moment is searched for within the batch. To avoid pairing
     every window with every sale, the batch is first totalled in slots of time, and single sales are
     looked at only in the slots in which a window may cross its limit.
     """
-    alerts = StoredTable(sales.sparkSession, f"{output}/sell_through_alerts")
-    totals = MergedTable(sales.sparkSession, f"{output}/running_totals", _add_up)
+    windows = standing_windows(warehouse, output)
+    alerts = StoredTable(warehouse.spark, f"{output}/sell_through_alerts")
+    totals = MergedTable(warehouse.spark, f"{output}/running_totals", _add_up)
 
     def apply(batch: DataFrame, label: str) -> None:
         waiting = windows.where(F.col("held_qty") > 0)
@@ -50,10 +48,10 @@ def alert_on_sell_through(sales: DataFrame, windows: DataFrame, scope: Scope, ou
         slots = materialize(_slot_totals(waiting, arrivals), "slots")
         # Alerts first: once the totals include this batch, its alerts could no longer be worked out.
         if not alerts.has(label):
-            alerts.put(_first_crossings(slots.where("may_cross"), arrivals, scope), label)
+            alerts.put(_first_crossings(slots.where("may_cross"), arrivals, warehouse.scope), label)
         totals.merge(_add_up(slots), label)
 
-    for_each_batch(sales, output, apply)
+    for_each_batch(sold_lines(warehouse), output, apply)
     return alerts.read()
 
 
@@ -62,7 +60,8 @@ def _arrivals(batch: DataFrame, windows: DataFrame) -> DataFrame:
         sales_in_reach(batch, windows)
         .groupBy(*MATCH_KEY, DAY, "loaded_at")
         .agg(total("cml_or_qty").alias("net_qty"))
-        .withColumns({"slot": F.floor(F.unix_seconds("loaded_at") / _SLOT_SECONDS), "rise_qty": at_least_zero("net_qty")})
+        .withColumn("rise_qty", at_least_zero("net_qty"))
+        .withColumn("slot", F.floor(F.unix_seconds("loaded_at") / _SLOT_SECONDS))
     )
 
 

@@ -1,6 +1,7 @@
 -- uses: current_windows, weekly_prices
 WITH turns AS (
-    SELECT material, week_of, bool_or(discontinued IS TRUE) AS ended, min(valid_from) FILTER (discontinued) AS disco_date
+    SELECT material, week_of, bool_or(discontinued IS TRUE) AS ended,
+        min(valid_from) FILTER (discontinued) AS disco_date
     FROM weekly_prices
     GROUP BY material, week_of
     QUALIFY ended AND NOT lag(ended) OVER (PARTITION BY material ORDER BY week_of)
