@@ -12,6 +12,8 @@ _FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # By default this is the NUL character, which would then be lost from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # Left to detection, a carriage return inside a note could be taken for the file's line ending.
