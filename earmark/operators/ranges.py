@@ -59,27 +59,29 @@ def segments(
 ) -> DataFrame:
     """Cut each key's ranges into disjoint ranges over which the same ones are in force.
 
-    ``range_count`` says how many are, and each measure is summed over them. With ``merge_equal``,
-    neighbours that agree on all of these are returned as one. A key has at most one row per day.
+    ``range_count`` says how many are, and each measure is summed over them. ``begun_<measure>`` also
+    includes the ranges that have already ended. With ``merge_equal``, neighbours with the same count
+    and sums are returned as one. A key has at most one row per day.
     """
     names = ["range_count", *measures]
     edges = f"stack(2, {START}, 1, date_add({END}, 1), -1) AS ({DAY}, range_count)"
+    steps = {name: F.expr(f"if(range_count > 0, {name}, -{name})") for name in measures}
+    rises = {f"begun_{name}": F.expr(f"if(range_count > 0, {name}, NULL)") for name in measures}
     changes = (
         ranges.where(f"{START} <= {END}")
         .selectExpr(*keys, *measures, edges)
-        .withColumns({name: F.expr(f"if(range_count > 0, {name}, -{name})") for name in measures})
+        .withColumns(steps | rises)
         .groupBy(*keys, DAY)
-        .agg(*sums(names))
+        .agg(*sums([*names, *rises]))
     )
-    if merge_equal:
-        changes = changes.where(" OR ".join(f"{name} != 0" for name in names))
     by_day = Window.partitionBy(*keys).orderBy(DAY)
-    return changes.select(
-        *keys,
-        F.col(DAY).alias(START),
-        F.date_sub(F.lead(DAY).over(by_day), 1).alias(END),
-        *(F.sum(name).over(by_day).alias(name) for name in names),
-    ).where("range_count > 0")
+    is_cut = F.expr(" OR ".join(f"{name} != 0" for name in names)) if merge_equal else F.lit(True)
+    return (
+        changes.withColumns({"_is_cut": is_cut} | {name: F.sum(name).over(by_day) for name in [*names, *rises]})
+        .where("_is_cut")
+        .select(*keys, F.col(DAY).alias(START), F.date_sub(F.lead(DAY).over(by_day), 1).alias(END), *names, *rises)
+        .where("range_count > 0")
+    )
 
 
 def sums(names: Iterable[str]) -> list[Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.dates import last_month_end, month_number, month_start
 from earmark.functions.decimals import QUANTITY, share, total
+from earmark.operators.ranges import sums
 from earmark.plans.report.sales import accepted_lines
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.warehouse import Warehouse
@@ -24,29 +25,34 @@ _NEGLIGIBLE = 1e-9
 def rolling_demand_history(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each material's twelve-month demand and exact distinct orders at each of the last 24 month ends.
 
-    An order is reduced to the set of months it has lines in, held as bits. Orders with the same set
-    are counted together, and only these counts are repeated for the periods that the set touches.
+    Each order and each month is reduced to the set of periods that it counts in, held as bits. Only a
+    few hundred such sets can occur, so a material is small before it is expanded into its periods.
     """
-    lines = recent_lines(Warehouse(spark, source, scope), HISTORY_MONTHS + PERIOD_MONTHS - 1).withColumn(
-        "months", F.expr("1L << months_ago")
+    own_periods = f"(({2**PERIOD_MONTHS - 1}L << months_ago) >> {PERIOD_MONTHS - 1}) & {2**HISTORY_MONTHS - 1}"
+    lines = recent_lines(Warehouse(spark, source, scope), HISTORY_MONTHS + PERIOD_MONTHS - 1)
+    months = (
+        lines.groupBy("material", "months_ago")
+        .agg(F.sum("cml_or_qty").alias("quantity"))
+        .selectExpr("material", f"{own_periods} AS periods", "quantity", "1 AS months")
     )
-    quantities = lines.groupBy("material", "months").agg(F.sum("cml_or_qty").alias("quantity"))
     orders = (
         lines.groupBy("material", "s_ord_num")
-        .agg(F.bit_or("months").alias("months"))
-        .groupBy("material", "months")
-        .agg(F.count("*").alias("orders"))
+        .agg(F.bit_or(F.expr(own_periods)).alias("periods"))
+        .selectExpr("material", "periods", "1 AS orders")
     )
     period_end = F.last_day(F.add_months(F.lit(last_month_end(scope.as_of)), -F.col("ended_ago")))
     return (
-        quantities.unionByName(orders, allowMissingColumns=True)
-        .withColumn("ended_ago", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_MONTHS - 1))))
-        .where(f"((months >> ended_ago) & {2**PERIOD_MONTHS - 1}) != 0")
+        months.unionByName(orders, allowMissingColumns=True)
+        .groupBy("material", "periods")
+        .agg(*sums(["quantity", "months", "orders"]))
+        .repartition("material")
+        .withColumn("ended_ago", F.explode(F.lit(list(range(HISTORY_MONTHS)))))
+        .where(F.getbit("periods", "ended_ago") == 1)
         .groupBy("material", "ended_ago")
         .agg(
             total("quantity").alias("demand_qty"),
             F.sum("orders").alias("order_count"),
-            F.count_if(F.col("orders").isNull()).cast("int").alias("selling_months"),
+            total("months", "int").alias("selling_months"),
         )
         .select("material", period_end.alias("month_end"), "demand_qty", "order_count", "selling_months")
     )

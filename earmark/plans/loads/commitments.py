@@ -26,6 +26,8 @@ def commitments_upsert(
         load = commitments.where(F.col("loaded_at").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last))))
         # A year that has gained rows since it was merged gets a new label, and is merged again.
         merge_load(table, load, f"{year}-{size}-{last}")
+    if not table.exists():
+        merge_load(table, commitments, "empty")
     return table.read()
 
 

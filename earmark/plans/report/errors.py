@@ -54,7 +54,7 @@ def errors_of_kind(warehouse: Warehouse, error: str) -> DataFrame:
 
 
 def build_error_report(warehouse: Warehouse) -> DataFrame:
-    """Every distinct finding. Commitments are read once, so they may also be a stream."""
+    """Every distinct finding, from one pass over the commitments."""
     scope = warehouse.scope
     candidates = in_scope(warehouse.table("commitments"), scope, scope.reported_reasons + scope.unreported_reasons)
     checked = lookup(candidates, _named_accounts(warehouse), "account_number")

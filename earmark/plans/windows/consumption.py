@@ -1,32 +1,36 @@
 """Letting sales use up the windows' held quantities, one sale after another.
 
-What a sale finds depends on the sales before it, so some part of this has to run in order. Spark
-makes that part as small as it exactly can be:
-
-1. Sales that match no window are dropped.
-2. Of the sales that match the very same windows, those behind enough others to have emptied all of
-   these windows are dropped too. However much a material sells, what remains is limited by the
-   quantity that is held.
-3. The windows of one key form a *pool*. Pools that no remaining sale connects cannot affect each
-   other, so each connected group of pools is replayed on its own, as a sorted stream.
+What a sale finds depends on the sales before it, so some part of this has to run in order. The
+matched sales of an ordinary material are few, and are replayed as one sorted stream. For a busy
+material, Spark first makes that part as small as it exactly can:
+
+1. The windows of one key form a *pool*, and the sales that match the same pools a *queue*. A sale is
+   dropped if those ahead in its queue must have emptied the pools. However much a material sells,
+   what remains of a queue is limited by the quantity that is held.
+2. Pools that no remaining sale connects cannot affect each other, so each connected group of pools
+   is replayed on its own.
 """
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earmark.functions.decimals import LINE_QUANTITY, QUANTITY
 from earmark.operators.graphs import connected_components
 from earmark.operators.joins import lookup
-from earmark.operators.ranges import range_join, segments
+from earmark.operators.ranges import range_join, segments, sums
 from earmark.operators.running import running_totals
-from earmark.plans.report.matching import MATCH_KEY
+from earmark.plans.report.matching import LEVEL_COLUMNS, MATCH_KEY
 from earmark.plans.windows import drawdown
 from earmark.plans.windows.base import sales_by_level, sold_lines, stored_windows
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize
 from earmark.sources.warehouse import Warehouse
 
+# A material with more matched sales than this is busy.
+BUSY_SALES = 100_000
+
+_QUEUE = ["material", "pools"]
 _SALE_ORDER = ["doc_date", "s_ord_num", "plant", "track_code", "sold_to"]
 _BALANCE_SCHEMA = f"order_guid string, remaining_qty {LINE_QUANTITY}, exhausted_date date"
 
@@ -34,24 +38,16 @@ _BALANCE_SCHEMA = f"order_guid string, remaining_qty {LINE_QUANTITY}, exhausted_
 cloudpickle.register_pickle_by_value(drawdown)
 
 
-def commitment_consumption(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def commitment_consumption(
+    spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE, busy_sales: int = BUSY_SALES
+) -> DataFrame:
     """What is left of each window's held quantity when every sale draws on its windows, the first to end first."""
     warehouse = Warehouse(spark, source, scope)
     windows = stored_windows(warehouse)
-    stocked = windows.where(F.col("held_qty") > 0)
-    sales = materialize(_sales_that_may_draw(sold_lines(warehouse), stocked, scope), "draws")
-    openings = stocked.select(
-        "material",
-        F.array(_pool()).alias("pools"),
-        F.col("start_date").alias("doc_date"),
-        F.col("held_qty").alias("quantity"),
-        "order_guid",
-        "end_date",
-    )
     balances = (
-        _with_group(openings.unionByName(sales, allowMissingColumns=True), sales)
-        .repartition("group")
-        .sortWithinPartitions("group", "material", "doc_date", F.col("order_guid").isNull(), *_SALE_ORDER[1:])
+        _grouped_events(sold_lines(warehouse), windows.where(F.col("held_qty") > 0), scope, busy_sales)
+        .repartition("material", "group")
+        .sortWithinPartitions("material", "group", "doc_date", F.col("order_guid").isNull(), *_SALE_ORDER[1:])
         .drop(*_SALE_ORDER[1:])
         .mapInPandas(drawdown.replay_partition, _BALANCE_SCHEMA)
     )
@@ -66,25 +62,65 @@ def commitment_consumption(spark: SparkSession, source: str, scope: Scope = DEFA
     )
 
 
-def _pool() -> Column:
+def _grouped_events(lines: DataFrame, windows: DataFrame, scope: Scope, busy_sales: int) -> DataFrame:
+    """Window openings and sales, with the ``group`` of their material in which they are replayed."""
+    sales = materialize(_matched_sales(lines, windows, scope), "sales")
+    openings = windows.select(
+        "material",
+        F.array(_pool(F.col("sale_level_flag"), "match_key")).alias("pools"),
+        F.col("start_date").alias("doc_date"),
+        F.col("held_qty").alias("quantity"),
+        "order_guid",
+        "end_date",
+    )
+    events = openings.unionByName(sales, allowMissingColumns=True).withColumn("group", F.lit(0))
+    busy = sales.groupBy("material").count().where(F.col("count") > busy_sales).select("material")
+    if busy.isEmpty():
+        return events
+    draws = materialize(_sales_that_may_draw(lookup(sales, busy, "material", "left_semi")), "draws")
+    busy_events = lookup(openings, busy, "material", "left_semi").unionByName(draws, allowMissingColumns=True)
+    return lookup(events, busy, "material", "left_anti").unionByName(_with_group(busy_events, draws))
+
+
+def _pool(level: Column, key: str) -> Column:
     """A name for a pool among those of its material."""
-    return F.concat_ws(":", "sale_level_flag", "match_key")
+    return F.concat_ws(":", level, key)
 
 
-def _sales_that_may_draw(lines: DataFrame, windows: DataFrame, scope: Scope) -> DataFrame:
+def _matched_sales(lines: DataFrame, windows: DataFrame, scope: Scope) -> DataFrame:
+    """Each sale that any window matches, with its pools and what they hold and have held by its day."""
     sales = sales_by_level(lines, windows).where(F.col("cml_or_qty") > 0)
-    matched = (
+    pools = [
+        F.when(F.bool_or(F.col("sale_level_flag") == level), _pool(F.lit(level), key))
+        for level, key in LEVEL_COLUMNS.items()
+    ]
+    return (
         range_join(sales, segments(windows, MATCH_KEY, ["held_qty"]), MATCH_KEY, scope.as_of)
         .groupBy("material", *_SALE_ORDER)
         .agg(
             F.max("cml_or_qty").cast(QUANTITY).alias("quantity"),
-            F.sort_array(F.collect_list(_pool())).alias("pools"),  # at most one per level
-            F.max("start_date").alias("unchanged_since"),
-            F.sum("held_qty").alias("held_qty"),
+            F.array_compact(F.array(*pools)).alias("pools"),
+            *sums(["held_qty", "begun_held_qty"]),
         )
     )
-    queued = running_totals(matched, ["material", "pools", "unchanged_since"], _SALE_ORDER, wanted=F.col("quantity"))
-    return queued.where("wanted - quantity < held_qty").select("material", "pools", "quantity", *_SALE_ORDER)
+
+
+def _sales_that_may_draw(sales: DataFrame) -> DataFrame:
+    """Without the sales that would find nothing even if only their own queue had drawn before them."""
+    queued = running_totals(sales, _QUEUE, _SALE_ORDER, wanted_qty=F.col("quantity"))
+
+    # Demand that found nothing is gone, so what is left is the rise of the balance above its lowest point so far.
+    balance = F.col("begun_held_qty") - F.col("wanted_qty")
+    by_day = Window.partitionBy(*_QUEUE).orderBy("doc_date")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    lowest = F.least(F.first("ended_qty").over(by_day), F.min("balance").over(earlier_days))
+    lows = (
+        queued.groupBy(*_QUEUE, "doc_date")
+        .agg(F.min(balance).alias("balance"), F.expr("min(begun_held_qty - held_qty) AS ended_qty"))
+        .select(*_QUEUE, "doc_date", lowest.alias("lowest"))
+    )
+    finds_stock = balance + F.col("quantity") > F.col("lowest")
+    return lookup(queued, lows, [*_QUEUE, "doc_date"], "inner", finds_stock).select(sales.columns)
 
 
 def _with_group(events: DataFrame, sales: DataFrame) -> DataFrame:

@@ -30,8 +30,13 @@ class Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not system.rename(draft, self._resolve(file)[1]):
-            raise OSError(f"could not create {file}")
+        self.move(f"{file}.draft", file)
+
+    def move(self, origin: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        system, path = self._resolve(target)
+        if system.exists(path) or not system.rename(self._resolve(origin)[1], path):
+            raise OSError(f"could not move {origin} to {target}")
 
     def create_temporary_folder(self, folder: str) -> None:
         """Create a new folder that is removed again when the application ends."""

@@ -1,13 +1,13 @@
 """Reading landing folders as streams, replaying history into them, and running a stream until it has caught up."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from earmark.plans.windows.base import current_windows
+from earmark.sources.files import Files
 from earmark.sources.schemas import SCHEMAS
 from earmark.sources.scratch import scratch_folder
 from earmark.sources.tables import StoredTable
@@ -20,18 +20,27 @@ REPLAY_DELIVERIES = 3
 
 
 def read_arrivals(warehouse: Warehouse, landing: str, tables: Sequence[str]) -> Warehouse:
-    """The warehouse with each of the tables replaced by the stream of Parquet files in ``<landing>/<table>``."""
-    reader = warehouse.spark.readStream
+    """The warehouse with each of the tables replaced by the stream of Parquet files under ``<landing>/<table>``.
+
+    Files that belong together, such as one snapshot, should be moved in as one subfolder.
+    """
+    reader = warehouse.spark.readStream.option("recursiveFileLookup", "true")
     return warehouse.with_tables(**{name: reader.schema(SCHEMAS[name]).parquet(f"{landing}/{name}") for name in tables})
 
 
 def replay(job: Job, warehouse: Warehouse, tables: Sequence[str], deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
     """Land the tables in deliveries of similar size, oldest first, and resume the job after each."""
-    folder = scratch_folder(warehouse.spark, "replay")
-    slices = {name: _slices(warehouse.table(name), ARRIVAL_COLUMNS[name], deliveries) for name in tables}
+    files, folder = Files(warehouse.spark), scratch_folder(warehouse.spark, "replay")
+    for name in tables:
+        rows = warehouse.table(name)
+        numbered = rows.withColumn("delivery", _delivery_number(rows, ARRIVAL_COLUMNS[name], deliveries))
+        numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}")
+        # With this empty file, even an empty table makes one batch.
+        rows.limit(0).write.parquet(f"{folder}/landing/{name}")
     for number in range(deliveries):
         for name in tables:
-            slices[name][number].write.mode("append").parquet(f"{folder}/landing/{name}")
+            for delivery in files.glob(f"{folder}/waiting/{name}/delivery={number}"):
+                files.move(delivery, f"{folder}/landing/{name}/{number}")
         result = job(read_arrivals(warehouse, f"{folder}/landing", tables), f"{folder}/output")
     return result
 
@@ -56,16 +65,12 @@ def append_once(stream: DataFrame, output: str, table: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(folder)
 
 
-def _slices(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Consecutive parts of the rows. Rows that arrived at the same moment stay together."""
-    moment = F.col(arrival)
-    shares = [number / count for number in range(1, count + 1)]
-    # Microseconds since the epoch, because a Python datetime would pass through the local time zone.
-    (quantiles,) = rows.select(F.percentile_approx(F.unix_micros(moment.cast("timestamp")), shares, 100)).first()
-    kind = rows.schema[arrival].dataType
-    cuts = [F.timestamp_micros(F.lit(micros)).cast(kind) for micros in (quantiles or [0] * count)[:-1]]
-    limits = [F.lit(False), *(moment <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(due & ~delivered) for delivered, due in pairwise(limits)]
+def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+    """Rows that arrived at the same moment get the same number."""
+    moment = F.unix_micros(F.col(arrival).cast("timestamp"))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    (quantiles,) = rows.select(F.percentile_approx(moment, shares, 100)).first()
+    return sum((F.when(moment > cut, 1).otherwise(0) for cut in (quantiles or [])[:-1]), F.lit(0))
 
 
 def _run_until_caught_up(writer: DataStreamWriter, output: str) -> None:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earmark.operators.joins import lookup
 from earmark.plans.report.commitments import in_scope
 from earmark.plans.report.errors import build_error_report
 from earmark.plans.report.sales import is_accepted, is_sale
 from earmark.scope import DEFAULT_SCOPE, Scope
+from earmark.sources.tables import StoredTable
 from earmark.sources.warehouse import Warehouse
-from earmark.streaming.arrivals import append_once, replay
+from earmark.streaming.arrivals import append_once, for_each_batch, replay
 
 EARLY_ORDER_HOURS = 720
 
@@ -30,8 +32,22 @@ def stream_early_orders(spark: SparkSession, source: str, scope: Scope = DEFAULT
 
 
 def flag_errors(warehouse: Warehouse, output: str) -> DataFrame:
-    """Run the error report on a stream. Its state is the findings written so far, which never expire."""
-    return append_once(build_error_report(warehouse), output, "commitment_errors")
+    """Run the error report on each batch of commitments, and append the findings that are new.
+
+    A finding may return however late, so the stored table is the memory rather than the stream's state.
+    """
+    errors = StoredTable(warehouse.spark, f"{output}/commitment_errors")
+
+    def apply(batch: DataFrame, label: str) -> None:
+        if errors.has(label):
+            return
+        findings = build_error_report(warehouse.with_tables(commitments=batch))
+        if errors.exists():
+            findings = lookup(findings, errors.read(), findings.columns, "left_anti", nulls_match=True)
+        errors.put(findings, label)
+
+    for_each_batch(warehouse.table("commitments"), output, apply)
+    return errors.read()
 
 
 def pair_early_orders(warehouse: Warehouse, output: str, salts: int = JOIN_SALTS) -> DataFrame:

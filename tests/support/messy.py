@@ -126,7 +126,7 @@ class _Dice(Random):
 
     def item(self) -> list:
         codes = [["C81", "C44", "P00"], ["D1", "W2", "CS", "d1", "Z9", "Z9"], ["C11", "C12"], ["ED", "RH", "SI", "XX"]]
-        return [self.choice(MATERIALS), self.maybe(["Bolt"]), self.maybe(["Écrou"]), *(self.maybe(c, 0.1) for c in codes)]
+        return [self.choice(MATERIALS), *(self.maybe(values, 0.1) for values in [["Nut"], ["Écrou"], *codes])]
 
     def customer(self) -> list:
         names = [self.maybe(["Acme", "Bolt"]), self.maybe(TRACK_CODES, 0.5), self.maybe(["Group"], 0.3)]

@@ -55,7 +55,8 @@ def _as_table(result: DataFrame | pa.Table) -> pa.Table:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, without the time zone in which timestamps happen to be shown."""
+    return [(field.name, str(field.type).split(", tz=")[0]) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[list]:

@@ -39,15 +39,18 @@ def matches(window: dict, sale: dict) -> bool:
     )
 
 
-def outcomes(spark, source) -> dict:
-    rows = by_key(commitment_consumption(spark, source))
+def outcomes(spark, source, **options) -> dict:
+    rows = by_key(commitment_consumption(spark, source, **options))
     return {guid: pick(row, "consumed_qty", "remaining_qty", "exhausted_date") for guid, row in rows.items()}
 
 
-@pytest.mark.parametrize("warehouse", ["messy", "sample"])
-def test_equals_brute_force(cluster_like, messy, data_dir, warehouse):
-    source = messy if warehouse == "messy" else f"{data_dir}/sf0.001"
-    assert outcomes(cluster_like, source) == brute_force(source)
+@pytest.mark.parametrize("busy_sales", [0, 200, 10**6], ids=["all busy", "one busy", "none busy"])
+def test_equals_brute_force_on_messy_rows(cluster_like, messy, busy_sales):
+    assert outcomes(cluster_like, messy, busy_sales=busy_sales) == brute_force(messy)
+
+
+def test_equals_brute_force_on_the_sample(spark, data_dir):
+    assert outcomes(spark, f"{data_dir}/sf0.001", busy_sales=0) == brute_force(f"{data_dir}/sf0.001")
 
 
 def test_excess_passes_to_the_next_window_at_any_level(spark, make_source):

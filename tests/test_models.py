@@ -60,7 +60,8 @@ def test_forecast_beats_repeating_the_last_month(spark, large):
     monthly = f"""SELECT material, date_trunc('month', doc_date)::DATE month_start, sum(cml_or_qty) quantity
         FROM ({statement("sale_lines")})
         WHERE accepted AND cml_or_qty > 0 AND material IS NOT NULL AND doc_date IS NOT NULL GROUP BY ALL"""
-    demand = Counter({pick(row, "material", "month_start"): row["quantity"] for row in rows_of(run_sql(large, monthly))})
+    months = rows_of(run_sql(large, monthly))
+    demand = Counter({pick(row, "material", "month_start"): row["quantity"] for row in months})
     rows = rows_of(material_demand_forecast(spark, large))
     assert sorted(pick(row, "origin_date", "material", "month_start") for row in rows) == sorted(
         {
@@ -71,7 +72,8 @@ def test_forecast_beats_repeating_the_last_month(spark, large):
             if origin.replace(year=2024) < month < origin
         }
     )
-    assert all(row["forecast_qty"] >= 0 and (row["actual_qty"] is None) == (row["origin_date"] == AS_OF) for row in rows)
+    assert all(row["forecast_qty"] >= 0 for row in rows)
+    assert all((row["actual_qty"] is None) == (row["origin_date"] == AS_OF) for row in rows)
     backtest = [row for row in rows if row["origin_date"] < AS_OF]
     assert all(row["actual_qty"] == demand[row["material"], row["month_start"]] for row in backtest)
     error = sum(abs(row["forecast_qty"] - float(row["actual_qty"])) for row in backtest)
@@ -84,7 +86,8 @@ def test_missed_sale_risk_beats_one_rate_for_all(spark, large):
     sales = f"FROM ({statement('sale_lines')}) WHERE material IS NOT NULL AND plant IS NOT NULL"
     quarter = f"""SELECT material, plant, count(*), count(reason_rej) {sales}
         AND doc_date BETWEEN '2025-04-01' AND '2025-06-30' GROUP BY ALL"""
-    assert sorted([*row.values()][:4] for row in rows) == sorted([*r.values()] for r in rows_of(run_sql(large, quarter)))
+    counts = [pick(row, "material", "plant", "line_count", "missed_lines") for row in rows]
+    assert sorted(counts) == sorted(tuple(row.values()) for row in rows_of(run_sql(large, quarter)))
     overall = run_sql(large, f"SELECT count(reason_rej) / count(*) {sales} AND doc_date < '2025-04-01'")[0][0].as_py()
 
     def loss(row, rate):
@@ -127,7 +130,8 @@ def test_predictions_ignore_the_held_out_sales(spark, data_dir, tmp_path, model,
         if({hidden}, if(reason_rej IS NULL, '30', NULL), reason_rej) AS reason_rej
     ) FROM order_lines WHERE coalesce(reason_rej, '30') IN ('30', '32', '35', '65')"""
     for table in SCHEMAS:
-        pq.write_table(run_sql(source, altered if table == "order_lines" else f"FROM {table}"), f"{tmp_path}/{table}.parquet")
+        copy = run_sql(source, altered if table == "order_lines" else f"FROM {table}")
+        pq.write_table(copy, tmp_path / f"{table}.parquet")
 
     def predictions(folder):
         rows = rows_of(model(spark, folder))

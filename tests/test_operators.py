@@ -64,7 +64,8 @@ def test_range_totals(timeline, max_joined):
 
     counted = range_totals(range_rows, event_rows, ["key"], ["amount"], DistinctCount("item", "items"), max_joined)
     summed = range_totals(range_rows, event_rows, ["key"], ["amount"], max_joined=max_joined)
-    assert sorted((row.id, (row.amount, row.last_day, row["items"])) for row in counted.collect()) == [*expected.items()]
+    totals = [(row.id, (row.amount, row.last_day, row["items"])) for row in counted.collect()]
+    assert sorted(totals) == list(expected.items())
     assert {row.id: (row.amount, row.last_day) for row in summed.collect()} == {k: v[:2] for k, v in expected.items()}
 
 
@@ -93,12 +94,13 @@ def test_reach_keeps_all_matches_and_is_broadcast_only_within_its_limit(timeline
 
 @pytest.mark.parametrize("merge_equal", [False, True])
 def test_segments(spark, merge_equal):
-    rows = [("k", day(0), day(9), 5), ("k", day(10), day(19), 5), ("k", day(15), day(15), 0), ("k", day(30), day(31), 1)]
+    spans = [(0, 9, 5), (10, 19, 5), (15, 15, 0), (30, 31, 1)]
+    rows = [("k", day(first), day(last), held) for first, last, held in spans]
     ranges = spark.createDataFrame(rows, "key string, start_date date, end_date date, held int")
-    touching = [(0, 14, 1, 5)] if merge_equal else [(0, 9, 1, 5), (10, 14, 1, 5)]
-    expected = [*touching, (15, 15, 2, 5), (16, 19, 1, 5), (30, 31, 1, 1)]
+    touching = [(0, 14, 1, 5, 5)] if merge_equal else [(0, 9, 1, 5, 5), (10, 14, 1, 5, 10)]
+    expected = [*touching, (15, 15, 2, 5, 10), (16, 19, 1, 5, 10), (30, 31, 1, 1, 11)]
     assert sorted(segments(ranges, ["key"], ["held"], merge_equal).collect()) == [
-        ("k", day(first), day(last), count, held) for first, last, count, held in expected
+        ("k", day(first), day(last), *totals) for first, last, *totals in expected
     ]
 
 

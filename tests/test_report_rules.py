@@ -79,7 +79,7 @@ def source(make_source):
         {"cml_or_qty": 100, "plant": "A2"},
     ]
     return make_source(
-        commitments=[*priced, *map(commitment, STATUSES), commitment("unpriced"), commitment("launch", reason_code=90014)],
+        commitments=[*priced, *map(commitment, [*STATUSES, "unpriced"]), commitment("launch", reason_code=90014)],
         material_weeks=[
             *(price(name, 10, std_price_unit=4) for name in {row["apo_product"] for row in priced}),
             *(price(name, dchain_sales_status=case[0], valid_from=case[1]) for name, case in STATUSES.items()),
@@ -164,8 +164,8 @@ def test_in_neither_report(report, errors, name):
 
 
 def test_promise_is_spread_over_its_months(report):
-    assert shown(report, "promise", "forecast_sale", "forecast_frequency_month", "monthly_forecast_sale") == (101, 6, 17)
-    assert shown(report, "promise", "months_active", "months_remain") == (3, 9)
+    assert shown(report, "promise", "forecast_sale", "forecast_frequency_month") == (101, 6)
+    assert shown(report, "promise", "monthly_forecast_sale", "months_active", "months_remain") == (17, 3, 9)
     assert shown(report, "promise", "current_expected_sale_qty", "total_expected_sale_qty") == (51, 204)
     assert shown(report, "odd frequency", "monthly_forecast_sale", "months_active", "months_remain") == (0, 12, 0)
 
@@ -191,7 +191,8 @@ def test_identical_rows_merge_and_multiply_quantities_but_not_orders(report):
 
 
 def test_each_distinct_account_manager_gets_a_row(report):
-    assert sorted(pick(row, "seller_racfid", "actual_sold_qty") for row in report["two sellers"]) == [("s1", 5), ("s2", 5)]
+    rows = [pick(row, "seller_racfid", "actual_sold_qty") for row in report["two sellers"]]
+    assert sorted(rows) == [("s1", 5), ("s2", 5)]
 
 
 def test_recovered_cost_stops_at_the_held_quantity(report):

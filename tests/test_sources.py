@@ -89,7 +89,7 @@ def test_merges_count_once_before_and_after_folding(spark, tmp_path):
 def test_extract_round_trip_is_exact(spark, make_source, tmp_path, rows_per_file):
     # Made-up texts that are awkward for CSV.
     pieces = ['"', '""', ",", "\\", "\\N", "\n", "\r", "\r\n", "\t", " ", "#", "'", "null", "007", "é", "😀"]
-    pieces += ["\0", "\x1a", "\x85", " ", "﻿", "￿"]
+    pieces += map(chr, [0x00, 0x1A, 0x85, 0x2028, 0xFEFF, 0xFFFF])
     dice = Random(8)
     texts = [None, "", "x" * 70_000, *pieces, *("".join(dice.choices(pieces, k=4)) for _ in range(400))]
     rows = [

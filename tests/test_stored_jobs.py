@@ -66,7 +66,8 @@ def test_upsert_resumes_with_the_unfinished_load(spark, messy, tmp_path):
     with crash_before_commit("part-2024"):
         commitments_upsert(spark, messy, output=str(tmp_path))
     assert_same_rows(commitments_upsert(spark, messy, output=str(tmp_path)), stated(messy, "commitments_upsert"))
-    assert [label[:4] for label in current_commitments(spark, str(tmp_path)).labels()] == ["2022", "2023", "2024", "2025"]
+    merged = current_commitments(spark, str(tmp_path)).labels()
+    assert [label[:4] for label in merged] == ["2022", "2023", "2024", "2025"]
 
 
 def test_upsert_accepts_overlapping_loads_in_any_order(spark, messy, tmp_path):
@@ -141,9 +142,9 @@ def test_rank_transitions(spark, messy):
     for known, day in zip(ranks, QUARTER_ENDS[1:]):
         for row in rows_of(report_known_on(messy, day)):
             known[row["order_guid"]].add(row["performance_rank"] or "UNRANKED")
-    moves = Counter(
-        move for guid in {*previous, *current} for move in product(previous[guid] or ["ABSENT"], current[guid] or ["ABSENT"])
-    )
+    moves = Counter()
+    for guid in {*previous, *current}:
+        moves.update(product(previous[guid] or ["ABSENT"], current[guid] or ["ABSENT"]))
     leaving = Counter(before for before, _ in moves.elements())
     assert sorted(rank_transitions(spark, messy).collect()) == [
         (*move, count, count / leaving[move[0]]) for move, count in sorted(moves.items())

@@ -45,8 +45,9 @@ def test_an_order_spread_over_batches_counts_once(feed):
     columns = ("sold_qty", "missed_qty", "order_count", "last_sale_date")
     first = [line("M", 1), line("M", 100, "2023-12-01", s_ord_num="begun earlier")]
     assert totals.deliver(*columns, order_lines=first) == [(1, 0, 1, date(2024, 3, 1))]
+    second = [line("M", 2, "2024-05-01", reason_rej="30"), line("M", 4, s_ord_num="begun earlier")]
     with crash_before_commit("window_sales/"):
-        totals.deliver(order_lines=[line("M", 2, "2024-05-01", reason_rej="30"), line("M", 4, s_ord_num="begun earlier")])
+        totals.deliver(order_lines=second)
     assert totals.deliver(*columns) == [(5, 2, 2, date(2024, 5, 1))]
 
 
