@@ -45,6 +45,7 @@ class DistinctCount:
 
 def range_totals(
     ranges: DataFrame,
+    range_id: Sequence[str],
     events: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str],
@@ -53,47 +54,51 @@ def range_totals(
 ) -> DataFrame:
     """Add to every range the sum of each measure over its key's events inside it, 0 without any.
 
-    ``last_day`` is the day of the latest such event. A null key is a key of its own. The ranges are
-    read several times, so they should be stored. ``max_joined`` never changes the result.
+    ``last_day`` is the day of the latest such event. Null keys and dates match nothing. The columns
+    in ``range_id`` must be filled and unique together. The ranges are read several times, so they
+    should be stored. ``max_joined`` never changes the result.
     """
-    span = [*keys, START, END]
-    spans = ranges.where(f"{START} <= {END}").select(span).distinct()
-    crowded = ranges.groupBy(*keys).count().where(F.col("count") > max_joined).drop("count")
+    usable = ranges.select(*dict.fromkeys([*range_id, *keys, START, END])).dropna().where(f"{START} <= {END}")
+    grain = [*keys, DAY, *(distinct.identity if distinct else [])]
+    crowded = usable.groupBy(*keys).count().where(F.col("count") > max_joined).drop("count")
     if crowded.isEmpty():
-        parts = _by_join(spans, events, keys, measures, distinct)
+        parts = _by_join(usable, range_id, events.select(*grain, *measures), keys, measures, distinct)
     else:
-        grain = [*keys, DAY, *(distinct.identity if distinct else [])]
         daily = materialize(events.dropna(subset=DAY).groupBy(grain).agg(*sums(measures)), "daily-events")
-        few = lookup(spans, crowded, keys, "left_anti", nulls_match=True)
-        many, their_days = (lookup(rows, crowded, keys, "left_semi", nulls_match=True) for rows in (spans, daily))
-        parts = _by_join(few, daily, keys, measures, distinct).unionByName(
-            _by_running_totals(many, their_days, keys, measures, distinct)
-        )
+        few = lookup(usable, crowded, keys, "left_anti")
+        many, their_days = (lookup(rows, crowded, keys, "left_semi") for rows in (usable, daily))
+        span = [*keys, START, END]
+        per_span = _by_running_totals(many.select(span).distinct(), their_days, keys, measures, distinct)
+        parts = _by_join(few, range_id, daily, keys, measures, distinct)
+        parts = parts.union(lookup(many, per_span, span, "inner").select(parts.columns))
 
     names = [*measures, distinct.name] if distinct else measures
-    totals = parts.groupBy(span).agg(*sums(names), F.max(LAST_DAY).alias(LAST_DAY))
-    return lookup(ranges, totals, span, nulls_match=True).withColumns(
-        {name: F.expr(f"coalesce({name}, 0)") for name in names}
+    totals = parts.groupBy(*range_id).agg(*sums(names), F.max(LAST_DAY).alias(LAST_DAY))
+    return ranges.join(totals, list(range_id), "left").selectExpr(
+        *ranges.columns, *(f"coalesce({name}, 0) AS {name}" for name in names), LAST_DAY
     )
 
 
 def _by_join(
-    spans: DataFrame, events: DataFrame, keys: Sequence[str], measures: Sequence[str], distinct: DistinctCount | None
+    ranges: DataFrame,
+    range_id: Sequence[str],
+    events: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    distinct: DistinctCount | None,
 ) -> DataFrame:
-    """Rows that add up to each span's totals."""
-    identity = distinct.identity if distinct else []
-    inside = F.expr(f"{DAY} BETWEEN {START} AND {END}")
-    pairs = lookup(events.select(*keys, DAY, *measures, *identity), spans, keys, "inner", inside, nulls_match=True)
+    """Rows that add up to each range's totals."""
+    pairs = lookup(events, ranges, keys, "inner", F.expr(f"{DAY} BETWEEN {START} AND {END}"))
     if not distinct:
-        return pairs.withColumnRenamed(DAY, LAST_DAY)
-    per_item = pairs.groupBy(*keys, START, END, *identity).agg(*sums(measures), F.max(DAY).alias(LAST_DAY))
-    return per_item.withColumn(distinct.name, distinct.unit).drop(*identity)
+        return pairs.select(*range_id, *measures, F.col(DAY).alias(LAST_DAY))
+    per_item = pairs.groupBy(*range_id, *distinct.identity).agg(*sums(measures), F.max(DAY).alias(LAST_DAY))
+    return per_item.withColumn(distinct.name, distinct.unit).drop(*distinct.identity)
 
 
 def _by_running_totals(
     spans: DataFrame, daily: DataFrame, keys: Sequence[str], measures: Sequence[str], distinct: DistinctCount | None
 ) -> DataFrame:
-    """Rows that add up to each span's totals, without pairing spans and events.
+    """At most three rows per distinct span of dates that add up to its totals.
 
     The items inside a span are those first seen by its end, less those last seen before its start,
     less the few that occur before and after the span but skip it. The first two are running totals.
@@ -104,7 +109,7 @@ def _by_running_totals(
 
     seen = materialize(_sightings(daily, keys, measures, distinct), "sightings")
     overlapping = _read_at_ends(spans, seen, keys, differences | {distinct.name: ("_first_seen", "_last_seen")})
-    skipping = _spans_inside_gaps(spans, seen, keys).selectExpr(*keys, START, END, f"-_seen AS {distinct.name}")
+    skipping = _spans_inside_gaps(spans, seen, keys).groupBy(spans.columns).agg((-F.sum("_seen")).alias(distinct.name))
     return overlapping.unionByName(skipping, allowMissingColumns=True)
 
 
@@ -151,4 +156,4 @@ def _spans_inside_gaps(spans: DataFrame, seen: DataFrame, keys: Sequence[str]) -
     )
     inside = F.expr(f"{DAY} < {START} AND {END} < _next_day")
     starts = spans.withColumn("_bucket", day_bucket(START))
-    return lookup(starts, gaps, [*keys, "_bucket"], "inner", inside, nulls_match=True)
+    return lookup(starts, gaps, [*keys, "_bucket"], "inner", inside)

@@ -96,7 +96,7 @@ def _cases(warehouse: Warehouse) -> DataFrame:
         "attributable_quantity": F.when(is_attributable, F.col("cml_or_qty")),
         "attributable_lines": F.when(is_attributable, 1),
     }
-    totals = with_quantities(periods, sale_lines(warehouse), measures, ALL_LEVELS)
+    totals = with_quantities(periods, sale_lines(warehouse), measures, per=["period"], levels=ALL_LEVELS)
     figures = {
         "demand_qty": ("during", "attributable_quantity"),
         "line_count": ("during", "attributable_lines"),

@@ -64,7 +64,8 @@ def attribute(warehouse: Warehouse) -> DataFrame:
     scope = warehouse.scope
     parsed = _distinct_with_copies(parse(warehouse.table("commitments"), scope), "copies")
     rows = _multiply_by(with_expectations(parsed, scope), customers(warehouse), ["sold_to"])
-    rows = with_sales(materialize(with_match_level(rows, scope), "commitments"), attributable_lines(warehouse))
+    rows = materialize(with_match_level(rows, scope).withColumn("row", F.monotonically_increasing_id()), "commitments")
+    rows = with_sales(rows, attributable_lines(warehouse), unique_key="row")
     for keys, partner in _repeating_partners(warehouse):
         rows = _multiply_by(rows, partner, keys)
     return _complete(rows, warehouse).select(

@@ -102,12 +102,9 @@ def sales_in_reach(lines: DataFrame, commitments: DataFrame, levels: Mapping[str
     return within_reach(events, commitments, ["material", "match_key"])
 
 
-def with_sales(commitments: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``sold_qty``, ``missed_qty`` and the exact ``order_count`` of each commitment's matches.
-
-    The commitments are read several times, so they should be stored or cheap to recompute.
-    """
-    quantities = sold_and_missed()
+def with_sales(commitments: DataFrame, lines: DataFrame, unique_key: str = "order_guid") -> DataFrame:
+    """Add ``sold_qty``, ``missed_qty`` and the exact ``order_count`` of each stored commitment's matches."""
+    quantities, orders = sold_and_missed(), DistinctCount("s_ord_num", "order_count")
     sales = sales_in_reach(lines, commitments).withColumns(quantities)
-    totals = range_totals(commitments, sales, MATCH_KEY, list(quantities), DistinctCount("s_ord_num", "order_count"))
+    totals = range_totals(commitments, [unique_key], sales, MATCH_KEY, list(quantities), orders)
     return totals.withColumns({name: F.col(name).cast(QUANTITY) for name in quantities}).drop(LAST_DAY)

@@ -93,7 +93,7 @@ def commitment_performance(spark: SparkSession, source: str, scope: Scope = DEFA
 def build_report(warehouse: Warehouse) -> DataFrame:
     materials = lookup(latest_prices(warehouse), classify_items(warehouse.table("item_master")), "material")
     return (
-        with_value(with_rank(attribute(warehouse)), in_new_stage(materials), warehouse.scope)
+        with_rank(with_value(attribute(warehouse), in_new_stage(materials), warehouse.scope))
         .withColumns({"report_date": F.lit(warehouse.scope.as_of), "excess_indicator": excess_indicator()})
         .select(REPORT_COLUMNS)
     )

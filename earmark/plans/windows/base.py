@@ -28,6 +28,9 @@ from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize
 from earmark.sources.warehouse import Warehouse
 
+# Sums are folded before they are shuffled, so more ranges can be joined than when orders are counted.
+MAX_SUMMED_RANGES = 4 * MAX_JOINED_RANGES
+
 WINDOW_COLUMNS = [
     "order_guid",
     "material",
@@ -55,7 +58,8 @@ def current_windows(warehouse: Warehouse) -> DataFrame:
     """The windows without their sales."""
     scope = warehouse.scope
     current = latest_rows(warehouse.table("commitments"), ["order_guid"], "loaded_at")
-    usable = parse(current, scope).where("material IS NOT NULL AND start_date <= end_date")
+    # Readable dates sort as their texts do, which saves parsing both once more for the comparison.
+    usable = parse(current.where("date_from <= date_to"), scope).where("material IS NOT NULL AND end_date IS NOT NULL")
     is_open = is_active() & F.lit(scope.as_of).between(F.col("start_date"), F.col("end_date"))
     return (
         with_match_level(lookup(with_expectations(usable, scope), current_track_codes(warehouse), "sold_to"), scope)
@@ -82,18 +86,24 @@ def with_quantities(
     ranges: DataFrame,
     lines: DataFrame,
     quantities: Mapping[str, Column],
+    per: Sequence[str] = (),
     levels: Mapping[str, str] = LEVEL_COLUMNS,
-    keys: Sequence[str] = MATCH_KEY,
 ) -> DataFrame:
-    """Add the named sums over the lines that each range matches. Cheaper than also counting orders."""
+    """Add the named sums over the lines that each range matches. Cheaper than also counting orders.
+
+    There is one range per window and value of the columns in ``per``. Lines that have such a column
+    too must agree on it.
+    """
     sales = sales_in_reach(lines, ranges, levels).withColumns(quantities)
-    # Sums are folded before they are shuffled, so more ranges can be joined than when counting orders.
-    totals = range_totals(ranges, sales, keys, list(quantities), max_joined=4 * MAX_JOINED_RANGES)
+    keys = [*MATCH_KEY, *(name for name in per if name in lines.columns)]
+    totals = range_totals(ranges, ["order_guid", *per], sales, keys, list(quantities), max_joined=MAX_SUMMED_RANGES)
     return totals.withColumns({name: F.col(name).cast(QUANTITY) for name in quantities}).drop(LAST_DAY)
 
 
-def with_sold_qty(ranges: DataFrame, lines: DataFrame, levels: Mapping[str, str] = LEVEL_COLUMNS) -> DataFrame:
-    return with_quantities(ranges, lines, {"sold_qty": F.col("cml_or_qty")}, levels)
+def with_sold_qty(
+    ranges: DataFrame, lines: DataFrame, per: Sequence[str] = (), levels: Mapping[str, str] = LEVEL_COLUMNS
+) -> DataFrame:
+    return with_quantities(ranges, lines, {"sold_qty": F.col("cml_or_qty")}, per, levels)
 
 
 def sales_by_level(lines: DataFrame, windows: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def attribution_level_comparison(spark: SparkSession, source: str, scope: Scope
         .where(F.col("match_key").isNotNull())
     )
     return (
-        with_sold_qty(variants, sold_lines(warehouse), ALL_LEVELS)
+        with_sold_qty(variants, sold_lines(warehouse), per=["sale_level_flag"], levels=ALL_LEVELS)
         .groupBy("order_guid", "own_level")
         .agg(*(F.max(F.when(level == key, F.col("sold_qty"))).alias(name) for key, name in shown_as.items()))
         .withColumnRenamed("own_level", "sale_level_flag")
@@ -107,7 +107,8 @@ def single_credit_attribution(spark: SparkSession, source: str, scope: Scope = D
         .agg(F.sum("cml_or_qty").alias("credited_qty"), F.count_distinct("s_ord_num").alias("credited_orders"))
     )
     sold, credited = F.col("cml_or_qty").cast(QUANTITY), or_zero("credited_qty")
-    return lookup(range_totals(windows, sales, MATCH_KEY, ["cml_or_qty"]), credits, "order_guid").select(
+    totals = range_totals(windows, ["order_guid"], sales, MATCH_KEY, ["cml_or_qty"])
+    return totals.join(credits, "order_guid", "left").select(
         "order_guid",
         "material",
         sold.alias("sold_qty"),
@@ -122,19 +123,18 @@ def off_plant_fulfilment(spark: SparkSession, source: str, scope: Scope = DEFAUL
     warehouse = Warehouse(spark, source, scope)
     windows = stored_windows(warehouse).where(F.col("sale_level_flag") != PLANT_LEVEL)
     customer_levels = {level: column for level, column in LEVEL_COLUMNS.items() if level != PLANT_LEVEL}
-    route = [*MATCH_KEY, "shipping_plant"]
+    route = [*MATCH_KEY, "shipper"]
     shipments = materialize(
         sales_in_reach(sold_lines(warehouse), windows, customer_levels)
-        .groupBy(*MATCH_KEY, F.col("plant").alias("shipping_plant"), DAY)
+        .groupBy(*MATCH_KEY, F.struct("plant").alias("shipper"), DAY)  # inside a struct, a null plant is a key too
         .agg(F.sum("cml_or_qty").alias("sold_qty"), F.count("*").alias("line_count")),
         "shipments",
     )
-    holdings = windows.select(*MATCH_KEY, F.col("plant").alias("holding_plant"), "start_date", "end_date")
-    routes = lookup(holdings, shipments.select(route).distinct(), MATCH_KEY, "inner")
+    routes = lookup(windows, shipments.select(route).distinct(), MATCH_KEY, "inner")
     return (
-        range_totals(routes, shipments, route, ["sold_qty", "line_count"])
+        range_totals(routes, ["order_guid", "shipper"], shipments, route, ["sold_qty", "line_count"])
         .where(F.col("line_count") > 0)
-        .groupBy("holding_plant", "shipping_plant")
+        .groupBy(F.col("plant").alias("holding_plant"), F.col("shipper.plant").alias("shipping_plant"))
         .agg(total("sold_qty").alias("sold_qty"), F.count("*").alias("commitment_count"))
         .withColumns(
             {
@@ -163,7 +163,7 @@ def cogs_at_historic_price(spark: SparkSession, source: str, scope: Scope = DEFA
             "unpriced_qty": F.when(F.col("price").isNull(), F.col("sold_qty")),
         }
     )
-    totals = range_totals(windows, valued, MATCH_KEY, ["sold_qty", "unpriced_qty", "cost_units"])
+    totals = range_totals(windows, ["order_guid"], valued, MATCH_KEY, ["sold_qty", "unpriced_qty", "cost_units"])
     latest = prices.where(F.col("end_date") == date.max).select("material", "price")
     cost = F.round("cost_units", 2 - _PRICE_DECIMALS) * F.lit(Decimal(1).scaleb(-_PRICE_DECIMALS))
     return lookup(totals, latest, "material").select(

@@ -38,7 +38,7 @@ def commitment_monthly_progress(spark: SparkSession, source: str, scope: Scope =
     )
     so_far = Window.partitionBy("order_guid").orderBy("month_start")
     lines = attributable_lines(warehouse).withColumn("month_start", F.trunc("doc_date", "month"))
-    return with_quantities(months, lines, sold_and_missed(), keys=[*MATCH_KEY, "month_start"]).select(
+    return with_quantities(months, lines, sold_and_missed(), per=["month_start"]).select(
         "order_guid",
         "month_start",
         "sold_qty",
@@ -63,7 +63,7 @@ def cohort_sell_through(spark: SparkSession, source: str, scope: Scope = DEFAULT
         .withColumn("end_date", F.least("end_date", cut_off))
     )
     return (
-        with_sold_qty(aged, sold_lines(warehouse))
+        with_sold_qty(aged, sold_lines(warehouse), per=["age_days"])
         .groupBy(F.trunc("start_date", "quarter").alias("cohort_start"), "reason_code", "age_days")
         .agg(
             F.count("*").alias("commitment_count"),
@@ -124,7 +124,7 @@ def commitment_sales_uplift(spark: SparkSession, source: str, scope: Scope = DEF
     before, during = F.col("before_qty"), F.col("during_qty")
     uplift = quotient(during * BASELINE_DAYS - before * F.col("during_days"), F.lit(BASELINE_DAYS), 3)
     return (
-        with_sold_qty(periods, accepted_lines(warehouse))
+        with_sold_qty(periods, accepted_lines(warehouse), per=["is_before"])
         .groupBy("order_guid")
         .agg(
             total("sold_qty", where=is_before).alias("before_qty"),

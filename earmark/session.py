@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # The JVM only interprets a longer generated method, which is slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One report has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression makes wide plans slow to build.

@@ -1,10 +1,11 @@
 """Reading landing folders as streams, replaying history into them, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from earmark.plans.windows.base import current_windows
 from earmark.sources.files import Files
@@ -18,6 +19,8 @@ Job = Callable[[Warehouse, str], DataFrame]
 ARRIVAL_COLUMNS = {"order_lines": "loaded_at", "commitments": "loaded_at", "material_weeks": "week_of"}
 REPLAY_DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(warehouse: Warehouse, landing: str, tables: Sequence[str]) -> Warehouse:
     """The warehouse with each of the tables replaced by the stream of Parquet files under ``<landing>/<table>``.
@@ -55,13 +58,16 @@ def standing_windows(warehouse: Warehouse, output: str) -> DataFrame:
 
 def for_each_batch(stream: DataFrame, output: str, apply: Callable[[DataFrame, str], None]) -> None:
     """Call ``apply`` with each new batch and a label that stays the same if the batch has to be repeated."""
-    _run_until_caught_up(stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}")), output)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+    _start(writer, output).awaitTermination()
 
 
 def append_once(stream: DataFrame, output: str, table: str) -> DataFrame:
-    """Append the stream's new rows to a Parquet table through Spark's exactly-once file sink, and read it."""
+    """Append a stateful stream's new rows to a Parquet table through Spark's exactly-once file sink, and read it."""
     folder = f"{output}/{table}"
-    _run_until_caught_up(stream.writeStream.format("parquet").option("path", folder), output)
+    with _one_state_partition_per_core(stream.sparkSession):
+        query = _start(stream.writeStream.format("parquet").option("path", folder), output)
+    query.awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(folder)
 
 
@@ -73,5 +79,20 @@ def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
     return sum((F.when(moment > cut, 1).otherwise(0) for cut in (quantiles or [])[:-1]), F.lit(0))
 
 
-def _run_until_caught_up(writer: DataStreamWriter, output: str) -> None:
-    writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+def _start(writer: DataStreamWriter, output: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
+
+
+@contextmanager
+def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Every state partition is committed in every batch, however empty, so more of them than cores only cost time.
+
+    A stream keeps the number it first starts with. Where the cores come and go, the session's own number stands.
+    """
+    configured = spark.conf.get(_PARTITIONS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)

@@ -48,7 +48,7 @@ def _gains(windows: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
     earlier = lookup(old.select(*_ORDER, DAY), new, _ORDER, "left_semi").withColumn("weight", F.explode(F.lit([1, -1])))
     events = new.withColumn("weight", F.lit(1)).unionByName(earlier, allowMissingColumns=True)
     orders = DistinctCount("s_ord_num", "order_count", "weight")
-    gains = range_totals(windows, events, MATCH_KEY, ["sold_qty", "missed_qty"], orders)
+    gains = range_totals(windows, ["order_guid"], events, MATCH_KEY, ["sold_qty", "missed_qty"], orders)
     return gains.where(F.col(LAST_DAY).isNotNull()).withColumnRenamed(LAST_DAY, "last_sale_date")
 
 

@@ -69,8 +69,9 @@ def _slot_totals(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per window and slot: its total before the slot, and whether it can first reach its limit there."""
     in_order = Window.partitionBy("order_guid").orderBy("slot")
     before, held = F.col("before_qty"), F.col("held_qty")
+    slots = windows_near(waiting, arrivals, ["slot"])
     return (
-        range_totals(windows_near(waiting, arrivals, ["slot"]), arrivals, _SLOT, ["net_qty", "rise_qty"])
+        range_totals(slots, ["order_guid", "slot"], arrivals, _SLOT, ["net_qty", "rise_qty"])
         .withColumn("before_qty", or_zero("carried_qty") + F.sum("net_qty").over(in_order) - F.col("net_qty"))
         .withColumn("may_cross", (before + F.col("rise_qty") >= held) & (F.max(before).over(in_order) < held))
         .select("order_guid", *_SLOT, "start_date", "end_date", held, before, "net_qty", "may_cross")

@@ -58,12 +58,14 @@ def test_range_totals(timeline, max_joined):
     ranges, events, range_rows, event_rows = timeline
     expected = {}
     for number, key, start, end in ranges:
-        inside = [event for event in events if event[0] == key and contains(start, end, event[1])]
+        inside = [event for event in events if key and event[0] == key and contains(start, end, event[1])]
         last_day = max((event[1] for event in inside), default=None)
         expected[number] = (sum(event[3] or 0 for event in inside), last_day, len({event[2] for event in inside}))
 
-    counted = range_totals(range_rows, event_rows, ["key"], ["amount"], DistinctCount("item", "items"), max_joined)
-    summed = range_totals(range_rows, event_rows, ["key"], ["amount"], max_joined=max_joined)
+    counted, summed = (
+        range_totals(range_rows, ["id"], event_rows, ["key"], ["amount"], distinct, max_joined)
+        for distinct in (DistinctCount("item", "items"), None)
+    )
     totals = [(row.id, (row.amount, row.last_day, row["items"])) for row in counted.collect()]
     assert sorted(totals) == list(expected.items())
     assert {row.id: (row.amount, row.last_day) for row in summed.collect()} == {k: v[:2] for k, v in expected.items()}

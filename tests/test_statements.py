@@ -10,6 +10,10 @@ from tests.support.results import assert_same_rows, stated
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The messy warehouse always has a crowded key. These also run on the sample, which has none.
+ALSO_ON_SAMPLE = ["commitment_report", "commitment_windows", "commitment_monthly_progress", "stream_attributed_sales"]
+CASES = [*((name, "messy") for name in queries()), *((name, "sample") for name in ALSO_ON_SAMPLE)]
+
 
 @pytest.fixture(scope="module")
 def sources(messy, data_dir):
@@ -30,8 +34,7 @@ def runs(request, spark, sources):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("source", ["messy", "sample"])
-@pytest.mark.parametrize("name", queries())
+@pytest.mark.parametrize(("name", "source"), CASES)
 def test_query(runs, sources, name, source):
     rows, plan = runs[name, source].result()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
