@@ -23,7 +23,7 @@ def lookup(
     the key, or a grouping by the key right after the join, silently turns that off. Joining on a
     hash of the keys as well gives the join a partitioning of its own, so both conditions hold.
 
-    Nothing is hinted: Spark broadcasts ``table`` only while its size is under the session's limit.
+    Unless the caller hints otherwise, Spark broadcasts ``table`` only under the session's size limit.
     The keys in the result are those of ``rows``, so ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -37,6 +37,11 @@ def lookup(
     return rows.withColumn(_KEY_HASH, key_hash).join(partners, conditions, how).drop(_KEY_HASH, *other.values())
 
 
+def broadcast_if(is_small: bool, table: DataFrame) -> DataFrame:
+    """Settle how a table is joined by its counted size, in place of Spark's estimate."""
+    return table.hint("broadcast" if is_small else "merge")
+
+
 def in_new_stage(table: DataFrame) -> DataFrame:
     """Have a lookup shuffle even while the table is small enough to broadcast.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earmark.operators.joins import lookup
+from earmark.operators.joins import broadcast_if, lookup
 from earmark.operators.ranges import DAY, END, START, day_bucket, sums
 from earmark.sources.scratch import materialize
 
@@ -21,6 +21,9 @@ LAST_DAY = "last_day"
 # The most ranges that an event is ever joined to.
 MAX_JOINED_RANGES = 32
 
+# Up to this many ranges are broadcast: some 50 MB with their keys, dates and id.
+MAX_BROADCAST_RANGES = 300_000
+
 
 @dataclass(frozen=True)
 class DistinctCount:
@@ -60,12 +63,16 @@ def range_totals(
     """
     usable = ranges.select(*dict.fromkeys([*range_id, *keys, START, END])).dropna().where(f"{START} <= {END}")
     grain = [*keys, DAY, *(distinct.identity if distinct else [])]
-    crowded = usable.groupBy(*keys).count().where(F.col("count") > max_joined).drop("count")
-    if crowded.isEmpty():
-        parts = _by_join(usable, range_id, events.select(*grain, *measures), keys, measures, distinct)
+    per_key, is_crowded = usable.groupBy(*keys).count(), F.col("count") > max_joined
+    uncrowded, crowded_keys = per_key.select(F.sum(F.when(~is_crowded, F.col("count"))), F.count_if(is_crowded)).first()
+    is_small = (uncrowded or 0) <= MAX_BROADCAST_RANGES
+    if not crowded_keys:
+        few = broadcast_if(is_small, usable)
+        parts = _by_join(few, range_id, events.select(*grain, *measures), keys, measures, distinct)
     else:
+        crowded = broadcast_if(crowded_keys <= MAX_BROADCAST_RANGES, per_key.where(is_crowded).drop("count"))
         daily = materialize(events.dropna(subset=DAY).groupBy(grain).agg(*sums(measures)), "daily-events")
-        few = lookup(usable, crowded, keys, "left_anti")
+        few = broadcast_if(is_small, lookup(usable, crowded, keys, "left_anti"))
         many, their_days = (lookup(rows, crowded, keys, "left_semi") for rows in (usable, daily))
         span = [*keys, START, END]
         per_span = _by_running_totals(many.select(span).distinct(), their_days, keys, measures, distinct)
@@ -156,4 +163,4 @@ def _spans_inside_gaps(spans: DataFrame, seen: DataFrame, keys: Sequence[str]) -
     )
     inside = F.expr(f"{DAY} < {START} AND {END} < _next_day")
     starts = spans.withColumn("_bucket", day_bucket(START))
-    return lookup(starts, gaps, [*keys, "_bucket"], "inner", inside)
+    return lookup(starts, gaps.hint("merge"), [*keys, "_bucket"], "inner", inside)

@@ -10,14 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earmark.operators.joins import lookup
+from earmark.operators.joins import broadcast_if, lookup
 
 DAY = "day"
 START = "start_date"
 END = "end_date"
 
 # Up to this many ranges, their reach is broadcast. At 16 bytes of data each, that is under 200 MB in memory.
-MAX_BROADCAST_RANGES = 3_000_000
+MAX_BROADCAST_REACH = 3_000_000
 
 _BUCKET_DAYS = 64
 
@@ -34,7 +34,9 @@ def range_join(
     day, first, last = (day_bucket(F.least(name, F.lit(horizon))) for name in (DAY, START, END))
     pieces = ranges.where(f"{START} <= {END}").withColumn("_bucket", F.explode(F.sequence(first, last)))
     inside = F.expr(f"{DAY} BETWEEN {START} AND {END}")
-    return lookup(events.withColumn("_bucket", day), pieces, [*keys, "_bucket"], how, inside).drop("_bucket")
+    # Spark's size estimate does not grow with an explode, so it must not be trusted to broadcast the pieces.
+    joined = lookup(events.withColumn("_bucket", day), pieces.hint("merge"), [*keys, "_bucket"], how, inside)
+    return joined.drop("_bucket")
 
 
 def within_reach(events: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,8 +51,7 @@ def within_reach(events: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> D
         .agg(F.min(START).alias("_from"), F.max(END).alias("_to"))
         .selectExpr(f"{key_hash} AS _reached", "_from", "_to")
     )
-    if ranges.count() <= MAX_BROADCAST_RANGES:
-        reach = F.broadcast(reach)
+    reach = broadcast_if(ranges.count() <= MAX_BROADCAST_REACH, reach)
     return events.join(reach, F.expr(f"{key_hash} = _reached AND {DAY} BETWEEN _from AND _to"), "left_semi")
 
 

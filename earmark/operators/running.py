@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earmark.operators.joins import lookup
 from earmark.sources.scratch import materialize
 
+_ALL = "_all"
 _SLICE = "_slice"
 
 
@@ -21,15 +22,16 @@ def running_totals(
     the total of the slices before it. ``order`` must be unique within a group, ``group`` may be
     empty, null amounts count as 0, and ``F.lit(1)`` gives the row number.
     """
+    if not group:
+        return running_totals(rows.withColumn(_ALL, F.lit(True)), [_ALL], order, **amounts).drop(_ALL)
+
     steps = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
     # Slice bounds come from a sample, so they are stored once for both passes to agree on.
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumns({**steps, _SLICE: F.spark_partition_id()}), "slices"
     )
 
-    earlier_slices = (
-        Window.partitionBy(*group or [F.lit(True)]).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_carried_{name}" for name in amounts}
     carry = (
         sliced.groupBy(*group, _SLICE)

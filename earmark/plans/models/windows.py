@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.dates import month_start
-from earmark.functions.decimals import WHOLE, or_zero
+from earmark.functions.decimals import LINE_QUANTITY, WHOLE, at_least_zero, or_zero
 from earmark.plans.models.calibration import calibrate
 from earmark.plans.report.matching import ALL_LEVELS, MATERIAL_LEVEL, TRACK_LEVEL
-from earmark.plans.report.sales import sale_lines
+from earmark.plans.report.sales import is_in_reported_years, sale_lines
 from earmark.plans.windows.base import stored_windows, with_quantities
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize
@@ -44,16 +44,19 @@ def commitment_demand_estimate(spark: SparkSession, source: str, scope: Scope =
     """The demand that a window will really draw.
 
     The first guess is the promise plus what the same buyers ordered anyway. It is then scaled by how
-    such guesses turned out for ended windows with the same reason and a similar mix of the two.
+    such guesses turned out for ended windows with the same reason and a similar mix of the two, or
+    for those whose material had not been selling at all.
     """
     promised = or_zero("total_expected_sale_qty", WHOLE)
-    usual = F.greatest("earlier_qty", F.lit(0)).cast("double") * _days() / LOOK_BACK_DAYS
+    # Averaging the square roots of the line quantities keeps one freak order from setting the usual demand.
+    earlier = or_zero(F.try_divide(F.pow("earlier_roots", 2), "earlier_lines"), "double")
+    usual = earlier * _days() / LOOK_BACK_DAYS
     guess = F.when(promised > 0, promised.cast("double")).otherwise(F.col("held_qty")) + usual
-    usual_quarters = F.ceil(4 * F.try_divide(usual, guess))
+    mix = F.concat_ws("/", "reason_code", promised > 0, F.ceil(4 * F.try_divide(usual, guess)))
     cases = _cases(Warehouse(spark, source, scope)).withColumns(
         {
             "guess": guess,
-            "segment": F.concat_ws("/", "reason_code", promised > 0, usual_quarters),
+            "segment": F.when(F.col("material_lines") > 0, mix).otherwise("dormant"),
             "actual": F.col("demand_qty"),
         }
     )
@@ -89,9 +92,9 @@ def _cases(warehouse: Warehouse) -> DataFrame:
             'material', '{MATERIAL_LEVEL}', material, since, until
         ) AS (period, sale_level_flag, match_key, start_date, end_date)""",
     )
-    is_attributable = F.col("fiscyear") >= scope.first_year
+    is_attributable = is_in_reported_years(scope)
     measures = {
-        "quantity": F.col("cml_or_qty"),
+        "roots": F.sqrt(at_least_zero("cml_or_qty")).cast(LINE_QUANTITY),
         "all_lines": F.lit(1),
         "attributable_quantity": F.when(is_attributable, F.col("cml_or_qty")),
         "attributable_lines": F.when(is_attributable, 1),
@@ -100,7 +103,7 @@ def _cases(warehouse: Warehouse) -> DataFrame:
     figures = {
         "demand_qty": ("during", "attributable_quantity"),
         "line_count": ("during", "attributable_lines"),
-        "earlier_qty": ("earlier", "quantity"),
+        "earlier_roots": ("earlier", "roots"),
         "earlier_lines": ("earlier", "all_lines"),
         "material_lines": ("material", "all_lines"),
     }

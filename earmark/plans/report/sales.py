@@ -4,6 +4,9 @@ A sale is *accepted* when it has no rejection reason, and *missed* when it was r
 scope's missed-sale codes. Repeated rows and later versions of a line all count.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +31,22 @@ def is_accepted() -> Column:
     return F.col("reason_rej").isNull()
 
 
+def sale_tests(scope: Scope) -> dict[str, Column]:
+    """What makes an order line an accepted or a missed sale of the scope, by the column that is tested."""
+    return {
+        "salesorg": F.col("salesorg") == scope.sales_org,
+        "doc_type": F.col("doc_type").isin(*scope.sales_doc_types),
+        "ship_cond": F.col("ship_cond").isin(*scope.shipping_conditions),
+        "reason_rej": is_accepted() | F.col("reason_rej").isin(*scope.missed_sale_codes),
+    }
+
+
 def is_sale(scope: Scope) -> Column:
-    """Whether an order line is an accepted or a missed sale of the scope."""
-    return (
-        F.col("doc_type").isin(*scope.sales_doc_types)
-        & (F.col("salesorg") == scope.sales_org)
-        & F.col("ship_cond").isin(*scope.shipping_conditions)
-        & (is_accepted() | F.col("reason_rej").isin(*scope.missed_sale_codes))
-    )
+    return reduce(and_, sale_tests(scope).values())
+
+
+def is_in_reported_years(scope: Scope) -> Column:
+    return F.col("fiscyear") >= scope.first_year
 
 
 def sold_and_missed() -> dict[str, Column]:
@@ -56,7 +67,7 @@ def accepted_lines(warehouse: Warehouse) -> DataFrame:
 
 def attributable_lines(warehouse: Warehouse) -> DataFrame:
     """The accepted and missed order lines of the reported fiscal years."""
-    return sale_lines(warehouse).where(F.col("fiscyear") >= warehouse.scope.first_year)
+    return sale_lines(warehouse).where(is_in_reported_years(warehouse.scope))
 
 
 def trailing_lines(warehouse: Warehouse) -> DataFrame:

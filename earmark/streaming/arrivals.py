@@ -39,7 +39,7 @@ def replay(job: Job, warehouse: Warehouse, tables: Sequence[str], deliveries: in
         numbered = rows.withColumn("delivery", _delivery_number(rows, ARRIVAL_COLUMNS[name], deliveries))
         numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}")
         # With this empty file, even an empty table makes one batch.
-        rows.limit(0).write.parquet(f"{folder}/landing/{name}")
+        rows.where(F.lit(False)).write.parquet(f"{folder}/landing/{name}")
     for number in range(deliveries):
         for name in tables:
             for delivery in files.glob(f"{folder}/waiting/{name}/delivery={number}"):

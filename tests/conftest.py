@@ -40,6 +40,17 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def skew_sensitive(spark):
+    """A session in which a partition of a few kilobytes is already worth splitting."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample warehouses sf0.001, sf0.01 and sf0.1."""

@@ -87,7 +87,7 @@ def test_range_join_does_not_depend_on_the_horizon(timeline, horizon):
 @pytest.mark.parametrize("limit", [10, 1000])
 def test_reach_keeps_all_matches_and_is_broadcast_only_within_its_limit(timeline, monkeypatch, limit):
     ranges, events, range_rows, event_rows = timeline
-    monkeypatch.setattr(range_operators, "MAX_BROADCAST_RANGES", limit)
+    monkeypatch.setattr(range_operators, "MAX_BROADCAST_REACH", limit)
     thinned = within_reach(event_rows, range_rows, ["key"])
     matches = Counter(e for e in events if any(key == e[0] and contains(a, b, e[1]) for _, key, a, b in ranges))
     assert matches <= Counter(map(tuple, thinned.collect())) < Counter(events)
@@ -121,14 +121,9 @@ def test_running_totals_carry_over_slices(cluster_like, group):
     assert {row.number: (row.so_far, row.position) for row in result.collect()} == expected
 
 
-def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "hash(id) AS value")
-    table = session.range(500).groupBy(F.expr("id % 500").alias("key")).count()
+def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(skew_sensitive):
+    rows = skew_sensitive.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) key", "hash(id) value")
+    table = skew_sensitive.range(500).groupBy(F.expr("id % 500").alias("key")).count()
 
     def run(joined):
         totals = joined.groupBy("key").agg(F.sum(F.col("value") * F.col("count")))

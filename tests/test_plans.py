@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from earmark import Warehouse
 from earmark.plans.report.enrichment import commitments_enriched
 from earmark.plans.report.performance import commitment_report
 from earmark.plans.report.sales import trailing_demand
 from earmark.plans.scorecards.people import analyst_review_list
-from earmark.plans.windows.base import commitment_windows, current_windows
+from earmark.plans.windows.base import commitment_windows, current_windows, windows_with_sales
+from earmark.sources.scratch import materialize
+from tests.support.results import assert_same_rows, stated
+from tests.support.tables import commitment, line
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -28,6 +32,12 @@ def explain(capsys):
     return text
 
 
+@pytest.fixture
+def beyond_size_limits(monkeypatch):
+    monkeypatch.setattr("earmark.operators.ranges.MAX_BROADCAST_REACH", 10)
+    monkeypatch.setattr("earmark.operators.range_totals.MAX_BROADCAST_RANGES", 10)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample, explain):
     plan = explain(trailing_demand(spark, sample))
     assert "GreaterThanOrEqual(doc_date,2024-06-30)" in plan and "EqualTo(salesorg,2900)" in plan
@@ -38,8 +48,23 @@ def test_all_three_levels_share_one_scan_of_the_order_lines(cluster_like, sample
     assert explain(commitment_windows(cluster_like, sample)).count("order_lines.parquet") == 1
 
 
-def test_the_report_broadcasts_only_the_reach_whose_size_it_checked(cluster_like, sample, explain):
-    assert explain(commitment_report(cluster_like, sample), "simple").count("BroadcastExchange") == 1
+def test_a_hot_key_is_split_in_both_joins_of_attribution(skew_sensitive, make_source, beyond_size_limits):
+    source = make_source(commitments=[commitment(f"M{number}") for number in range(40)], order_lines=[line("M", 1)])
+    warehouse = Warehouse(skew_sensitive, source)
+    lines = (
+        warehouse.table("order_lines")
+        .withColumn("n", F.expr("explode(sequence(1, 90000))"))
+        .withColumns({"material": F.expr("'M' || if(n % 3 = 0, 0, 1 + n % 37)"), "s_ord_num": F.expr("md5(string(n))")})
+    )
+    windows = windows_with_sales(warehouse.with_tables(order_lines=materialize(lines.repartition(8), "test-input")))
+    assert {row.order_guid: row.order_count for row in windows.collect()}["M0"] == 30_000
+    assert windows._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin(skew=true)") == 2
+
+
+def test_the_report_broadcasts_nothing_beyond_its_size_limits(cluster_like, sample, explain, beyond_size_limits):
+    report = commitment_report(cluster_like, sample)
+    assert "Broadcast" not in explain(report)
+    assert_same_rows(report, stated(sample, "commitment_report"))
 
 
 def test_review_lists_are_cut_before_the_shuffle(cluster_like, sample, explain):
