@@ -12,8 +12,9 @@ WITH invalid AS (
     SELECT *, 'FORMAT' AS match_type
     FROM invalid JOIN named ON nullif(ltrim(trim(typed, ' '), '0'), '') = ltrim(trim(meant, ' '), '0')
     UNION ALL
-    -- levenshtein counts bytes, up to four per character, so it only narrows the pairs down.
-    SELECT *, 'TYPO' FROM invalid JOIN named ON levenshtein(typed, meant) <= 4
+    -- levenshtein counts bytes rather than characters, so it only narrows the pairs down.
+    SELECT *, 'TYPO'
+    FROM invalid JOIN named ON levenshtein(typed, meant) <= 1 + strlen(typed || meant) - length(typed || meant)
     WHERE list_bool_or(list_transform(range(1, length(typed) + 2), lambda i: left(typed, i - 1) = left(meant, i - 1)
         AND (typed[i + 1:] IN (meant[i:], meant[i + 1:]) OR typed[i:] = meant[i + 1:])))
 )

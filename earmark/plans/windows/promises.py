@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earmark.functions.decimals import share, total
+from earmark.functions.decimals import QUANTITY, share, total
 from earmark.operators.joins import lookup
 from earmark.operators.running import running_totals
 from earmark.plans.report.matching import PLANT_LEVEL
@@ -34,8 +34,9 @@ def _outcomes(warehouse: Warehouse) -> DataFrame:
     ended = stored_windows(warehouse).where(
         (F.col("sale_level_flag") != PLANT_LEVEL) & (F.col("end_date") < warehouse.scope.as_of) & (promised > 0)
     )
-    # A promise too large to multiply is larger than any demand.
-    failed = F.coalesce(demand < F.try_multiply(promised, F.lit(KEPT_SHARE)), F.lit(True))
+    # Compared with a 38-digit number, the demand would lose its decimals. A bar too high to narrow is never met.
+    bar = F.try_multiply(promised, F.lit(KEPT_SHARE)).try_cast(QUANTITY)
+    failed = bar.isNull() | (demand < bar)
     return with_quantities(ended, attributable_lines(warehouse), {"demand_qty": F.col("cml_or_qty")}).select(
         *_CUSTOMER,
         "order_guid",
