@@ -18,8 +18,10 @@ from earmark.sources.scratch import materialize
 
 LAST_DAY = "last_day"
 
-# The most ranges that an event is ever joined to.
-MAX_JOINED_RANGES = 32
+# The most ranges that an event is ever joined to. Plain sums are folded before they are shuffled,
+# so they can afford more than a distinct count.
+MAX_JOINED_FOR_SUMS = 128
+MAX_JOINED_FOR_COUNTS = 32
 
 # Up to this many ranges are broadcast: some 50 MB with their keys, dates and id.
 MAX_BROADCAST_RANGES = 300_000
@@ -27,23 +29,21 @@ MAX_BROADCAST_RANGES = 300_000
 
 @dataclass(frozen=True)
 class DistinctCount:
-    """The exact number of distinct ``item`` values in a range, returned as ``name``.
+    """The exact number of distinct non-null ``item`` values in a range, returned as ``name``.
 
-    With a ``weight`` column, the events of each weight form a set of their own whose items count
-    that much, so weights of +1 and -1 give the difference between two sets in one pass.
+    ``unless`` names a boolean column. An item does not count in a range that holds one of its events
+    for which that is true, such as an event that was counted before.
     """
 
     item: str
     name: str
-    weight: str | None = None
+    unless: str | None = None
 
-    @property
-    def identity(self) -> list[str]:
-        return [self.item, self.weight] if self.weight else [self.item]
-
-    @property
-    def unit(self) -> Column:
-        return F.col(self.weight) if self.weight else F.lit(1)
+    def aggregate(self) -> Column:
+        count = F.count_distinct(self.item)
+        if self.unless:
+            count -= F.count_distinct(F.when(F.col(self.unless), F.col(self.item)))
+        return count.alias(self.name)
 
 
 def range_totals(
@@ -53,114 +53,136 @@ def range_totals(
     keys: Sequence[str],
     measures: Sequence[str],
     distinct: DistinctCount | None = None,
-    max_joined: int = MAX_JOINED_RANGES,
 ) -> DataFrame:
     """Add to every range the sum of each measure over its key's events inside it, 0 without any.
 
     ``last_day`` is the day of the latest such event. Null keys and dates match nothing. The columns
     in ``range_id`` must be filled and unique together. The ranges are read several times, so they
-    should be stored. ``max_joined`` never changes the result.
+    should be stored.
     """
-    usable = ranges.select(*dict.fromkeys([*range_id, *keys, START, END])).dropna().where(f"{START} <= {END}")
-    grain = [*keys, DAY, *(distinct.identity if distinct else [])]
-    per_key, is_crowded = usable.groupBy(*keys).count(), F.col("count") > max_joined
-    uncrowded, crowded_keys = per_key.select(F.sum(F.when(~is_crowded, F.col("count"))), F.count_if(is_crowded)).first()
-    is_small = (uncrowded or 0) <= MAX_BROADCAST_RANGES
+    wanted = _Totals(range_id, keys, measures, distinct)
+    usable = ranges.select(*dict.fromkeys([*range_id, *wanted.span])).dropna().where(f"{START} <= {END}")
+    per_key = usable.groupBy(*keys).count()
+    is_crowded = F.col("count") > (MAX_JOINED_FOR_COUNTS if distinct else MAX_JOINED_FOR_SUMS)
+    joined, crowded_keys = per_key.select(F.sum(F.when(~is_crowded, F.col("count"))), F.count_if(is_crowded)).first()
+    is_small = (joined or 0) <= MAX_BROADCAST_RANGES
+
     if not crowded_keys:
-        few = broadcast_if(is_small, usable)
-        parts = _by_join(few, range_id, events.select(*grain, *measures), keys, measures, distinct)
+        totals = wanted.by_join(broadcast_if(is_small, usable), events)
     else:
         crowded = broadcast_if(crowded_keys <= MAX_BROADCAST_RANGES, per_key.where(is_crowded).drop("count"))
-        daily = materialize(events.dropna(subset=DAY).groupBy(grain).agg(*sums(measures)), "daily-events")
+        daily = materialize(events.dropna(subset=DAY).groupBy(wanted.grain).agg(*sums(measures)), "daily-events")
         few = broadcast_if(is_small, lookup(usable, crowded, keys, "left_anti"))
         many, their_days = (lookup(rows, crowded, keys, "left_semi") for rows in (usable, daily))
-        span = [*keys, START, END]
-        per_span = _by_running_totals(many.select(span).distinct(), their_days, keys, measures, distinct)
-        parts = _by_join(few, range_id, daily, keys, measures, distinct)
-        parts = parts.union(lookup(many, per_span, span, "inner").select(parts.columns))
+        totals = wanted.by_join(few, daily).unionByName(wanted.by_running_totals(many, their_days))
 
-    names = [*measures, distinct.name] if distinct else measures
-    totals = parts.groupBy(*range_id).agg(*sums(names), F.max(LAST_DAY).alias(LAST_DAY))
-    return ranges.join(totals, list(range_id), "left").selectExpr(
-        *ranges.columns, *(f"coalesce({name}, 0) AS {name}" for name in names), LAST_DAY
-    )
+    zero_filled = (f"coalesce({name}, 0) AS {name}" for name in wanted.names)
+    return ranges.join(totals, list(range_id), "left").selectExpr(*ranges.columns, *zero_filled, LAST_DAY)
 
 
-def _by_join(
-    ranges: DataFrame,
-    range_id: Sequence[str],
-    events: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    distinct: DistinctCount | None,
-) -> DataFrame:
-    """Rows that add up to each range's totals."""
-    pairs = lookup(events, ranges, keys, "inner", F.expr(f"{DAY} BETWEEN {START} AND {END}"))
-    if not distinct:
-        return pairs.select(*range_id, *measures, F.col(DAY).alias(LAST_DAY))
-    per_item = pairs.groupBy(*range_id, *distinct.identity).agg(*sums(measures), F.max(DAY).alias(LAST_DAY))
-    return per_item.withColumn(distinct.name, distinct.unit).drop(*distinct.identity)
+@dataclass(frozen=True)
+class _Totals:
+    """The two ways to one row of totals per range that has events."""
 
+    range_id: Sequence[str]
+    keys: Sequence[str]
+    measures: Sequence[str]
+    distinct: DistinctCount | None
 
-def _by_running_totals(
-    spans: DataFrame, daily: DataFrame, keys: Sequence[str], measures: Sequence[str], distinct: DistinctCount | None
-) -> DataFrame:
-    """At most three rows per distinct span of dates that add up to its totals.
+    @property
+    def names(self) -> list[str]:
+        return [*self.measures, self.distinct.name] if self.distinct else list(self.measures)
 
-    The items inside a span are those first seen by its end, less those last seen before its start,
-    less the few that occur before and after the span but skip it. The first two are running totals.
-    """
-    differences = {name: (name, name) for name in measures}
-    if not distinct:
-        return _read_at_ends(spans, daily, keys, differences)
-
-    seen = materialize(_sightings(daily, keys, measures, distinct), "sightings")
-    overlapping = _read_at_ends(spans, seen, keys, differences | {distinct.name: ("_first_seen", "_last_seen")})
-    skipping = _spans_inside_gaps(spans, seen, keys).groupBy(spans.columns).agg((-F.sum("_seen")).alias(distinct.name))
-    return overlapping.unionByName(skipping, allowMissingColumns=True)
-
-
-def _sightings(daily: DataFrame, keys: Sequence[str], measures: Sequence[str], distinct: DistinctCount) -> DataFrame:
-    """Per key, day and the day on which the same item occurs next: the measures and the items seen."""
-    by_day = Window.partitionBy(*keys, *distinct.identity).orderBy(DAY)
-    return (
-        daily.withColumns({"_is_first": F.lag(DAY).over(by_day).isNull(), "_next_day": F.lead(DAY).over(by_day)})
-        .groupBy(*keys, DAY, "_next_day")
-        .agg(
-            *sums(measures),
-            F.sum(distinct.unit).alias("_seen"),
-            F.sum(F.when(F.col("_is_first"), distinct.unit)).alias("_first_seen"),
-            F.sum(F.when(F.col("_next_day").isNull(), distinct.unit)).alias("_last_seen"),
+    @property
+    def span(self) -> list[str]:
+        return [*self.keys, START, END]
+
+    @property
+    def grain(self) -> list[str]:
+        """The event columns that must be kept apart."""
+        counted = [self.distinct.item, self.distinct.unless] if self.distinct else []
+        return [*self.keys, DAY, *filter(None, counted)]
+
+    def by_join(self, ranges: DataFrame, events: DataFrame) -> DataFrame:
+        inside = F.expr(f"{DAY} BETWEEN {START} AND {END}")
+        counts = [self.distinct.aggregate()] if self.distinct else []
+        return (
+            lookup(events.select(*self.grain, *self.measures), ranges, self.keys, "inner", inside)
+            .groupBy(*self.range_id)
+            .agg(*sums(self.measures), *counts, F.max(DAY).alias(LAST_DAY))
+        )
+
+    def by_running_totals(self, ranges: DataFrame, daily: DataFrame) -> DataFrame:
+        """Work out each distinct span of dates once.
+
+        The items inside a span are those first seen by its end, less those last seen before its
+        start, less the few that occur before and after it but skip it. The first two are running totals.
+        """
+        spans = ranges.select(self.span).distinct()
+        differences = {name: (name, name) for name in self.measures}
+        if self.distinct:
+            seen = materialize(self._sightings(daily), "sightings")
+            parts = self._read_at_ends(spans, seen, differences | {self.distinct.name: ("_first_seen", "_last_seen")})
+            parts = parts.unionByName(self._skipping_items(spans, seen), allowMissingColumns=True)
+        else:
+            parts = self._read_at_ends(spans, daily, differences)
+        return (
+            lookup(ranges, parts, self.span, "inner")
+            .groupBy(*self.range_id)
+            .agg(*sums(self.names), F.max(LAST_DAY).alias(LAST_DAY))
         )
-    )
 
+    def _read_at_ends(
+        self, spans: DataFrame, daily: DataFrame, differences: Mapping[str, tuple[str, str]]
+    ) -> DataFrame:
+        """Two rows per span: running totals through its end, and negated ones up to the day before its start.
+
+        ``differences`` names, for each total, the daily columns that are accumulated for these two.
+        """
+        ends = spans.selectExpr("*", f"stack(2, {END}, true, date_sub({START}, 1), false) AS ({DAY}, _is_end)")
+        is_end = F.col("_is_end")
+        so_far = Window.partitionBy(*self.keys).orderBy(DAY)
+        readings = [
+            F.when(is_end, F.sum(added).over(so_far)).otherwise(-F.sum(removed).over(so_far)).alias(name)
+            for name, (added, removed) in differences.items()
+        ]
+        latest_event = F.max(F.when(is_end.isNull(), F.col(DAY))).over(so_far)
+        return (
+            daily.unionByName(ends, allowMissingColumns=True)
+            .select(*self.span, *readings, F.when(latest_event >= F.col(START), latest_event).alias(LAST_DAY))
+            .where(F.col(START).isNotNull())
+        )
 
-def _read_at_ends(
-    spans: DataFrame, daily: DataFrame, keys: Sequence[str], differences: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    """Two rows per span: running totals through its end, and negated ones up to the day before its start.
+    def _sightings(self, daily: DataFrame) -> DataFrame:
+        """Per key, day and the day on which the same item occurs next: the measures and the items seen."""
+        item, unless = self.distinct.item, self.distinct.unless
+        weighted = daily.withColumn("_weight", F.lit(1))
+        if unless:
+            # The excluding events form a second set, whose items count against those of all events.
+            every = weighted.groupBy(*self.keys, DAY, item, "_weight").agg(*sums(self.measures))
+            excluding = daily.where(unless).select(*self.keys, DAY, item, F.lit(-1).alias("_weight"))
+            weighted = every.unionByName(excluding, allowMissingColumns=True)
+
+        by_day = Window.partitionBy(*self.keys, item, "_weight").orderBy(DAY)
+        weight = F.when(F.col(item).isNotNull(), F.col("_weight"))
+        return (
+            weighted.withColumns({"_is_first": F.lag(DAY).over(by_day).isNull(), "_next_day": F.lead(DAY).over(by_day)})
+            .groupBy(*self.keys, DAY, "_next_day")
+            .agg(
+                *sums(self.measures),
+                F.sum(weight).alias("_seen"),
+                F.sum(F.when(F.col("_is_first"), weight)).alias("_first_seen"),
+                F.sum(F.when(F.col("_next_day").isNull(), weight)).alias("_last_seen"),
+            )
+        )
 
-    ``differences`` names, for each total, the daily columns that are accumulated for these two.
-    """
-    ends = spans.selectExpr("*", f"stack(2, {END}, true, date_sub({START}, 1), false) AS ({DAY}, _is_end)")
-    is_end = F.col("_is_end")
-    so_far = Window.partitionBy(*keys).orderBy(DAY)
-    readings = [
-        F.when(is_end, F.sum(added).over(so_far)).otherwise(-F.sum(removed).over(so_far)).alias(name)
-        for name, (added, removed) in differences.items()
-    ]
-    latest_event = F.max(F.when(is_end.isNull(), F.col(DAY))).over(so_far)
-    return (
-        daily.unionByName(ends, allowMissingColumns=True)
-        .select(*keys, START, END, *readings, F.when(latest_event >= F.col(START), latest_event).alias(LAST_DAY))
-        .where(F.col(START).isNotNull())
-    )
-
-
-def _spans_inside_gaps(spans: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    gaps = seen.where(F.datediff("_next_day", DAY) > 1).withColumn(
-        "_bucket", F.explode(F.sequence(day_bucket(DAY), day_bucket("_next_day")))
-    )
-    inside = F.expr(f"{DAY} < {START} AND {END} < _next_day")
-    starts = spans.withColumn("_bucket", day_bucket(START))
-    return lookup(starts, gaps.hint("merge"), [*keys, "_bucket"], "inner", inside)
+    def _skipping_items(self, spans: DataFrame, seen: DataFrame) -> DataFrame:
+        """Per span, minus the number of items that have a gap around the whole of it."""
+        buckets = F.explode(F.sequence(day_bucket(DAY), day_bucket("_next_day")))
+        gaps = seen.where(F.datediff("_next_day", DAY) > 1).withColumn("_bucket", buckets).hint("merge")
+        inside = F.expr(f"{DAY} < {START} AND {END} < _next_day")
+        return (
+            lookup(spans.withColumn("_bucket", day_bucket(START)), gaps, [*self.keys, "_bucket"], "inner", inside)
+            .groupBy(self.span)
+            .agg((-F.sum("_seen")).alias(self.distinct.name))
+        )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earmark.functions.decimals import at_least_zero, or_zero, quotient, total
+from earmark.functions.decimals import at_least_zero, quotient, total
 from earmark.plans.report.sales import material_demand
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.warehouse import Warehouse
@@ -41,17 +41,18 @@ def network_stock(warehouse: Warehouse) -> DataFrame:
 
 
 def material_supply(warehouse: Warehouse) -> DataFrame:
+    """Grouped rather than joined: Spark then knows the key is unique, and drops a lookup whose columns go unused."""
     stock, demand = F.col("network_atp"), F.col("r12_demand_qty")
     months = F.when(demand != 0, quotient(stock * 12, demand, 1)).when(stock > 0, NO_DEMAND_MONTHS).otherwise(0)
     return (
         network_stock(warehouse)
-        .join(material_demand(warehouse), "material", "full")
+        .unionByName(material_demand(warehouse), allowMissingColumns=True)
         .where(F.col("material").isNotNull())
-        .select(
-            "material",
-            or_zero("network_atp").alias("network_atp"),
-            or_zero("r12_demand_qty").alias("r12_demand_qty"),
-            or_zero("r12_invoice_count", "bigint").alias("r12_invoice_count"),
+        .groupBy("material")
+        .agg(
+            total("network_atp").alias("network_atp"),
+            total("r12_demand_qty").alias("r12_demand_qty"),
+            total("r12_invoice_count", "bigint").alias("r12_invoice_count"),
         )
         .withColumn("network_month_supply", months)
     )

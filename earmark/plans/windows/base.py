@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.decimals import LINE_QUANTITY, QUANTITY, at_least_zero
 from earmark.operators.joins import lookup
-from earmark.operators.range_totals import LAST_DAY, MAX_JOINED_RANGES, range_totals
+from earmark.operators.range_totals import LAST_DAY, range_totals
 from earmark.operators.ranges import DAY
 from earmark.operators.versions import latest_rows
 from earmark.plans.report.commitments import is_active, parse, with_expectations
@@ -28,9 +28,6 @@ from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize
 from earmark.sources.warehouse import Warehouse
 
-# Sums are folded before they are shuffled, so more ranges can be joined than when orders are counted.
-MAX_SUMMED_RANGES = 4 * MAX_JOINED_RANGES
-
 WINDOW_COLUMNS = [
     "order_guid",
     "material",
@@ -96,7 +93,7 @@ def with_quantities(
     """
     sales = sales_in_reach(lines, ranges, levels).withColumns(quantities)
     keys = [*MATCH_KEY, *(name for name in per if name in lines.columns)]
-    totals = range_totals(ranges, ["order_guid", *per], sales, keys, list(quantities), max_joined=MAX_SUMMED_RANGES)
+    totals = range_totals(ranges, ["order_guid", *per], sales, keys, list(quantities))
     return totals.withColumns({name: F.col(name).cast(QUANTITY) for name in quantities}).drop(LAST_DAY)
 
 

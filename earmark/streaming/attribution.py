@@ -44,10 +44,10 @@ def keep_window_sales(warehouse: Warehouse, output: str) -> DataFrame:
 
 
 def _gains(windows: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
-    """What a batch adds to each window: its orders counted on all their days, less on their earlier days alone."""
-    earlier = lookup(old.select(*_ORDER, DAY), new, _ORDER, "left_semi").withColumn("weight", F.explode(F.lit([1, -1])))
-    events = new.withColumn("weight", F.lit(1)).unionByName(earlier, allowMissingColumns=True)
-    orders = DistinctCount("s_ord_num", "order_count", "weight")
+    """What a batch adds to each window. An order is new to a window unless one of its earlier days is inside."""
+    earlier = lookup(old.select(*_ORDER, DAY), new, _ORDER, "left_semi").withColumn("was_counted", F.lit(True))
+    events = new.unionByName(earlier, allowMissingColumns=True)
+    orders = DistinctCount("s_ord_num", "order_count", unless="was_counted")
     gains = range_totals(windows, ["order_guid"], events, MATCH_KEY, ["sold_qty", "missed_qty"], orders)
     return gains.where(F.col(LAST_DAY).isNotNull()).withColumnRenamed(LAST_DAY, "last_sale_date")
 

@@ -44,7 +44,7 @@ def timeline(cluster_like):
     events = [
         (dice.choice(keys), day(dice.randrange(-9, 220)), dice.randrange(60), dice.choice([1, 5, -2, None]))
         for _ in range(600)
-    ] + [("hot", None, 1, 7)]
+    ] + [("hot", None, 1, 7), ("hot", day(50), None, 7)]
     return (
         ranges,
         events,
@@ -54,21 +54,22 @@ def timeline(cluster_like):
 
 
 @pytest.mark.parametrize("max_joined", [0, 32, 1000], ids=["all crowded", "one crowded", "none crowded"])
-def test_range_totals(timeline, max_joined):
+@pytest.mark.parametrize("distinct", [None, DistinctCount("item", "n"), DistinctCount("item", "n", unless="is_return")])
+def test_range_totals(timeline, monkeypatch, max_joined, distinct):
+    monkeypatch.setattr("earmark.operators.range_totals.MAX_JOINED_FOR_SUMS", max_joined)
+    monkeypatch.setattr("earmark.operators.range_totals.MAX_JOINED_FOR_COUNTS", max_joined)
     ranges, events, range_rows, event_rows = timeline
-    expected = {}
+    expected = []
     for number, key, start, end in ranges:
-        inside = [event for event in events if key and event[0] == key and contains(start, end, event[1])]
-        last_day = max((event[1] for event in inside), default=None)
-        expected[number] = (sum(event[3] or 0 for event in inside), last_day, len({event[2] for event in inside}))
-
-    counted, summed = (
-        range_totals(range_rows, ["id"], event_rows, ["key"], ["amount"], distinct, max_joined)
-        for distinct in (DistinctCount("item", "items"), None)
-    )
-    totals = [(row.id, (row.amount, row.last_day, row["items"])) for row in counted.collect()]
-    assert sorted(totals) == list(expected.items())
-    assert {row.id: (row.amount, row.last_day) for row in summed.collect()} == {k: v[:2] for k, v in expected.items()}
+        inside = [event[1:] for event in events if key and event[0] == key and contains(start, end, event[1])]
+        items = {item for _, item, _ in inside} - {None}
+        returned = {item for _, item, amount in inside if amount == -2}
+        counts = [len(items - returned if distinct.unless else items)] if distinct else []
+        last_day = max((moment for moment, _, _ in inside), default=None)
+        expected.append((number, key, start, end, sum(amount or 0 for _, _, amount in inside), *counts, last_day))
+
+    flagged = event_rows.withColumn("is_return", F.col("amount") == -2)
+    assert sorted(range_totals(range_rows, ["id"], flagged, ["key"], ["amount"], distinct).collect()) == expected
 
 
 @pytest.mark.parametrize("horizon", [day(-50), day(100), day(400)])

@@ -10,6 +10,7 @@ from earmark.plans.report.enrichment import commitments_enriched
 from earmark.plans.report.performance import commitment_report
 from earmark.plans.report.sales import trailing_demand
 from earmark.plans.scorecards.people import analyst_review_list
+from earmark.plans.scorecards.totals import performance_summary
 from earmark.plans.windows.base import commitment_windows, current_windows, windows_with_sales
 from earmark.sources.scratch import materialize
 from tests.support.results import assert_same_rows, stated
@@ -48,6 +49,11 @@ def test_all_three_levels_share_one_scan_of_the_order_lines(cluster_like, sample
     assert explain(commitment_windows(cluster_like, sample)).count("order_lines.parquet") == 1
 
 
+def test_a_summary_skips_the_parts_of_the_report_that_it_does_not_show(cluster_like, sample, explain):
+    plan = explain(performance_summary(cluster_like, sample))
+    assert plan.count("order_lines.parquet") == 1 and "s_ord_num" not in plan
+
+
 def test_a_hot_key_is_split_in_both_joins_of_attribution(skew_sensitive, make_source, beyond_size_limits):
     source = make_source(commitments=[commitment(f"M{number}") for number in range(40)], order_lines=[line("M", 1)])
     warehouse = Warehouse(skew_sensitive, source)
