@@ -22,7 +22,7 @@ def commitments_upsert(
     table = current_commitments(spark, output or scratch_folder(spark, "commitments"))
     loaded = F.unix_micros("loaded_at")
     years = commitments.groupBy(F.year(utc_date("loaded_at"))).agg(F.min(loaded), F.max(loaded), F.count("*"))
-    for year, first, last, size in sorted(years.collect()):
+    for year, first, last, size in sorted(years.collect()):  # one row per year
         load = commitments.where(F.col("loaded_at").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last))))
         # A year that has gained rows since it was merged gets a new label, and is merged again.
         merge_load(table, load, f"{year}-{size}-{last}")

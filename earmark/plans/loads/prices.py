@@ -24,7 +24,8 @@ def price_history_merge(
     """
     warehouse = Warehouse(spark, source, scope)
     history = price_history(spark, output or scratch_folder(spark, "prices"))
-    weeks = sorted(week for (week,) in warehouse.table("material_weeks").select("week_of").distinct().collect())
+    snapshot_dates = warehouse.table("material_weeks").select("week_of").distinct()
+    weeks = sorted(week for (week,) in snapshot_dates.collect())
     merge_snapshots(history, warehouse, weeks[:-1])
     merge_snapshots(history, warehouse, weeks)
     return history.read()

@@ -10,7 +10,7 @@ from earmark.operators.joins import lookup
 from earmark.operators.versions import latest_rows
 from earmark.plans.report.matching import sales_in_reach, with_sales
 from earmark.plans.report.sales import attributable_lines
-from earmark.plans.windows.base import WINDOW_COLUMNS, current_windows, windows_near, windows_with_sales
+from earmark.plans.windows.base import WINDOW_COLUMNS, current_windows, runs_on, windows_near, windows_with_sales
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize, scratch_folder
 from earmark.sources.tables import MergedTable
@@ -23,17 +23,16 @@ _STATE_COLUMNS = [*WINDOW_COLUMNS, *_SALES_COLUMNS]
 def attribution_refresh(
     spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
 ) -> DataFrame:
-    """Bring the stored windows up to date with the reporting month's arrivals, and list what that changed.
+    """Bring the stored windows up to date with what has arrived since, and list what that changed.
 
-    If nothing is stored yet, the state at the beginning of that month is stored first.
+    If nothing is stored yet, the state at the beginning of the reporting month is stored first.
     """
     warehouse = Warehouse(spark, source, scope)
     store = WindowStore(spark, output or scratch_folder(spark, "refresh"))
-    since = month_start(scope.as_of)
     if not store.exists():
-        store.build(warehouse.loaded_before(since))
+        store.build(warehouse, loaded_before=month_start(scope.as_of))
     before = store.read()
-    store.refresh(warehouse, since)
+    store.refresh(warehouse)
     return _compare(before, store.read()).select(
         "order_guid",
         "change_type",
@@ -43,7 +42,7 @@ def attribution_refresh(
 
 
 class WindowStore:
-    """The ``commitment_windows`` of one scope as a stored table."""
+    """``commitment_windows`` as a stored table, which remembers how far it is up to date."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._table = MergedTable(
@@ -56,22 +55,29 @@ class WindowStore:
     def read(self) -> DataFrame:
         return self._table.read().where(~F.col("is_deleted")).select(_STATE_COLUMNS)
 
-    def build(self, warehouse: Warehouse) -> None:
-        """Compute all windows afresh, as is needed after a change of scope or of customer accounts."""
-        self._table.replace(*self._next_revision(windows_with_sales(warehouse).withColumn("is_deleted", F.lit(False))))
+    def build(self, warehouse: Warehouse, loaded_before: date) -> None:
+        """Compute all windows afresh, as is needed after a change of business codes or of customer accounts."""
+        windows = windows_with_sales(warehouse.loaded_before(loaded_before)).withColumn("is_deleted", F.lit(False))
+        self._table.replace(*self._next_revision(windows, warehouse.scope.as_of, loaded_before))
 
-    def refresh(self, warehouse: Warehouse, since: date) -> None:
-        """Merge the effect of the commitments and order lines loaded on that UTC day or later.
+    def refresh(self, warehouse: Warehouse) -> None:
+        """Merge the effect of newly loaded commitments and order lines, and of a new reporting date.
 
         The arrivals only select the windows to recompute. Their totals come from the sources
         rather than from adding to stored ones, so arrivals that are applied again count once.
         """
-        arrived = F.col("loaded_at") >= F.lit(utc_midnight(since))
+        as_of = warehouse.scope.as_of
+        if self._dates()[0].year != as_of.year:
+            # The reported years have moved, which may touch any window.
+            self.build(warehouse, loaded_before=as_of)
+        stored_as_of, complete_before = self._dates()
+        arrived = F.col("loaded_at") >= F.lit(utc_midnight(complete_before))
         commitments, lines, stored = warehouse.table("commitments"), attributable_lines(warehouse), self.read()
 
         revised = commitments.where(arrived).select("order_guid")
         resold = windows_near(stored, sales_in_reach(lines.where(arrived), stored)).select("order_guid")
-        affected = materialize(revised.union(resold).distinct(), "affected")
+        opened_or_closed = stored.where(runs_on(stored_as_of) != runs_on(as_of)).select("order_guid")
+        affected = materialize(revised.union(resold).union(opened_or_closed).distinct(), "affected")
         versions = lookup(commitments, affected, "order_guid", "left_semi")
         windows = materialize(current_windows(warehouse.with_tables(commitments=versions)), "windows")
 
@@ -81,11 +87,15 @@ class WindowStore:
             .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("is_deleted"))
             .select("row.*", "is_deleted")
         )
-        self._table.merge(*self._next_revision(changes))
+        self._table.merge(*self._next_revision(changes, as_of, complete_before=as_of))
 
-    def _next_revision(self, rows: DataFrame) -> tuple[DataFrame, str]:
+    def _next_revision(self, rows: DataFrame, as_of: date, complete_before: date) -> tuple[DataFrame, str]:
         revision = len(self._table.labels()) + 1
-        return rows.withColumn("revision", F.lit(revision)), f"revision-{revision}"
+        return rows.withColumn("revision", F.lit(revision)), f"revision-{revision}_{as_of}_{complete_before}"
+
+    def _dates(self) -> list[date]:
+        """The stored reporting date, and the UTC day before which all arrivals are included."""
+        return [date.fromisoformat(text) for text in self._table.labels()[-1].split("_")[1:]]
 
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:

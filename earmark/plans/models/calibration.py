@@ -4,37 +4,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earmark.operators.joins import lookup
-from earmark.sources.scratch import materialize
 
-# A segment with fewer examples uses the factor of all examples together.
-MIN_EXAMPLES = 30
+# A segment with fewer examples is left uncorrected.
+MIN_EXAMPLES = 10
 
 # Factors are learnt to two decimals and up to this size, which bounds each segment's histogram.
 MAX_FACTOR = 100.0
 
-_OVERALL = "overall"
-
 
 def calibrate(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``calibrated``: each row's ``guess`` times the factor of its ``segment``; null without examples.
+    """Add ``calibrated``: each row's ``guess`` times the factor of its ``segment``.
 
     The examples also have an ``actual``. The factor that leaves them the least total absolute error
     is the median of ``actual / guess``, weighted by the guess.
     """
     ratio = F.round(F.least(F.greatest(F.col("actual") / F.col("guess"), F.lit(0.0)), F.lit(MAX_FACTOR)), 2)
     segment = Window.partitionBy("segment")
-    is_upper_half = 2 * F.sum("weight").over(segment.orderBy("factor")) >= F.sum("weight").over(segment)
-    factors = materialize(
+    is_upper_half = 2 * F.sum("weight").over(segment.orderBy("ratio")) >= F.sum("weight").over(segment)
+    factors = (
         examples.where(F.col("guess") > 0)
-        .select(F.explode(F.array("segment", F.lit(_OVERALL))).alias("segment"), ratio.alias("factor"), "guess")
-        .groupBy("segment", "factor")
+        .groupBy("segment", ratio.alias("ratio"))
         .agg(F.sum("guess").alias("weight"), F.count("*").alias("examples"))
-        .withColumn("upper_factor", F.when(is_upper_half, F.col("factor")))
+        .withColumn("upper_ratio", F.when(is_upper_half, F.col("ratio")))
         .groupBy("segment")
-        .agg(F.min("upper_factor").alias("factor"), F.sum("examples").alias("examples"))
-        .where((F.col("examples") >= MIN_EXAMPLES) | (F.col("segment") == _OVERALL))
-        .drop("examples"),
-        "factors",
+        .agg(F.when(F.sum("examples") >= MIN_EXAMPLES, F.min("upper_ratio")).alias("factor"))
     )
-    overall = factors.where(F.col("segment") == _OVERALL).select(F.max("factor")).scalar()
-    return lookup(rows, factors, "segment").withColumn("calibrated", F.col("guess") * F.coalesce("factor", overall))
+    return lookup(rows, factors, "segment").withColumn("calibrated", F.col("guess") * F.coalesce("factor", F.lit(1.0)))

@@ -38,7 +38,7 @@ def material_demand_forecast(spark: SparkSession, source: str, scope: Scope = DE
             origin_date.alias("origin_date"),
             "material",
             F.add_months(F.date_add(origin_date, 1), F.col("step")).alias("month_start"),
-            F.coalesce("calibrated", "guess").alias("forecast_qty"),
+            F.col("calibrated").alias("forecast_qty"),
             F.when(F.col("origin") > 0, F.col("actual")).alias("actual_qty"),
         )
     )

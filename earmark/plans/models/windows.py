@@ -60,10 +60,12 @@ def commitment_demand_estimate(spark: SparkSession, source: str, scope: Scope =
             "actual": F.col("demand_qty"),
         }
     )
-    return calibrate(cases.where("NOT is_training"), cases.where("is_training")).select(
+    training = cases.where("is_training")
+    predicted = F.lit(0.0) if training.isEmpty() else F.col("calibrated")
+    return calibrate(cases.where("NOT is_training"), training).select(
         "order_guid",
         promised.alias("promised_qty"),
-        or_zero("calibrated", "double").alias("predicted_qty"),
+        predicted.alias("predicted_qty"),
         F.when(F.col("end_date") < scope.as_of, F.col("demand_qty")).alias("actual_qty"),
     )
 

@@ -5,6 +5,7 @@ the latest version only, with one matching key and dates that make sense, so win
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def current_windows(warehouse: Warehouse) -> DataFrame:
     current = latest_rows(warehouse.table("commitments"), ["order_guid"], "loaded_at")
     # Readable dates sort as their texts do, which saves parsing both once more for the comparison.
     usable = parse(current.where("date_from <= date_to"), scope).where("material IS NOT NULL AND end_date IS NOT NULL")
-    is_open = is_active() & F.lit(scope.as_of).between(F.col("start_date"), F.col("end_date"))
+    is_open = is_active() & runs_on(scope.as_of)
     return (
         with_match_level(lookup(with_expectations(usable, scope), current_track_codes(warehouse), "sold_to"), scope)
         .withColumns({"is_open": is_open, "held_qty": at_least_zero("mi_qty", LINE_QUANTITY)})
@@ -65,6 +66,10 @@ def current_windows(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def runs_on(day: date) -> Column:
+    return F.lit(day).between(F.col("start_date"), F.col("end_date"))
+
+
 def stored_windows(warehouse: Warehouse) -> DataFrame:
     """``current_windows`` in scratch space, for jobs that read them more than once."""
     return materialize(current_windows(warehouse), "windows")

@@ -2,12 +2,14 @@
 
 from collections import Counter
 from datetime import date
+from itertools import product
 from math import log
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from earmark.functions.dates import month_start
 from earmark.plans.models.forecast import material_demand_forecast
 from earmark.plans.models.missed_sales import missed_sale_risk
 from earmark.plans.models.reasons import note_reason_suggestion
@@ -140,6 +142,41 @@ def test_predictions_ignore_the_held_out_sales(spark, data_dir, tmp_path, model,
     assert predictions(str(tmp_path)) == pytest.approx(predictions(source), rel=1e-6)
 
 
+@pytest.fixture(scope="module")
+def planted(make_source):
+    """Contract stock sells half of what is promised; critical spares sell nothing. Plant A2 misses every other sale."""
+    old, new = {"date_from": "20240101", "date_to": "20240501"}, {"date_from": "20250201", "date_to": "20250601"}
+    commitments, lines = [], []
+    for name, dates, day in [*((str(n), old, "2024-03-01") for n in range(40)), ("new", new, "2025-04-10")]:
+        commitments += [commitment(f"contract {name}", reason_code=90005, **dates)] * 2
+        commitments.append(commitment(f"spare {name}", reason_code=90013, **dates))
+        lines.append(line(f"contract {name}", 20, day))
+        for kind, earlier in product(["contract", "spare"], ["2023-12-01", "2024-12-01"]):
+            lines.append(line(f"{kind} {name}", 1, earlier, sold_to="other"))
+    commitments.append(commitment("vague", "x_TBD__", quantity=None, **new))
+    for month, (plant, rejection) in product(range(24), [("A2", "30"), ("A2", None), ("A3", None), ("A3", None)]):
+        lines.append(line("steady", 10, month_start(AS_OF, -month), plant=plant, reason_rej=rejection))
+    lines += [line(None, 5), line("steady", None), line("steady", -7), line("steady", 9, None)]
+    return make_source(commitments=commitments, order_lines=lines)
+
+
+def test_window_models_learn_a_planted_pattern(spark, planted):
+    risks, estimates = by_key(zero_sales_risk(spark, planted)), by_key(commitment_demand_estimate(spark, planted))
+    assert risks["contract new"]["risk"] < 0.1 < 0.9 < risks["spare new"]["risk"] and 0 < risks["vague"]["risk"] < 1
+    assert {guid: row["predicted_qty"] for guid, row in estimates.items()} == {
+        "contract new": 20,
+        "spare new": 0,
+        "vague": 0,
+    }
+
+
+def test_material_models_learn_a_planted_pattern(spark, planted):
+    steady = material_demand_forecast(spark, planted).where("material = 'steady'")
+    assert [row.forecast_qty for row in steady.collect()] == pytest.approx([30] * 6)
+    rates = by_key(missed_sale_risk(spark, planted).where("material = 'steady'"), "plant")
+    assert rates["A2"]["predicted_rate"] > 3 * rates["A3"]["predicted_rate"] > 0
+
+
 def test_models_without_anything_to_learn_from(spark, make_source):
     recent = commitment("M", date_from="20250301", date_to="20250601", loaded_at="2025-03-01")
     source = make_source(commitments=[recent], order_lines=[line("M", 5, "2025-05-01")])

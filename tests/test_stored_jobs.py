@@ -107,6 +107,14 @@ def test_refresh_reaches_the_full_result_and_counts_nothing_twice(spark, data_di
     assert_same_rows(WindowStore(spark, output).read(), stated(source, "commitment_windows"))
 
 
+@pytest.mark.parametrize("stored_on", [date(2025, 2, 14), date(2024, 12, 31)])
+def test_refresh_follows_the_reporting_date(spark, sample, tmp_path, stored_on):
+    store = WindowStore(spark, str(tmp_path))
+    store.build(Warehouse(spark, sample, Scope(stored_on)), loaded_before=stored_on)
+    store.refresh(Warehouse(spark, sample))
+    assert_same_rows(store.read(), stated(sample, "commitment_windows"))
+
+
 def test_error_register_skips_finished_runs_and_refuses_older_ones(spark, messy, tmp_path):
     with crash_before_commit("2025-06-30"):
         error_register_merge(spark, messy, output=str(tmp_path))
@@ -115,15 +123,15 @@ def test_error_register_skips_finished_runs_and_refuses_older_ones(spark, messy,
         record_run(error_register(spark, str(tmp_path)), Warehouse(spark, messy), date(2025, 1, 15))
 
 
-def test_history_holds_each_quarter_as_it_was_known(spark, sample, tmp_path):
+def test_history_holds_each_quarter_as_it_was_known(spark, messy, tmp_path):
     with crash_before_commit("2025-03-31"):
-        report_history_backfill(spark, sample, output=str(tmp_path))
-    totals = rows_of(report_history_backfill(spark, sample, output=str(tmp_path)))
+        report_history_backfill(spark, messy, output=str(tmp_path))
+    totals = rows_of(report_history_backfill(spark, messy, output=str(tmp_path)))
     history = report_history(spark, str(tmp_path))
     assert history.labels() == [str(day) for day in QUARTER_ENDS]
 
-    backfill(history, Warehouse(spark, sample), QUARTER_ENDS[:1], rebuild=True)
-    expected = pa.concat_tables(report_known_on(sample, day) for day in QUARTER_ENDS)
+    backfill(history, Warehouse(spark, messy), QUARTER_ENDS[:1], rebuild=True)
+    expected = pa.concat_tables(report_known_on(messy, day) for day in QUARTER_ENDS)
     assert_same_rows(history.read(), expected)
 
     groups = defaultdict(list)

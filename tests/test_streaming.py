@@ -96,7 +96,7 @@ def test_a_finding_is_written_once_however_late_it_returns(feed):
     assert errors.deliver("error", commitments=again) == [("INVALID ACCOUNT NUMBER",), ("MISSING ACCOUNT NUMBER",)]
 
 
-def test_early_orders_pair_whichever_stream_runs_ahead(feed):
+def test_early_orders_pair_whichever_stream_runs_ahead_and_old_rows_leave_the_state(feed, spark):
     arrivals = {
         "before": "2024-02-29 23:59:59.999999",
         "at once": "2024-03-01",
@@ -114,3 +114,8 @@ def test_early_orders_pair_whichever_stream_runs_ahead(feed):
         ("behind",),
         ("last moment",),
     ]
+
+    checkpoint = f"{pairs.output}/checkpoint"
+    join = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'symmetricHashJoin'").first()
+    state = spark.read.format("statestore").options(operatorId=join.operatorId, joinSide="left").load(checkpoint)
+    assert min(row["value"]["loaded_at"] for row in rows_of(state)) == datetime(2024, 7, 1, tzinfo=UTC)
