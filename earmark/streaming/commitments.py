@@ -53,9 +53,9 @@ def flag_errors(warehouse: Warehouse, output: str) -> DataFrame:
 def pair_early_orders(warehouse: Warehouse, output: str, salts: int = JOIN_SALTS) -> DataFrame:
     """Join two streams, each in ``loaded_at`` order. ``salts`` must stay the same for the life of the output.
 
-    The watermark follows the slower stream, so either may run ahead, and rows leave the join's state
-    once nothing can pair with them any more. The pairs are remembered for good, because a later
-    version of a commitment can meet a later version of the same line.
+    The watermark follows the slower stream, so either may run ahead. It moves in each run that has
+    rows from both, and then drops from the join's state what nothing can pair with any more. The pairs
+    are remembered for good, because a later version of a commitment can meet one of the same line.
     """
     scope = warehouse.scope
     commitments = in_scope(warehouse.table("commitments"), scope, scope.account_reasons)

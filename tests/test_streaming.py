@@ -115,6 +115,7 @@ def test_early_orders_pair_whichever_stream_runs_ahead_and_old_rows_leave_the_st
         ("last moment",),
     ]
 
+    pairs.deliver(commitments=versions[-1:], order_lines=[line("M", 1, loaded_at="2024-07-11")])
     checkpoint = f"{pairs.output}/checkpoint"
     join = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'symmetricHashJoin'").first()
     state = spark.read.format("statestore").options(operatorId=join.operatorId, joinSide="left").load(checkpoint)
