@@ -23,8 +23,10 @@ def error_register_merge(
     """Check the last quarter ends in turn, and show when each error appeared and whether it is still open."""
     warehouse = Warehouse(spark, source, scope)
     register = error_register(spark, output or scratch_folder(spark, "register"))
+    last_run = max(register.labels(), default="")
     for day in quarter_ends(scope.as_of, QUARTERS_KEPT):
-        record_run(register, warehouse, day)
+        if str(day) > last_run:
+            record_run(register, warehouse, day)
     return register.read().drop("changed_on")
 
 

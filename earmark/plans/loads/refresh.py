@@ -1,6 +1,7 @@
 """Keeping the stored windows and their sales current without recomputing all of them."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,23 @@ def attribution_refresh(
     )
 
 
+class _Revision(NamedTuple):
+    """One state of the stored windows: its reporting date, and the UTC day before which it holds all arrivals."""
+
+    number: int
+    as_of: date
+    complete_before: date
+
+    @property
+    def label(self) -> str:
+        return f"revision-{self.number}_{self.as_of}_{self.complete_before}"
+
+    @classmethod
+    def parse(cls, label: str) -> "_Revision":
+        number, *days = label.removeprefix("revision-").split("_")
+        return cls(int(number), *map(date.fromisoformat, days))
+
+
 class WindowStore:
     """``commitment_windows`` as a stored table, which remembers how far it is up to date."""
 
@@ -67,16 +85,16 @@ class WindowStore:
         rather than from adding to stored ones, so arrivals that are applied again count once.
         """
         as_of = warehouse.scope.as_of
-        if self._dates()[0].year != as_of.year:
+        if self._last_revision().as_of.year != as_of.year:
             # The reported years have moved, which may touch any window.
             self.build(warehouse, loaded_before=as_of)
-        stored_as_of, complete_before = self._dates()
-        arrived = F.col("loaded_at") >= F.lit(utc_midnight(complete_before))
+        last = self._last_revision()
+        arrived = F.col("loaded_at") >= F.lit(utc_midnight(last.complete_before))
         commitments, lines, stored = warehouse.table("commitments"), attributable_lines(warehouse), self.read()
 
         revised = commitments.where(arrived).select("order_guid")
         resold = windows_near(stored, sales_in_reach(lines.where(arrived), stored)).select("order_guid")
-        opened_or_closed = stored.where(runs_on(stored_as_of) != runs_on(as_of)).select("order_guid")
+        opened_or_closed = stored.where(runs_on(last.as_of) != runs_on(as_of)).select("order_guid")
         affected = materialize(revised.union(resold).union(opened_or_closed).distinct(), "affected")
         versions = lookup(commitments, affected, "order_guid", "left_semi")
         windows = materialize(current_windows(warehouse.with_tables(commitments=versions)), "windows")
@@ -89,13 +107,12 @@ class WindowStore:
         )
         self._table.merge(*self._next_revision(changes, as_of, complete_before=as_of))
 
-    def _next_revision(self, rows: DataFrame, as_of: date, complete_before: date) -> tuple[DataFrame, str]:
-        revision = len(self._table.labels()) + 1
-        return rows.withColumn("revision", F.lit(revision)), f"revision-{revision}_{as_of}_{complete_before}"
+    def _last_revision(self) -> _Revision:
+        return _Revision.parse(self._table.labels()[-1])
 
-    def _dates(self) -> list[date]:
-        """The stored reporting date, and the UTC day before which all arrivals are included."""
-        return [date.fromisoformat(text) for text in self._table.labels()[-1].split("_")[1:]]
+    def _next_revision(self, rows: DataFrame, as_of: date, complete_before: date) -> tuple[DataFrame, str]:
+        number = self._last_revision().number + 1 if self.exists() else 1
+        return rows.withColumn("revision", F.lit(number)), _Revision(number, as_of, complete_before).label
 
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Note recovery and holding recommendations, which have no single right answer to state in SQL."""
 
+from collections import Counter
+from datetime import date
+
 import pytest
 
+from earmark import Scope
 from earmark.plans.audits.notes import malformed_note_recovery
-from earmark.plans.inventory.recommendation import hold_quantity_recommendation
+from earmark.plans.inventory.recommendation import DEFAULT_POLICY, hold_quantity_recommendation
 from tests.support.results import by_key, pick, rows_of, stated
 from tests.support.tables import commitment, line, price, stock
 
@@ -98,3 +102,18 @@ def test_every_open_window_gets_advice_that_never_costs_more(spark, messy):
     advice = by_key(hold_quantity_recommendation(spark, messy))
     assert advice.keys() == {row["order_guid"] for row in rows_of(stated(messy, "current_windows")) if row["is_open"]}
     assert all(row["recommended_qty"] >= 0 and (row["expected_saving"] or 0) >= 0 for row in advice.values())
+
+
+def test_advice_given_a_quarter_ago_would_have_cost_less_than_what_was_held(spark, data_dir):
+    source, policy = f"{data_dir}/sf0.1", DEFAULT_POLICY
+    advice = by_key(hold_quantity_recommendation(spark, source, Scope(date(2025, 3, 31))))
+    demand = Counter()
+    for sale in rows_of(stated(source, "window_matches")):
+        if date(2025, 4, 1) <= sale["doc_date"] <= date(2025, 6, 29):
+            demand[sale["order_guid"]] += max(sale["sold"] + sale["missed"], 0)
+
+    def cost(column: str) -> float:
+        shortages = [float(demand[guid] - row[column]) for guid, row in advice.items()]
+        return sum(gap * policy.lost_margin if gap > 0 else -gap * policy.yearly_holding_cost / 4 for gap in shortages)
+
+    assert cost("recommended_qty") < 0.85 * cost("held_qty")

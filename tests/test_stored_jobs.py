@@ -1,6 +1,7 @@
 """The jobs that keep tables: what they store, and that stopping or repeating them does no harm."""
 
 import re
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import product
@@ -24,6 +25,7 @@ from earmark.statements import statement
 from tests.support.crashes import crash_before_commit
 from tests.support.messy import WEEKS
 from tests.support.results import assert_same_rows, pick, rows_of, run_sql, stated
+from tests.support.tables import commitment, line
 
 QUARTER_ENDS = [date(2024, 12, 31), date(2025, 3, 31), date(2025, 6, 30)]
 
@@ -115,6 +117,17 @@ def test_refresh_follows_the_reporting_date(spark, sample, tmp_path, stored_on):
     assert_same_rows(store.read(), stated(sample, "commitment_windows"))
 
 
+def test_refresh_survives_the_removal_of_superseded_folders(spark, make_source, tmp_path):
+    warehouse = Warehouse(spark, make_source(commitments=[commitment("M")], order_lines=[line("M", 5)]))
+    store = WindowStore(spark, str(tmp_path))
+    for _ in range(3):
+        store.build(warehouse, loaded_before=date(2024, 1, 1))
+    for folder in StoredTable(spark, f"{tmp_path}/commitment_windows").superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    store.refresh(warehouse)
+    assert store.read().first().sold_qty == 5
+
+
 def test_error_register_skips_finished_runs_and_refuses_older_ones(spark, messy, tmp_path):
     with crash_before_commit("2025-06-30"):
         error_register_merge(spark, messy, output=str(tmp_path))
