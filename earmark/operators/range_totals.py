@@ -2,8 +2,8 @@
 
 Most keys have a handful of ranges, and their events are simply joined to them. A *crowded* key has
 so many that the join would multiply its events. Its events are summed per day instead, and each
-range is read off the running total at its two ends. What one task then sees of the key is bounded by
-the calendar, however many rows the key holds.
+range is read off the running total at its two ends. The running total has one row per day, however
+many events and ranges the key holds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -113,44 +113,42 @@ class _Totals:
         )
 
     def by_running_totals(self, ranges: DataFrame, daily: DataFrame) -> DataFrame:
-        """Work out each distinct span of dates once.
+        """A sum over a range is the running total at its end, less the one before its start.
 
-        The items inside a span are those first seen by its end, less those last seen before its
-        start, less the few that occur before and after it but skip it. The first two are running totals.
+        The items inside a range are those first seen by its end, less those last seen before its
+        start, less the few that occur before and after it but skip it. The first two are running totals too.
         """
-        spans = ranges.select(self.span).distinct()
         differences = {name: (name, name) for name in self.measures}
         if self.distinct:
             seen = materialize(self._sightings(daily), "sightings")
-            parts = self._read_at_ends(spans, seen, differences | {self.distinct.name: ("_first_seen", "_last_seen")})
-            parts = parts.unionByName(self._skipping_items(spans, seen), allowMissingColumns=True)
+            parts = self._read_at_ends(ranges, seen, differences | {self.distinct.name: ("_first_seen", "_last_seen")})
+            parts = parts.unionByName(self._skipping_items(ranges, seen), allowMissingColumns=True)
         else:
-            parts = self._read_at_ends(spans, daily, differences)
-        return (
-            lookup(ranges, parts, self.span, "inner")
-            .groupBy(*self.range_id)
-            .agg(*sums(self.names), F.max(LAST_DAY).alias(LAST_DAY))
-        )
+            parts = self._read_at_ends(ranges, daily, differences)
+        return parts.groupBy(*self.range_id).agg(*sums(self.names), F.max(LAST_DAY).alias(LAST_DAY))
 
     def _read_at_ends(
-        self, spans: DataFrame, daily: DataFrame, differences: Mapping[str, tuple[str, str]]
+        self, ranges: DataFrame, daily: DataFrame, differences: Mapping[str, tuple[str, str]]
     ) -> DataFrame:
-        """Two rows per span: running totals through its end, and negated ones up to the day before its start.
+        """Two rows per range: running totals through its end, and negated ones up to the day before its start.
 
         ``differences`` names, for each total, the daily columns that are accumulated for these two.
         """
-        ends = spans.selectExpr("*", f"stack(2, {END}, true, date_sub({START}, 1), false) AS ({DAY}, _is_end)")
-        is_end = F.col("_is_end")
+        ends = ranges.selectExpr("*", f"stack(2, {END}, true, date_sub({START}, 1), false) AS ({DAY}, _is_end)")
+        accumulated = sorted({name for pair in differences.values() for name in pair})
         so_far = Window.partitionBy(*self.keys).orderBy(DAY)
-        readings = [
-            F.when(is_end, F.sum(added).over(so_far)).otherwise(-F.sum(removed).over(so_far)).alias(name)
-            for name, (added, removed) in differences.items()
-        ]
-        latest_event = F.max(F.when(is_end.isNull(), F.col(DAY))).over(so_far)
-        return (
-            daily.unionByName(ends, allowMissingColumns=True)
-            .select(*self.span, *readings, F.when(latest_event >= F.col(START), latest_event).alias(LAST_DAY))
-            .where(F.col(START).isNotNull())
+        running = (
+            daily.withColumn(LAST_DAY, F.col(DAY))
+            .unionByName(ends.select(*self.keys, DAY), allowMissingColumns=True)
+            .groupBy(*self.keys, DAY)
+            .agg(*sums(accumulated), F.max(LAST_DAY).alias(LAST_DAY))
+            .withColumns({name: F.sum(name).over(so_far) for name in accumulated})
+            .withColumn(LAST_DAY, F.max(LAST_DAY).over(so_far))
+        )
+        return lookup(ends, running, [*self.keys, DAY], "inner").selectExpr(
+            *self.range_id,
+            *(f"if(_is_end, {added}, -{removed}) AS {name}" for name, (added, removed) in differences.items()),
+            f"if({LAST_DAY} >= {START}, {LAST_DAY}, NULL) AS {LAST_DAY}",
         )
 
     def _sightings(self, daily: DataFrame) -> DataFrame:
@@ -176,13 +174,14 @@ class _Totals:
             )
         )
 
-    def _skipping_items(self, spans: DataFrame, seen: DataFrame) -> DataFrame:
-        """Per span, minus the number of items that have a gap around the whole of it."""
+    def _skipping_items(self, ranges: DataFrame, seen: DataFrame) -> DataFrame:
+        """Per range, minus the number of items that have a gap around the whole of it."""
+        spans = ranges.select(self.span).distinct().withColumn("_bucket", day_bucket(START))
         buckets = F.explode(F.sequence(day_bucket(DAY), day_bucket("_next_day")))
         gaps = seen.where(F.datediff("_next_day", DAY) > 1).withColumn("_bucket", buckets).hint("merge")
-        inside = F.expr(f"{DAY} < {START} AND {END} < _next_day")
-        return (
-            lookup(spans.withColumn("_bucket", day_bucket(START)), gaps, [*self.keys, "_bucket"], "inner", inside)
+        per_span = (
+            lookup(spans, gaps, [*self.keys, "_bucket"], "inner", F.expr(f"{DAY} < {START} AND {END} < _next_day"))
             .groupBy(self.span)
             .agg((-F.sum("_seen")).alias(self.distinct.name))
         )
+        return lookup(ranges, per_span, self.span, "inner").select(*self.range_id, self.distinct.name)
