@@ -135,3 +135,10 @@ class MergedTable(StoredTable):
             self.replace(self.combine(self._scan(writes).unionByName(changes)), label)
         else:
             self.put(changes, label)
+
+
+class GrowingTable(MergedTable):
+    """A table to which a merge only adds rows. Folding keeps many small batches from piling up as folders."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, combine=lambda rows: rows)

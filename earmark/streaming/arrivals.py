@@ -1,7 +1,6 @@
 """Reading landing folders as streams, replaying history into them, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +63,24 @@ def for_each_batch(stream: DataFrame, output: str, apply: Callable[[DataFrame, s
 
 def append_once(stream: DataFrame, output: str, table: str) -> DataFrame:
     """Append a stateful stream's new rows to a Parquet table through Spark's exactly-once file sink, and read it."""
-    folder = f"{output}/{table}"
-    with _one_state_partition_per_core(stream.sparkSession):
+    spark, folder = stream.sparkSession, f"{output}/{table}"
+    # A stream copies the session's settings as it starts, and keeps its first number of partitions for good.
+    configured = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, state_partitions(spark))
+    try:
         query = _start(stream.writeStream.format("parquet").option("path", folder), output)
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
     query.awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(folder)
+    return spark.read.schema(stream.schema).parquet(folder)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """At most one per core, where their number is fixed: each partition is committed in every batch, however empty."""
+    configured = int(spark.conf.get(_PARTITIONS))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return configured
+    return min(configured, spark.sparkContext.defaultParallelism)
 
 
 def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
@@ -81,18 +93,3 @@ def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
 
 def _start(writer: DataStreamWriter, output: str) -> StreamingQuery:
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
-
-
-@contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Every state partition is committed in every batch, however empty, so more of them than cores only cost time.
-
-    A stream keeps the number it first starts with. Where the cores come and go, the session's own number stands.
-    """
-    configured = spark.conf.get(_PARTITIONS)
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
-        spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)

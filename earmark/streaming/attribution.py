@@ -10,7 +10,7 @@ from earmark.operators.ranges import DAY
 from earmark.plans.report.matching import MATCH_KEY, sales_in_reach
 from earmark.plans.report.sales import attributable_lines, sold_and_missed
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.tables import MergedTable, StoredTable
+from earmark.sources.tables import GrowingTable, MergedTable
 from earmark.sources.warehouse import Warehouse
 from earmark.streaming.arrivals import for_each_batch, replay, standing_windows
 
@@ -29,13 +29,13 @@ def keep_window_sales(warehouse: Warehouse, output: str) -> DataFrame:
     which each order was seen. It grows with the sales, not with the windows that each sale matches.
     """
     windows = standing_windows(warehouse, output)
-    ledger = StoredTable(warehouse.spark, f"{output}/order_days")
+    ledger = GrowingTable(warehouse.spark, f"{output}/order_days")
     totals = MergedTable(warehouse.spark, f"{output}/window_sales", _add_up)
 
     def apply(batch: DataFrame, label: str) -> None:
         quantities = (F.sum(quantity).alias(name) for name, quantity in sold_and_missed().items())
         order_days = sales_in_reach(batch, windows).groupBy(*_ORDER, DAY).agg(*quantities)
-        ledger.put(order_days.withColumn("batch", F.lit(label)), label)
+        ledger.merge(order_days.withColumn("batch", F.lit(label)), label)
         known, is_new = ledger.read(), F.col("batch") == label
         totals.merge(_add_up(_gains(windows, known.where(is_new), known.where(~is_new))), label)
 

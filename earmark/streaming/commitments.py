@@ -1,24 +1,26 @@
 """Reacting to commitments as they arrive: their errors, and their first orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.operators.joins import lookup
 from earmark.plans.report.commitments import in_scope
 from earmark.plans.report.errors import build_error_report
-from earmark.plans.report.sales import is_accepted, is_sale
+from earmark.plans.report.sales import accepted_lines
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.tables import StoredTable
+from earmark.sources.tables import GrowingTable, StoredTable
 from earmark.sources.warehouse import Warehouse
-from earmark.streaming.arrivals import append_once, for_each_batch, replay
+from earmark.streaming.arrivals import append_once, for_each_batch, replay, state_partitions
 
 EARLY_ORDER_HOURS = 720
 
 # How far a stream may run out of ``loaded_at`` order before its stragglers are no longer paired.
 ALLOWED_DISORDER = "1 day"
 
-# Spark cannot split a hot key in a join of two streams, so each key's lines are spread this many ways.
-JOIN_SALTS = 16
+# A material and account with this share of the stored order lines is a hot key. Its inverse bounds their number.
+HOT_SHARE = 0.001
+
+_KEY = ["material", "sold_to"]
 
 
 def stream_commitment_errors(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -36,22 +38,20 @@ def flag_errors(warehouse: Warehouse, output: str) -> DataFrame:
 
     A finding may return however late, so the stored table is the memory rather than the stream's state.
     """
-    errors = StoredTable(warehouse.spark, f"{output}/commitment_errors")
+    errors = GrowingTable(warehouse.spark, f"{output}/commitment_errors")
 
     def apply(batch: DataFrame, label: str) -> None:
-        if errors.has(label):
-            return
         findings = build_error_report(warehouse.with_tables(commitments=batch))
         if errors.exists():
             findings = lookup(findings, errors.read(), findings.columns, "left_anti", nulls_match=True)
-        errors.put(findings, label)
+        errors.merge(findings, label)
 
     for_each_batch(warehouse.table("commitments"), output, apply)
     return errors.read()
 
 
-def pair_early_orders(warehouse: Warehouse, output: str, salts: int = JOIN_SALTS) -> DataFrame:
-    """Join two streams, each in ``loaded_at`` order. ``salts`` must stay the same for the life of the output.
+def pair_early_orders(warehouse: Warehouse, output: str) -> DataFrame:
+    """Join the streams of commitments and order lines, each in ``loaded_at`` order.
 
     The watermark follows the slower stream, so either may run ahead. It moves in each run that has
     rows from both, and then drops from the join's state what nothing can pair with any more. The pairs
@@ -59,12 +59,12 @@ def pair_early_orders(warehouse: Warehouse, output: str, salts: int = JOIN_SALTS
     """
     scope = warehouse.scope
     commitments = in_scope(warehouse.table("commitments"), scope, scope.account_reasons)
-    lines = warehouse.table("order_lines").where(is_sale(scope) & is_accepted())
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
+    salts = _salt_count(warehouse, output)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     own_salt = F.pmod(F.hash("s_ord_num", "s_ord_item"), salts).alias("salt")
     promises = _distinct_arrivals(commitments.withColumnRenamed("account_number", "sold_to"), "order_guid")
     promises = promises.select("*", every_salt)
-    orders = _distinct_arrivals(lines, "s_ord_num", "s_ord_item").select("*", own_salt)
+    orders = _distinct_arrivals(accepted_lines(warehouse), "s_ord_num", "s_ord_item").select("*", own_salt)
     # Unlike an interval literal, make_interval keeps hours exact across a change of daylight saving time.
     pairs = promises.alias("promise").join(
         orders.alias("line"),
@@ -78,7 +78,22 @@ def pair_early_orders(warehouse: Warehouse, output: str, salts: int = JOIN_SALTS
     return append_once(distinct_pairs, output, "early_orders")
 
 
+def _salt_count(warehouse: Warehouse, output: str) -> Column:
+    """Over how many partitions a key's lines are spread, and its commitments repeated.
+
+    Spark cannot split a hot key in a join of two streams. The hot keys are picked from the stored
+    order lines on the first run and then kept, because the join's state is laid out by them.
+    """
+    key_hash, table = F.xxhash64(*_KEY), StoredTable(warehouse.spark, f"{output}/hot_keys")
+    if not table.exists():
+        history = accepted_lines(Warehouse(warehouse.spark, warehouse.source, warehouse.scope))
+        frequent = history.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE)
+        table.replace(frequent.withColumn("salts", F.lit(state_partitions(warehouse.spark))))
+    hot_keys, salts = table.read().first()
+    return F.when(key_hash.isin(hot_keys or []), salts).otherwise(1)
+
+
 def _distinct_arrivals(rows: DataFrame, *identity: str) -> DataFrame:
     """Without repeats, which would otherwise multiply in the join."""
-    keyed = rows.select(*identity, "material", "sold_to", "loaded_at").dropna(subset=["material", "sold_to"])
+    keyed = rows.select(*identity, *_KEY, "loaded_at").dropna(subset=_KEY)
     return keyed.withWatermark("loaded_at", ALLOWED_DISORDER).distinct()

@@ -7,7 +7,7 @@ from earmark.operators.joins import lookup
 from earmark.operators.versions import latest_rows
 from earmark.plans.report.materials import is_discontinued, is_soon_after_start, snapshots
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.tables import MergedTable, StoredTable
+from earmark.sources.tables import GrowingTable, MergedTable
 from earmark.sources.warehouse import Warehouse
 from earmark.streaming.arrivals import for_each_batch, replay, standing_windows
 
@@ -23,7 +23,7 @@ def alert_on_discontinuation(warehouse: Warehouse, output: str) -> DataFrame:
     A material turns when it is discontinued but was not in the last snapshot that listed it.
     """
     scope, windows = warehouse.scope, standing_windows(warehouse, output)
-    alerts = StoredTable(warehouse.spark, f"{output}/discontinuation_alerts")
+    alerts = GrowingTable(warehouse.spark, f"{output}/discontinuation_alerts")
     last_statuses = MergedTable(warehouse.spark, f"{output}/last_statuses", _latest_statuses)
     discontinued = is_discontinued("dchain_sales_status", scope).eqNullSafe(True)
 
@@ -32,10 +32,9 @@ def alert_on_discontinuation(warehouse: Warehouse, output: str) -> DataFrame:
             F.bool_or(discontinued).alias("is_discontinued"),
             F.min(F.when(discontinued, F.col("valid_from"))).alias("disco_date"),
         )
+        known = statuses.unionByName(last_statuses.read()) if last_statuses.exists() else statuses
         # Alerts first: once the stored statuses include this batch, its turns can no longer be seen.
-        if not alerts.has(label):
-            known = statuses.unionByName(last_statuses.read()) if last_statuses.exists() else statuses
-            alerts.put(_alerts(known, windows, scope), label)
+        alerts.merge(_alerts(known, windows, scope), label)
         last_statuses.merge(_latest_statuses(statuses), label)
 
     for_each_batch(snapshots(warehouse), output, apply)

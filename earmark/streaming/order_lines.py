@@ -8,7 +8,7 @@ from earmark.functions.decimals import total
 from earmark.operators.versions import latest_rows
 from earmark.plans.report.sales import is_sale, sold_and_missed
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.tables import MergedTable, StoredTable
+from earmark.sources.tables import GrowingTable, MergedTable
 from earmark.sources.warehouse import Warehouse
 from earmark.streaming.arrivals import for_each_batch, replay
 
@@ -40,7 +40,7 @@ def keep_daily_plant_sales(warehouse: Warehouse, output: str) -> DataFrame:
     that happened to arrive first.
     """
     totals = MergedTable(warehouse.spark, f"{output}/daily_plant_sales", _daily_totals)
-    late_lines = StoredTable(warehouse.spark, f"{output}/late_order_lines")
+    late_lines = GrowingTable(warehouse.spark, f"{output}/late_order_lines")
     is_late = F.datediff(utc_date("loaded_at"), "doc_date") > ALLOWED_LAG_DAYS
     amounts = {
         "line_count": (~is_late).cast("int"),
@@ -49,7 +49,7 @@ def keep_daily_plant_sales(warehouse: Warehouse, output: str) -> DataFrame:
     }
 
     def apply(batch: DataFrame, label: str) -> None:
-        late_lines.put(batch.where(is_late), label)
+        late_lines.merge(batch.where(is_late), label)
         totals.merge(_daily_totals(batch.withColumns(amounts)), label)
 
     sales = warehouse.table("order_lines").where(is_sale(warehouse.scope) & F.col("doc_date").isNotNull())

@@ -13,7 +13,7 @@ from earmark.plans.report.matching import MATCH_KEY, sales_in_reach
 from earmark.plans.windows.base import sold_lines, windows_near
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize
-from earmark.sources.tables import MergedTable, StoredTable
+from earmark.sources.tables import GrowingTable, MergedTable
 from earmark.sources.warehouse import Warehouse
 from earmark.streaming.arrivals import for_each_batch, replay, standing_windows
 
@@ -34,7 +34,7 @@ def alert_on_sell_through(warehouse: Warehouse, output: str) -> DataFrame:
     looked at only in the slots in which a window may cross its limit.
     """
     windows = standing_windows(warehouse, output)
-    alerts = StoredTable(warehouse.spark, f"{output}/sell_through_alerts")
+    alerts = GrowingTable(warehouse.spark, f"{output}/sell_through_alerts")
     totals = MergedTable(warehouse.spark, f"{output}/running_totals", _add_up)
 
     def apply(batch: DataFrame, label: str) -> None:
@@ -47,8 +47,7 @@ def alert_on_sell_through(warehouse: Warehouse, output: str) -> DataFrame:
         arrivals = materialize(_arrivals(batch, windows), "arrivals")
         slots = materialize(_slot_totals(waiting, arrivals), "slots")
         # Alerts first: once the totals include this batch, its alerts could no longer be worked out.
-        if not alerts.has(label):
-            alerts.put(_first_crossings(slots.where("may_cross"), arrivals, warehouse.scope), label)
+        alerts.merge(_first_crossings(slots.where("may_cross"), arrivals, warehouse.scope), label)
         totals.merge(_add_up(slots), label)
 
     for_each_batch(sold_lines(warehouse), output, apply)

@@ -238,6 +238,17 @@ def test_stocking_status(spark, make_source):
     assert {case: statuses[str(case)]["stocking_status"] for case in cases} == cases
 
 
+def test_another_business_unit_is_only_another_scope(spark, make_source):
+    scope = Scope(plant_prefix="U", sales_org="1000", account_reasons=(7,), plant_reasons=(), missed_sale_codes=("99",))
+    source = make_source(
+        commitments=[commitment("M", apo_location="U1", reason_code=7), commitment("default", apo_product="M")],
+        order_lines=[line("M", 1), line("M", 2, salesorg="1000"), line("M", 4, salesorg="1000", reason_rej="99")],
+        material_weeks=[price("M"), price("M", 3, sales_org="1000")],
+    )
+    (row,) = rows_of(commitment_report(spark, source, scope))
+    assert pick(row, "order_guid", "actual_sold_qty", "missed_sale_qty", "cogs") == ("M", 2, 4, 6)
+
+
 def test_trailing_year_from_a_leap_day(spark, make_source):
     lines = [line("M", 1, "2023-02-27"), line("M", 2, "2023-02-28"), line("M", 4, "2024-09-01")]
     assert trailing_demand(spark, make_source(order_lines=lines), Scope(date(2024, 2, 29))).collect() == [("M", 6, 1)]
