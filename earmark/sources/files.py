@@ -23,11 +23,14 @@ class Files:
             stream.close()
 
     def create_text(self, file: str, text: str) -> None:
+        self.create(file, text.encode())
+
+    def create(self, file: str, content: bytes) -> None:
         """Create a file that becomes visible only once it is complete."""
         system, draft = self._resolve(f"{file}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(f"{file}.draft", file)

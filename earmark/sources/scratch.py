@@ -5,8 +5,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earmark.session import setting
 from earmark.sources.files import Files
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -19,11 +22,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage, lets several branches share one computation, and gives the planner the
-    true size of the rows, on which it bases any decision to broadcast them.
+    true size of the rows, on which it bases any decision to broadcast them. Nothing can need the
+    shuffle files behind the rows again, so they are released at once.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(folder)
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
