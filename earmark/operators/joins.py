@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The lower-case ``name``, lengthened until no column of the rows has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def lookup(
@@ -27,14 +33,14 @@ def lookup(
     The keys in the result are those of ``rows``, so ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    other = {key: f"_other_{key}" for key in [_KEY_HASH, *keys]}
+    hashed, key_hash = unused_name(rows, "_key_hash"), F.xxhash64(*keys)
+    other = {key: unused_name(rows, f"_other_{key}") for key in [hashed, *keys]}
     equals = "<=>" if nulls_match else "="
     conditions = [F.expr(" AND ".join(f"{key} {equals} {name}" for key, name in other.items()))]
     if where is not None:
         conditions.append(where)
-    partners = table.withColumn(_KEY_HASH, key_hash).withColumnsRenamed(other)
-    return rows.withColumn(_KEY_HASH, key_hash).join(partners, conditions, how).drop(_KEY_HASH, *other.values())
+    partners = table.withColumn(hashed, key_hash).withColumnsRenamed(other)
+    return rows.withColumn(hashed, key_hash).join(partners, conditions, how).drop(hashed, *other.values())
 
 
 def broadcast_if(is_small: bool, table: DataFrame) -> DataFrame:

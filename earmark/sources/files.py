@@ -10,6 +10,11 @@ class Files:
         self._jvm = spark._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def qualified(self, name: str) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        system, path = self._resolve(name)
+        return system.makeQualified(path).toString()
+
     def glob(self, pattern: str) -> list[str]:
         system, path = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
