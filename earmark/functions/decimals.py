@@ -42,9 +42,9 @@ def share(part: Column | str, whole: Column | str) -> Column:
 
 def whole_number(text: Column) -> Column:
     """A decimal numeral rounded to a whole number; null for other text and beyond 38 digits."""
-    # A decimal cast of '1e-999999999' would expand every digit, so tiny values are settled first.
-    is_tiny = F.abs(text.try_cast("double")) < 0.1
-    return F.when(text.rlike(_NUMERAL), F.when(is_tiny, 0).otherwise(text.try_cast(WHOLE)))
+    # A decimal cast would expand every digit of an extreme exponent, so tiny and huge values are settled first.
+    size = F.abs(text.try_cast("double"))
+    return F.when(text.rlike(_NUMERAL), F.when(size < 0.1, 0).when(size < 1e39, text.try_cast(WHOLE)))
 
 
 def quotient(dividend: Column, divisor: Column, places: int) -> Column:

@@ -44,7 +44,7 @@ def test_whole_number(spark):
         "0e99": 0,
         "0" * 50 + "7": 7,
         "9" * 38: 10**38 - 1,
-        **dict.fromkeys(["9" * 39, "9" * 38 + ".5", "1e38", "1e999999999999"]),
+        **dict.fromkeys(["9" * 39, "9" * 38 + ".5", "1e38", "1e999999999999", "1e2147483647", "12e2147483646"]),
         **dict.fromkeys(["", " ", ".", "1,200", "12ea", "1 2", "\t12", "12\n", "1e", "NaN", "1d", "١٢", None]),
     }
     assert evaluate(spark, [(text,) for text in cases], "t string", whole_number(F.col("t"))) == list(cases.values())
