@@ -1,10 +1,13 @@
-"""An equi-join whose hot keys Spark can always split."""
+"""Equi-joins whose hot keys Spark can always split, and that broadcast only what has been counted."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many keys are broadcast, as one hash each.
+MAX_BROADCAST_KEYS = 3_000_000
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """The lower-case ``name``, lengthened until no column of the rows has it."""
@@ -48,6 +51,15 @@ def broadcast_if(is_small: bool, table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if is_small else "merge")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` on all its columns. While these are few, no other row is shuffled."""
+    key_hash = F.xxhash64(*keys.columns)
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        hashed = unused_name(rows, "_wanted")
+        rows = rows.join(F.broadcast(keys.select(key_hash.alias(hashed))), key_hash == F.col(hashed), "left_semi")
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+
+
 def in_new_stage(table: DataFrame) -> DataFrame:
     """Have a lookup shuffle even while the table is small enough to broadcast.
 

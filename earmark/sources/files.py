@@ -1,5 +1,7 @@
 """The few file operations the jobs need, on whichever file system Spark reaches a path through."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,10 @@ class Files:
         system, path = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
+    def size(self, folder: str) -> int:
+        system, path = self._resolve(folder)
+        return system.getContentSummary(path).getLength()
+
     def read_text(self, file: str) -> str:
         system, path = self._resolve(file)
         stream = system.open(path)
@@ -32,13 +38,15 @@ class Files:
 
     def create(self, file: str, content: bytes) -> None:
         """Create a file that becomes visible only once it is complete."""
-        system, draft = self._resolve(f"{file}.draft")
-        stream = system.create(draft, False)
+        folder, name = file.rsplit("/", 1)
+        draft = f"{folder}/_{name}.{uuid4().hex}.draft"
+        system, path = self._resolve(draft)
+        stream = system.create(path, False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        self.move(f"{file}.draft", file)
+        self.move(draft, file)
 
     def move(self, origin: str, target: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
@@ -54,6 +62,12 @@ class Files:
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove early a folder from ``create_temporary_folder``. Any other path is left alone."""
+        system, path = self._resolve(folder)
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)
+
     def _resolve(self, name: str):
         path = self._jvm.org.apache.hadoop.fs.Path(name)
         return path.getFileSystem(self._settings), path

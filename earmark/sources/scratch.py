@@ -1,6 +1,9 @@
 """Working space on shared storage, so that intermediate results outlive any one executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +12,32 @@ from earmark.session import setting
 from earmark.sources.files import Files
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The folders made so far inside the innermost ``short_lived_scratch`` block of this thread.
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/earmark-{purpose}-{uuid4().hex}"
     Files(spark).create_temporary_folder(folder)
+    _short_lived.get([]).append(folder)
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that the block itself makes as soon as it ends."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            Files(spark).remove_temporary_folder(folder)
+
+
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage, lets several branches share one computation, and gives the planner the
@@ -28,7 +47,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, purpose)}/rows"
     with setting(spark, _DROP_SHUFFLE_FILES, "true"):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

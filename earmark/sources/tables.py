@@ -5,6 +5,7 @@ Every write goes to a new numbered folder and counts only once its marker file e
     <table>/00000001-full-2025-06-30/part-*.parquet
     <table>/00000001-full-2025-06-30/_committed.json     the marker, which holds the schema
     <table>/00000002-part-batch-7/...
+    <table>/00000019-since2-batch-24/...                 stands in for writes 2 to 18
 
 Nothing is overwritten or deleted, so a reader is never disturbed by a writer. A table has one
 writer at a time. ``superseded`` lists the folders that a retention policy may remove.
@@ -18,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from earmark.operators.joins import having_keys
 from earmark.sources.files import Files
 
 _MARKER = "_committed.json"
@@ -25,17 +27,18 @@ _MARKER = "_committed.json"
 
 @dataclass(frozen=True)
 class Write:
-    """One write's folder. A full write replaces the table, any other only its own label."""
+    """One write's folder. It replaces its own label, and all writes from the number ``since`` on."""
 
     folder: str
     number: int
-    is_full: bool
+    since: int
     label: str
 
     @classmethod
     def at(cls, folder: str) -> "Write":
         number, kind, label = folder.rsplit("/", 1)[1].split("-", 2)
-        return cls(folder, int(number), kind == "full", label)
+        since = {"full": "0", "part": number}.get(kind, kind.removeprefix("since"))
+        return cls(folder, int(number), int(since), label)
 
 
 class StoredTable:
@@ -59,21 +62,25 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._scan(self._current())
 
-    def replace(self, rows: DataFrame, label: str = "all", partition_by: Sequence[str] = ()) -> None:
-        self.stage(rows, label, partition_by, is_full=True)()
+    def note(self) -> str:
+        """What the latest write recorded beside its rows."""
+        return self._marker(self._committed()[-1]).get("note", "") if self.exists() else ""
+
+    def replace(self, rows: DataFrame, label: str = "all", partition_by: Sequence[str] = (), note: str = "") -> None:
+        self.stage(rows, label, partition_by, "full", note)()
 
     def put(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
         """Add the rows, in place of any that were put under the same label."""
-        self.stage(rows, label, partition_by, is_full=False)()
+        self.stage(rows, label, partition_by, "part")()
 
     def stage(
-        self, rows: DataFrame, label: str = "all", partition_by: Sequence[str] = (), is_full: bool = True
+        self, rows: DataFrame, label: str = "all", partition_by: Sequence[str] = (), kind: str = "full", note: str = ""
     ) -> Callable[[], None]:
         """Write the rows out of readers' sight and return the call that makes them visible."""
         taken = [Write.at(folder).number for folder in self._files.glob(f"{self.path}/[0-9]*-*-*")]
-        folder = f"{self.path}/{max(taken, default=0) + 1:08d}-{'full' if is_full else 'part'}-{label}"
+        folder = f"{self.path}/{max(taken, default=0) + 1:08d}-{kind}-{label}"
         rows.write.partitionBy(*partition_by).parquet(folder)
-        marker = json.dumps({"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)})
+        marker = json.dumps({"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "note": note})
         return lambda: self._files.create_text(f"{folder}/{_MARKER}", marker)
 
     def superseded(self) -> list[str]:
@@ -88,15 +95,17 @@ class StoredTable:
     def _current(self) -> list[Write]:
         by_label: dict[str, Write] = {}
         for write in self._committed():
-            if write.is_full:
-                by_label.clear()
+            by_label = {label: earlier for label, earlier in by_label.items() if earlier.number < write.since}
             by_label[write.label] = write
         return list(by_label.values())
 
+    def _marker(self, write: Write) -> dict:
+        return json.loads(self._files.read_text(f"{write.folder}/{_MARKER}"))
+
     def _scan(self, writes: list[Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        marker = json.loads(self._files.read_text(f"{writes[-1].folder}/{_MARKER}"))
+        marker = self._marker(writes[-1])
         schema = StructType.fromJson(marker["schema"])
         reader = self.spark.read.schema(schema)
         folders = [write.folder for write in writes]
@@ -110,8 +119,9 @@ class MergedTable(StoredTable):
     """A keyed table into which a merge costs the size of the change, not the size of the table.
 
     ``combine`` reduces rows to one per key, and must accept its own output as input. Changes are
-    stored beside the table and combined on reading; after ``fold_after`` of them, the next merge
-    rewrites the table as one piece.
+    stored as parts and combined on reading. Beyond ``fold_after`` parts, a merge folds the newest ones
+    together. It takes in an older part only once those after it are as large, so that a row is
+    rewritten a logarithmic number of times.
     """
 
     def __init__(
@@ -121,20 +131,27 @@ class MergedTable(StoredTable):
         self.combine = combine
         self.fold_after = fold_after
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or only its rows with these keys, in which case no other row is shuffled or combined."""
         writes = self._current()
-        rows = self._scan(writes)
+        rows = self._scan(writes) if keys is None else having_keys(self._scan(writes), keys)
         return self.combine(rows) if len(writes) > 1 else rows
 
-    def merge(self, changes: DataFrame, label: str) -> None:
+    def merge(self, changes: DataFrame, label: str, note: str = "") -> None:
         """Merge changes that hold one row per key, unless this label was merged before."""
         if self.has(label):
             return
+        kind = "part"
+        if folded := self._due_for_folding():
+            changes, kind = self.combine(self._scan(folded).unionByName(changes)), f"since{folded[0].number}"
+        self.stage(changes, label, kind=kind, note=note)()
+
+    def _due_for_folding(self) -> list[Write]:
         writes = self._current()
-        if len(writes) > self.fold_after:
-            self.replace(self.combine(self._scan(writes).unionByName(changes)), label)
-        else:
-            self.put(changes, label)
+        if len(writes) <= self.fold_after:
+            return []
+        sizes = [self._files.size(write.folder) for write in writes]
+        return next((writes[first:] for first, size in enumerate(sizes) if size <= sum(sizes[first + 1 :])), [])
 
 
 class GrowingTable(MergedTable):

@@ -1,5 +1,6 @@
 """Reading sources, storing tables and the CSV round trip."""
 
+from os.path import basename
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from earmark import Warehouse
 from earmark.plans.loads.commitments import load_commitment_extract
 from earmark.plans.report.stock import network_availability
 from earmark.sources.extracts import write_extract
+from earmark.sources.files import Files
 from earmark.sources.schemas import SCHEMAS, SchemaMismatch
 from earmark.sources.scratch import scratch_folder
 from earmark.sources.tables import MergedTable, StoredTable
@@ -85,6 +87,21 @@ def test_merges_count_once_before_and_after_folding(spark, tmp_path):
     assert len(table.superseded()) == 3
 
 
+def test_small_merges_never_rewrite_a_large_part(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+    table.merge(spark.range(200_000).selectExpr("id", "1L AS n"), "large")
+    for number in range(40):
+        table.merge(spark.range(number, number + 1, numPartitions=1).selectExpr("id", "1L AS n"), f"small-{number}")
+    assert len(table.superseded()) >= 24 and not any("large" in folder for folder in map(basename, table.superseded()))
+    assert table.read().groupBy().sum("n").first()[0] == 200_040
+    assert sorted(table.read(keys=spark.range(39, 41)).collect()) == [(39, 2), (40, 1)]
+
+
+def test_only_scratch_folders_can_be_removed(spark, tmp_path):
+    Files(spark).remove_temporary_folder(str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("rows_per_file", [50, 10_000])
 def test_extract_round_trip_is_exact(spark, make_source, tmp_path, rows_per_file):
     # Made-up texts that are awkward for CSV.
