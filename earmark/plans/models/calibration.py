@@ -5,28 +5,26 @@ from pyspark.sql import functions as F
 
 from earmark.operators.joins import lookup
 
-# A segment with fewer examples is left uncorrected.
-MIN_EXAMPLES = 10
-
-# Factors are learnt to two decimals and up to this size, which bounds each segment's histogram.
-MAX_FACTOR = 100.0
-
 
 def calibrate(rows: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``calibrated``: each row's ``guess`` times the factor of its ``segment``.
 
     The examples also have an ``actual``. The factor that leaves them the least total absolute error
-    is the median of ``actual / guess``, weighted by the guess.
+    is the median of ``actual / guess``, weighted by the guess. The factor starts at 1, and every
+    example halves its distance to that median.
     """
-    ratio = F.round(F.least(F.greatest(F.col("actual") / F.col("guess"), F.lit(0.0)), F.lit(MAX_FACTOR)), 2)
+    ratio = F.greatest(F.col("actual") / F.col("guess"), F.lit(0.0))
+    # Steps of one percent keep a segment's histogram small, however large the ratios get. A ratio of 0 sorts first.
+    step = F.round(F.log(ratio), 2).alias("step")
     segment = Window.partitionBy("segment")
-    is_upper_half = 2 * F.sum("weight").over(segment.orderBy("ratio")) >= F.sum("weight").over(segment)
+    is_upper_half = 2 * F.sum("weight").over(segment.orderBy("step")) >= F.sum("weight").over(segment)
+    median, doubt = F.min("upper_ratio"), F.pow(0.5, F.sum("examples"))
     factors = (
         examples.where(F.col("guess") > 0)
-        .groupBy("segment", ratio.alias("ratio"))
-        .agg(F.sum("guess").alias("weight"), F.count("*").alias("examples"))
+        .groupBy("segment", step)
+        .agg(F.min(ratio).alias("ratio"), F.sum("guess").alias("weight"), F.count("*").alias("examples"))
         .withColumn("upper_ratio", F.when(is_upper_half, F.col("ratio")))
         .groupBy("segment")
-        .agg(F.when(F.sum("examples") >= MIN_EXAMPLES, F.min("upper_ratio")).alias("factor"))
+        .agg(F.round(median + doubt * (1 - median), 3).alias("factor"))
     )
     return lookup(rows, factors, "segment").withColumn("calibrated", F.col("guess") * F.coalesce("factor", F.lit(1.0)))

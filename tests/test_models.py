@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from earmark.functions.dates import month_start
+from earmark.plans.models.calibration import calibrate
 from earmark.plans.models.forecast import material_demand_forecast
 from earmark.plans.models.missed_sales import missed_sale_risk
 from earmark.plans.models.reasons import note_reason_suggestion
@@ -185,3 +186,13 @@ def test_models_without_anything_to_learn_from(spark, make_source):
     assert missed_sale_risk(spark, source).collect() == [("M", "A1", 1, 0, 0.5)]
     assert note_reason_suggestion(spark, source).collect() == [("M", 90003, None, None)]
     assert [row.forecast_qty > 0 for row in material_demand_forecast(spark, source).collect()] == [True] * 3
+
+
+def test_calibration_has_no_cliff_and_no_ceiling(spark):
+    schema = "segment int, guess double, actual double"
+    examples = [(size, 10.0, 0.0) for size in range(1, 13) for _ in range(size)] + [(99, 10.0, 5000.0)] * 400
+    rows = spark.createDataFrame([(segment, 10.0, None) for segment in [*range(13), 99]], schema)
+    calibrated = calibrate(rows, spark.createDataFrame(examples, schema)).orderBy("segment")
+    *fading, huge = (row.calibrated for row in calibrated.collect())
+    assert fading == pytest.approx([10 / 2**size for size in range(13)], abs=0.006)
+    assert huge == 5000
