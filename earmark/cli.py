@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     writes.add_argument("--output", required=True, help="folder for stored tables")
     reads = argparse.ArgumentParser(add_help=False)
     reads.add_argument("--source", required=True, help="folder of <table>.parquet, or catalog:<namespace>")
-    reads.add_argument("--as-of", required=True, type=date.fromisoformat, help="reporting date, as YYYY-MM-DD")
+    reads.add_argument("--as-of", default=date.today(), type=date.fromisoformat, help="YYYY-MM-DD; today by default")
 
     parser = argparse.ArgumentParser(prog="earmark", description="Stock commitments against the sales that followed.")
     commands = parser.add_subparsers(dest="command", required=True)

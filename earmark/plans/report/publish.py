@@ -9,8 +9,8 @@ from earmark.functions.decimals import total
 from earmark.plans.report.errors import ERROR_SOURCES, build_error_report
 from earmark.plans.report.performance import REPORT_SOURCES, build_report, rank_or_unranked
 from earmark.scope import DEFAULT_SCOPE, Scope
+from earmark.sources.publications import Publications
 from earmark.sources.scratch import scratch_folder
-from earmark.sources.tables import StoredTable
 from earmark.sources.warehouse import Warehouse
 
 REPORT = "commitment_report"
@@ -24,7 +24,6 @@ def publish_reports(
     spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
 ) -> DataFrame:
     """Publish both reports for one date and return control totals read from what was published."""
-    output = output or scratch_folder(spark, "reports")
     published = publish(Warehouse(spark, source, scope), output, [REPORT, ERROR_REPORT])
     return _control_totals(published, REPORT, rank_or_unranked(), "mi_qty").unionByName(
         _control_totals(published, ERROR_REPORT, F.col("error"), "quantity")
@@ -35,37 +34,33 @@ def commitment_error_report(
     spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
 ) -> DataFrame:
     """Publish the commitments with a missing or unknown account or an early discontinued material."""
-    output = output or scratch_folder(spark, "reports")
-    return publish(Warehouse(spark, source, scope), output, [ERROR_REPORT])[ERROR_REPORT]
+    return publish(Warehouse(spark, source, scope), output, [ERROR_REPORT]).read(ERROR_REPORT)
 
 
-def publish(warehouse: Warehouse, output: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Replace the named reports under ``output`` and return them as their readers now see them.
+def publish(warehouse: Warehouse, output: str | None, names: Sequence[str]) -> Publications:
+    """Replace the named reports under ``output``, all at once, and give each a view in the current schema.
 
-    The sources are checked before anything is written, and no report becomes visible until all of
-    them are written in full. A stopped run can simply be started again.
+    The sources are checked before anything is written, and a stopped run can simply be started again.
+    Without ``output`` the reports go to scratch space, and their views last only for the session.
     """
-    spark = warehouse.spark
     warehouse.check(*sorted({table for name in names for table in _SOURCES[name]}))
-    commits = [
-        StoredTable(spark, f"{output}/{name}").stage(_BUILDERS[name](warehouse), str(warehouse.scope.as_of))
-        for name in names
-    ]
-    for commit in commits:
-        commit()
-    return {name: open_report(spark, output, name) for name in names}
+    publications = Publications(warehouse.spark, output or scratch_folder(warehouse.spark, "reports"))
+    publications.publish({name: _BUILDERS[name](warehouse) for name in names})
+    for name in names:
+        publications.create_view(name, temporary=not output)
+    return publications
 
 
 def open_report(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The latest publication of a report, which also becomes the session's SQL view of that name."""
-    report = StoredTable(spark, f"{output}/{name}").read()
-    report.createOrReplaceTempView(name)
-    return report
+    """Give a session that does not share the publisher's catalog the report's view, and return its rows."""
+    publications = Publications(spark, output)
+    publications.create_view(name, temporary=True)
+    return publications.read(name)
 
 
-def _control_totals(published: dict[str, DataFrame], name: str, category: Column, quantity: str) -> DataFrame:
+def _control_totals(published: Publications, name: str, category: Column, quantity: str) -> DataFrame:
     return (
-        published[name]
+        published.read(name)
         .groupBy(F.lit(name).alias("report_name"), category.alias("category"), "report_date")
         .agg(
             F.count("*").alias("row_count"),

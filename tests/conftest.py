@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Not UTC, so that any job that leans on the session's time zone fails.
             "spark.sql.session.timeZone": "America/Toronto",
         },
@@ -54,6 +55,8 @@ def skew_sensitive(spark):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample warehouses sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import date
+
 from earmark.catalog import queries
 from earmark.cli import main
 from earmark.sources.tables import StoredTable
@@ -22,7 +24,14 @@ def test_publish_prints_control_totals(spark, make_source, tmp_path, capsys):
     source = make_source(commitments=[commitment("M", account_number=None)])
     main(["publish", "--source", source, "--as-of", "2025-01-31", "--output", str(tmp_path)])
     assert "MISSING ACCOUNT NUMBER| 2025-01-31" in capsys.readouterr().out
-    assert StoredTable(spark, f"{tmp_path}/commitment_error_report").labels() == ["2025-01-31"]
+    assert spark.newSession().table("commitment_error_report").first().report_date == date(2025, 1, 31)
+
+
+def test_the_reporting_date_is_today_unless_given(spark, make_source, tmp_path):
+    started = date.today()
+    source = make_source(commitments=[commitment("M", account_number=None, date_from=f"{started:%Y%m%d}")])
+    main(["run", "commitment_error_report", "--source", source, "--output", str(tmp_path)])
+    assert started <= spark.table("commitment_error_report").first().report_date <= date.today()
 
 
 def test_stream_catches_up_with_a_landing_folder(spark, make_source, tmp_path, capsys):
