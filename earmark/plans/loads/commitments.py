@@ -17,15 +17,21 @@ from earmark.sources.warehouse import Warehouse
 def commitments_upsert(
     spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
 ) -> DataFrame:
-    """Merge the commitments, one load per year of arrival, into a table of their current versions."""
-    commitments = Warehouse(spark, source, scope).table("commitments")
+    """Merge the commitments, one load per year of arrival, into a table of their current versions.
+
+    A load is known by a fingerprint of its rows, so it is skipped only if the very same rows were merged before.
+    """
+    warehouse = Warehouse(spark, source, scope)
+    warehouse.check("commitments")
+    commitments = warehouse.table("commitments")
     table = current_commitments(spark, output or scratch_folder(spark, "commitments"))
     loaded = F.unix_micros("loaded_at")
-    years = commitments.groupBy(F.year(utc_date("loaded_at"))).agg(F.min(loaded), F.max(loaded), F.count("*"))
-    for year, first, last, size in sorted(years.collect()):  # one row per year
+    # The hash passes over nulls, so it is told where they are.
+    row_hash = F.xxhash64(*commitments.columns, *map(F.isnull, commitments.columns)).cast("decimal(28,0)")
+    years = commitments.groupBy(F.year(utc_date("loaded_at"))).agg(F.min(loaded), F.max(loaded), F.sum(row_hash))
+    for year, first, last, fingerprint in sorted(years.collect()):  # one row per year
         load = commitments.where(F.col("loaded_at").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last))))
-        # A year that has gained rows since it was merged gets a new label, and is merged again.
-        merge_load(table, load, f"{year}-{size}-{last}")
+        merge_load(table, load, f"{year}-{int(fingerprint) % 2**64:016x}")
     if not table.exists():
         merge_load(table, commitments, "empty")
     return table.read()

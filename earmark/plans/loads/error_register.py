@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earmark.functions.dates import quarter_ends
 from earmark.operators.versions import latest_rows
 from earmark.plans.loads.history import QUARTERS_KEPT
-from earmark.plans.report.errors import build_error_report
+from earmark.plans.report.errors import ERROR_SOURCES, build_error_report
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import scratch_folder
 from earmark.sources.tables import MergedTable
@@ -22,6 +22,7 @@ def error_register_merge(
 ) -> DataFrame:
     """Check the last quarter ends in turn, and show when each error appeared and whether it is still open."""
     warehouse = Warehouse(spark, source, scope)
+    warehouse.check(*ERROR_SOURCES)
     register = error_register(spark, output or scratch_folder(spark, "register"))
     last_run = max(register.labels(), default="")
     for day in quarter_ends(scope.as_of, QUARTERS_KEPT):

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earmark.functions.dates import quarter_ends
+from earmark.functions.dates import compact_date, quarter_ends
 from earmark.functions.decimals import MONEY, share, total
 from earmark.plans.report.performance import REPORT_SOURCES, build_report, rank_or_unranked
 from earmark.scope import DEFAULT_SCOPE, Scope
@@ -40,7 +40,7 @@ def rank_transitions(spark: SparkSession, source: str, scope: Scope = DEFAULT_SC
     """How commitments moved between performance ranks from one quarter end to the latest."""
     warehouse = Warehouse(spark, source, scope)
     previous, current = (
-        build_report(warehouse.known_on(day)).select("order_guid", rank_or_unranked().alias(name)).distinct()
+        report_snapshot(warehouse, day).select("order_guid", rank_or_unranked().alias(name)).distinct()
         for name, day in zip(["previous_rank", "current_rank"], quarter_ends(scope.as_of, 2))
     )
     from_same_rank = F.sum("commitment_count").over(Window.partitionBy("previous_rank"))
@@ -53,6 +53,21 @@ def rank_transitions(spark: SparkSession, source: str, scope: Scope = DEFAULT_SC
     )
 
 
+def report_snapshot(warehouse: Warehouse, day: date) -> DataFrame:
+    """The report of that day, from the rows known by then.
+
+    The source shows each commitment's state at the reporting date. One that has expired since that day
+    was still active on it.
+    """
+    known = warehouse.known_on(day)
+    if day < warehouse.scope.as_of:
+        state = F.col("fixed_demand_indicator")
+        was_active = (state == "Expired") & (compact_date(F.col("date_to")) >= day)
+        then = F.when(was_active, "Active").otherwise(state)
+        known = known.with_tables(commitments=known.table("commitments").withColumn("fixed_demand_indicator", then))
+    return build_report(known)
+
+
 def report_history(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/commitment_report_history")
 
@@ -62,4 +77,4 @@ def backfill(history: StoredTable, warehouse: Warehouse, days: Iterable[date], r
     warehouse.check(*REPORT_SOURCES)
     for day in days:
         if rebuild or not history.has(str(day)):
-            history.put(build_report(warehouse.known_on(day)), str(day), partition_by=["report_date"])
+            history.put(report_snapshot(warehouse, day), str(day), partition_by=["report_date"])

@@ -23,6 +23,7 @@ def price_history_merge(
     The older snapshots are stored first, then the newest is merged as it would be every week.
     """
     warehouse = Warehouse(spark, source, scope)
+    warehouse.check("material_weeks")
     history = price_history(spark, output or scratch_folder(spark, "prices"))
     snapshot_dates = warehouse.table("material_weeks").select("week_of").distinct()
     weeks = sorted(week for (week,) in snapshot_dates.collect())
@@ -72,13 +73,24 @@ def price_history(spark: SparkSession, output: str) -> MergedTable:
 
 
 def merge_snapshots(history: MergedTable, warehouse: Warehouse, weeks: list[date]) -> None:
-    """Merge those of the weeks that are newer than the history, writing only versions that open or close."""
-    merged_through = max(history.labels(), default=str(date.min))
-    new_weeks = sorted(week for week in weeks if str(week) > merged_through)
-    stretches = _weekly_stretches(warehouse, new_weeks)
-    if not history.exists():
-        history.merge(_join_stretches(stretches), str(max(new_weeks, default=date.min)))
-    elif new_weeks:
+    """Merge those of the weeks that the history does not hold yet.
+
+    Weeks after the newest merged one write only the versions that open or close. A week that comes late
+    can split and renumber any later version, so the history is then rewritten.
+    """
+    merged = sorted(map(date.fromisoformat, history.note().split()))
+    new_weeks = sorted(set(weeks) - set(merged))
+    all_weeks = sorted(merged + new_weeks)
+    label, note = f"{max(all_weeks, default=date.min)}-of-{len(all_weeks)}", " ".join(map(str, all_weeks))
+    stretches = _until_next_week(_weekly_rows(warehouse, new_weeks), all_weeks)
+    if history.exists() and not new_weeks:
+        return
+    if not merged:
+        history.replace(_join_stretches(stretches), label, note=note)
+    elif new_weeks[0] < merged[-1]:
+        stored = _reopened(history.read(), merged, all_weeks, new_weeks[0])
+        history.replace(_join_stretches(stretches.unionByName(stored)), label, note=note)
+    else:
         # A closed last version takes part too: a material that returns continues its numbering.
         first_week = F.lit(new_weeks[0])
         last = latest_rows(history.read(), ["material"], "version_no")
@@ -86,20 +98,29 @@ def merge_snapshots(history: MergedTable, warehouse: Warehouse, weeks: list[date
             stretches.unionByName(last.withColumn("until_week", F.coalesce("until_week", first_week)))
         )
         has_changed = F.coalesce("until_week", "from_week") >= first_week
-        history.merge(versions.where(has_changed), str(new_weeks[-1]))
+        history.merge(versions.where(has_changed), label, note)
 
 
-def _weekly_stretches(warehouse: Warehouse, weeks: list[date]) -> DataFrame:
-    """Each material's row of each week, as a version without a number that lasts until the next week."""
-    starts, ends = (F.lit(days).cast("array<date>") for days in (weeks, weeks[1:]))
-    calendar = warehouse.spark.tvf.inline(F.arrays_zip(starts, ends)).toDF("from_week", "until_week")
+def _weekly_rows(warehouse: Warehouse, weeks: list[date]) -> DataFrame:
     rows = snapshots(warehouse).select("material", F.col("week_of").alias("from_week"), *_TRACKED)
-    recent = rows.where(F.col("from_week") >= min(weeks, default=date.max))
-    return (
-        latest_rows(recent, ["material", "from_week"], _TRACKED[0])
-        .join(F.broadcast(calendar), "from_week")  # one row per snapshot date
-        .withColumn("version_no", F.lit(None).cast("int"))
-    )
+    return latest_rows(rows.where(F.col("from_week").isin(weeks)), ["material", "from_week"], _TRACKED[0])
+
+
+def _until_next_week(rows: DataFrame, weeks: list[date]) -> DataFrame:
+    """Each material's row of a week as a version without a number that lasts until the next of the weeks."""
+    starts, ends = (F.lit(days).cast("array<date>") for days in (weeks, weeks[1:]))
+    calendar = rows.sparkSession.tvf.inline(F.arrays_zip(starts, ends)).toDF("from_week", "until_week")
+    dated = rows.join(F.broadcast(calendar), "from_week")  # one row per snapshot date
+    return dated.withColumn("version_no", F.lit(None).cast("int"))
+
+
+def _reopened(versions: DataFrame, merged: list[date], all_weeks: list[date], late_week: date) -> DataFrame:
+    """The stored versions without their numbers. Those that last beyond the late week are cut into weeks again."""
+    start, end = F.col("from_week"), F.coalesce("until_week", F.lit(date.max))
+    own_weeks = F.explode(F.filter(F.lit(merged), lambda week: (start <= week) & (week < end)))
+    weekly = versions.where(end > late_week).select("material", own_weeks.alias("from_week"), *_TRACKED)
+    settled = versions.where(end < late_week).withColumn("version_no", F.lit(None).cast("int"))
+    return _until_next_week(weekly, all_weeks).unionByName(settled)
 
 
 def _join_stretches(stretches: DataFrame) -> DataFrame:

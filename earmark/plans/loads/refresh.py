@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.dates import month_start, utc_midnight
-from earmark.operators.joins import lookup
+from earmark.operators.joins import having_keys
 from earmark.operators.versions import latest_rows
 from earmark.plans.report.matching import sales_in_reach, with_sales
 from earmark.plans.report.sales import attributable_lines
-from earmark.plans.windows.base import WINDOW_COLUMNS, current_windows, runs_on, windows_near, windows_with_sales
+from earmark.plans.windows.base import (
+    WINDOW_COLUMNS,
+    WINDOW_SOURCES,
+    current_windows,
+    runs_on,
+    windows_near,
+    windows_with_sales,
+)
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize, scratch_folder
-from earmark.sources.tables import MergedTable
+from earmark.sources.tables import MergedTable, StoredTable
 from earmark.sources.warehouse import Warehouse
 
 _SALES_COLUMNS = ["sold_qty", "missed_qty", "order_count"]
@@ -66,15 +73,21 @@ class WindowStore:
         self._table = MergedTable(
             spark, f"{output}/commitment_windows", lambda rows: latest_rows(rows, ["order_guid"], "revision")
         )
+        self._log = StoredTable(spark, f"{output}/commitment_window_changes")
 
     def exists(self) -> bool:
         return self._table.exists()
 
-    def read(self) -> DataFrame:
-        return self._table.read().where(~F.col("is_deleted")).select(_STATE_COLUMNS)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        return self._table.read(keys).where(~F.col("is_deleted")).select(_STATE_COLUMNS)
+
+    def changes(self) -> DataFrame:
+        """The ``old`` and ``new`` row of every window that a refresh changed, by ``revision``."""
+        return self._log.read().where(F.col("revision") <= self._last_revision().number)
 
     def build(self, warehouse: Warehouse, loaded_before: date) -> None:
         """Compute all windows afresh, as is needed after a change of business codes or of customer accounts."""
+        warehouse.check(*WINDOW_SOURCES, "order_lines")
         windows = windows_with_sales(warehouse.loaded_before(loaded_before)).withColumn("is_deleted", F.lit(False))
         self._table.replace(*self._next_revision(windows, warehouse.scope.as_of, loaded_before))
 
@@ -84,6 +97,7 @@ class WindowStore:
         The arrivals only select the windows to recompute. Their totals come from the sources
         rather than from adding to stored ones, so arrivals that are applied again count once.
         """
+        warehouse.check(*WINDOW_SOURCES, "order_lines")
         as_of = warehouse.scope.as_of
         if self._last_revision().as_of.year != as_of.year:
             # The reported years have moved, which may touch any window.
@@ -96,12 +110,19 @@ class WindowStore:
         resold = windows_near(stored, sales_in_reach(lines.where(arrived), stored)).select("order_guid")
         opened_or_closed = stored.where(runs_on(last.as_of) != runs_on(as_of)).select("order_guid")
         affected = materialize(revised.union(resold).union(opened_or_closed).distinct(), "affected")
-        versions = lookup(commitments, affected, "order_guid", "left_semi")
+        versions = having_keys(commitments, affected)
         windows = materialize(current_windows(warehouse.with_tables(commitments=versions)), "windows")
-
+        # As a constant, this reaches the scan, which then skips the files of older sales.
+        first_day = windows.agg(F.min("start_date")).first()[0]
+        recomputed = with_sales(windows, lines.where(F.col("doc_date") >= first_day))
+
+        # The list goes first: once the merge is in, it could not be worked out again.
+        number = last.number + 1
+        compared = _compare(self.read(affected), recomputed).where(F.col("change_type") != "UNCHANGED")
+        self._log.put(compared.withColumn("revision", F.lit(number)), f"changes-{number}")
         changes = (
-            _compare(lookup(stored, affected, "order_guid", "left_semi"), with_sales(windows, lines))
-            .where(F.col("change_type") != "UNCHANGED")
+            self._log.read()
+            .where(F.col("revision") == number)
             .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("is_deleted"))
             .select("row.*", "is_deleted")
         )

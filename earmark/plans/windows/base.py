@@ -29,6 +29,7 @@ from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import materialize
 from earmark.sources.warehouse import Warehouse
 
+WINDOW_SOURCES = ("commitments", "customer_accounts")
 WINDOW_COLUMNS = [
     "order_guid",
     "material",

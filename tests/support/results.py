@@ -26,13 +26,13 @@ def pick(row: dict, *columns: str) -> tuple:
     return tuple(row[column] for column in columns)
 
 
-def run_sql(source: str, sql: str, **filters: str) -> pa.Table:
-    """Run SQL over a source folder, with the named tables limited by a condition each."""
+def run_sql(source: str, sql: str, **views: str) -> pa.Table:
+    """Run SQL over a source folder, with the named tables seen through a ``SELECT`` without ``FROM`` each."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
-            condition = filters.get(table, "true")
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}/{table}.parquet' WHERE {condition}")
+            view = views.get(table, "SELECT *")
+            connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet' {view}")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -5,18 +5,21 @@ import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import product
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from earmark import Scope, Warehouse
+from earmark.catalog import parameters, queries
 from earmark.plans.loads.commitments import commitment_quarantine, commitments_upsert, current_commitments, merge_load
 from earmark.plans.loads.error_register import error_register, error_register_merge, record_run
 from earmark.plans.loads.history import backfill, rank_transitions, report_history, report_history_backfill
 from earmark.plans.loads.order_lines import order_lines_load
-from earmark.plans.loads.prices import merge_snapshots, price_history
+from earmark.plans.loads.prices import merge_snapshots, price_history, price_history_merge
 from earmark.plans.loads.refresh import WindowStore, attribution_refresh
 from earmark.plans.report.publish import ERROR_REPORT, REPORT, open_report, publish_reports
 from earmark.sources.schemas import SchemaMismatch
@@ -25,9 +28,10 @@ from earmark.statements import statement
 from tests.support.crashes import crash_before_commit
 from tests.support.messy import WEEKS
 from tests.support.results import assert_same_rows, pick, rows_of, run_sql, stated
-from tests.support.tables import commitment, line
+from tests.support.tables import commitment, line, price
 
 QUARTER_ENDS = [date(2024, 12, 31), date(2025, 3, 31), date(2025, 6, 30)]
+WRITERS = [name for name, query in queries().items() if "output" in parameters(query) or name.startswith("stream_")]
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +44,24 @@ def report_known_on(source: str, day: date) -> pa.Table:
     moved = {"2025-06-30": day, "2024-06-30": day.replace(year=day.year - 1), "2023": day.year - 2}
     sql = re.sub("|".join(moved), lambda match: str(moved[match.group()]), statement("commitment_report"))
     arrived = f"loaded_at < TIMESTAMPTZ '{day + timedelta(days=1)} 00:00:00+00'"
-    return run_sql(source, sql, commitments=arrived, order_lines=arrived, material_weeks=f"week_of <= DATE '{day}'")
+    was_active = (
+        f"fixed_demand_indicator = 'Expired' AND DATE '{day}' < DATE '2025-06-30'"
+        f" AND regexp_full_match(date_to, '[0-9]{{8}}') AND try_strptime(date_to, '%Y%m%d') >= DATE '{day}'"
+    )
+    state = f"if({was_active}, 'Active', fixed_demand_indicator) AS fixed_demand_indicator"
+    return run_sql(
+        source,
+        sql,
+        commitments=f"SELECT * REPLACE ({state}) WHERE {arrived}",
+        order_lines=f"SELECT * WHERE {arrived}",
+        material_weeks=f"SELECT * WHERE week_of <= DATE '{day}'",
+    )
 
 
 def test_publication_replaces_the_last_one_only_when_complete(spark, sample, make_source, tmp_path):
     output = str(tmp_path)
     assert publish_reports(spark, make_source(), Scope(date(2025, 5, 31)), output).isEmpty()
-    with crash_before_commit("2025-06-30"):
+    with crash_before_commit("published/"):
         publish_reports(spark, sample, output=output)
     for name, width in [(REPORT, 62), (ERROR_REPORT, 16)]:
         assert open_report(spark, output, name).toArrow().shape == (0, width)
@@ -56,6 +71,34 @@ def test_publication_replaces_the_last_one_only_when_complete(spark, sample, mak
         assert_same_rows(spark.sql(f"SELECT * FROM {name}"), stated(sample, name))
 
 
+def test_both_names_move_together_for_sessions_old_and_new(spark, sample, tmp_path):
+    def dates_seen_by(session) -> list[date]:
+        both = session.sql(f"SELECT report_date FROM {REPORT} UNION SELECT report_date FROM {ERROR_REPORT}")
+        return [row.report_date for row in both.collect()]
+
+    publish_reports(spark, sample, Scope(date(2025, 5, 31)), str(tmp_path))
+    by_catalog, by_script = spark.newSession(), spark.newSession()
+    for script in (tmp_path / "views").glob("*.sql"):
+        by_script.sql(script.read_text())
+    with crash_before_commit("published/"):
+        publish_reports(spark, sample, Scope(date(2025, 6, 15)), str(tmp_path))
+    assert dates_seen_by(by_catalog) == dates_seen_by(by_script) == [date(2025, 5, 31)]
+
+    publish_reports(spark, sample, output=str(tmp_path))
+    assert dates_seen_by(by_catalog) == dates_seen_by(by_script) == [date(2025, 6, 30)]
+    assert_same_rows(spark.newSession().table(REPORT), stated(sample, REPORT))
+
+
+@pytest.mark.parametrize("name", WRITERS)
+def test_no_job_writes_from_a_source_that_lacks_a_column(spark, make_source, name):
+    source = make_source()
+    for table, column in {"commitments": "quantity", "order_lines": "plant", "material_weeks": "valid_from"}.items():
+        file = f"{source}/{table}.parquet"
+        pq.write_table(pq.read_table(file).drop_columns(column), file)
+    with patch.object(DataFrameWriter, "parquet", side_effect=AssertionError), pytest.raises(SchemaMismatch):
+        queries()[name](spark, source)
+
+
 def test_nothing_is_published_from_a_source_that_lacks_a_column(spark, make_source, tmp_path):
     source = make_source()
     pq.write_table(pa.table({"customer": ["C1"]}), f"{source}/customer_master.parquet")
@@ -72,6 +115,13 @@ def test_upsert_resumes_with_the_unfinished_load(spark, messy, tmp_path):
     assert [label[:4] for label in merged] == ["2022", "2023", "2024", "2025"]
 
 
+def test_upsert_tells_apart_loads_of_the_same_size_and_time(spark, make_source, tmp_path):
+    for guid in "ABA":
+        stored = commitments_upsert(spark, make_source(commitments=[commitment(guid)]), output=str(tmp_path))
+    assert sorted(row.order_guid for row in stored.collect()) == ["A", "B"]
+    assert len(current_commitments(spark, str(tmp_path)).labels()) == 2
+
+
 def test_upsert_accepts_overlapping_loads_in_any_order(spark, messy, tmp_path):
     table, rows = current_commitments(spark, str(tmp_path)), Warehouse(spark, messy).table("commitments")
     for number, parts in enumerate([[2], [0, 2], [1]]):
@@ -100,6 +150,20 @@ def test_price_history_is_the_same_however_the_snapshots_are_merged(spark, messy
     assert_same_rows(history.read(), stated(messy, "price_history_merge"))
 
 
+def test_late_snapshots_give_the_same_history(spark, messy, tmp_path):
+    history = price_history(spark, str(tmp_path))
+    for weeks in (WEEKS[1:9:2], WEEKS[4:5], WEEKS[9:10], WEEKS[:9], WEEKS):
+        merge_snapshots(history, Warehouse(spark, messy), weeks)
+    assert_same_rows(history.read(), stated(messy, "price_history_merge"))
+
+
+def test_a_late_snapshot_splits_a_version_whose_snapshots_are_gone(spark, make_source, tmp_path):
+    outer = [price("M", 2, week_of=week) for week in ("2025-06-16", "2025-06-30")]
+    for rows in (outer, [price("M", 3, week_of="2025-06-23")]):
+        history = price_history_merge(spark, make_source(material_weeks=rows), output=str(tmp_path))
+    assert sorted(history.select("version_no", "standard_price").collect()) == [(1, 2), (2, 3), (3, 2)]
+
+
 def test_refresh_reaches_the_full_result_and_counts_nothing_twice(spark, data_dir, tmp_path):
     source, output = f"{data_dir}/sf0.01", str(tmp_path)
     with crash_before_commit("revision-2"):
@@ -107,6 +171,9 @@ def test_refresh_reaches_the_full_result_and_counts_nothing_twice(spark, data_di
     assert_same_rows(attribution_refresh(spark, source, output=output), stated(source, "attribution_refresh"))
     assert {row["change_type"] for row in rows_of(attribution_refresh(spark, source, output=output))} == {"UNCHANGED"}
     assert_same_rows(WindowStore(spark, output).read(), stated(source, "commitment_windows"))
+    changed = {pick(row, "order_guid", "change_type") for row in rows_of(stated(source, "attribution_refresh"))}
+    logged = WindowStore(spark, output).changes().select("order_guid", "change_type").collect()
+    assert sorted(logged) == sorted(change for change in changed if change[1] != "UNCHANGED")
 
 
 @pytest.mark.parametrize("stored_on", [date(2025, 2, 14), date(2024, 12, 31)])
