@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from earmark.plans.windows.base import current_windows
+from earmark.plans.windows.base import WINDOW_SOURCES, current_windows
 from earmark.sources.files import Files
 from earmark.sources.schemas import SCHEMAS
-from earmark.sources.scratch import scratch_folder
+from earmark.sources.scratch import scratch_folder, short_lived_scratch
 from earmark.sources.tables import StoredTable
 from earmark.sources.warehouse import Warehouse
 
@@ -18,20 +17,26 @@ Job = Callable[[Warehouse, str], DataFrame]
 ARRIVAL_COLUMNS = {"order_lines": "loaded_at", "commitments": "loaded_at", "material_weeks": "week_of"}
 REPLAY_DELIVERIES = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
-
-def read_arrivals(warehouse: Warehouse, landing: str, tables: Sequence[str]) -> Warehouse:
+def read_arrivals(warehouse: Warehouse, landing: str, tables: Sequence[str], batch_bytes: int = 0) -> Warehouse:
     """The warehouse with each of the tables replaced by the stream of Parquet files under ``<landing>/<table>``.
 
-    Files that belong together, such as one snapshot, should be moved in as one subfolder.
+    Files that belong together, such as one snapshot, should be moved in as one subfolder. A backlog is
+    worked off in batches of about ``batch_bytes``, or else all at once. The delivery whose name
+    sorts last must have the table's columns.
     """
-    reader = warehouse.spark.readStream.option("recursiveFileLookup", "true")
+    spark = warehouse.spark
+    for name in tables:
+        for delivery in Files(spark).glob(f"{landing}/{name}/[^_.]*")[-1:]:
+            warehouse.with_tables(**{name: spark.read.parquet(delivery, recursiveFileLookup=True)}).check(name)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    reader = spark.readStream.options(recursiveFileLookup=True, **limit)
     return warehouse.with_tables(**{name: reader.schema(SCHEMAS[name]).parquet(f"{landing}/{name}") for name in tables})
 
 
 def replay(job: Job, warehouse: Warehouse, tables: Sequence[str], deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
     """Land the tables in deliveries of similar size, oldest first, and resume the job after each."""
+    warehouse.check(*tables)
     files, folder = Files(warehouse.spark), scratch_folder(warehouse.spark, "replay")
     for name in tables:
         rows = warehouse.table(name)
@@ -51,36 +56,20 @@ def standing_windows(warehouse: Warehouse, output: str) -> DataFrame:
     """The windows as they were when the job first ran. Its stored totals are only valid for those."""
     table = StoredTable(warehouse.spark, f"{output}/windows")
     if not table.exists():
+        warehouse.check(*WINDOW_SOURCES)
         table.replace(current_windows(warehouse))
     return table.read()
 
 
 def for_each_batch(stream: DataFrame, output: str, apply: Callable[[DataFrame, str], None]) -> None:
     """Call ``apply`` with each new batch and a label that stays the same if the batch has to be repeated."""
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    _start(writer, output).awaitTermination()
-
 
-def append_once(stream: DataFrame, output: str, table: str) -> DataFrame:
-    """Append a stateful stream's new rows to a Parquet table through Spark's exactly-once file sink, and read it."""
-    spark, folder = stream.sparkSession, f"{output}/{table}"
-    # A stream copies the session's settings as it starts, and keeps its first number of partitions for good.
-    configured = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, state_partitions(spark))
-    try:
-        query = _start(stream.writeStream.format("parquet").option("path", folder), output)
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
-    query.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(folder)
+    def run(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            apply(batch, f"batch-{number}")
 
-
-def state_partitions(spark: SparkSession) -> int:
-    """At most one per core, where their number is fixed: each partition is committed in every batch, however empty."""
-    configured = int(spark.conf.get(_PARTITIONS))
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return configured
-    return min(configured, spark.sparkContext.defaultParallelism)
+    writer = stream.writeStream.foreachBatch(run)
+    writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
 def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
@@ -89,7 +78,3 @@ def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     (quantiles,) = rows.select(F.percentile_approx(moment, shares, 100)).first()
     return sum((F.when(moment > cut, 1).otherwise(0) for cut in (quantiles or [])[:-1]), F.lit(0))
-
-
-def _start(writer: DataStreamWriter, output: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()

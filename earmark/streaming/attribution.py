@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.decimals import total
-from earmark.operators.joins import lookup
+from earmark.operators.joins import having_keys
 from earmark.operators.range_totals import LAST_DAY, DistinctCount, range_totals
 from earmark.operators.ranges import DAY
 from earmark.plans.report.matching import MATCH_KEY, sales_in_reach
@@ -45,7 +45,7 @@ def keep_window_sales(warehouse: Warehouse, output: str) -> DataFrame:
 
 def _gains(windows: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
     """What a batch adds to each window. An order is new to a window unless one of its earlier days is inside."""
-    earlier = lookup(old.select(*_ORDER, DAY), new, _ORDER, "left_semi").withColumn("was_counted", F.lit(True))
+    earlier = having_keys(old.select(*_ORDER, DAY), new.select(_ORDER)).withColumn("was_counted", F.lit(True))
     events = new.unionByName(earlier, allowMissingColumns=True)
     orders = DistinctCount("s_ord_num", "order_count", unless="was_counted")
     gains = range_totals(windows, ["order_guid"], events, MATCH_KEY, ["sold_qty", "missed_qty"], orders)

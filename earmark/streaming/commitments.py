@@ -1,26 +1,23 @@
 """Reacting to commitments as they arrive: their errors, and their first orders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earmark.operators.joins import lookup
+from earmark.operators.joins import having_keys, lookup
 from earmark.plans.report.commitments import in_scope
-from earmark.plans.report.errors import build_error_report
+from earmark.plans.report.errors import ERROR_SOURCES, build_error_report
 from earmark.plans.report.sales import accepted_lines
 from earmark.scope import DEFAULT_SCOPE, Scope
-from earmark.sources.tables import GrowingTable, StoredTable
+from earmark.sources.scratch import materialize
+from earmark.sources.tables import GrowingTable
 from earmark.sources.warehouse import Warehouse
-from earmark.streaming.arrivals import append_once, for_each_batch, replay, state_partitions
+from earmark.streaming.arrivals import for_each_batch, replay
 
 EARLY_ORDER_HOURS = 720
 
-# How far a stream may run out of ``loaded_at`` order before its stragglers are no longer paired.
-ALLOWED_DISORDER = "1 day"
-
-# A material and account with this share of the stored order lines is a hot key. Its inverse bounds their number.
-HOT_SHARE = 0.001
-
+_EARLY_MICROS = EARLY_ORDER_HOURS * 3600 * 10**6
 _KEY = ["material", "sold_to"]
+_PAIR = ["order_guid", "s_ord_num", "s_ord_item", *_KEY]
 
 
 def stream_commitment_errors(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -38,62 +35,60 @@ def flag_errors(warehouse: Warehouse, output: str) -> DataFrame:
 
     A finding may return however late, so the stored table is the memory rather than the stream's state.
     """
+    warehouse.check(*ERROR_SOURCES)
     errors = GrowingTable(warehouse.spark, f"{output}/commitment_errors")
 
     def apply(batch: DataFrame, label: str) -> None:
-        findings = build_error_report(warehouse.with_tables(commitments=batch))
-        if errors.exists():
-            findings = lookup(findings, errors.read(), findings.columns, "left_anti", nulls_match=True)
-        errors.merge(findings, label)
+        findings = materialize(build_error_report(warehouse.with_tables(commitments=batch)), "findings")
+        errors.merge(_unwritten(findings, errors), label)
 
     for_each_batch(warehouse.table("commitments"), output, apply)
     return errors.read()
 
 
 def pair_early_orders(warehouse: Warehouse, output: str) -> DataFrame:
-    """Join the streams of commitments and order lines, each in ``loaded_at`` order.
+    """Join the streams of commitments and order lines, however far either is ahead or out of order.
 
-    The watermark follows the slower stream, so either may run ahead. It moves in each run that has
-    rows from both, and then drops from the join's state what nothing can pair with any more. The pairs
-    are remembered for good, because a later version of a commitment can meet one of the same line.
+    Both sides and the pairs are kept in stored tables rather than in the stream's state. So no watermark
+    drops a straggler, and Spark splits a hot key in whichever batch it turns hot. A batch reads back only
+    the arrivals within 30 days of its own.
     """
     scope = warehouse.scope
-    commitments = in_scope(warehouse.table("commitments"), scope, scope.account_reasons)
-    salts = _salt_count(warehouse, output)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    own_salt = F.pmod(F.hash("s_ord_num", "s_ord_item"), salts).alias("salt")
-    promises = _distinct_arrivals(commitments.withColumnRenamed("account_number", "sold_to"), "order_guid")
-    promises = promises.select("*", every_salt)
-    orders = _distinct_arrivals(accepted_lines(warehouse), "s_ord_num", "s_ord_item").select("*", own_salt)
-    # Unlike an interval literal, make_interval keeps hours exact across a change of daylight saving time.
-    pairs = promises.alias("promise").join(
-        orders.alias("line"),
-        F.expr(
-            "line.material = promise.material AND line.sold_to = promise.sold_to AND line.salt = promise.salt"
-            " AND line.loaded_at >= promise.loaded_at"
-            f" AND line.loaded_at <= promise.loaded_at + make_interval(0, 0, 0, 0, {EARLY_ORDER_HOURS})"
-        ),
+    arrivals = GrowingTable(warehouse.spark, f"{output}/arrivals")
+    pairs = GrowingTable(warehouse.spark, f"{output}/early_orders")
+    moment = F.unix_micros("loaded_at").alias("moment")
+    promises = in_scope(warehouse.table("commitments"), scope, scope.account_reasons).select(
+        "order_guid", "material", F.col("account_number").alias("sold_to"), moment
     )
-    distinct_pairs = pairs.select("order_guid", "s_ord_num", "s_ord_item", "line.material", "line.sold_to").distinct()
-    return append_once(distinct_pairs, output, "early_orders")
+    lines = accepted_lines(warehouse).select("s_ord_num", "s_ord_item", *_KEY, moment)
 
+    def apply(batch: DataFrame, label: str) -> None:
+        arrivals.merge(batch.distinct().withColumn("batch", F.lit(label)), label)
+        stored, is_new = arrivals.read(), F.col("batch") == label
+        new = stored.where(is_new)
+        first, last = (value or 0 for value in new.agg(F.min("moment"), F.max("moment")).first())
+        recent = stored.where(F.col("moment").between(first - _EARLY_MICROS, last + _EARLY_MICROS))
+        near = having_keys(recent, new.select(_KEY))
+        found = materialize(_pairs(new, near).union(_pairs(near.where(~is_new), new)).distinct(), "pairs")
+        pairs.merge(_unwritten(found, pairs), label)
+
+    for_each_batch(promises.unionByName(lines, allowMissingColumns=True).dropna(subset=_KEY), output, apply)
+    return pairs.read()
+
+
+def _pairs(with_promises: DataFrame, with_lines: DataFrame) -> DataFrame:
+    """Time is cut into slots of 30 days, so that a promise meets only the lines of its own slot and the next."""
+    slot = F.floor(F.col("moment") / _EARLY_MICROS)
+    promises = with_promises.where("order_guid IS NOT NULL").select(
+        "order_guid", *_KEY, F.col("moment").alias("promised"), F.explode(F.array(slot, slot + 1)).alias("slot")
+    )
+    lines = with_lines.where("order_guid IS NULL").drop("order_guid").withColumn("slot", slot)
+    is_early = (F.col("moment") - F.col("promised")).between(0, _EARLY_MICROS)
+    return lookup(lines, promises, [*_KEY, "slot"], "inner", is_early).select(_PAIR)
 
-def _salt_count(warehouse: Warehouse, output: str) -> Column:
-    """Over how many partitions a key's lines are spread, and its commitments repeated.
 
-    Spark cannot split a hot key in a join of two streams. The hot keys are picked from the stored
-    order lines on the first run and then kept, because the join's state is laid out by them.
-    """
-    key_hash, table = F.xxhash64(*_KEY), StoredTable(warehouse.spark, f"{output}/hot_keys")
+def _unwritten(rows: DataFrame, table: GrowingTable) -> DataFrame:
+    """The rows that the table does not hold yet. Only its rows of the same commitments are compared."""
     if not table.exists():
-        history = accepted_lines(Warehouse(warehouse.spark, warehouse.source, warehouse.scope))
-        frequent = history.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE)
-        table.replace(frequent.withColumn("salts", F.lit(state_partitions(warehouse.spark))))
-    hot_keys, salts = table.read().first()
-    return F.when(key_hash.isin(hot_keys or []), salts).otherwise(1)
-
-
-def _distinct_arrivals(rows: DataFrame, *identity: str) -> DataFrame:
-    """Without repeats, which would otherwise multiply in the join."""
-    keyed = rows.select(*identity, *_KEY, "loaded_at").dropna(subset=_KEY)
-    return keyed.withWatermark("loaded_at", ALLOWED_DISORDER).distinct()
+        return rows
+    return lookup(rows, table.read(rows.select("order_guid")), rows.columns, "left_anti", nulls_match=True)

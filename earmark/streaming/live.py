@@ -21,8 +21,13 @@ LIVE_JOBS = {
     "sell_through_alerts": (alert_on_sell_through, ["order_lines"]),
 }
 
+# These jobs need each delivery in one batch, which a limit on its bytes could not promise.
+WHOLE_DELIVERY_JOBS = {"discontinuation_alerts", "sell_through_alerts"}
+BATCH_BYTES = 64 << 30
 
-def catch_up(name: str, warehouse: Warehouse, landing: str, output: str) -> DataFrame:
+
+def catch_up(name: str, warehouse: Warehouse, landing: str, output: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process the files under ``landing`` that the named job has not seen yet, and return its result."""
     job, tables = LIVE_JOBS[name]
-    return job(read_arrivals(warehouse, landing, tables), f"{output}/{name}")
+    arrivals = read_arrivals(warehouse, landing, tables, 0 if name in WHOLE_DELIVERY_JOBS else batch_bytes)
+    return job(arrivals, f"{output}/{name}")

@@ -5,6 +5,9 @@ from datetime import UTC, date, datetime
 import pytest
 
 from earmark import Warehouse
+from earmark.sources.files import Files
+from earmark.sources.schemas import SchemaMismatch
+from earmark.sources.scratch import scratch_folder
 from earmark.sources.tables import StoredTable
 from earmark.streaming.live import LIVE_JOBS, catch_up
 from tests.support.crashes import crash_before_commit
@@ -96,7 +99,7 @@ def test_a_finding_is_written_once_however_late_it_returns(feed):
     assert errors.deliver("error", commitments=again) == [("INVALID ACCOUNT NUMBER",), ("MISSING ACCOUNT NUMBER",)]
 
 
-def test_early_orders_pair_whichever_stream_runs_ahead_and_old_rows_leave_the_state(feed, spark):
+def test_early_orders_pair_whichever_stream_runs_ahead_and_however_late_a_row_comes(feed):
     arrivals = {
         "before": "2024-02-29 23:59:59.999999",
         "at once": "2024-03-01",
@@ -115,8 +118,23 @@ def test_early_orders_pair_whichever_stream_runs_ahead_and_old_rows_leave_the_st
         ("last moment",),
     ]
 
-    pairs.deliver(commitments=versions[-1:], order_lines=[line("M", 1, loaded_at="2024-07-11")])
-    checkpoint = f"{pairs.output}/checkpoint"
-    join = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'symmetricHashJoin'").first()
-    state = spark.read.format("statestore").options(operatorId=join.operatorId, joinSide="left").load(checkpoint)
-    assert min(row["value"]["loaded_at"] for row in rows_of(state)) == datetime(2024, 7, 1, tzinfo=UTC)
+    straggler = line("M", 1, s_ord_num="months late", loaded_at="2024-03-05")
+    assert ("months late",) in pairs.deliver("s_ord_num", commitments=versions[-1:], order_lines=[straggler])
+    pairs.forget_last_batch()
+    assert len(pairs.deliver("s_ord_num", commitments=[commitment("M", loaded_at="2024-03-02")])) == 5
+    assert not (pairs.output / "checkpoint" / "state").exists()
+
+
+def test_a_backlog_is_worked_off_in_batches_that_leave_no_scratch(spark, make_source, tmp_path):
+    for number in range(3):
+        write_rows(tmp_path / "commitments" / f"{number}.parquet", "commitments", [commitment(f"G{number}")])
+    errors = catch_up("commitment_errors", Warehouse(spark, make_source()), str(tmp_path), str(tmp_path), batch_bytes=1)
+    assert errors.count() == len(StoredTable(spark, f"{tmp_path}/commitment_errors/commitment_errors").labels()) == 3
+    assert not Files(spark).glob(f"{scratch_folder(spark, 'test').rsplit('/', 1)[0]}/earmark-findings-*")
+
+
+def test_a_delivery_that_lacks_a_column_is_refused(spark, make_source, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/order_lines/1")
+    with pytest.raises(SchemaMismatch, match="order_lines.s_ord_num is missing"):
+        catch_up("order_line_versions", Warehouse(spark, make_source()), str(tmp_path), f"{tmp_path}/output")
+    assert not (tmp_path / "output").exists()
