@@ -71,10 +71,10 @@ def range_totals(
         totals = wanted.by_join(broadcast_if(is_small, usable), events)
     else:
         crowded = broadcast_if(crowded_keys <= MAX_BROADCAST_RANGES, per_key.where(is_crowded).drop("count"))
-        daily = materialize(events.dropna(subset=DAY).groupBy(wanted.grain).agg(*sums(measures)), "daily-events")
+        many, their_events = (lookup(rows, crowded, keys, "left_semi") for rows in (usable, events.dropna(subset=DAY)))
+        daily = materialize(their_events.groupBy(wanted.grain).agg(*sums(measures)), "daily-events")
         few = broadcast_if(is_small, lookup(usable, crowded, keys, "left_anti"))
-        many, their_days = (lookup(rows, crowded, keys, "left_semi") for rows in (usable, daily))
-        totals = wanted.by_join(few, daily).unionByName(wanted.by_running_totals(many, their_days))
+        totals = wanted.by_join(few, events).unionByName(wanted.by_running_totals(many, daily))
 
     zero_filled = (f"coalesce({name}, 0) AS {name}" for name in wanted.names)
     return ranges.join(totals, list(range_id), "left").selectExpr(*ranges.columns, *zero_filled, LAST_DAY)

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earmark.operators.joins import broadcast_if, lookup
+from earmark.operators.joins import lookup
 
 DAY = "day"
 START = "start_date"
@@ -19,6 +19,10 @@ END = "end_date"
 # Up to this many ranges, their reach is broadcast. At 16 bytes of data each, that is under 200 MB in memory.
 MAX_BROADCAST_REACH = 3_000_000
 
+# A longer list of fingerprints would cost more to search than it saves, and lets all its events pass.
+MAX_LISTED_KEYS = 2048
+
+_FINGERPRINTS = 1 << 14
 _BUCKET_DAYS = 64
 
 
@@ -39,20 +43,27 @@ def range_join(
     return joined.drop("_bucket")
 
 
-def within_reach(events: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def within_reach(events: DataFrame, ranges: DataFrame, keys: Sequence[str], *expand: Column) -> DataFrame:
     """Thin out events before they are shuffled any further, keeping all that some range may contain.
 
+    ``expand`` may be a generator that turns an event into several, and supplies all keys but the first.
+
     The test needs only a hash and two dates per key, so it can be broadcast long after the ranges
-    themselves have outgrown that. Beyond that size it is a shuffle join, whose hot keys Spark splits.
+    themselves have outgrown that. Beyond that size each event is shuffled once, unexpanded, by its first
+    key. There it meets short fingerprints of the keys that go with that one, and Spark splits a hot one.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    reach = (
-        ranges.groupBy(*keys)
-        .agg(F.min(START).alias("_from"), F.max(END).alias("_to"))
-        .selectExpr(f"{key_hash} AS _reached", "_from", "_to")
-    )
-    reach = broadcast_if(ranges.count() <= MAX_BROADCAST_REACH, reach)
-    return events.join(reach, F.expr(f"{key_hash} = _reached AND {DAY} BETWEEN _from AND _to"), "left_semi")
+    key_hash = F.xxhash64(*keys)
+    dates = F.min(START).alias("_from"), F.max(END).alias("_to")
+    is_in_time = F.expr(f"{DAY} BETWEEN _from AND _to")
+    if ranges.count() <= MAX_BROADCAST_REACH:
+        reach = F.broadcast(ranges.groupBy(key_hash.alias("_reached")).agg(*dates))
+        return events.select("*", *expand).join(reach, (key_hash == F.col("_reached")) & is_in_time, "left_semi")
+
+    fingerprint = F.pmod(key_hash, F.lit(_FINGERPRINTS)).cast("short")
+    known = F.collect_set(fingerprint)
+    reach = ranges.groupBy(keys[0]).agg(*dates, F.when(F.size(known) <= MAX_LISTED_KEYS, known).alias("_known"))
+    met = lookup(events, reach.hint("merge"), keys[0], "inner", is_in_time, nulls_match=True).select("*", *expand)
+    return met.where(F.isnull("_known") | F.array_contains("_known", fingerprint)).drop("_from", "_to", "_known")
 
 
 def segments(

@@ -44,10 +44,11 @@ def commitments_enriched(spark: SparkSession, source: str, scope: Scope = DEFAUL
     """Every commitment in scope with its people, plant, customer, stock, trailing demand and matching level."""
     warehouse = Warehouse(spark, source, scope)
     expectations = with_expectations(parse(warehouse.table("commitments"), scope), scope)
-    rows = with_match_level(lookup(expectations, in_new_stage(customers(warehouse)), "sold_to"), scope)
+    accounts = _with_sellers(customers(warehouse), warehouse)
+    rows = with_match_level(lookup(expectations, in_new_stage(accounts), "sold_to"), scope)
     for keys, partner in _repeating_partners(warehouse):
         rows = lookup(rows, partner, keys)
-    return _complete(rows, warehouse).select(ENRICHED_COLUMNS)
+    return fill_gaps(lookup(rows, material_supply(warehouse), "material")).select(ENRICHED_COLUMNS)
 
 
 def attributed_sales(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -56,26 +57,40 @@ def attributed_sales(spark: SparkSession, source: str, scope: Scope = DEFAULT_SC
 
 
 def attribute(warehouse: Warehouse) -> DataFrame:
-    """Build ``attributed_sales`` without ever producing a repeated row.
+    rows = lookup(attribute_without_supply(warehouse), material_supply(warehouse), "material")
+    return fill_gaps(rows).select(ATTRIBUTED_COLUMNS)
 
-    Each input is reduced to its distinct rows and their number of copies. Joining those gives
-    distinct rows, and the product of the copies is how often a plain join would repeat each.
+
+def attribute_without_supply(warehouse: Warehouse) -> DataFrame:
+    """``attributed_sales`` before its lookup by material, which a caller can then combine with its own.
+
+    No repeated row is ever produced. Each input is reduced to its distinct rows and their number of
+    copies. Joining those gives distinct rows, and the product of the copies is how often a plain join
+    would repeat each.
     """
     scope = warehouse.scope
     parsed = _distinct_with_copies(parse(warehouse.table("commitments"), scope), "copies")
-    rows = _multiply_by(with_expectations(parsed, scope), customers(warehouse), ["sold_to"])
+    accounts = _with_sellers(_distinct_with_copies(customers(warehouse)), warehouse)
+    rows = _multiply_by(with_expectations(parsed, scope), accounts, ["sold_to"])
     rows = materialize(with_match_level(rows, scope).withColumn("row", F.monotonically_increasing_id()), "commitments")
     rows = with_sales(rows, attributable_lines(warehouse), unique_key="row")
     for keys, partner in _repeating_partners(warehouse):
-        rows = _multiply_by(rows, partner, keys)
-    return _complete(rows, warehouse).select(
-        *ENRICHED_COLUMNS,
-        (F.col("sold_qty") * F.col("copies")).cast(QUANTITY).alias("actual_sold_qty"),
-        F.col("order_count").alias("invoice_count"),
-        (F.col("missed_qty") * F.col("copies")).cast(QUANTITY).alias("missed_sale_qty"),
+        rows = _multiply_by(rows, _distinct_with_copies(partner), keys)
+    return rows.withColumns(
+        {
+            "actual_sold_qty": (F.col("sold_qty") * F.col("copies")).cast(QUANTITY),
+            "invoice_count": F.col("order_count"),
+            "missed_sale_qty": (F.col("missed_qty") * F.col("copies")).cast(QUANTITY),
+        }
     )
 
 
+def fill_gaps(rows: DataFrame) -> DataFrame:
+    """Fill in for the partners that the lookups so far did not find."""
+    fills = {"requestor_name": requestor_name()} | {name: or_zero(name, kind) for name, kind in _STOCK_COLUMNS.items()}
+    return rows.withColumns({name: fill for name, fill in fills.items() if name in rows.columns})
+
+
 def plants(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("plants").withColumnRenamed("geo_region", "plant_province")
 
@@ -90,19 +105,17 @@ def _repeating_partners(warehouse: Warehouse) -> list[tuple[list[str], DataFrame
     ]
 
 
-def _complete(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the two lookups whose rows are always distinct, and fill in for missing partners."""
-    rows = lookup(rows, material_supply(warehouse), "material")
-    rows = lookup(rows, sellers(warehouse), "sold_to")
-    zero_filled = {name: or_zero(name, kind) for name, kind in _STOCK_COLUMNS.items()}
-    return rows.withColumns({"requestor_name": requestor_name(), **zero_filled})
+def _with_sellers(customer_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Everything about an account in one table, so that the commitments are shuffled by account only once."""
+    named, assigned = (rows.dropna(subset="sold_to") for rows in (customer_rows, sellers(warehouse)))
+    return named.join(assigned, "sold_to", "full")
 
 
-def _distinct_with_copies(rows: DataFrame, count_as: str) -> DataFrame:
+def _distinct_with_copies(rows: DataFrame, count_as: str = "partner_copies") -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias(count_as))
 
 
 def _multiply_by(rows: DataFrame, partner: DataFrame, keys: list[str]) -> DataFrame:
-    joined = lookup(rows, _distinct_with_copies(partner, "partner_copies"), keys)
+    joined = lookup(rows, partner, keys)
     copies = F.col("copies") * F.coalesce("partner_copies", F.lit(1))
     return joined.withColumn("copies", copies).drop("partner_copies")

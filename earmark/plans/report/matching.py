@@ -94,12 +94,9 @@ def level_keys(keys: Mapping[str, str]) -> Column:
 
 def sales_in_reach(lines: DataFrame, commitments: DataFrame, levels: Mapping[str, str] = LEVEL_COLUMNS) -> DataFrame:
     """Order lines as dated events, once per level, less most of those that no commitment matches."""
-    events = (
-        lines.where(F.col("material").isNotNull())
-        .select("*", F.col("doc_date").alias(DAY), level_keys(levels))
-        .where(F.col("match_key").isNotNull())
-    )
-    return within_reach(events, commitments, ["material", "match_key"])
+    events = lines.where(F.col("material").isNotNull()).withColumn(DAY, F.col("doc_date"))
+    reached = within_reach(events, commitments, ["material", "match_key"], level_keys(levels))
+    return reached.where(F.col("match_key").isNotNull())
 
 
 def with_sales(commitments: DataFrame, lines: DataFrame, unique_key: str = "order_guid") -> DataFrame:

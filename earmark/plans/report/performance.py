@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from earmark.functions.dates import STEPS_PER_MONTH, span_steps
 from earmark.functions.decimals import or_zero, quotient, value_at
 from earmark.operators.joins import in_new_stage, lookup
-from earmark.plans.report.enrichment import ATTRIBUTED_COLUMNS, attribute
+from earmark.plans.report.enrichment import ATTRIBUTED_COLUMNS, attribute, attribute_without_supply, fill_gaps
 from earmark.plans.report.materials import classify_items, is_discontinued_early, latest_prices
-from earmark.plans.report.stock import excess_indicator
+from earmark.plans.report.stock import excess_indicator, material_supply
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.warehouse import Warehouse
 
@@ -91,9 +91,11 @@ def commitment_performance(spark: SparkSession, source: str, scope: Scope = DEFA
 
 
 def build_report(warehouse: Warehouse) -> DataFrame:
+    """Price, item and supply are joined to each other first, so that the wide rows meet them in one shuffle."""
     materials = lookup(latest_prices(warehouse), classify_items(warehouse.table("item_master")), "material")
+    materials = in_new_stage(fill_gaps(lookup(materials, material_supply(warehouse), "material")))
     return (
-        with_rank(with_value(attribute(warehouse), in_new_stage(materials), warehouse.scope))
+        with_rank(with_value(fill_gaps(attribute_without_supply(warehouse)), materials, warehouse.scope))
         .withColumns({"report_date": F.lit(warehouse.scope.as_of), "excess_indicator": excess_indicator()})
         .select(REPORT_COLUMNS)
     )

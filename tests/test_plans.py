@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earmark import Warehouse
 from earmark.plans.report.enrichment import commitments_enriched
 from earmark.plans.report.performance import commitment_report
-from earmark.plans.report.sales import trailing_demand
+from earmark.plans.report.sales import attributable_lines, trailing_demand
 from earmark.plans.scorecards.people import analyst_review_list
 from earmark.plans.scorecards.totals import performance_summary
 from earmark.plans.windows.base import commitment_windows, current_windows, windows_with_sales
@@ -39,6 +39,18 @@ def beyond_size_limits(monkeypatch):
     monkeypatch.setattr("earmark.operators.range_totals.MAX_BROADCAST_RANGES", 10)
 
 
+def shuffles(result) -> list[tuple]:
+    """The rows written by each exchange of a result that has been collected, and the exchange."""
+    found, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            found.append((node.metrics().apply("shuffleRecordsWritten").value(), node))
+        children = node.children()
+        waiting += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return found
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample, explain):
     plan = explain(trailing_demand(spark, sample))
     assert "GreaterThanOrEqual(doc_date,2024-06-30)" in plan and "EqualTo(salesorg,2900)" in plan
@@ -73,6 +85,22 @@ def test_the_report_broadcasts_nothing_beyond_its_size_limits(cluster_like, samp
     assert_same_rows(report, stated(sample, "commitment_report"))
 
 
+def test_beyond_the_size_limits_each_order_line_is_shuffled_once(cluster_like, data_dir, beyond_size_limits):
+    warehouse = Warehouse(cluster_like, f"{data_dir}/sf0.1")
+    windows, n_lines = windows_with_sales(warehouse), attributable_lines(warehouse).count()
+    assert_same_rows(windows, stated(warehouse.source, "commitment_windows"))
+    *later, of_lines = sorted(rows for rows, _ in shuffles(windows))
+    assert of_lines <= n_lines and max(later) < n_lines / 3
+
+
+def test_the_wide_report_rows_are_shuffled_once_by_material_and_never_by_account(cluster_like, sample):
+    report = commitment_report(cluster_like, sample)
+    report.collect()
+    wide = [plan.outputPartitioning().toString() for _, plan in shuffles(report) if "order_guid" in str(plan.output())]
+    keys = [re.findall(r"\b([a-z]\w*)#", partitioning) for partitioning in wide]
+    assert len(keys) <= 6 and keys.count(["material"]) == 1 and ["sold_to"] not in keys
+
+
 def test_review_lists_are_cut_before_the_shuffle(cluster_like, sample, explain):
     assert re.search(r"WindowGroupLimit .* 10, Partial", explain(analyst_review_list(cluster_like, sample), "simple"))
 
