@@ -1,26 +1,26 @@
 """Letting sales use up the windows' held quantities, one sale after another.
 
-What a sale finds depends on the sales before it, so some part of this has to run in order. The
-matched sales of an ordinary material are few, and are replayed as one sorted stream. For a busy
-material, Spark first makes that part as small as it exactly can:
-
-1. The windows of one key form a *pool*, and the sales that match the same pools a *queue*. A sale is
-   dropped if those ahead in its queue must have emptied the pools. However much a material sells,
-   what remains of a queue is limited by the quantity that is held.
-2. Pools that no remaining sale connects cannot affect each other, so each connected group of pools
-   is replayed on its own.
+What a sale finds depends on the sales before it, so some part of this has to run in order. Spark makes
+that part as small as it exactly can. The windows of one key that follow each other without a gap form
+a *pool*.
+
+1. In most pools no sale matches two windows. Each window is then settled by a running sum over its days.
+2. The sales of the other pools are replayed in order, an ordinary material as one sorted stream.
+3. For a busy material, the sales that match the same pools form a *queue*. A sale is dropped if those
+   ahead in its queue must have emptied the pools, so what remains is limited by the quantity held.
+   Pools that no remaining sale connects cannot affect each other, and are replayed apart.
 """
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earmark.functions.decimals import LINE_QUANTITY, QUANTITY
+from earmark.functions.decimals import LINE_QUANTITY, QUANTITY, at_least_zero
 from earmark.operators.graphs import connected_components
 from earmark.operators.joins import lookup
-from earmark.operators.ranges import range_join, segments, sums
+from earmark.operators.ranges import DAY, range_join, segments, sums
 from earmark.operators.running import running_totals
-from earmark.plans.report.matching import LEVEL_COLUMNS, MATCH_KEY
+from earmark.plans.report.matching import MATCH_KEY
 from earmark.plans.windows import drawdown
 from earmark.plans.windows.base import sales_by_level, sold_lines, stored_windows
 from earmark.scope import DEFAULT_SCOPE, Scope
@@ -30,6 +30,7 @@ from earmark.sources.warehouse import Warehouse
 # A material with more matched sales than this is busy.
 BUSY_SALES = 100_000
 
+_POOL = ["material", "pool"]
 _QUEUE = ["material", "pools"]
 _SALE_ORDER = ["doc_date", "s_ord_num", "plant", "track_code", "sold_to"]
 _BALANCE_SCHEMA = f"order_guid string, remaining_qty {LINE_QUANTITY}, exhausted_date date"
@@ -44,13 +45,23 @@ def commitment_consumption(
     """What is left of each window's held quantity when every sale draws on its windows, the first to end first."""
     warehouse = Warehouse(spark, source, scope)
     windows = stored_windows(warehouse)
-    balances = (
-        _grouped_events(sold_lines(warehouse), windows.where(F.col("held_qty") > 0), scope, busy_sales)
+    holding = windows.where(F.col("held_qty") > 0)
+    pooled = materialize(_pooled_segments(holding), "pools")
+    holding = lookup(holding, pooled.select(*MATCH_KEY, "start_date", "pool"), [*MATCH_KEY, "start_date"], "inner")
+    sales = materialize(_matched_sales(sales_by_level(sold_lines(warehouse), pooled), pooled, scope), "sales")
+
+    shared = sales.where(F.col("range_count") > 1).select("material", F.explode("pools").alias("pool"))
+    contested = materialize(shared.distinct(), "contested")
+    both = sales.withColumn("pool", F.col("pools")[0]), holding
+    alone, rivals = ([lookup(rows, contested, _POOL, how) for rows in both] for how in ("left_anti", "left_semi"))
+    replayed = (
+        _grouped_events(*rivals, busy_sales)
         .repartition("material", "group")
         .sortWithinPartitions("material", "group", "doc_date", F.col("order_guid").isNull(), *_SALE_ORDER[1:])
-        .drop(*_SALE_ORDER[1:])
+        .select("material", "group", "pools", "doc_date", "quantity", "order_guid", "end_date")
         .mapInPandas(drawdown.replay_partition, _BALANCE_SCHEMA)
     )
+    balances = _uncontested_balances(*alone, scope).unionByName(replayed)
     remaining = F.coalesce("remaining_qty", "held_qty")
     return lookup(windows, balances, "order_guid").select(
         "order_guid",
@@ -62,12 +73,25 @@ def commitment_consumption(
     )
 
 
-def _grouped_events(lines: DataFrame, windows: DataFrame, scope: Scope, busy_sales: int) -> DataFrame:
+def _uncontested_balances(sales: DataFrame, windows: DataFrame, scope: Scope) -> DataFrame:
+    daily = sales.groupBy(*_POOL, F.col("doc_date").alias(DAY)).agg(F.sum("quantity").alias("quantity"))
+    held, so_far = F.col("held_qty"), F.col("so_far")
+    return (
+        range_join(daily, windows.select(*_POOL, "order_guid", "start_date", "end_date", held), _POOL, scope.as_of)
+        .withColumn("so_far", F.sum("quantity").over(Window.partitionBy("order_guid").orderBy(DAY)))
+        .groupBy("order_guid")
+        .agg(
+            at_least_zero(F.min(held - so_far), LINE_QUANTITY).alias("remaining_qty"),
+            F.min(F.when(so_far >= held, F.col(DAY))).alias("exhausted_date"),
+        )
+    )
+
+
+def _grouped_events(sales: DataFrame, windows: DataFrame, busy_sales: int) -> DataFrame:
     """Window openings and sales, with the ``group`` of their material in which they are replayed."""
-    sales = materialize(_matched_sales(lines, windows, scope), "sales")
     openings = windows.select(
         "material",
-        F.array(_pool(F.col("sale_level_flag"), "match_key")).alias("pools"),
+        F.array("pool").alias("pools"),
         F.col("start_date").alias("doc_date"),
         F.col("held_qty").alias("quantity"),
         "order_guid",
@@ -82,25 +106,27 @@ def _grouped_events(lines: DataFrame, windows: DataFrame, scope: Scope, busy_sal
     return lookup(events, busy, "material", "left_anti").unionByName(_with_group(busy_events, draws))
 
 
-def _pool(level: Column, key: str) -> Column:
-    """A name for a pool among those of its material."""
-    return F.concat_ws(":", level, key)
+def _pooled_segments(windows: DataFrame) -> DataFrame:
+    """The stretches over which a key's windows stay the same, each with a name for its pool within the material."""
+    in_order = Window.partitionBy(*MATCH_KEY).orderBy("start_date")
+    follows_gap = F.datediff("start_date", F.lag("end_date").over(in_order)) > 1
+    return (
+        segments(windows, MATCH_KEY, ["held_qty"])
+        .withColumn("follows_gap", follows_gap)
+        .withColumn("pool", F.concat_ws(":", F.count_if("follows_gap").over(in_order), "sale_level_flag", "match_key"))
+        .drop("follows_gap")
+    )
 
 
-def _matched_sales(lines: DataFrame, windows: DataFrame, scope: Scope) -> DataFrame:
-    """Each sale that any window matches, with its pools and what they hold and have held by its day."""
-    sales = sales_by_level(lines, windows).where(F.col("cml_or_qty") > 0)
-    pools = [
-        F.when(F.bool_or(F.col("sale_level_flag") == level), _pool(F.lit(level), key))
-        for level, key in LEVEL_COLUMNS.items()
-    ]
+def _matched_sales(sales: DataFrame, pooled: DataFrame, scope: Scope) -> DataFrame:
+    """Each sale that any window matches, with its pools, their open windows, and what they hold and have held."""
     return (
-        range_join(sales, segments(windows, MATCH_KEY, ["held_qty"]), MATCH_KEY, scope.as_of)
+        range_join(sales.where(F.col("cml_or_qty") > 0), pooled, MATCH_KEY, scope.as_of)
         .groupBy("material", *_SALE_ORDER)
         .agg(
             F.max("cml_or_qty").cast(QUANTITY).alias("quantity"),
-            F.array_compact(F.array(*pools)).alias("pools"),
-            *sums(["held_qty", "begun_held_qty"]),
+            F.sort_array(F.collect_list("pool")).alias("pools"),  # at most one per level
+            *sums(["range_count", "held_qty", "begun_held_qty"]),
         )
     )
 
