@@ -18,7 +18,7 @@ _GAP = r"[\s_/;|]++"
 LAYOUTS = {
     "ALL_THREE": rf"(?:^|[\s_/;|])({_AMOUNT}){_GAP}({_CODE}){_GAP}([A-Za-z][^\s_]*+)[\s_]*\z",
     "EXTRA_PIECES": r"_([^_]*+)_([^_]*+)_([^_]*+)\z",
-    "NO_REQUESTOR": rf"_ *({_AMOUNT}) *_ *({_CODE}) *()\z",
+    "NO_REQUESTOR": rf"_ *({_AMOUNT}) *_ *([0-9]++) *()\z",
     "NO_FREQUENCY": r"_([^_]*+)()_([^_]*+)\z",
     "QUANTITY_ONLY": rf"_ *({_AMOUNT}) *()()\z",
 }
@@ -27,10 +27,10 @@ LAYOUTS = {
 def malformed_note_recovery(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """What can be recovered from each current commitment whose note the reports cannot read.
 
-    The quantity is only ever taken from the note. The requestor is respelled as in the staff
-    directory. A missing or unknown frequency is replaced by the one that requestor uses most, or else
-    by the commonest of all, and ``frequency_source`` says which. ``repaired_note`` is a note that
-    the reports would accept; it is null when no quantity was found.
+    The quantity is only ever taken from the note, and so is any frequency that is a number, known or
+    not. Where there is none, the one that the requestor uses most stands in, or else the commonest of
+    all, and ``frequency_source`` says which. The requestor is respelled as in the staff directory.
+    ``repaired_note`` is a note that the reports would accept; it is null when no quantity was found.
     """
     warehouse = Warehouse(spark, source, scope)
     current = latest_rows(warehouse.table("commitments"), ["order_guid"], "loaded_at")
@@ -65,7 +65,6 @@ def _read_endings(broken: DataFrame) -> DataFrame:
     groups = enumerate(("quantity", "frequency", "requestor"), start=1)
     # Thousands separators and a unit, as in '1,200ea'.
     bare_quantity = F.regexp_replace("quantity", r",(?=[0-9]{3})|(?<=[0-9]) *[A-Za-z]{1,3} *\z", "")
-    frequency = whole_number(F.col("frequency"))
     return (
         broken.select("order_guid", NOTE, first_fit.alias("layout"))
         .withColumn("pattern", patterns[F.col("layout")])
@@ -76,7 +75,7 @@ def _read_endings(broken: DataFrame) -> DataFrame:
             F.coalesce("layout", F.lit("UNREADABLE")).alias("layout"),
             F.trim(F.translate(F.regexp_replace(NOTE, F.col("pattern"), ""), NOTE_SEPARATOR, " ")).alias("free_text"),
             whole_number(bare_quantity).alias("forecast_sale"),
-            F.when(frequency.isin(*FREQUENCY_MONTHS), frequency).alias("typed_frequency"),
+            whole_number(F.col("frequency")).alias("typed_frequency"),
             F.nullif(F.trim("requestor"), F.lit("")).alias("typed_requestor"),
             _requestor_key("requestor"),
         )

@@ -3,6 +3,9 @@
 This is the newsvendor trade-off: a unit short loses its margin, and a unit left over costs its
 holding, or most of its value if the material is discontinued. Demand until the next review is taken
 to be logistic, which gives the best quantity and its expected cost in closed form.
+
+Keeping, resizing and moving are each costed in full, with freight and the cost of the change itself, and
+the cheapest is advised. Only stock that is free, or can be bought in time, may be held.
 """
 
 import math
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.decimals import MONEY, QUANTITY, or_zero, total
 from earmark.operators.joins import lookup
+from earmark.plans.inventory.rates import lane_costs, material_rates
 from earmark.plans.report.matching import MATCH_KEY, sales_in_reach
 from earmark.plans.report.materials import is_discontinued, latest_prices
 from earmark.plans.report.sales import sale_lines
@@ -24,23 +28,25 @@ from earmark.sources.scratch import materialize
 from earmark.sources.warehouse import Warehouse
 
 _DAYS_PER_YEAR = 365
+_QUANTITIES = ("recommended_qty", "available_qty", "transfer_qty", "purchase_qty")
 
 
 @dataclass(frozen=True)
 class HoldingPolicy:
-    """The planner's assumptions. Costs are shares of the unit price."""
+    """The planner's assumptions. The first four are shares of the unit price; listed rates take their place."""
 
     lost_margin: float = 0.30
     yearly_holding_cost: float = 0.25
     write_off_cost: float = 0.60
+    freight_cost: float = 0.02
+    # Sending single orders from another plant costs this many times a transfer in bulk.
+    parcel_factor: float = 2.0
     look_back_days: int = 180
     review_days: int = 90
     # A new window is held to its promise; that trust fades to nothing over this many days.
     trust_days: int = 120
     # A resize must change the quantity by more than this share.
     resize_tolerance: float = 0.25
-    # A move needs another plant that ships more than this share of the demand.
-    move_share: float = 0.60
 
 
 DEFAULT_POLICY = HoldingPolicy()
@@ -51,8 +57,9 @@ def hold_quantity_recommendation(
 ) -> DataFrame:
     """For each open window: ``KEEP``, ``RESIZE``, ``MOVE`` or ``RELEASE``, with the quantity and plant to hold.
 
-    ``expected_saving`` is what the new quantity saves until the next review, null without a price.
-    ``available_qty`` is the free stock at the recommended plant.
+    What a window needs beyond its own stock is taken from ``available_qty``, its equal share of the free
+    stock at the recommended plant. The rest is ``transfer_qty``, sent over from the present plant, and
+    ``purchase_qty``. ``expected_saving`` is what the advice saves until the next review, null without a price.
     """
     warehouse = Warehouse(spark, source, scope)
     windows = materialize(current_windows(warehouse).where("is_open"), "windows")
@@ -60,26 +67,29 @@ def hold_quantity_recommendation(
         F.max("standard_price").alias("unit_price"),
         F.bool_or(is_discontinued("sales_status", scope)).alias("is_discontinued"),
     )
-    rows = lookup(lookup(windows, _recent_demand(warehouse, windows, policy), MATCH_KEY), materials, "material")
-    stock = plant_stock(warehouse).groupBy("material", F.col("plant").alias("recommended_plant"))
-    advice = _with_advice(_with_outlook(rows, scope, policy), policy)
-    return lookup(advice, stock.agg(total("plant_atp").alias("stock")), ["material", "recommended_plant"]).select(
+    rows = _with_recent_demand(windows, warehouse, policy)
+    rows = lookup(rows, lookup(materials, material_rates(warehouse), "material"), "material")
+    for origin, target, cost in (("plant", "main_plant", "lane_out"), ("main_plant", "plant", "lane_back")):
+        rows = lookup(rows, lane_costs(warehouse).toDF(origin, target, cost), [origin, target])
+    rows = _with_free_stock(materialize(_with_outlook(rows, scope, policy), "outlook"), warehouse)
+    return _with_advice(rows, policy).select(
         "order_guid",
         "material",
         "plant",
         "held_qty",
         "horizon_days",
         F.round("mean", 3).alias("expected_demand_qty"),
-        "action",
-        "recommended_plant",
-        "recommended_qty",
-        or_zero("stock").alias("available_qty"),
+        "best.action",
+        "best.recommended_plant",
+        *(F.col("best")[name].cast(QUANTITY).alias(name) for name in _QUANTITIES),
         "expected_saving",
     )
 
 
-def _recent_demand(warehouse: Warehouse, windows: DataFrame, policy: HoldingPolicy) -> DataFrame:
-    """Per key: the daily demand and its variance for each of its open windows, and any plant that dominates it."""
+def _with_recent_demand(windows: DataFrame, warehouse: Warehouse, policy: HoldingPolicy) -> DataFrame:
+    """Add each window's part of its key's daily demand and variance, the ``main_plant`` that ships the most
+    of it, and the shares of that plant and of the window's own.
+    """
     scope = warehouse.scope
     first_day = scope.as_of - timedelta(days=policy.look_back_days - 1)
     keys = windows.groupBy(*MATCH_KEY).agg(F.count("*").alias("sharing"))
@@ -91,29 +101,33 @@ def _recent_demand(warehouse: Warehouse, windows: DataFrame, policy: HoldingPoli
         .groupBy(*MATCH_KEY, "plant")
         .agg(F.sum("cml_or_qty").cast("double").alias("quantity"), F.sum(quantity * quantity).alias("squares"))
     )
+    by_plant = materialize(by_plant, "demand")
     usable = warehouse.table("plants").where(F.col("plant").startswith(scope.plant_prefix))
-    busiest = F.max(F.struct("quantity", "usable_plant"))
-    dominates = busiest["quantity"] > F.sum("quantity") * policy.move_share
+    busiest = F.max(F.when(F.col("is_usable"), F.struct("quantity", "plant")))
     by_key = (
-        lookup(by_plant, usable.selectExpr("plant", "plant AS usable_plant").distinct(), "plant")
+        lookup(by_plant, usable.selectExpr("plant", "true AS is_usable").distinct(), "plant")
         .groupBy(*MATCH_KEY)
-        .agg(
-            F.sum("quantity").alias("quantity"),
-            F.sum("squares").alias("squares"),
-            F.when(dominates, busiest["usable_plant"]).alias("main_plant"),
-        )
+        .agg(F.sum("quantity").alias("quantity"), F.sum("squares").alias("squares"), busiest.alias("main"))
     )
+    at_own_plant = by_plant.select(*MATCH_KEY, "plant", F.col("quantity").alias("own_quantity"))
     window_days = F.col("sharing") * policy.look_back_days
-    return by_key.join(keys, MATCH_KEY).select(
-        *MATCH_KEY,
-        "main_plant",
+    return lookup(lookup(windows, by_key.join(keys, MATCH_KEY), MATCH_KEY), at_own_plant, [*MATCH_KEY, "plant"]).select(
+        *windows.columns,
+        F.col("main.plant").alias("main_plant"),
+        (F.col("main.quantity") / F.col("quantity")).alias("main_share"),
+        F.coalesce(or_zero("own_quantity", "double") / F.col("quantity"), F.lit(1.0)).alias("own_share"),
         (F.col("quantity") / window_days).alias("daily_mean"),
         (F.col("squares") / window_days).alias("daily_variance"),
     )
 
 
 def _with_outlook(rows: DataFrame, scope: Scope, policy: HoldingPolicy) -> DataFrame:
-    """Add the ``mean`` and logistic ``spread`` of demand until the next review, and the cost of a unit left over."""
+    """Add the ``mean`` and logistic ``spread`` of demand until the next review, and all costs in unit prices."""
+
+    def in_unit_prices(rate: str, assumed: float) -> Column:
+        price = F.when(F.col("unit_price") > 0, F.col("unit_price").cast("double"))
+        return F.coalesce(F.col(rate) / price, F.lit(assumed))
+
     as_of = F.lit(scope.as_of)
     horizon = F.least(F.datediff("end_date", as_of), F.lit(policy.review_days))
     trust = F.greatest(1 - F.datediff(as_of, "start_date") / policy.trust_days, F.lit(0.0))
@@ -122,44 +136,78 @@ def _with_outlook(rows: DataFrame, scope: Scope, policy: HoldingPolicy) -> DataF
     # Demand that is only promised is taken to come one unit at a time.
     variance = F.greatest(horizon * F.col("daily_variance"), mean)
     write_off = F.when(F.col("is_discontinued"), policy.write_off_cost).otherwise(0.0)
+    daily_holding = in_unit_prices("daily_holding_cost", policy.yearly_holding_cost / _DAYS_PER_YEAR)
     return rows.withColumns(
         {
             "horizon_days": horizon,
             "is_unproven": (trust > 0) & (mean == 0) & (horizon > 0),
+            "can_buy": F.coalesce(F.col("lead_time_days") < horizon, F.lit(True)),
             "mean": mean,
             "spread": F.sqrt(3 * variance) / math.pi,
-            "leftover_cost": policy.yearly_holding_cost * policy.review_days / _DAYS_PER_YEAR + write_off,
+            "margin": in_unit_prices("unit_margin", policy.lost_margin),
+            "leftover_cost": daily_holding * policy.review_days + write_off,
+            "change_cost": in_unit_prices("change_cost", 0.0),
+            "lane_out": in_unit_prices("lane_out", policy.freight_cost),
+            "lane_back": in_unit_prices("lane_back", policy.freight_cost),
         }
     )
 
 
+def _with_free_stock(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``free_here`` and ``free_there``. Each plant's stock is divided among the windows that could claim it."""
+    place = ["material", "plant"]
+    claims = rows.select("material", F.explode(F.array_distinct(F.array("plant", "main_plant"))).alias("plant"))
+    stock = plant_stock(warehouse).groupBy(place).agg(total("plant_atp", "double").alias("stock"))
+    shares = stock.join(claims.groupBy(place).count(), place).select(*place, F.floor(F.col("stock") / F.col("count")))
+    for plant, free in (("plant", "free_here"), ("main_plant", "free_there")):
+        rows = lookup(rows, shares.toDF("material", plant, free), ["material", plant]).fillna(0, free)
+    return rows
+
+
 def _with_advice(rows: DataFrame, policy: HoldingPolicy) -> DataFrame:
-    held, best, action = F.col("held_qty"), F.col("best_qty"), F.col("action")
-    quantile = F.col("mean") + F.col("spread") * F.log(policy.lost_margin / F.col("leftover_cost"))
-    choice = (
-        F.when(F.col("is_unproven") | best.isNull(), "KEEP")
-        .when(best == 0, F.when(held > 0, "RELEASE").otherwise("KEEP"))
-        .when(F.col("main_plant") != F.col("plant"), "MOVE")
-        .when(F.abs(best - held) > held * policy.resize_tolerance, "RESIZE")
-        .otherwise("KEEP")
+    """Add the ``best`` option, and its ``expected_saving`` against keeping things as they are."""
+    held, nothing = F.col("held_qty").cast("double"), F.lit(0.0)
+    quantile = F.col("mean") + F.col("spread") * F.log(F.col("margin") / F.col("leftover_cost"))
+    wanted = F.greatest(F.round(quantile), nothing).try_cast(QUANTITY).cast("double")
+
+    def option(action: Column | str, quantity: Column, moves: bool) -> Column:
+        free = F.col("free_there" if moves else "free_here")
+        transfer = F.least(held, F.greatest(quantity - free, nothing)) if moves else nothing
+        # Orders at the other of the two plants are sent one by one. Those at third plants are either way.
+        parcels = F.col("own_share") * F.col("lane_back") if moves else F.col("main_share") * F.col("lane_out")
+        freight = F.when(F.col("main_plant") != F.col("plant"), policy.parcel_factor * parcels).otherwise(0.0)
+        change = F.when((quantity != held) | F.lit(moves), F.col("change_cost")).otherwise(0.0)
+        amounts = quantity, free, transfer, F.greatest(quantity - free - held, nothing)
+        return F.struct(
+            (_expected_cost(quantity, freight) + transfer * F.col("lane_out") + change).alias("cost"),
+            F.lit(action).alias("action"),
+            F.col("main_plant" if moves else "plant").alias("recommended_plant"),
+            *(amount.alias(name) for amount, name in zip(amounts, _QUANTITIES)),
+        )
+
+    def obtainable(free: str) -> Column:
+        limit = F.when(~F.col("can_buy") | F.col("is_discontinued"), held + F.col(free))
+        return F.when(wanted.isNotNull() & ~F.col("is_unproven"), F.least(wanted, limit))
+
+    here, there = F.col("qty_here"), F.col("qty_there")
+    resize = option(F.when(here == 0, "RELEASE").otherwise("RESIZE"), here, moves=False)
+    options = (
+        F.col("kept"),
+        F.when(F.abs(here - held) > held * policy.resize_tolerance, resize),
+        F.when((there > 0) & (F.col("main_plant") != F.col("plant")), option("MOVE", there, moves=True)),
     )
-    saving = (_expected_cost(held, policy) - _expected_cost(F.col("recommended_qty"), policy)) * F.col("unit_price")
     return (
-        rows.withColumn("best_qty", F.greatest(F.round(quantile), F.lit(0.0)).try_cast(QUANTITY))
-        .withColumn("action", choice)
-        .withColumns(
-            {
-                "recommended_plant": F.when(action == "MOVE", F.col("main_plant")).otherwise(F.col("plant")),
-                "recommended_qty": F.when(action == "KEEP", held).otherwise(best),
-            }
-        )
-        .withColumn("expected_saving", saving.try_cast(MONEY))
+        rows.withColumns({"qty_here": obtainable("free_here"), "qty_there": obtainable("free_there")})
+        .withColumn("kept", option("KEEP", held, moves=False))
+        .withColumn("best", F.least(*options))
+        .withColumn("expected_saving", F.expr(f"try_cast((kept.cost - best.cost) * unit_price AS {MONEY})"))
     )
 
 
-def _expected_cost(stock: Column, policy: HoldingPolicy) -> Column:
-    """The expected cost of shortage and leftovers when holding ``stock``, in unit prices."""
+def _expected_cost(stock: Column, freight: Column) -> Column:
+    """The expected cost of shortage, leftovers and ``freight`` on each unit sold, in unit prices."""
     gap, spread = F.col("mean") - stock, F.col("spread")
     by_chance = spread * F.log1p(F.exp(-F.try_divide(F.abs(gap), spread)))
     shortage = F.greatest(gap, F.lit(0.0)) + or_zero(by_chance, "double")
-    return policy.lost_margin * shortage + F.col("leftover_cost") * (shortage - gap)
+    sold = F.greatest(F.col("mean") - shortage, F.lit(0.0))
+    return F.col("margin") * shortage + F.col("leftover_cost") * (shortage - gap) + freight * sold

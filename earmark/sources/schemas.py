@@ -1,4 +1,4 @@
-"""The declared columns of the ten source tables. No key is assumed to be unique or filled."""
+"""The declared columns of the source tables. No key is assumed to be unique or filled."""
 
 from pyspark.sql.types import (
     DataType,
@@ -104,6 +104,14 @@ SCHEMAS = {
         second_manager_name=_TEXT,
     ),
     "plants": _schema(plant=_TEXT, plant_type=_TEXT, geo_region=_TEXT),
+    "material_costs": _schema(
+        material=_TEXT,
+        unit_margin=DecimalType(18, 4),
+        daily_holding_cost=DecimalType(18, 6),
+        change_cost=DecimalType(18, 2),
+        lead_time_days=IntegerType(),
+    ),
+    "transfer_lanes": _schema(from_plant=_TEXT, to_plant=_TEXT, unit_cost=DecimalType(18, 4)),
 }
 
 

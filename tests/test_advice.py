@@ -21,6 +21,8 @@ REPAIRS = {
     "site #12_52_bob": ("site #12_52_6_bob", "REQUESTOR_HABIT", True),
     "line one\nline two_40_gone": ("line one\nline two_40_52_gone", "COMMONEST", False),
     "site_40_26": ("site_40_26_", "NOTE", False),
+    "rev_site_37_13_bob": ("rev site_37_13_bob", "NOTE", True),
+    "site_37_13": ("site_37_13_", "NOTE", False),
     "site_40": ("site_40_52_", "COMMONEST", False),
     "rev_site__52_bob": (None, "NOTE", True),
     "ticket 4711": (None, None, False),
@@ -98,6 +100,34 @@ def test_safety_stock_is_held_unless_leftovers_would_be_written_off(advice):
     assert all(advice[name]["expected_saving"] > 0 for name in ("too much", "too little", "ending"))
 
 
+def test_moves_are_costed_and_shortfalls_are_shown(spark, make_source):
+    """Each material sells one a day, so 98 units at a price of 2 are worth holding."""
+    running = {"fixed_demand_indicator": "Active", "date_to": "20251231"}
+    cases = {"move": (60, "A2"), "dear to change": (60, "A2"), "dear way back": (98, "A3"), "grow": (5, "A1")}
+    cases["slow to buy"] = (5, "A1")
+    sales = [line(name, 1, "2025-05-01", plant=plant) for name, (_, plant) in cases.items() for _ in range(170)]
+    source = make_source(
+        commitments=[commitment(name, quantity=held, **running) for name, (held, _) in cases.items()],
+        order_lines=sales + [line(name, 1, "2025-05-01") for name in cases for _ in range(10)],
+        material_weeks=list(map(price, cases)),
+        stock_balances=[stock(name, 20, plant=plant) for name, (_, plant) in cases.items()],
+        plants=[{"plant": plant} for plant in ("A1", "A2", "A3")],
+        material_costs=[
+            {"material": "dear to change", "change_cost": 500},
+            {"material": "slow to buy", "lead_time_days": 200},
+        ],
+        transfer_lanes=[{"from_plant": "A3", "to_plant": "A1", "unit_cost": 1}],
+    )
+    columns = ("action", "recommended_plant", "recommended_qty", "transfer_qty", "purchase_qty")
+    assert {name: pick(row, *columns) for name, row in by_key(hold_quantity_recommendation(spark, source)).items()} == {
+        "move": ("MOVE", "A2", 98, 60, 18),
+        "dear to change": ("KEEP", "A1", 60, 0, 0),
+        "dear way back": ("KEEP", "A1", 98, 0, 0),
+        "grow": ("RESIZE", "A1", 98, 0, 73),
+        "slow to buy": ("RESIZE", "A1", 25, 0, 0),
+    }
+
+
 def test_every_open_window_gets_advice_that_never_costs_more(spark, messy):
     advice = by_key(hold_quantity_recommendation(spark, messy))
     assert advice.keys() == {row["order_guid"] for row in rows_of(stated(messy, "current_windows")) if row["is_open"]}
