@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earmark.functions.dates import compact_date, quarter_ends
-from earmark.functions.decimals import MONEY, share, total
+from earmark.functions.decimals import MONEY, quotient, share, total
 from earmark.plans.report.performance import REPORT_SOURCES, build_report, rank_or_unranked
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.scratch import scratch_folder
@@ -53,6 +53,37 @@ def rank_transitions(spark: SparkSession, source: str, scope: Scope = DEFAULT_SC
     )
 
 
+def report_cost_bridge(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each plant's change in committed cost over the last quarter, by additions, drops, quantity and price.
+
+    A change of quantity is valued at the opening price. What it leaves unexplained is put down to price.
+    """
+    warehouse, position = Warehouse(spark, source, scope), ["order_guid", "material", "plant"]
+    opening, closing = (
+        report_snapshot(warehouse, day)
+        .where(F.col("mi_cost").isNotNull())
+        .groupBy(position)
+        .agg(total("mi_qty").alias(f"{side}_qty"), total("mi_cost", MONEY).alias(side))
+        for side, day in zip(["opening", "closing"], quarter_ends(scope.as_of, 2))
+    )
+    before, after = F.col("opening"), F.col("closing")
+    at_opening_price = quotient(before * (F.col("closing_qty") - F.col("opening_qty")), F.col("opening_qty"), 2)
+    by_quantity = F.when(F.col("opening_qty") == 0, after - before).otherwise(at_opening_price)
+    return (
+        opening.join(closing, position, "full")
+        .withColumn("by_quantity", by_quantity)
+        .groupBy("plant")
+        .agg(
+            total(before, MONEY).alias("opening_cost"),
+            total(after, MONEY, where=before.isNull()).alias("added_cost"),
+            total(before, MONEY, where=after.isNull()).alias("dropped_cost"),
+            total("by_quantity", MONEY).alias("quantity_effect"),
+            total(after - before - F.col("by_quantity"), MONEY).alias("price_effect"),
+            total(after, MONEY).alias("closing_cost"),
+        )
+    )
+
+
 def report_snapshot(warehouse: Warehouse, day: date) -> DataFrame:
     """The report of that day, from the rows known by then.
 

@@ -1,6 +1,9 @@
 """Publishing the two reports under fixed names."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +40,22 @@ def commitment_error_report(
     return publish(Warehouse(spark, source, scope), output, [ERROR_REPORT]).read(ERROR_REPORT)
 
 
+def report_catalog(
+    spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
+    """Publish both reports for two days in a row, and profile every column as a new SQL session then finds it.
+
+    It shows that the names outlive their publisher, and that nothing of the earlier day remains under them.
+    """
+    warehouse, names = Warehouse(spark, source, scope), [REPORT, ERROR_REPORT]
+    publications = publish(replace(warehouse, scope=scope.on(scope.as_of - timedelta(days=1))), output, names)
+    publications.publish({name: _BUILDERS[name](warehouse) for name in names})
+    reader = spark.newSession()
+    for name in names:
+        open_report(reader, publications.output, name)
+    return reduce(DataFrame.union, (_column_profile(reader.sql(f"SELECT * FROM {name}"), name) for name in names))
+
+
 def publish(warehouse: Warehouse, output: str | None, names: Sequence[str]) -> Publications:
     """Replace the named reports under ``output``, all at once, and give each a view in the current schema.
 
@@ -58,6 +77,33 @@ def open_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     return publications.read(name)
 
 
+def _column_profile(report: DataFrame, name: str) -> DataFrame:
+    """One row per column, also of an empty report. Equal values are counted before they are shuffled."""
+    values = F.posexplode(F.array(*(F.col(column).cast("string") for column in report.columns)))
+    tallies = (
+        report.select("report_date", values.alias("position", "value"))
+        .groupBy("position", "value")
+        .agg(F.count("*").alias("rows"), F.max("report_date").alias("report_date"))
+    )
+    positions = report.sparkSession.range(len(report.columns)).select(F.col("id").cast("int").alias("position"))
+    position = F.col("position")
+    return (
+        tallies.unionByName(positions, allowMissingColumns=True)
+        .groupBy(
+            F.lit(name).alias("report_name"),
+            F.lit(report.columns)[position].alias("column_name"),
+            (position + 1).alias("column_position"),
+            F.lit([kind for _, kind in report.dtypes])[position].alias("data_type"),
+        )
+        .agg(
+            F.max("report_date").alias("report_date"),
+            total("rows", "bigint").alias("row_count"),
+            total("rows", "bigint", where=F.col("value").isNull()).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+    )
+
+
 def _control_totals(published: Publications, name: str, category: Column, quantity: str) -> DataFrame:
     return (
         published.read(name)

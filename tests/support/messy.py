@@ -6,6 +6,7 @@ material and plant hold a third of the commitments and of the order lines.
 """
 
 from datetime import date, datetime, time, timedelta
+from itertools import cycle, product
 from random import Random
 
 from earmark.sources.schemas import SCHEMAS
@@ -16,6 +17,8 @@ PLANTS = ["A1", "A1", "A2", "A3", "A4", "A5", "B1", "a1"]
 ACCOUNTS = ["0001", "0002", "0003", "0012", "0102", "0110", "A1", "T1", "0é01", "000"]
 MISTYPED_ACCOUNTS = ["", "1", " 0002 ", "001", "00033", "0021", "0e01", "0", "zz"]
 TRACK_CODES = ["T1", "T2", "T3", "A1", "0001", ""]
+RATES = [("0.3335", "0.000125", 5, 10), (2, None, None, 200), (None, "0.5", -1, None), (-1, 0, 0, 0), (7, 1, 90, 3)]
+LANE_COSTS = ["0.05", None, 0, 2, -1, "0.4"]
 USERS = [f"u{number}" for number in range(14)]
 DAYS = sorted(
     {
@@ -42,6 +45,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "seller_alignment": [dice.seller() for _ in range(18)],
         "employees": [dice.employee() for _ in range(20)],
         "plants": [[plant, dice.maybe(["Branch", "Depot"]), dice.maybe(["East", "West"], 0.3)] for plant in PLANTS[:5]],
+        "material_costs": [[material, *rates] for material, rates in zip(MATERIALS[:-2] + MATERIALS[:3], cycle(RATES))],
+        "transfer_lanes": [[*lane, cost] for lane, cost in zip(product(PLANTS[:5], repeat=2), cycle(LANE_COSTS))],
     }
     return {
         table: [dict(zip(SCHEMAS[table].names, row, strict=True)) for row in made + dice.sample(made, len(made) // 10)]

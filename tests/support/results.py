@@ -1,5 +1,6 @@
 """Collecting small results, and running the plain SQL statements on DuckDB."""
 
+import re
 from datetime import datetime
 
 import duckdb
@@ -55,8 +56,8 @@ def _as_table(result: DataFrame | pa.Table) -> pa.Table:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    """Names and types, without the time zone in which timestamps happen to be shown."""
-    return [(field.name, str(field.type).split(", tz=")[0]) for field in table.schema]
+    """Names and types, without the time zone in which timestamps happen to be shown or the name of list items."""
+    return [(field.name, re.sub(r", tz=.*|(?<=list<)\w+: | not null", "", str(field.type))) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[list]:

@@ -4,6 +4,7 @@ import re
 import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 from unittest.mock import patch
 
@@ -17,11 +18,18 @@ from earmark import Scope, Warehouse
 from earmark.catalog import parameters, queries
 from earmark.plans.loads.commitments import commitment_quarantine, commitments_upsert, current_commitments, merge_load
 from earmark.plans.loads.error_register import error_register, error_register_merge, record_run
-from earmark.plans.loads.history import backfill, rank_transitions, report_history, report_history_backfill
+from earmark.plans.loads.history import (
+    backfill,
+    rank_transitions,
+    report_cost_bridge,
+    report_history,
+    report_history_backfill,
+)
 from earmark.plans.loads.order_lines import order_lines_load
 from earmark.plans.loads.prices import merge_snapshots, price_history, price_history_merge
 from earmark.plans.loads.refresh import WindowStore, attribution_refresh
-from earmark.plans.report.publish import ERROR_REPORT, REPORT, open_report, publish_reports
+from earmark.plans.report.publish import ERROR_REPORT, REPORT, open_report, publish_reports, report_catalog
+from earmark.plans.scorecards.digests import digest_entries, recipient_digests
 from earmark.sources.schemas import SchemaMismatch
 from earmark.sources.tables import StoredTable
 from earmark.statements import statement
@@ -30,6 +38,7 @@ from tests.support.messy import WEEKS
 from tests.support.results import assert_same_rows, pick, rows_of, run_sql, stated
 from tests.support.tables import commitment, line, price
 
+CENT = Decimal("0.01")
 QUARTER_ENDS = [date(2024, 12, 31), date(2025, 3, 31), date(2025, 6, 30)]
 WRITERS = [name for name, query in queries().items() if "output" in parameters(query) or name.startswith("stream_")]
 
@@ -237,3 +246,44 @@ def test_rank_transitions(spark, messy):
     assert sorted(rank_transitions(spark, messy).collect()) == [
         (*move, count, count / leaving[move[0]]) for move, count in sorted(moves.items())
     ]
+
+
+def test_cost_bridge(spark, messy):
+    opening, closing = sides = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
+    for side, day in zip(sides, QUARTER_ENDS[1:]):
+        for row in rows_of(report_known_on(messy, day)):
+            if row["mi_cost"] is not None:
+                position = side[pick(row, "plant", "order_guid", "material")]
+                position[:] = position[0] + row["mi_qty"], position[1] + row["mi_cost"]
+    expected = defaultdict(Counter)
+    for key in {*opening, *closing}:
+        (old_qty, old), (new_qty, new) = opening.get(key, (0, 0)), closing.get(key, (0, 0))
+        parts = {"added_cost": new, "dropped_cost": old}
+        if key in opening and key in closing:
+            by_quantity = (old * (new_qty - old_qty) / old_qty if old_qty else new - old).quantize(CENT, ROUND_HALF_UP)
+            parts = {"quantity_effect": by_quantity, "price_effect": new - old - by_quantity}
+        expected[key[0]].update(parts, opening_cost=old, closing_cost=new)
+    assert {row.pop("plant"): Counter(row) for row in rows_of(report_cost_bridge(spark, messy))} == expected
+
+
+def test_the_catalog_profiles_only_the_later_publication(spark, sample, make_source):
+    profile = {pick(row, "report_name", "column_position"): row for row in rows_of(report_catalog(spark, sample))}
+    for name in (REPORT, ERROR_REPORT):
+        for position, (column, values) in enumerate(stated(sample, name).to_pydict().items(), 1):
+            row = profile.pop((name, position))
+            assert pick(row, "column_name", "report_date", "row_count") == (column, date(2025, 6, 30), len(values))
+            assert pick(row, "null_count", "distinct_count") == (values.count(None), len(set(values) - {None}))
+    assert not profile
+    assert report_catalog(spark, make_source()).select("report_date", "row_count").collect() == [(None, 0)] * 78
+
+
+def test_digests_count_a_commitment_once_and_replace_the_earlier_ones(spark, make_source, tmp_path):
+    # The addresses are made up.
+    addresses = {"ann": " Team@staff.invalid", "bob": "team@STAFF.invalid"}
+    staff = [{"username": name, "work_email": address} for name, address in addresses.items()]
+    for quantities in ({"gone": 9}, {"b": 1, "c": 5, "a": 1}):
+        rows = [commitment(guid, quantity=held, fixed_demand_indicator="Active") for guid, held in quantities.items()]
+        source = make_source(commitments=rows, material_weeks=list(map(price, quantities)) * 2, employees=staff)
+        digests = recipient_digests(spark, source, output=str(tmp_path))
+    assert digests.collect() == [("team@staff.invalid", ["ANALYST", "REQUESTOR"], 3, 3, 3, 14, ["c", "a", "b"])]
+    assert digest_entries(spark, str(tmp_path), "TEAM@staff.invalid").count() == 3

@@ -122,6 +122,12 @@ EXPECTED = {
     ],
     "uncounted_order_lines": ["acct doc_type ZRE 1 7 2025-04-11"],
     "redelivery_inflation": ["acct M 22 3 20 3"],
+    "commitment_profitability": [
+        "acct M A1 50 22 3472 22 3 34.72 -12.72",
+        "next M A2 20 6 474 6 3 4.74 1.26",
+        "plant M A1 10 10 90 10 0 0.9 9.1",
+        "idle X A1 5 0 300 - - - -",
+    ],
     "price_week_changes": ["M REPRICED 1.5 2", "X ADDED - 5"],
     "plant_stock_cover": ["M A1 1 50 30 20 0", "M A2 1 20 0 20 0", "X A1 0 0 8 0 8"],
     "excess_stock_value": ["X 8 5 40 1 5 25"],
@@ -163,6 +169,7 @@ def example(make_source):
         ],
         stock_balances=[stock("M", 30), stock("X", 8)],
         material_weeks=[price("M", "1.5", week_of="2025-06-23"), price("M"), price("X", 5)],
+        material_costs=[{"material": "M", "unit_margin": margin, "daily_holding_cost": "0.01"} for margin in (1, -2)],
         item_master=[{"material": material} for material in "MXn"],
         plants=[{"plant": plant, "geo_region": "East"} for plant in ("A1", "A2")],
         customer_accounts=[{"customer": name, "salesorg": "CAN", "zzna_cd": code} for name, code in tracks.items()],
