@@ -87,7 +87,8 @@ def repeated_bytes(rows, width: int = 50):
             first.setdefault(data[start : start + width], doc_id)
     for doc_id, data in rows:
         starts = range(len(data) - width + 1) if doc_id is not None else ()
-        gone = {i for start in starts if first[data[start : start + width]] < doc_id for i in range(start, start + width)}
+        repeats = (start for start in starts if first[data[start : start + width]] < doc_id)
+        gone = {i for start in repeats for i in range(start, start + width)}
         kept = bytes(byte for i, byte in enumerate(data) if i not in gone)
         yield doc_id, len(data), len(gone), sum(i - 1 not in gone for i in gone), digest(kept)
 
@@ -131,8 +132,8 @@ def secrets(rows):
 
 
 def _spans(text, formats):
-    found = ((kind, test, match) for kind, (pattern, test) in formats.items() for match in re.finditer(pattern, text or ""))
-    return [(kind, *match.span()) for kind, test, match in found if test(match)]
+    found = {kind: filter(test, re.finditer(pattern, text or "")) for kind, (pattern, test) in formats.items()}
+    return [(kind, *match.span()) for kind, matches in found.items() for match in matches]
 
 
 def _span_row(doc_id, kinds, spans):

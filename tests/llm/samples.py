@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 SYLLABLES = "ba be ko ku la li mo mu na ne pi po ra ri so su ta te vé zü".split()
 # Names that the operators use for their results or on the way there, and names that need quoting.
-CLASHING = ["n_words", "SCORE", "kept", "spans", "row", "size", "copies", "document", "_fields", "_key_hash", "_row", "a.b c"]
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "ÉÉ ǅ İ straße ΟΔΟΣ", "a b c\x1cd\x85e\x00f", "😀 " * 70, "x" * 300]
+CLASHING = [*"n_words SCORE kept spans row size copies document _fields _key_hash _row".split(), "a.b c"]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "ÉÉ ǅ İ straße ΟΔΟΣ", "a\xa0b\u2003c\x1cd\x85e\x00f", "😀 " * 70, "x" * 300]
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 
@@ -60,7 +60,8 @@ def write_corpus(folder, docs: Iterable[tuple], labels: Iterable[tuple] = (), be
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:

@@ -73,7 +73,8 @@ def test_sources_without_weight_or_room(spark):
 
 
 def test_the_mix_repeats_whole_rows_with_odd_ids_and_columns(spark):
-    rows = [(1, "a b", "A"), (1, "a b", "A"), (None, "c d", "A"), (2, None, "A"), *((n, "w " * 9, None) for n in range(3, 9))]
+    rows = [(1, "a b", "A"), (1, "a b", "A"), (None, "c d", "A"), (2, None, "A")]
+    rows += [(n, "w " * 9, None) for n in range(3, 9)]
     docs = with_clashing_columns(documents(spark, rows))
     mix = apply_mix(docs, weighted_plan(docs))
     assert mix.columns == docs.columns

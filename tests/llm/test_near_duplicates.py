@@ -28,12 +28,12 @@ def test_pruning_bounds_are_those_of_the_posterior():
     minhash = MinHash(miss_probability=0.05)
     similarity = np.linspace(0, 1, 100_001)
 
-    def posterior_above_limit(matches: int, n: int) -> float:
+    def mass_above_limit(matches: int, n: int) -> float:
         density = similarity**matches * (1 - similarity) ** (n - matches)
         return density[similarity >= 0.75].sum() / density.sum()
 
     for n, least in minhash.least_matches.items():
-        assert posterior_above_limit(least - 1, n) < 0.05 / len(minhash.least_matches) <= posterior_above_limit(least, n)
+        assert mass_above_limit(least - 1, n) < 0.05 / len(minhash.least_matches) <= mass_above_limit(least, n)
 
 
 def test_limits_chains_and_crowded_buckets_in_small_tiles(cluster_like):

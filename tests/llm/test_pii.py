@@ -13,7 +13,7 @@ from earmark.llm.queries import personal_data_report
 from tests.llm import brute_force
 from tests.llm.samples import bag, documents, with_clashing_columns, write_corpus
 
-FRAGMENTS = ["a@b.c", "_x", "@", ".", "-", " ", "+1", "(20)", "255", "256", "007", "1.2.3.4", "4111 1111 1111 1111", "😀", "\n"]
+FRAGMENTS = [*"a@b.c _x @ . -".split(), " ", *"+1 (20) 255 256 007 1.2.3.4".split(), "4111 1111 1111 1111", "😀", "\n"]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,7 @@ def test_context_decides_what_is_redacted(spark, model):
         "Please call 555-0142 today": "Please call [PHONE] today",
         "Your order 555-0142 has shipped": "Your order 555-0142 has shipped",
         "Born on 1984-03-12, released 2019-05-14.": "Born on [BIRTH_DATE], released 2019-05-14.",
-        "﻿SSN: 000-12-3456": "﻿SSN: [NATIONAL_ID]",
+        "\ufeffSSN: 000-12-3456": "\ufeffSSN: [NATIONAL_ID]",
         "": "",
         None: None,
     }

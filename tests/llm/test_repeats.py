@@ -15,7 +15,8 @@ from tests.llm.samples import ODD_TEXTS, bag, documents, patchwork, with_clashin
 
 def odd_rows(texts: list[str]) -> list[tuple]:
     longest = max(texts, key=len)
-    return [*enumerate(texts + ODD_TEXTS), (-5, longest), (-5, longest), (-5, longest[4:]), (None, longest), (2**62, longest)]
+    tied = [(-5, longest), (-5, longest), (-5, longest[4:])]
+    return [*enumerate(texts + ODD_TEXTS), *tied, (None, longest), (2**62, longest)]
 
 
 @given(st.lists(st.sampled_from(b"\x00ab\xff"), max_size=120).map(bytes), st.integers(1, 30), st.integers(1, 3))
@@ -54,11 +55,12 @@ def test_words_of_tangled_and_periodic_texts(cluster_like, width, pieces_per_sha
 
 
 def test_the_rest_of_a_text_and_its_row_stay_as_they_were(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "one two threeé"), (2, "Keep\n\nthis: one two threeè and  that")]))
+    rows = [(1, "one two threeé"), (2, "Keep\n\nthis: one two threeè and  that")]
+    docs = with_clashing_columns(documents(spark, rows))
     by_words = remove_repeated_words(docs, min_words=2).where("doc_id = 2").first()
     assert (by_words.kept_text, by_words.removed_spans) == ("Keep\n\nthis: threeè and  that", [(2, 4)])
     by_bytes = remove_repeated_bytes(docs, min_bytes=10).where("doc_id = 2").first()
-    assert by_bytes.kept_text == "Keep\n\nthis: � and  that"
+    assert by_bytes.kept_text == "Keep\n\nthis: \ufffd and  that"
     assert by_words["a.b c"] == by_bytes["_fields"] == "extra"
 
 

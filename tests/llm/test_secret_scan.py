@@ -12,7 +12,7 @@ from earmark.llm.secret_scan import find_secrets, randomness_limits
 from tests.llm import brute_force
 from tests.llm.samples import bag, documents, with_clashing_columns, write_corpus
 
-FRAGMENTS = ["Token", "API_key", "ſecret", "passwd", "=", ": ", '"', "'", " ", "abc", "AKIA", "Z9Z9Z9Z9", "0123456789ab", "😀"]
+FRAGMENTS = [*"Token API_key ſecret passwd =".split(), ": ", *"\"' ", "abc", "AKIA", "Z9" * 4, "0123456789ab", "😀"]
 
 
 def test_known_forms_equal_their_plain_patterns(spark, sample_rows, tmp_path):
@@ -25,7 +25,7 @@ def test_known_forms_equal_their_plain_patterns(spark, sample_rows, tmp_path):
 
 def test_the_tests_are_standardised_under_every_encoding(spark):
     draw = random.Random(2)
-    rows = [(name, "".join(draw.choices(alphabet, k=300))) for name, (_, alphabet) in ENCODINGS.items() for _ in range(300)]
+    rows = [(name, "".join(draw.choices(ENCODINGS[name][1], k=300))) for name in ENCODINGS for _ in range(300)]
     tested = spark.createDataFrame(rows, "name string, value string").select("name", battery(F.col("value"))).collect()
     for name in ENCODINGS:
         outcomes = np.array([result[1:4] for drawn_as, result in tested if drawn_as == name == result.encoding])

@@ -14,7 +14,7 @@ from earmark.llm.tokenizing import Encoder
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, with_clashing_columns
 
-TRICKY = st.sampled_from([" ", "\n", "\x1c", " ", "́", "e", "'", "s", "Σ", "İ", "7", "<|endoftext|>"])
+TRICKY = st.sampled_from([" ", "\n", "\x1c", "\xa0", "\u0301", "e", "'", "s", "Σ", "İ", "7", "~", "<|endoftext|>"])
 
 
 def vocabulary(name: str = "word_bpe_49k.json") -> str:
@@ -50,7 +50,7 @@ def test_many_shards_form_one_stream(cluster_like, tmp_path, end_id, dtype):
     rows = [*enumerate(ODD_TEXTS), *((n % 40, prose(n, 30)) for n in range(60)), (None, "b"), (None, "a"), (3, "one")]
     docs = with_clashing_columns(documents(cluster_like, rows))
     file = vocabulary("byte_bpe_50k.json")
-    manifest = write_token_files(docs, str(tmp_path), Encoder(file, end_id), shard_tokens=300).orderBy("shard").collect()
+    manifest = sorted(write_token_files(docs, str(tmp_path), Encoder(file, end_id), shard_tokens=300).collect())
     assert stored(cluster_like, tmp_path) == bag(brute_force.tokens(rows, file, end_id))
     assert len(manifest) > 10 and manifest[-1].doc_base + manifest[-1].n_docs == len(rows)
     for entry in manifest:

@@ -49,7 +49,8 @@ def test_training_learns_new_stems_but_not_the_words_of_a_much_copied_text(spark
     labels = spark.createDataFrame([*((n, int(n < 20)) for n in range(len(texts))), (None, 1), (3, None)], LABELS)
     model = train_toxicity(documents(spark, enumerate(texts)), labels)
     unseen = [(1, f"{prose(999, 60)} grumpfing grumpfer grumpfed"), (2, f"{prose(0, 60)} bystander")]
-    assert bag(score_toxicity(documents(spark, unseen), model).select("doc_id", "toxic")) == bag([(1, True), (2, False)])
+    scored = score_toxicity(documents(spark, unseen), model)
+    assert bag(scored.select("doc_id", "toxic")) == bag([(1, True), (2, False)])
 
 
 def test_held_out_documents_are_classified_well(spark, data_dir):
