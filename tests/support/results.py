@@ -2,13 +2,13 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from earmark.sources.schemas import SCHEMAS
 from earmark.statements import statement
 
 
@@ -31,7 +31,7 @@ def run_sql(source: str, sql: str, **views: str) -> pa.Table:
     """Run SQL over a source folder, with the named tables seen through a ``SELECT`` without ``FROM`` each."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
+        for table in (file.stem for file in Path(source).glob("*.parquet")):
             view = views.get(table, "SELECT *")
             connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet' {view}")
         return connection.sql(sql).to_arrow_table()
