@@ -33,6 +33,7 @@ from earmark.sources.tables import StoredTable
 
 _SHARDS = "shard string, dtype string, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+_BYTES_PER_CALL = 5 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -104,7 +105,7 @@ def _write_shards(
     documents = chain.from_iterable(
         zip(batch["doc_id"][chunk].to_pylist(), encoder.value.encode(as_list(batch["text"][chunk])))
         for batch in batches
-        for chunk in chunks(batch["text"])
+        for chunk in chunks(batch["text"], _BYTES_PER_CALL)
     )
     for number, first in enumerate(documents):
         shard = f"{TaskContext.get().partitionId():08d}-{number:05d}-{uuid4().hex[:12]}"

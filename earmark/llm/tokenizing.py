@@ -1,15 +1,21 @@
 """Encoding texts as token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
-from itertools import accumulate, chain, islice, pairwise
+from itertools import batched, chain, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from earmark.llm.workers import as_list
+
 _PROBE = "It's a  probe,\n\tof 2 LINES:\r\ncafé ΟΔΟΣ 東京 "
+_MARK = b" ~ "
+_WORDS_PER_CALL = 32
 _MAX_CACHE_BYTES = 96 << 20
 # What Python spends on a dictionary entry of two byte strings, besides their contents.
 _ENTRY_BYTES = 130
@@ -29,6 +35,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         self._by_word = by_word
+        self._mark_ids = tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
         whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()])
@@ -36,15 +43,22 @@ class Encoder:
             raise ValueError(f"{tokenizer_file} does not encode word by word")
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, followed by the end id."""
+        """The ids of each UTF-8 text, followed by the end id. A few megabytes at a time go fastest."""
         if not self._by_word:
-            return [ids + self._end for ids in self._encode_each(texts)]
+            return [self._ids([text]).tobytes() + self._end for text in texts]
         if self._known_bytes > _MAX_CACHE_BYTES:
             self._forget_newer_half()
-        documents = [text.split() for text in texts]
-        new_words = list(set(chain.from_iterable(documents)).difference(self._known))
-        self._remember(new_words, self._encode_each(new_words))
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in documents]
+        documents = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = documents.flatten().view(pa.binary()).dictionary_encode()
+        distinct = as_list(words.dictionary)
+        ids = list(map(self._known.get, distinct))
+        new_words = [word for word, known in zip(distinct, ids) if known is None]
+        new_ids = self._encode_words(new_words)
+        self._remember(new_words, new_ids)
+        found = pa.array(ids, pa.binary())
+        found = pc.replace_with_mask(found, found.is_null(), pa.array(new_ids, pa.binary()))
+        encoded = pc.binary_join(pa.ListArray.from_arrays(documents.offsets, found.take(words.indices)), b"")
+        return [packed + self._end for packed in as_list(encoded)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -52,12 +66,24 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _load(self._definition)
 
-    def _encode_each(self, texts: Sequence[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
-        width = self.dtype.itemsize
-        return [packed[start * width : end * width] for start, end in pairwise(accumulate(map(len, ids), initial=0))]
+    def _ids(self, texts: Iterable[bytes]) -> np.ndarray:
+        """The ids of the texts, end to end."""
+        strings = ([text.decode(errors="replace")] for text in texts)
+        encodings = (self._tokenizer.encode_batch_fast(string, add_special_tokens=False)[0] for string in strings)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """A call costs more than a word, so words go in groups, each followed by a mark at which its ids end."""
+        marked = (_MARK.join([*group, b""]) for group in batched(words, _WORDS_PER_CALL))
+        ids = self._ids(marked)
+        ends = np.flatnonzero(np.isin(ids, self._mark_ids)) * ids.itemsize
+        if len(ends) == len(words):
+            packed = ids.tobytes()
+            return [packed[start:end] for start, end in zip([0, *(ends + ids.itemsize).tolist()], ends.tolist())]
+        # Some word yields the mark's id itself.
+        if len(words) == 1:
+            return [self._ids(words).tobytes()]
+        return self._encode_words(words[: len(words) // 2]) + self._encode_words(words[len(words) // 2 :])
 
     def _remember(self, words: Sequence[bytes], ids: Sequence[bytes]) -> None:
         self._known.update(zip(words, ids))

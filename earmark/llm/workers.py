@@ -69,10 +69,10 @@ def annotate(docs: DataFrame, describe: Callable[..., Iterable[tuple]], schema:
     return with_fields(docs, F.arrow_udf(described, fields)(text_bytes(), *others))
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about ``CHUNK_BYTES``. No text is split, so a chunk may be longer by one text."""
+def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of about ``n_bytes``. No text is split, so a chunk may be longer by one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // n_bytes, prepend=-1))
     return (slice(*bounds) for bounds in pairwise([*cuts.tolist(), len(texts)]))
 
 
