@@ -6,10 +6,13 @@ from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
+from pyspark.sql import Column
 from xxhash import xxh3_128_digest
 
 from earmark.llm.arrays import run_heads, window_hashes, word_hashes
 
+Counts = int | np.ndarray | Column
+
 _SHINGLES_PER_STEP = 1024
 
 
@@ -54,13 +57,17 @@ class MinHash:
             least[n] = sum(mass < self.miss_probability / len(looks) for mass in masses)
         return least
 
+    def shingle_hashes(self, text: bytes) -> np.ndarray:
+        """The distinct shingles as 64-bit hashes."""
+        words = text.lower().split()
+        hashes = np.sort(window_hashes(word_hashes(words), min(self.shingle_words, len(words))))
+        return hashes[run_heads(hashes)].view(np.int64)
+
     def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
         """The size of the text's shingle set, a digest of the set, and its signature as packed uint32."""
-        words = text.lower().split()
-        if not words:
+        shingles = self.shingle_hashes(text)
+        if not len(shingles):
             return 0, None, None
-        shingles = np.sort(window_hashes(word_hashes(words), min(self.shingle_words, len(words))))
-        shingles = shingles[run_heads(shingles)]
         values = shingles.astype(np.uint32) | np.uint32(1)
         steps = range(0, len(values), _SHINGLES_PER_STEP)
         minima = [(self._multipliers * values[step : step + _SHINGLES_PER_STEP]).min(axis=1) for step in steps]
@@ -84,8 +91,15 @@ class MinHash:
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
 
     def is_link(self, one: set, other: set) -> bool:
-        common = len(one & other)
-        return 100 * common >= self.percent * (len(one) + len(other) - common)
+        return self.is_enough(len(one & other), len(one), len(other))
+
+    def is_enough(self, common: Counts, one: Counts, other: Counts) -> Counts:
+        """Whether sets of these two sizes are linked by so many common shingles."""
+        return 100 * common >= self.percent * (one + other - common)
+
+    def sizes_allow(self, one: Counts, other: Counts) -> Counts:
+        """Two sets are never more similar than the ratio of their sizes."""
+        return self.is_enough(one, one, other) & self.is_enough(other, one, other)
 
     @cached_property
     def _multipliers(self) -> np.ndarray:

@@ -13,7 +13,6 @@ Every pair that survives the pruning is confirmed on the full shingle sets befor
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,21 @@ from pyspark.sql import functions as F
 
 from earmark.llm.columns import row_key
 from earmark.llm.minhash import MinHash
+from earmark.llm.tiles import MEMBER, compare_tiles
 from earmark.llm.workers import annotate, as_list, text_bytes
 from earmark.operators.graphs import connected_components
 from earmark.operators.joins import broadcast_if, lookup, unused_name
 from earmark.sources.scratch import materialize
 
 TILE_NODES = 256
+# A bucket with more members is crowded. A small one has so few pairs that all its survivors can be listed.
+SMALL_BUCKET = 12
+# Up to this many row keys are broadcast, to pick out the texts that have to be compared.
 MAX_BROADCAST_KEYS = 500_000
 
 _PAIRS = "a long, b long"
+_BUCKET_FACTS = ("largest", "inside", "outside", "n_members")
+_SHINGLES_PER_NODE = 2048
 _HASH_BYTES = 4
 
 
@@ -84,11 +89,11 @@ def _groups(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_nodes: in
 
     to_pivots = members.where("node != pivot").selectExpr("pivot AS a", "node AS b").distinct()
     links = _confirmed(_pruned(to_pivots, signatures, minhash), node_texts, minhash)
-    groups = materialize(_labelled(involved.select("node"), connected_components(links)), "groups")
+    groups = materialize(_labelled(involved.select("node", "n_shingles"), connected_components(links)), "groups")
 
     mixed = materialize(_in_mixed_buckets(lookup(members.drop("pivot"), groups, "node", "inner")), "mixed")
-    tiles = _tiles(_without_loners(mixed, signatures, minhash, tile_nodes), signatures, tile_nodes)
-    links = _confirmed(tiles.mapInArrow(partial(_prune_tiles, minhash), _PAIRS), node_texts, minhash)
+    tiles = _tiles(_with_crowds_thinned(mixed, node_texts, minhash), signatures, tile_nodes)
+    links = _confirmed(tiles.mapInArrow(partial(compare_tiles, minhash), _PAIRS), node_texts, minhash)
     merged = connected_components(_with_both_ends(links, groups).selectExpr("a_component AS a", "b_component AS b"))
     regrouped = lookup(groups, merged.toDF("component", "merged"), "component")
     return materialize(regrouped.select("node", F.coalesce("merged", "component").alias("component")), "groups")
@@ -103,68 +108,59 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several groups, with the ``largest`` group and the counts in and outside it."""
-    sizes = members.groupBy("bucket", "component").count()
-    buckets = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.max("count").alias("inside"),
-        (F.sum("count") - F.max("count")).alias("outside"),
+    """The members of buckets with several groups, with what ``_BUCKET_FACTS`` names.
+
+    ``inside`` and ``outside`` weigh the ``largest`` group and the rest. A long text counts as several nodes.
+    """
+    weight = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE)).alias("weight")
+    groups = members.groupBy("bucket", "component").agg(weight, F.count("*").alias("n_members"))
+    buckets = groups.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component"))["component"],
+        F.max("weight"),
+        F.sum("weight") - F.max("weight"),
+        F.sum("n_members"),
     )
-    return lookup(members, buckets.where("outside > 0"), "bucket", "inner")
+    return lookup(members, buckets.toDF("bucket", *_BUCKET_FACTS).where("outside > 0"), "bucket", "inner")
 
 
-def _without_loners(mixed: DataFrame, signatures: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFrame:
-    """Thin out the buckets that boilerplate fills with unrelated documents, in linear time.
+def _with_crowds_thinned(mixed: DataFrame, node_texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Give the members of crowded buckets their ``shingles``, and drop those that cannot link, in linear time.
 
-    A node agrees with another group only on hashes that several groups have. If these are too few
-    to survive the last batch, all of its pairs are pruned at once.
+    A node has in common with another group only shingles that several groups have. That rules out most of
+    the unrelated documents that boilerplate brings together.
     """
-    is_crowded = F.col("outside") > tile_nodes
-    crowded = mixed.where(is_crowded)
+    is_crowded = F.col("n_members") > SMALL_BUCKET
+    small, crowded = mixed.where(~is_crowded), mixed.where(is_crowded).drop(*_BUCKET_FACTS)
     if crowded.isEmpty():
-        return mixed
-    crowd = crowded.select("node", "component").distinct().join(signatures, "node")
-    hashes = crowd.select("node", "component", F.posexplode(_slices(1, minhash.n_hashes)).alias("slot", "value"))
-    spread = hashes.groupBy("slot", "value").agg((F.min("component") < F.max("component")).alias("is_common"))
-    matches = lookup(hashes, spread.where("is_common"), ["slot", "value"], "left_semi").groupBy("node").count()
-    hopeful = matches.where(F.col("count") >= minhash.least_matches[minhash.n_hashes])
-    thinned = mixed.where(~is_crowded).unionByName(lookup(crowded, hopeful, "node", "left_semi"))
-    return _in_mixed_buckets(materialize(thinned.drop("largest", "inside", "outside"), "thinned"))
+        return small.withColumn("shingles", F.lit(None).cast("array<long>"))
+
+    def hashed(texts: list[bytes]) -> Iterator[tuple]:
+        return ((minhash.shingle_hashes(text),) for text in texts)
+
+    crowd = crowded.select("node", "component", "n_shingles").distinct().join(node_texts.hint("merge"), "node")
+    crowd = materialize(annotate(crowd, hashed, "shingles array<long>").drop("text"), "crowd")
+    held = crowd.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+    common = lookup(held, spread.where("is_common"), "shingle", "left_semi").groupBy("node", "n_shingles").count()
+    hopeful = common.where(minhash.sizes_allow(F.col("count"), F.col("n_shingles")))
+    thinned = _in_mixed_buckets(materialize(lookup(crowded, hopeful, "node", "left_semi"), "thinned"))
+    equipped = lookup(thinned, crowd.select("node", "shingles").hint("merge"), "node", "inner")
+    return small.unionByName(equipped, allowMissingColumns=True)
 
 
 def _tiles(mixed: DataFrame, signatures: DataFrame, tile_nodes: int) -> DataFrame:
     """Cut each bucket into parts of about ``tile_nodes`` and pair them up, but no two of its largest group."""
-    outer, inner = (F.ceil(F.col(count) / tile_nodes) for count in ("outside", "inside"))
+    outer, inner = (F.ceil(F.col(weight) / tile_nodes) for weight in ("outside", "inside"))
     is_inside, lot = F.col("component") == F.col("largest"), F.xxhash64("bucket", "node")
-    parts = lookup(mixed, signatures, "node", "inner").withColumns(
+    parts = lookup(mixed, signatures.drop("n_shingles"), "node", "inner").withColumns(
         {
             "part": F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)),
             "other": F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)),
         }
     )
-    tile = ["bucket", "band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
-    member = F.struct("node", "component", "part", "n_shingles", "signature")
-    return parts.repartition(*tile).groupBy(*tile).agg(F.collect_list(member).alias("members"))
-
-
-def _prune_tiles(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The surviving pairs of each tile. A pair that shares several bands is reported under the first."""
-    for batch in batches:
-        *fields, packed = batch["members"].flatten().flatten()
-        nodes, groups, parts, sizes = (field.to_numpy() for field in fields)
-        signatures = minhash.unpack(as_list(packed))
-        bounds = pairwise([0, *np.cumsum(batch["members"].value_lengths().to_numpy()).tolist()])
-        for (begin, end), band, low, high in zip(bounds, *(as_list(batch[name]) for name in ("band", "low", "high"))):
-            rows = begin + np.flatnonzero(parts[begin:end] == low)[:, None]
-            columns = begin + np.flatnonzero(parts[begin:end] == high)
-            is_open = (groups[rows] != groups[columns]) & _sizes_allow(minhash, sizes[rows], sizes[columns])
-            left, right = np.nonzero(is_open & (rows < columns) if low == high else is_open)
-            left, right = rows[left, 0], columns[right]
-            if len(left) and len(alive := minhash.survivors(signatures, left, right)):
-                left, right = left[alive], right[alive]
-                agree = (signatures[left] == signatures[right]).reshape(len(alive), minhash.bands, -1).all(axis=2)
-                is_first = agree.argmax(axis=1) == band
-                yield pa.record_batch({"a": nodes[left[is_first]], "b": nodes[right[is_first]]})
+    tile = ["bucket", "band", "low", "high"]
+    placed = parts.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    return placed.repartition(*tile).groupBy(*tile).agg(F.collect_list(F.struct(*MEMBER)).alias("members"))
 
 
 def _pruned(pairs: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
@@ -174,7 +170,7 @@ def _pruned(pairs: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFr
             rows = np.arange(len(batch))
             yield batch.select(["a", "b"]).take(minhash.survivors(both, rows, rows + len(batch)))
 
-    sized = _sizes_allow(minhash, F.col("a_n_shingles"), F.col("b_n_shingles"))
+    sized = minhash.sizes_allow(F.col("a_n_shingles"), F.col("b_n_shingles"))
     return _with_both_ends(pairs, signatures).where(sized).mapInArrow(survivors, _PAIRS)
 
 
@@ -190,11 +186,6 @@ def _confirmed(pairs: DataFrame, node_texts: DataFrame, minhash: MinHash) -> Dat
     return _with_both_ends(pairs, node_texts.hint("merge")).mapInArrow(links, _PAIRS)
 
 
-def _sizes_allow(minhash: MinHash, one: np.ndarray | Column, other: np.ndarray | Column) -> np.ndarray | Column:
-    """Two sets are never more similar than the ratio of their sizes."""
-    return (100 * one >= minhash.percent * other) & (100 * other >= minhash.percent * one)
-
-
 def _with_both_ends(pairs: DataFrame, per_node: DataFrame) -> DataFrame:
     """Add the columns of a table keyed by ``node`` twice, prefixed ``a_`` and ``b_``."""
     for end in ("b", "a"):
