@@ -31,7 +31,7 @@ from earmark.sources.scratch import materialize
 
 PIECES_PER_SHARD = 20_000
 
-_PIECES = "anchor long, lead int, piece binary, doc_id long, start int"
+_PIECES = "anchor int, lead int, piece binary, doc_id long, start int"
 # The piece's first and last repeated window; ``last`` is -1 if it has none.
 _VERDICTS = "doc_id long, start int, digest long, first int, last int"
 # With this seed, XXH64 of a byte string equals Spark's ``xxhash64``.
@@ -87,8 +87,11 @@ def remove_repeats(docs: DataFrame, method: RepeatMethod, pieces_per_shard: int
     shared = materialize(index.shared(texts, method.anchors), "anchors")
 
     occurrences = texts.join(shared.hint("merge"), "doc_id").mapInArrow(partial(_cut, method, index), _PIECES)
+    # In text order the pieces overlap and compress well. Storing them frees the shuffled texts before theirs begins.
+    occurrences = materialize(occurrences, "occurrences", "zstd")
     earliest = occurrences.groupBy("anchor", "lead", "piece").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-    pieces = materialize(earliest.selectExpr("anchor", "lead", "piece", "xxhash64(piece) AS digest", "at.*"), "pieces")
+    pieces = materialize(earliest.select("anchor", "lead", "piece", "at.*"), "pieces", "zstd")
+    pieces = pieces.withColumn("digest", F.xxhash64("piece"))
 
     verdicts = _judge(pieces, method, pieces_per_shard)
     per_document = verdicts.groupBy("doc_id").agg(F.collect_list(F.struct(*verdicts.columns[1:])).alias("verdicts"))
@@ -107,7 +110,7 @@ def _cut(method: RepeatMethod, index: AnchorIndex, batches: Iterable[pa.RecordBa
             pieces = method.pieces(as_list(batch["text"][chunk]), partial(index.contains, batch["shared"][chunk]))
             yield pa.record_batch(
                 {
-                    "anchor": pieces.anchors.view(np.int64),
+                    "anchor": pieces.anchors.astype(np.int32),
                     "lead": pieces.leads.astype(np.int32),
                     "piece": pa.array(pieces.contents, pa.binary()),
                     "doc_id": batch["doc_id"][chunk].take(pieces.rows),
