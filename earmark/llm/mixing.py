@@ -160,7 +160,7 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     )
     for overshoot in (0.0, 0.5):
         gaps = rows.groupBy("source").agg((F.max("target") - F.sum(words * F.col("copies"))).alias("gap"))
-        with_gaps = lookup(rows, gaps, "source", nulls_match=True)
+        with_gaps = lookup(rows, materialize(gaps, "gaps"), "source", nulls_match=True)
         can_rise = (F.col("copies") < F.col("rate")) & ((1 - overshoot) * words <= F.col("gap"))
         queue = running_totals(with_gaps.where(can_rise), ["source"], ["ticket", "row"], reached=words)
         rises = (F.col("reached") - overshoot * words <= F.col("gap")).cast("long")
