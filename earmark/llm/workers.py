@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -39,7 +40,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    file = f"{scratch_folder(spark, 'code')}/earmark-modules.zip"
+    file = f"{scratch_folder(spark, 'code')}/earmark-{uuid4().hex}.zip"
     files = Files(spark)
     files.create(file, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(file))
