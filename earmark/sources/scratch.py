@@ -1,7 +1,7 @@
 """Working space on shared storage, so that intermediate results outlive any one executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -44,8 +44,18 @@ def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -
     true size of the rows, on which it bases any decision to broadcast them. Nothing can need the
     shuffle files behind the rows again, so they are released at once.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, purpose)}/rows"
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose), compression)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what the steps return, and free all the scratch space that they took on the way."""
+    folder = scratch_folder(spark, purpose)
+    with short_lived_scratch(spark):
+        return _stored(steps(), folder)
+
+
+def _stored(rows: DataFrame, scratch: str, compression: str | None = None) -> DataFrame:
+    spark, folder = rows.sparkSession, f"{scratch}/rows"
     with setting(spark, _DROP_SHUFFLE_FILES, "true"):
         rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)

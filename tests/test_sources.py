@@ -15,7 +15,7 @@ from earmark.plans.report.stock import network_availability
 from earmark.sources.extracts import write_extract
 from earmark.sources.files import Files
 from earmark.sources.schemas import SCHEMAS, SchemaMismatch
-from earmark.sources.scratch import scratch_folder
+from earmark.sources.scratch import materialize, materialize_outcome, scratch_folder
 from earmark.sources.tables import MergedTable, StoredTable
 from tests.support.crashes import crash_before_commit
 from tests.support.results import assert_same_rows
@@ -97,6 +97,17 @@ def test_small_merges_never_rewrite_a_large_part(spark, tmp_path):
     assert sorted(table.read(keys=spark.range(39, 41)).collect()) == [(39, 2), (40, 1)]
 
 
+def test_an_outcome_outlives_the_scratch_space_of_its_steps(spark):
+    steps = []
+
+    def doubled():
+        steps.append(materialize(spark.range(3), "step"))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert sorted(materialize_outcome(spark, doubled, "outcome").collect()) == [(0,), (2,), (4,)]
+    assert not Files(spark).glob(steps[0].inputFiles()[0])
+
+
 def test_only_scratch_folders_can_be_removed(spark, tmp_path):
     Files(spark).remove_temporary_folder(str(tmp_path))
     assert tmp_path.exists()
