@@ -25,7 +25,7 @@ from earmark.llm.tiles import MEMBER, compare_tiles
 from earmark.llm.workers import annotate, as_list, text_bytes
 from earmark.operators.graphs import connected_components
 from earmark.operators.joins import broadcast_if, lookup, unused_name
-from earmark.sources.scratch import materialize
+from earmark.sources.scratch import materialize, materialize_outcome
 
 TILE_NODES = 256
 # A bucket with more members is crowded. A small one has so few pairs that all its survivors can be listed.
@@ -62,6 +62,10 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_nod
 
 def _with_keepers(docs: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFrame:
     """Per document: its ``row`` key, ``n_shingles``, and ``keeper``, the least row key of its group."""
+    return materialize_outcome(docs.sparkSession, partial(_find_keepers, docs, minhash, tile_nodes), "keepers")
+
+
+def _find_keepers(docs: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFrame:
     texts = docs.select(row_key().alias("row"), text_bytes().alias("text"))
     schema = "n_shingles long, digest binary, signature binary"
     sketches = materialize(annotate(texts, partial(map, minhash.sketch), schema).drop("text"), "sketches")
