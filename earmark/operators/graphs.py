@@ -76,7 +76,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         neighbours = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-        lot = F.struct(F.xxhash64(F.lit(len(renamings)), "neighbour"), "neighbour")
+        # Two passes under the same lots collapse a star of any size, which fresh lots would only halve each time.
+        lot = F.struct(F.xxhash64(F.lit(len(renamings) // 2), "neighbour"), "neighbour")
         names = neighbours.groupBy("node").agg(F.min(lot)["neighbour"].alias("component"))
         renamings.append(names)
         renamed = lookup(lookup(links, names.toDF("a", "new_a"), "a", "inner"), names.toDF("b", "new_b"), "b", "inner")
