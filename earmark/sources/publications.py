@@ -51,5 +51,9 @@ class Publications:
 
     def _query(self, name: str) -> str:
         folder = self.output.replace("`", "``")
-        current = f"SELECT max(publication) FROM json.`{folder}/published` WHERE array_contains(names, '{name}')"
-        return f"SELECT * EXCEPT (publication) FROM parquet.`{folder}/versions/{name}`\nWHERE publication = ({current})"
+        # The markers are listed before the versions, so that the version they name is sure to be there.
+        return (
+            f"WITH markers AS (SELECT publication FROM json.`{folder}/published` WHERE array_contains(names, '{name}'))"
+            f"\nSELECT * EXCEPT (publication) FROM parquet.`{folder}/versions/{name}`"
+            "\nWHERE publication = (SELECT max(publication) FROM markers)"
+        )
