@@ -5,6 +5,7 @@ the benchmark. All but the last return the columns they were given, whatever the
 empty texts, repeated rows and empty tables are treated as the stage's operator documents it.
 """
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -16,6 +17,7 @@ from earmark.llm.decontamination import decontaminate
 from earmark.llm.mixing import apply_mix
 from earmark.llm.near_duplicates import drop_near_duplicates
 from earmark.llm.toxicity import score_toxicity
+from earmark.session import build_session
 from earmark.sources.scratch import materialize
 
 
@@ -66,3 +68,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 def _where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
     """Filter by an operator's verdict. The row travels as one value, out of reach of the result's column names."""
     return operator(docs.select("text", F.struct("*").alias("document"))).where(keep).select("document.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the token files")
+    arguments = parser.parse_args()
+    written = run(build_session("corpus pipeline"), arguments.source, arguments.output)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()

@@ -1,10 +1,10 @@
 """Finding credentials by their form or by their randomness. No Python runs on the executors.
 
-Known forms always count. Any other token goes through a battery of randomness tests, and the question is
-how random it has to look. That is answered with decoys (Elias and Gygi, 2007): run-together words from
-the corpus itself, which are certainly no secrets. A token's p-value is the share of the decoys of its
-length that look at least as random, and the Benjamini-Hochberg procedure turns these into one limit per
-length. Short tokens, which ordinary words imitate more easily, thereby get the stricter limits.
+Known forms always count. Any other long token that mixes cases, or letters and digits, goes through a
+battery of randomness tests. How random it has to look is settled with decoys (Elias and Gygi, 2007):
+run-together words from the corpus itself, which are no secrets. A token's p-value is the share of the decoys
+of its length that look at least as random, and the Benjamini-Hochberg procedure turns these into one limit
+per length. Short tokens, which ordinary words imitate more easily, thereby get the stricter limits.
 """
 
 from collections.abc import Mapping
