@@ -13,7 +13,7 @@ under the same anchor. Consecutive windows with the same anchor travel together
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +27,11 @@ from earmark.llm.arrays import run_heads, runs
 from earmark.llm.cutting import Span, merge_spans
 from earmark.llm.workers import annotate, as_list, chunks, prepare_workers, shuffle_partitions, text_bytes
 from earmark.operators.joins import lookup, unused_name
-from earmark.sources.scratch import materialize
+from earmark.sources.scratch import materialize, materialize_outcome
 
 PIECES_PER_SHARD = 20_000
+# Pieces overlap, so their shuffle is the largest. Taking the anchors in passes divides the disk that it needs.
+PASSES = 2
 
 _PIECES = "anchor int, lead int, piece binary, doc_id long, start int"
 # The piece's first and last repeated window; ``last`` is -1 if it has none.
@@ -84,24 +86,31 @@ def remove_repeats(docs: DataFrame, method: RepeatMethod, pieces_per_shard: int
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).where("doc_id IS NOT NULL")
     index = AnchorIndex.sized_for(texts, method.bytes_per_anchor)
-    shared = materialize(index.shared(texts, method.anchors), "anchors")
+    marks = materialize_outcome(docs.sparkSession, partial(_marks, texts, method, index, pieces_per_shard), "marks")
+    key, found = unused_name(docs, "_marked_id"), unused_name(docs, "_marks")
+    marks = marks.select("doc_id", F.struct("shared", "verdicts")).toDF(key, found)
+    marked = docs.join(marks.hint("merge"), F.col("doc_id") == F.col(key), "left")
+    columns = F.col(found)["shared"], F.col(found)["verdicts"]
+    return annotate(marked, partial(_apply, method, index), method.result_schema, *columns).drop(key, found)
+
 
+def _marks(texts: DataFrame, method: RepeatMethod, index: AnchorIndex, pieces_per_shard: int) -> DataFrame:
+    """Per document with any: its ``shared`` anchors, and the ``verdicts`` on the pieces that it holds first."""
+    shared = materialize(index.shared(texts, method.anchors), "anchors")
     occurrences = texts.join(shared.hint("merge"), "doc_id").mapInArrow(partial(_cut, method, index), _PIECES)
     # In text order the pieces overlap and compress well. Storing them frees the shuffled texts before theirs begins.
     occurrences = materialize(occurrences, "occurrences", "zstd")
-    earliest = occurrences.groupBy("anchor", "lead", "piece").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-    pieces = materialize(earliest.select("anchor", "lead", "piece", "at.*"), "pieces", "zstd")
-    pieces = pieces.withColumn("digest", F.xxhash64("piece"))
 
-    verdicts = _judge(pieces, method, pieces_per_shard)
-    per_document = verdicts.groupBy("doc_id").agg(F.collect_list(F.struct(*verdicts.columns[1:])).alias("verdicts"))
-    marks = shared.join(materialize(per_document, "verdicts").hint("merge"), "doc_id", "left")
+    def judge_pass(number: int) -> DataFrame:
+        own = occurrences.where(F.pmod("anchor", F.lit(PASSES)) == number)
+        earliest = own.groupBy("anchor", "lead", "piece").agg(F.min(F.struct("doc_id", "start")).alias("at"))
+        pieces = materialize(earliest.select("anchor", "lead", "piece", "at.*"), "pieces", "zstd")
+        verdicts = _judge(pieces.withColumn("digest", F.xxhash64("piece")), method, pieces_per_shard)
+        return verdicts.groupBy("doc_id").agg(F.collect_list(F.struct(*verdicts.columns[1:])).alias("verdicts"))
 
-    key, found = unused_name(docs, "_marked_id"), unused_name(docs, "_marks")
-    marks = marks.select("doc_id", F.struct("shared", "verdicts")).toDF(key, found)
-    marked = docs.join(marks.hint("merge"), F.col("doc_id") == F.col(key), "left")
-    columns = F.col(found)["shared"], F.col(found)["verdicts"]
-    return annotate(marked, partial(_apply, method, index), method.result_schema, *columns).drop(key, found)
+    passes = (materialize_outcome(texts.sparkSession, partial(judge_pass, n), "verdicts") for n in range(PASSES))
+    gathered = F.flatten(F.collect_list("verdicts")).alias("verdicts")
+    return shared.join(reduce(DataFrame.union, passes).groupBy("doc_id").agg(gathered).hint("merge"), "doc_id", "left")
 
 
 def _cut(method: RepeatMethod, index: AnchorIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
