@@ -137,11 +137,13 @@ def _solve_dual(cells: DataFrame, targets: DataFrame, max_copies: int) -> tuple[
         ).first()
         all_words, worst_gap, gradient, hessian = (total or 0.0 for total in totals)
         penalty = SLOPE_PENALTY * max(all_words, 1.0)
-        step = max(-1.0, min(1.0, (gradient + penalty * slope) / (hessian + penalty)))
+        longest = max(1.0, abs(slope) / 2)
+        step = max(-longest, min(longest, (gradient + penalty * slope) / (hessian + penalty)))
         if max(worst_gap, abs(step)) < TOLERANCE:
             # Sums of doubles depend on their order in the last digits, and the plan must not.
             return sums.select(*tilts.columns).withColumn("tilt", F.round("tilt", 7)), round(slope, 7)
-        tilt_step = _clamp(F.coalesce((excess - F.col("coupling") * step) / curvature, F.lit(0.0)), 2.0)
+        # Only a tilt's own correction is damped. The part that makes up for the slope's step must be taken in full.
+        tilt_step = F.coalesce(_clamp(excess / curvature, 2.0) - step * F.col("coupling") / curvature, F.lit(0.0))
         tilts, slope = sums.withColumn("tilt", F.col("tilt") - tilt_step).select(*tilts.columns), slope - step
     raise ArithmeticError(f"the mix did not converge in {MAX_STEPS} steps")
 

@@ -72,6 +72,14 @@ def test_sources_without_weight_or_room(spark):
     assert bag(plan.select("row.doc_id", "target", "copies")) == bag([(1, 4.0, 2), (2, 0.0, 0), (3, 0.0, 0)])
 
 
+def test_targets_are_met_even_far_from_the_mean_length(spark):
+    rows = [*((n, "w " * (2 + n % 2), "short") for n in range(100)), (100, "w " * 20_000, "long")]
+    sizes = document_sizes(documents(spark, rows))
+    weights = spark.createDataFrame([("short", 1)], "source string, weight int")
+    plan = plan_mix(sizes, source_targets(sizes, weights, budget=0.01)).where("source = 'short'").collect()
+    assert sum(row.rate * row.size for row in plan) == pytest.approx(202.5, rel=1e-4)
+
+
 def test_the_mix_repeats_whole_rows_with_odd_ids_and_columns(spark):
     rows = [(1, "a b", "A"), (1, "a b", "A"), (None, "c d", "A"), (2, None, "A")]
     rows += [(n, "w " * 9, None) for n in range(3, 9)]
