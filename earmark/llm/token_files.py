@@ -125,6 +125,8 @@ def _write_shards(
         yield pa.RecordBatch.from_pylist(
             [{"shard": shard, "dtype": dtype.str, "n_docs": len(offsets) - 1, "n_tokens": offsets[-1]}]
         )
+    # The worker stays alive for later jobs, which need the memory more than Arrow's pool does.
+    pa.default_memory_pool().release_unused()
 
 
 def _read_shards(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterable, Sequence
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +16,7 @@ from earmark.llm.workers import as_list
 _PROBE = "It's a  probe,\n\tof 2 LINES:\r\ncafé ΟΔΟΣ 東京 "
 _MARK = b" ~ "
 _WORDS_PER_CALL = 32
-_MAX_CACHE_BYTES = 96 << 20
-# What Python spends on a dictionary entry of two byte strings, besides their contents.
-_ENTRY_BYTES = 130
+_MAX_CACHE_BYTES = 16 << 20
 
 
 class Encoder:
@@ -36,8 +34,7 @@ class Encoder:
         self._end = np.array([end_id], self.dtype).tobytes()
         self._by_word = by_word
         self._mark_ids = tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()])
         if by_word and whole != list(chain.from_iterable(parts)):
             raise ValueError(f"{tokenizer_file} does not encode word by word")
@@ -46,20 +43,23 @@ class Encoder:
         """The ids of each UTF-8 text, followed by the end id. A few megabytes at a time go fastest."""
         if not self._by_word:
             return [self._ids([text]).tobytes() + self._end for text in texts]
-        if self._known_bytes > _MAX_CACHE_BYTES:
-            self._forget_newer_half()
         documents = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         words = documents.flatten().view(pa.binary()).dictionary_encode()
-        distinct = as_list(words.dictionary)
-        ids = list(map(self._known.get, distinct))
-        new_words = [word for word, known in zip(distinct, ids) if known is None]
-        new_ids = self._encode_words(new_words)
-        self._remember(new_words, new_ids)
-        found = pa.array(ids, pa.binary())
-        found = pc.replace_with_mask(found, found.is_null(), pa.array(new_ids, pa.binary()))
-        encoded = pc.binary_join(pa.ListArray.from_arrays(documents.offsets, found.take(words.indices)), b"")
+        ids = self._look_up(words.dictionary).take(words.indices)
+        encoded = pc.binary_join(pa.ListArray.from_arrays(documents.offsets, ids), b"")
         return [packed + self._end for packed in as_list(encoded)]
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Only those that are not remembered go to the tokenizer."""
+        n_known = len(self._known_words)
+        if self._known_words.nbytes + self._known_ids.nbytes > _MAX_CACHE_BYTES:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            n_known //= 2
+        numbered = pa.concat_arrays([self._known_words[:n_known], words]).dictionary_encode()
+        new_ids = pa.array(self._encode_words(as_list(numbered.dictionary[n_known:])), pa.binary())
+        self._known_words, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids[:n_known], new_ids])
+        return self._known_ids.take(numbered.indices[n_known:])
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -85,17 +85,6 @@ class Encoder:
             return [self._ids(words).tobytes()]
         return self._encode_words(words[: len(words) // 2]) + self._encode_words(words[len(words) // 2 :])
 
-    def _remember(self, words: Sequence[bytes], ids: Sequence[bytes]) -> None:
-        self._known.update(zip(words, ids))
-        self._known_bytes += _ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
-
-    def _forget_newer_half(self) -> None:
-        """Frequent words are met early, so the older half is the one worth keeping."""
-        half = len(self._known) // 2
-        words, ids = list(islice(self._known, half)), list(islice(self._known.values(), half))
-        self._known, self._known_bytes = {}, 0
-        self._remember(words, ids)
-
 
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)

@@ -36,6 +36,14 @@ def test_encoding_by_word_equals_encoding_the_whole_text(encoders, text):
     assert by_word.encode([text.encode()]) == whole.encode([text.encode()])
 
 
+def test_forgetting_words_changes_nothing(encoders, monkeypatch):
+    monkeypatch.setattr("earmark.llm.tokenizing._MAX_CACHE_BYTES", 2000)
+    by_word, whole = encoders
+    for seed in range(12):
+        texts = [prose(seed, 100).encode(), b"", prose(seed // 2, 100).encode()]
+        assert by_word.encode(texts) == whole.encode(texts)
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_used_by_word():
     with pytest.raises(ValueError, match="word by word"):
         Encoder(vocabulary("byte_bpe_50k.json"), 1, by_word=True)
