@@ -4,8 +4,8 @@ What a sale finds depends on the sales before it, so some part of this has to ru
 that part as small as it exactly can. The windows of one key that follow each other without a gap form
 a *pool*.
 
-1. In most pools no sale matches two windows. Each window is then settled by a running sum over its days.
-2. The sales of the other pools are replayed in order, an ordinary material as one sorted stream.
+1. A window that shares no sale with another is settled by a running sum over its days.
+2. The sales of the other windows are replayed in order, an ordinary material as one sorted stream.
 3. For a busy material, the sales that match the same pools form a *queue*. A sale is dropped if those
    ahead in its queue must have emptied the pools, so what remains is limited by the quantity held.
    Pools that no remaining sale connects cannot affect each other, and are replayed apart.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from earmark.functions.decimals import LINE_QUANTITY, QUANTITY, at_least_zero
 from earmark.operators.graphs import connected_components
 from earmark.operators.joins import lookup
+from earmark.operators.range_totals import range_totals
 from earmark.operators.ranges import DAY, range_join, segments, sums
 from earmark.operators.running import running_totals
 from earmark.plans.report.matching import MATCH_KEY
@@ -50,18 +51,19 @@ def commitment_consumption(
     holding = lookup(holding, pooled.select(*MATCH_KEY, "start_date", "pool"), [*MATCH_KEY, "start_date"], "inner")
     sales = materialize(_matched_sales(sales_by_level(sold_lines(warehouse), pooled), pooled, scope), "sales")
 
-    shared = sales.where(F.col("range_count") > 1).select("material", F.explode("pools").alias("pool"))
-    contested = materialize(shared.distinct(), "contested")
-    both = sales.withColumn("pool", F.col("pools")[0]), holding
-    alone, rivals = ([lookup(rows, contested, _POOL, how) for rows in both] for how in ("left_anti", "left_semi"))
+    holding = materialize(_with_shared_sales(materialize(holding, "holding"), sales), "contests")
+    alone, rivals = holding.where("shared_sales = 0"), holding.where("shared_sales > 0")
+    # A sale with several pools is contested in each of them, so its first pool can speak for all.
+    sales = sales.withColumns({"pool": F.col("pools")[0], DAY: F.col("doc_date")})
+    contested = materialize(range_join(sales, segments(rivals, _POOL), _POOL, scope.as_of, "left_semi"), "contested")
     replayed = (
-        _grouped_events(*rivals, busy_sales)
+        _grouped_events(contested, rivals, busy_sales)
         .repartition("material", "group")
         .sortWithinPartitions("material", "group", "doc_date", F.col("order_guid").isNull(), *_SALE_ORDER[1:])
         .select("material", "group", "pools", "doc_date", "quantity", "order_guid", "end_date")
         .mapInPandas(drawdown.replay_partition, _BALANCE_SCHEMA)
     )
-    balances = _uncontested_balances(*alone, scope).unionByName(replayed)
+    balances = _uncontested_balances(sales, alone, scope).unionByName(replayed)
     remaining = F.coalesce("remaining_qty", "held_qty")
     return lookup(windows, balances, "order_guid").select(
         "order_guid",
@@ -73,8 +75,16 @@ def commitment_consumption(
     )
 
 
+def _with_shared_sales(windows: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add ``shared_sales``: how many of a window's sales match another window too."""
+    shared = sales.where(F.col("range_count") > 1).select(
+        "material", F.explode("pools").alias("pool"), F.col("doc_date").alias(DAY), F.lit(1).alias("shared_sales")
+    )
+    return range_totals(windows, ["order_guid"], shared, _POOL, ["shared_sales"])
+
+
 def _uncontested_balances(sales: DataFrame, windows: DataFrame, scope: Scope) -> DataFrame:
-    daily = sales.groupBy(*_POOL, F.col("doc_date").alias(DAY)).agg(F.sum("quantity").alias("quantity"))
+    daily = sales.groupBy(*_POOL, DAY).agg(F.sum("quantity").alias("quantity"))
     held, so_far = F.col("held_qty"), F.col("so_far")
     return (
         range_join(daily, windows.select(*_POOL, "order_guid", "start_date", "end_date", held), _POOL, scope.as_of)
