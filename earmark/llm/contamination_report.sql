@@ -3,7 +3,11 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL
+        SELECT true, item_id, text FROM benchmark
+    )
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS width,
         unnest([words[place : place + 9] FOR place IN generate_series(1, greatest(len(words) - 9, 1))]) AS content

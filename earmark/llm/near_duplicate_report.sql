@@ -7,11 +7,11 @@ WITH RECURSIVE shingles AS MATERIALIZED (
     QUALIFY place = 1 OR place + 4 <= n_words
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), common AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
 ), links AS MATERIALIZED (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
-        JOIN sizes x ON x.doc_id = a
-        JOIN sizes y ON y.doc_id = b
+    FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 75 * (x.n_shingles + y.n_shingles - n)
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM documents
