@@ -1,13 +1,15 @@
 """The streaming jobs on landing folders, across restarts and crashes."""
 
+import re
 from datetime import UTC, date, datetime
 
 import pytest
 
 from earmark import Warehouse
+from earmark.session import setting
 from earmark.sources.files import Files
 from earmark.sources.schemas import SchemaMismatch
-from earmark.sources.scratch import scratch_folder
+from earmark.sources.scratch import materialize, scratch_folder
 from earmark.sources.tables import StoredTable
 from earmark.streaming.live import LIVE_JOBS, catch_up
 from tests.support.crashes import crash_before_commit
@@ -125,6 +127,26 @@ def test_early_orders_pair_whichever_stream_runs_ahead_and_however_late_a_row_co
     assert not (pairs.output / "checkpoint" / "state").exists()
 
 
+def test_a_key_that_turns_hot_in_a_later_batch_is_split(skew_sensitive, make_source, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(rows, purpose):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, purpose)
+
+    pairs = Feed("early_orders", Warehouse(skew_sensitive, make_source()), tmp_path)
+    pairs.deliver(commitments=[commitment(f"M{number}", loaded_at="2024-03-01") for number in range(40)])
+    for file in range(8):
+        lines = [line(f"M{n % 40 if n % 2 else 0}", 1, s_ord_num=f"{file}-{n}") for n in range(4000)]
+        write_rows(tmp_path / "landing" / "order_lines" / f"hot-{file}.parquet", "order_lines", lines)
+    monkeypatch.setattr("earmark.streaming.commitments.materialize", recording)
+    # Spark splits a key between the tasks that wrote it, so even this small batch must be stored by several.
+    with setting(skew_sensitive, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert len(pairs.deliver()) == 32_000
+    assert re.search(r"SortMergeJoin\(skew=true\).*slot.*Inner", plans[0])
+
+
 def test_a_backlog_is_worked_off_in_batches_that_leave_no_scratch(spark, make_source, tmp_path):
     for number in range(3):
         write_rows(tmp_path / "commitments" / f"{number}.parquet", "commitments", [commitment(f"G{number}")])
