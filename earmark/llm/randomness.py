@@ -1,5 +1,6 @@
 """Tests of whether a string was drawn uniformly from the alphabet of its encoding, as column expressions."""
 
+import math
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 from earmark.llm.columns import let, record
 
 _BASE62 = digits + ascii_uppercase + ascii_lowercase
+# The commonest letters come first, so that counting can stop early.
+_LETTERS = "etaoinshrdlcumwfgypbvkjxqz" + ascii_uppercase
+# A long holds the counts of this many letters, in so many bits each.
+_COUNTERS, _COUNTER_BITS = 9, 7
+_ROUNDING = 1e-9
 
 # Encodings as name: (pattern, alphabet), narrowest first. Letters of one case without any digit are a
 # word rather than base 32 or 36, so they are held against base 62, which they fail.
@@ -54,6 +60,28 @@ def battery(value: Column) -> Column:
     return let(name, tested)
 
 
+def most_equal_pairs(length: int, deviation: float) -> int:
+    """With more pairs of equal characters, a base 62 string exceeds that deviation by its ``uniformity`` alone."""
+    k = len(_BASE62)
+    chi_squared = k - 1 + math.sqrt(deviation * 2 * (k - 1) * (length - 1) / length)
+    return math.floor(((chi_squared + length) * length / k - length) / 2 + _ROUNDING)
+
+
+def has_few_equal_pairs(codes: Column, most: Column, letters: str = _LETTERS) -> Column:
+    """Whether the ASCII codes of up to 127 letters hold no more than ``most`` pairs of equal ones."""
+    if not letters:
+        return F.lit(True)
+    shifts = {ord(letter): i * _COUNTER_BITS for i, letter in enumerate(letters[:_COUNTERS])}
+    steps = F.expr(f"array({', '.join(f'{1 << shifts[code] if code in shifts else 0}L' for code in range(128))})")
+
+    def pairs(packed: Column) -> Column:
+        counts = (F.shiftright(packed, shift).bitwiseAND(2**_COUNTER_BITS - 1) for shift in shifts.values())
+        return F.shiftright(sum(count * (count - 1) for count in counts), 1)
+
+    counted = F.aggregate(codes, F.lit(0).cast("long"), lambda packed, code: packed + steps[code], pairs)
+    return let(most - counted, lambda left: (left >= 0) & has_few_equal_pairs(codes, left, letters[_COUNTERS:]))
+
+
 def _outcomes(values: Column, alphabet_size: Column) -> Column:
     def with_size(k: Column) -> Column:
         n, middle = F.size(values).cast("double"), (k - 1) / 2

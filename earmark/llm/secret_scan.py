@@ -7,13 +7,15 @@ of its length that look at least as random, and the Benjamini-Hochberg procedure
 per length. Short tokens, which ordinary words imitate more easily, thereby get the stricter limits.
 """
 
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from string import ascii_letters, ascii_uppercase, digits
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark.llm.columns import let, record, text_or_empty, with_fields
-from earmark.llm.randomness import battery
+from earmark.llm.randomness import battery, has_few_equal_pairs, most_equal_pairs
 from earmark.llm.spans import matches, redact, without_covered
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
@@ -27,10 +29,13 @@ LENGTH_BANDS = (16, 20, 28, 40)
 # One random string in a thousand deviates further. No token beyond it counts, however the decoys fare.
 MAX_DEVIATION = 20
 
-_TOKEN = f"[A-Za-z0-9+/_-]{{{LENGTH_BANDS[0]},}}+"
+# The JVM matches listed characters faster than ranges.
+_JOINING = f"[{ascii_letters}{digits}+/_-]"
+_TOKEN = f"{_JOINING}{{{LENGTH_BANDS[0]},}}+"
+_PLAIN_WORD = f"(?<!{_JOINING})[{ascii_uppercase}]?[a-z]++(?!{_JOINING})"
 # Deviations are compared in tenths, which makes their histogram small and exact.
 _GRADES_PER_UNIT = 10
-_DECOY_SOURCE_CHARS = 3 * LENGTH_BANDS[-1]
+_NOT_RANDOM = MAX_DEVIATION * _GRADES_PER_UNIT + 1
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
@@ -38,7 +43,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     The span of an assignment runs from its keyword to the end of its value. A token of kind ``random``
     is left out if it lies within a span of a known form. A null or empty text has no spans and is its
-    own ``redacted_text``. The corpus is read twice, and only its distinct tokens and decoys are shuffled.
+    own ``redacted_text``. The corpus is read three times, and only distinct tokens and counts are shuffled.
     """
     return mark_secrets(docs, randomness_limits(docs, false_discovery_rate))
 
@@ -46,25 +51,16 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 def randomness_limits(docs: DataFrame, false_discovery_rate: float = 0.01) -> dict[int, int]:
     """Per length band, the highest grade of deviation at which a token is taken for random.
 
-    A token counts once however often it occurs. A band gets no limit where the decoys are too few,
-    or look too random, for any discovery at that rate.
+    A token counts once however often it occurs, a decoy each time. A band gets no limit where it has no
+    tokens, or where the decoys are too few, or look too random, for any discovery at that rate.
     """
-    text = text_or_empty()
-    tokens = F.filter(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _could_be_key)
-    both = F.array(record(is_decoy=F.lit(False), values=tokens), record(is_decoy=F.lit(True), values=_decoys(text)))
-    strings = docs.select(F.inline(both)).select("is_decoy", F.explode("values").alias("value")).distinct()
-    graded = strings.select("is_decoy", _band(F.col("value")).alias("band"), _grade(F.col("value")).alias("grade"))
-    histogram = graded.groupBy("band", "grade").agg(
-        F.count_if("is_decoy").alias("decoys"), F.count_if(~F.col("is_decoy")).alias("tokens")
-    )
-
-    band = Window.partitionBy("band")
-    so_far = band.orderBy("grade")
-    p_value = (F.sum("decoys").over(so_far) + 1) / (F.sum("decoys").over(band) + 1)
-    share_found = F.try_divide(F.sum("tokens").over(so_far), F.sum("tokens").over(band))
-    passing = histogram.withColumn("passes", p_value <= false_discovery_rate * share_found).where("passes")
-    limits = passing.where(F.col("grade") <= MAX_DEVIATION * _GRADES_PER_UNIT).groupBy("band").agg(F.max("grade"))
-    return dict(limits.collect())
+    value = F.col("value")
+    found = F.filter(F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0), _could_be_key)
+    tokens = _histograms(docs.select(F.explode(found).alias("value")).distinct().select(_band(value), _grade(value)))
+    lengths = sorted(length for length, grades in tokens.items() if min(grades) < _NOT_RANDOM)
+    decoys = _histograms(_decoy_grades(docs, lengths)) if lengths else {}
+    limits = {length: _limit(tokens[length], grades, false_discovery_rate) for length, grades in decoys.items()}
+    return {length: limit for length, limit in limits.items() if limit is not None}
 
 
 def mark_secrets(docs: DataFrame, limits: Mapping[int, int]) -> DataFrame:
@@ -97,17 +93,56 @@ def _could_be_key(value: Column) -> Column:
     return ~value.rlike("^(?:[0-9+/_-]++|[A-Z]?[a-z+/_-]++|[A-Z+/_-]++)$")
 
 
-def _decoys(text: Column) -> Column:
-    """One identifier per length band, made of the words at a random place of the text, each with a capital."""
-    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - _DECOY_SOURCE_CHARS, F.lit(1))).cast("int")
-    stretch = F.substring(text, place + 1, _DECOY_SOURCE_CHARS)
-    words = F.regexp_extract_all(stretch, F.lit(r"(?<![\w+/-])[A-Z]?[a-z]++(?![\w+/-])"), 0)
+def _decoy_grades(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The length and the grade of every decoy.
+
+    Every word of every text starts one decoy of each length that the rest of its text can fill: the words
+    from there on, each with a capital, run together and cut to that length.
+    """
+    words = F.regexp_extract_all(text_or_empty(), F.lit(_PLAIN_WORD), 0)
+    joined = F.array_join(F.transform(words, lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1)), "")
+
+    def with_starts(codes: Column) -> Column:
+        positions = F.sequence(F.lit(0), F.size(codes))
+        return record(codes=codes, starts=F.filter(positions, lambda i: F.get(codes, i) < ord("a")))
+
+    def bounds(length: int) -> Column:
+        return record(length=F.lit(length), most_pairs=F.lit(most_equal_pairs(length, MAX_DEVIATION)))
+
+    def decoy_from(start: Column) -> Column:
+        """Inside a lambda, ``slice`` would copy the whole text for each decoy."""
+        return F.transform(F.sequence(start, start + F.col("length") - 1), lambda i: F.get("codes", i))
+
+    def graded(decoy: Column) -> Column:
+        """The battery is spared where it could only confirm the last grade."""
+        grade = let(F.array_join(F.transform(decoy, F.char), ""), _grade)
+        return F.when(has_few_equal_pairs(decoy, F.col("most_pairs")), grade).otherwise(_NOT_RANDOM)
+
+    def grade_from(start: Column) -> Column:
+        return let(decoy_from(start), graded)
+
+    texts = docs.select(F.inline(F.array(let(F.transform(F.split(joined, ""), F.ascii), with_starts))))
+    texts = texts.select("*", F.inline(F.array(*map(bounds, lengths))))
+    fitting = F.filter("starts", lambda start: start + F.col("length") <= F.size("codes"))
+    return texts.select("length", F.explode(F.transform(fitting, grade_from)))
+
+
+def _histograms(graded: DataFrame) -> dict[int, Counter]:
+    """Per length, how often each grade occurs. Every task counts its own rows before the shuffle."""
+    histograms = defaultdict(Counter)
+    for length, grade, count in graded.toDF("length", "grade").groupBy("length", "grade").count().collect():
+        histograms[length][grade] = count
+    return histograms
 
-    def prefixes(joined: Column) -> Column:
-        lengths = F.filter(F.lit(list(LENGTH_BANDS)), lambda length: length <= F.length(joined))
-        return F.transform(lengths, lambda length: F.left(joined, length))
 
-    return let(F.replace(F.initcap(F.array_join(words, " ")), F.lit(" ")), prefixes)
+def _limit(tokens: Counter, decoys: Counter, false_discovery_rate: float) -> int | None:
+    """The highest grade whose p-value is within the rate, times the share of the tokens that it would find."""
+    limit, found, imitated = None, 0, 0
+    for grade in sorted({*tokens, *decoys} - {_NOT_RANDOM}):
+        found, imitated = found + tokens[grade], imitated + decoys[grade]
+        if (imitated + 1) / (decoys.total() + 1) <= false_discovery_rate * found / tokens.total():
+            limit = grade
+    return limit
 
 
 def _band(value: Column) -> Column:
@@ -116,4 +151,4 @@ def _band(value: Column) -> Column:
 
 def _grade(value: Column) -> Column:
     """The deviation in tenths, with all beyond ``MAX_DEVIATION`` in one grade."""
-    return F.least(F.ceil(battery(value)["deviation"] * _GRADES_PER_UNIT), F.lit(MAX_DEVIATION * _GRADES_PER_UNIT + 1))
+    return F.least(F.ceil(battery(value)["deviation"] * _GRADES_PER_UNIT), F.lit(_NOT_RANDOM))

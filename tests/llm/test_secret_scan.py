@@ -1,6 +1,7 @@
 """All passwords and keys here are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,13 +9,29 @@ from pyspark.sql import functions as F
 
 from earmark.llm.queries import secrets_report
 from earmark.llm.randomness import ENCODINGS, battery
-from earmark.llm.secret_scan import find_secrets, randomness_limits
+from earmark.llm.secret_scan import _decoy_grades, _grade, find_secrets, randomness_limits
 from tests.llm import brute_force
-from tests.llm.samples import bag, documents, with_clashing_columns, write_corpus
+from tests.llm.samples import bag, documents, prose, with_clashing_columns, write_corpus
 
 FRAGMENTS = [*"Token API_key ſecret passwd =".split(), ": ", *"\"' ", "abc", "AKIA", "Z9" * 4, "0123456789ab", "😀"]
 
 
+def plain_words(seed: int, count: int) -> list[str]:
+    return [word for word in prose(seed, count).split() if word.isascii()]
+
+
+def keys_and_names(seed: int, words: list[str], length: int, n_keys: int, n_names: int) -> tuple[set[str], set[str]]:
+    """Made-up base 62 keys, and identifiers of the same length."""
+    draw = random.Random(seed)
+    keys = {"".join(draw.choices(ENCODINGS["base62"][1], k=length)) for _ in range(n_keys)}
+    return keys, {"".join(map(str.capitalize, draw.choices(words, k=length)))[:length] for _ in range(n_names)}
+
+
+def redacted_tokens(spark, texts: list[str], tokens: set[str]) -> set[str]:
+    found = find_secrets(documents(spark, enumerate([*texts, *sorted(tokens)])))
+    return {row.text for row in found.where("redacted_text = '[RANDOM]'").collect()}
+
+
 def test_known_forms_equal_their_plain_patterns(spark, sample_rows, tmp_path):
     draw = random.Random(1)
     rows = sample_rows + [(n, "".join(draw.choices(FRAGMENTS, k=draw.randint(1, 25)))) for n in range(5000, 6500)]
@@ -46,6 +63,23 @@ def test_bare_keys_are_found_and_identifiers_are_not(spark, sample_rows):
     assert randomness_limits(documents(spark, planted[:5])) == {}
 
 
+def test_the_same_keys_are_found_in_few_long_and_in_many_short_texts(spark):
+    words = plain_words(4, 12_000)
+    keys, names = keys_and_names(4, words, 40, n_keys=20, n_names=600)
+    for size in (len(words) // 2, 30):
+        texts = [" ".join(words[start : start + size]) for start in range(0, len(words), size)]
+        assert redacted_tokens(spark, texts, keys | names) == keys
+
+
+def test_every_run_of_words_is_a_decoy_with_the_grade_of_the_whole_battery(spark, sample_rows):
+    words = [word for _, text in sample_rows[:20] for word in text.split() if re.fullmatch("[A-Z]?[a-z]+", word)]
+    texts, lengths = [words[:900], words[900:940], words[900:940], words[:2], []], [16, 28, 40]
+    runs = ["".join(map(str.capitalize, text[start : start + 40])) for text in texts for start in range(len(text))]
+    decoys = [(length, run[:length]) for run in runs for length in lengths if len(run) >= length]
+    graded = bag(documents(spark, decoys).select("doc_id", _grade(F.col("text"))))
+    assert bag(_decoy_grades(documents(spark, enumerate(map(" ".join, texts))), lengths)) == graded
+
+
 def test_redaction_of_odd_rows(spark):
     cases = {
         'é token = "' + "0f" * 16 + '" end': 'é [ASSIGN]" end',
