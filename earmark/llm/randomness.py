@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earmark.llm.columns import let, record
 
 _BASE62 = digits + ascii_uppercase + ascii_lowercase
+_CLASSES = (digits, ascii_uppercase, ascii_lowercase, "+/_-")
 # The commonest letters come first, so that counting can stop early.
 _LETTERS = "etaoinshrdlcumwfgypbvkjxqz" + ascii_uppercase
 # A long holds the counts of this many letters, in so many bits each.
@@ -38,7 +39,9 @@ def battery(value: Column) -> Column:
     - ``runs``: how often the string crosses between the lower and the upper half of the alphabet;
     - ``serial``: the correlation of each character's value with the next one's.
 
-    ``deviation`` is the sum of their squares.
+    ``deviation`` is the sum of their squares. A short string repeats too few characters to tell much, so
+    ``classes`` adds a coarser test of uniformity: the plain chi-squared of its numbers of digits, capitals,
+    small letters and signs.
     """
     name = F.coalesce(*(F.when(value.rlike(f"^{pattern}$"), name) for name, (pattern, _) in ENCODINGS.items()))
     alphabets = F.create_map(*(F.lit(part) for name, (_, alphabet) in ENCODINGS.items() for part in (name, alphabet)))
@@ -53,13 +56,21 @@ def battery(value: Column) -> Column:
 
         def summarised(tests: Column) -> Column:
             fields = {test: tests[test] for test in ("uniformity", "runs", "serial")}
-            return record(encoding=encoding, **fields, deviation=sum(outcome * outcome for outcome in fields.values()))
+            deviation = sum(outcome * outcome for outcome in fields.values())
+            return record(encoding=encoding, **fields, deviation=deviation, classes=_classes(value, encoding))
 
         return let(let(alphabets[encoding], outcomes), summarised)
 
     return let(name, tested)
 
 
+def fewest_capitals(length: int, chi_squared: float) -> int | None:
+    """The capitals that so many letters need to keep their ``classes`` within that value, if any number does."""
+    expected = length * len(ascii_uppercase) / len(_BASE62)
+    outcomes = ((capitals**2 + (length - capitals) ** 2) / expected - length for capitals in range(length + 1))
+    return next((capitals for capitals, outcome in enumerate(outcomes) if outcome <= chi_squared + _ROUNDING), None)
+
+
 def most_equal_pairs(length: int, deviation: float) -> int:
     """With more pairs of equal characters, a base 62 string exceeds that deviation by its ``uniformity`` alone."""
     k = len(_BASE62)
@@ -82,6 +93,15 @@ def has_few_equal_pairs(codes: Column, most: Column, letters: str = _LETTERS) ->
     return let(most - counted, lambda left: (left >= 0) & has_few_equal_pairs(codes, left, letters[_COUNTERS:]))
 
 
+def _classes(value: Column, encoding: Column) -> Column:
+    def term(members: str) -> Column:
+        shares = {name: len({*members} & {*alphabet}) / len(alphabet) for name, (_, alphabet) in ENCODINGS.items()}
+        share = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))[encoding]
+        return F.coalesce(F.try_divide(F.pow(F.regexp_count(value, F.lit(f"[{members}]")), 2), share), F.lit(0.0))
+
+    return sum(map(term, _CLASSES)) / F.length(value) - F.length(value)
+
+
 def _outcomes(values: Column, alphabet_size: Column) -> Column:
     def with_size(k: Column) -> Column:
         n, middle = F.size(values).cast("double"), (k - 1) / 2

@@ -9,13 +9,14 @@ per length. Short tokens, which ordinary words imitate more easily, thereby get
 
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import count
 from string import ascii_letters, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark.llm.columns import let, record, text_or_empty, with_fields
-from earmark.llm.randomness import battery, has_few_equal_pairs, most_equal_pairs
+from earmark.llm.randomness import battery, fewest_capitals, has_few_equal_pairs, most_equal_pairs
 from earmark.llm.spans import matches, redact, without_covered
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
@@ -24,18 +25,20 @@ MIN_ASSIGNED_CHARS = 6
 KNOWN_FORMS = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 KINDS = (*KNOWN_FORMS, "random")
 
-# A token is judged against the decoys of the greatest of these lengths that it reaches.
-LENGTH_BANDS = (16, 20, 28, 40)
+MIN_TOKEN_CHARS = 16
 # One random string in a thousand deviates further. No token beyond it counts, however the decoys fare.
+# The same bound holds, apart, for the chi-squared of its character classes.
 MAX_DEVIATION = 20
+# From this length on, the lack of digits alone takes every possible decoy beyond that bound, so the p-value is 0.
+BEYOND_IMITATION = next(length for length in count(MIN_TOKEN_CHARS) if fewest_capitals(length, MAX_DEVIATION) is None)
 
 # The JVM matches listed characters faster than ranges.
 _JOINING = f"[{ascii_letters}{digits}+/_-]"
-_TOKEN = f"{_JOINING}{{{LENGTH_BANDS[0]},}}+"
+_TOKEN = f"{_JOINING}{{{MIN_TOKEN_CHARS},}}+"
 _PLAIN_WORD = f"(?<!{_JOINING})[{ascii_uppercase}]?[a-z]++(?!{_JOINING})"
 # Deviations are compared in tenths, which makes their histogram small and exact.
 _GRADES_PER_UNIT = 10
-_NOT_RANDOM = MAX_DEVIATION * _GRADES_PER_UNIT + 1
+_NOT_RANDOM = 2 * MAX_DEVIATION * _GRADES_PER_UNIT + 1
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
@@ -49,27 +52,30 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
 
 def randomness_limits(docs: DataFrame, false_discovery_rate: float = 0.01) -> dict[int, int]:
-    """Per length band, the highest grade of deviation at which a token is taken for random.
+    """Per token length, the highest grade of deviation at which a token is taken for random.
 
-    A token counts once however often it occurs, a decoy each time. A band gets no limit where it has no
+    A token counts once however often it occurs, a decoy each time. A length gets no limit where it has no
     tokens, or where the decoys are too few, or look too random, for any discovery at that rate.
+    The limit at ``BEYOND_IMITATION`` holds for all longer tokens too.
     """
     value = F.col("value")
     found = F.filter(F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0), _could_be_key)
-    tokens = _histograms(docs.select(F.explode(found).alias("value")).distinct().select(_band(value), _grade(value)))
-    lengths = sorted(length for length, grades in tokens.items() if min(grades) < _NOT_RANDOM)
+    tokens = _histograms(docs.select(F.explode(found).alias("value")).distinct().select(_length(value), _grade(value)))
+    lengths = sorted(n for n, grades in tokens.items() if n < BEYOND_IMITATION and min(grades) < _NOT_RANDOM)
     decoys = _histograms(_decoy_grades(docs, lengths)) if lengths else {}
     limits = {length: _limit(tokens[length], grades, false_discovery_rate) for length, grades in decoys.items()}
+    if BEYOND_IMITATION in tokens:
+        limits[BEYOND_IMITATION] = _NOT_RANDOM - 1
     return {length: limit for length, limit in limits.items() if limit is not None}
 
 
 def mark_secrets(docs: DataFrame, limits: Mapping[int, int]) -> DataFrame:
     """``find_secrets`` under limits that were found before, in one pass without a shuffle."""
     text = text_or_empty()
-    limit_of = F.create_map(*(F.lit(part) for band in LENGTH_BANDS for part in (band, limits.get(band, -1))))
+    limit_of = F.lit([limits.get(length, -1) for length in range(BEYOND_IMITATION + 1)])
     tests = {
         "assign": lambda value: F.length(F.regexp_extract(value, _ASSIGNMENT, 1)) >= MIN_ASSIGNED_CHARS,
-        "random": lambda value: _could_be_key(value) & (_grade(value) <= limit_of[_band(value)]),
+        "random": lambda value: _could_be_key(value) & (_grade(value) <= limit_of[_length(value)]),
     }
 
     def of_kind(kind: str, pattern: str) -> Column:
@@ -97,7 +103,8 @@ def _decoy_grades(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The length and the grade of every decoy.
 
     Every word of every text starts one decoy of each length that the rest of its text can fill: the words
-    from there on, each with a capital, run together and cut to that length.
+    from there on, each with a capital, run together and cut to that length. A decoy with too few words or
+    too many equal letters is spared the battery, which could only confirm the last grade.
     """
     words = F.regexp_extract_all(text_or_empty(), F.lit(_PLAIN_WORD), 0)
     joined = F.array_join(F.transform(words, lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1)), "")
@@ -107,19 +114,20 @@ def _decoy_grades(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
         return record(codes=codes, starts=F.filter(positions, lambda i: F.get(codes, i) < ord("a")))
 
     def bounds(length: int) -> Column:
-        return record(length=F.lit(length), most_pairs=F.lit(most_equal_pairs(length, MAX_DEVIATION)))
+        pairs, capitals = most_equal_pairs(length, MAX_DEVIATION), fewest_capitals(length, MAX_DEVIATION)
+        return record(length=F.lit(length), most_pairs=F.lit(pairs), fewest_words=F.lit(max(capitals, 1)))
 
     def decoy_from(start: Column) -> Column:
         """Inside a lambda, ``slice`` would copy the whole text for each decoy."""
         return F.transform(F.sequence(start, start + F.col("length") - 1), lambda i: F.get("codes", i))
 
     def graded(decoy: Column) -> Column:
-        """The battery is spared where it could only confirm the last grade."""
         grade = let(F.array_join(F.transform(decoy, F.char), ""), _grade)
         return F.when(has_few_equal_pairs(decoy, F.col("most_pairs")), grade).otherwise(_NOT_RANDOM)
 
-    def grade_from(start: Column) -> Column:
-        return let(decoy_from(start), graded)
+    def grade_from(start: Column, word: Column) -> Column:
+        has_words = F.get("starts", word + F.col("fewest_words") - 1) < start + F.col("length")
+        return F.when(has_words, let(decoy_from(start), graded)).otherwise(_NOT_RANDOM)
 
     texts = docs.select(F.inline(F.array(let(F.transform(F.split(joined, ""), F.ascii), with_starts))))
     texts = texts.select("*", F.inline(F.array(*map(bounds, lengths))))
@@ -130,8 +138,8 @@ def _decoy_grades(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
 def _histograms(graded: DataFrame) -> dict[int, Counter]:
     """Per length, how often each grade occurs. Every task counts its own rows before the shuffle."""
     histograms = defaultdict(Counter)
-    for length, grade, count in graded.toDF("length", "grade").groupBy("length", "grade").count().collect():
-        histograms[length][grade] = count
+    for length, grade, number in graded.toDF("length", "grade").groupBy("length", "grade").count().collect():
+        histograms[length][grade] = number
     return histograms
 
 
@@ -145,10 +153,15 @@ def _limit(tokens: Counter, decoys: Counter, false_discovery_rate: float) -> int
     return limit
 
 
-def _band(value: Column) -> Column:
-    return F.coalesce(*(F.when(F.length(value) >= length, length) for length in reversed(LENGTH_BANDS)))
+def _length(value: Column) -> Column:
+    return F.least(F.length(value), F.lit(BEYOND_IMITATION))
 
 
 def _grade(value: Column) -> Column:
-    """The deviation in tenths, with all beyond ``MAX_DEVIATION`` in one grade."""
-    return F.least(F.ceil(battery(value)["deviation"] * _GRADES_PER_UNIT), F.lit(_NOT_RANDOM))
+    """``deviation`` plus ``classes`` in tenths, with one last grade for all where either exceeds ``MAX_DEVIATION``."""
+
+    def graded(tests: Column) -> Column:
+        tenths = F.ceil((tests["deviation"] + tests["classes"]) * _GRADES_PER_UNIT)
+        return F.when(F.greatest(tests["deviation"], tests["classes"]) <= MAX_DEVIATION, tenths).otherwise(_NOT_RANDOM)
+
+    return let(battery(value), graded)

@@ -80,6 +80,23 @@ def test_every_run_of_words_is_a_decoy_with_the_grade_of_the_whole_battery(spark
     assert bag(_decoy_grades(documents(spark, enumerate(map(" ".join, texts))), lengths)) == graded
 
 
+def test_short_keys_are_found_against_decoys_of_their_own_length(spark, sample_rows):
+    texts = [text for _, text in sample_rows[:60]]
+    words = [word for text in texts for word in text.split() if re.fullmatch("[a-z]+", word)]
+    least_recall = {16: 0.5, 20: 0.75, 24: 0.9, 27: 0.9, 32: 0.95, 104: 0.98, 300: 0.98}
+    planted = {length: keys_and_names(length, words, length, n_keys=200, n_names=200) for length in least_recall}
+    found = redacted_tokens(spark, texts, {token for keys, names in planted.values() for token in keys | names})
+    for length, (keys, names) in planted.items():
+        assert len(found & keys) >= least_recall[length] * len(keys), length
+        assert len(found & names) <= 0.03 * len(found & keys), length
+
+
+def test_the_classes_are_those_of_the_encoding(spark):
+    expected = {"00000aaa": 0, "00000000": 4.8, "Ab" * 13: 5, "-_" + "0" * 10 + "Ab" * 26: 0, "+/": 62}
+    tested = documents(spark, enumerate(expected)).select("text", battery(F.col("text"))["classes"])
+    assert dict(tested.collect()) == pytest.approx(expected, abs=1e-9)
+
+
 def test_redaction_of_odd_rows(spark):
     cases = {
         'é token = "' + "0f" * 16 + '" end': 'é [ASSIGN]" end',
