@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 
 from earmark.llm.columns import let, record
 
-_BASE62 = digits + ascii_uppercase + ascii_lowercase
+BASE62 = digits + ascii_uppercase + ascii_lowercase
 _CLASSES = (digits, ascii_uppercase, ascii_lowercase, "+/_-")
-# The commonest letters come first, so that counting can stop early.
-_LETTERS = "etaoinshrdlcumwfgypbvkjxqz" + ascii_uppercase
-# A long holds the counts of this many letters, in so many bits each.
-_COUNTERS, _COUNTER_BITS = 9, 7
 _ROUNDING = 1e-9
 
 # Encodings as name: (pattern, alphabet), narrowest first. Letters of one case without any digit are a
@@ -25,8 +21,8 @@ ENCODINGS = {
     "base32": ("(?=.*[2-7])[2-7A-Z]+", "234567" + ascii_uppercase),
     "base36": ("(?=.*[0-9])[0-9a-z]+", digits + ascii_lowercase),
     "upper_base36": ("(?=.*[0-9])[0-9A-Z]+", digits + ascii_uppercase),
-    "base62": ("[0-9A-Za-z]+", _BASE62),
-    "base64": (".+", "+/" + _BASE62),
+    "base62": ("[0-9A-Za-z]+", BASE62),
+    "base64": (".+", "+/" + BASE62),
 }
 
 
@@ -56,8 +52,7 @@ def battery(value: Column) -> Column:
 
         def summarised(tests: Column) -> Column:
             fields = {test: tests[test] for test in ("uniformity", "runs", "serial")}
-            deviation = sum(outcome * outcome for outcome in fields.values())
-            return record(encoding=encoding, **fields, deviation=deviation, classes=_classes(value, encoding))
+            return record(encoding=encoding, **fields, deviation=_deviation(fields), classes=_classes(value, encoding))
 
         return let(let(alphabets[encoding], outcomes), summarised)
 
@@ -66,31 +61,19 @@ def battery(value: Column) -> Column:
 
 def fewest_capitals(length: int, chi_squared: float) -> int | None:
     """The capitals that so many letters need to keep their ``classes`` within that value, if any number does."""
-    expected = length * len(ascii_uppercase) / len(_BASE62)
+    expected = length * len(ascii_uppercase) / len(BASE62)
     outcomes = ((capitals**2 + (length - capitals) ** 2) / expected - length for capitals in range(length + 1))
     return next((capitals for capitals, outcome in enumerate(outcomes) if outcome <= chi_squared + _ROUNDING), None)
 
 
-def most_equal_pairs(length: int, deviation: float) -> int:
-    """With more pairs of equal characters, a base 62 string exceeds that deviation by its ``uniformity`` alone."""
-    k = len(_BASE62)
-    chi_squared = k - 1 + math.sqrt(deviation * 2 * (k - 1) * (length - 1) / length)
-    return math.floor(((chi_squared + length) * length / k - length) / 2 + _ROUNDING)
-
-
-def has_few_equal_pairs(codes: Column, most: Column, letters: str = _LETTERS) -> Column:
-    """Whether the ASCII codes of up to 127 letters hold no more than ``most`` pairs of equal ones."""
-    if not letters:
-        return F.lit(True)
-    shifts = {ord(letter): i * _COUNTER_BITS for i, letter in enumerate(letters[:_COUNTERS])}
-    steps = F.expr(f"array({', '.join(f'{1 << shifts[code] if code in shifts else 0}L' for code in range(128))})")
-
-    def pairs(packed: Column) -> Column:
-        counts = (F.shiftright(packed, shift).bitwiseAND(2**_COUNTER_BITS - 1) for shift in shifts.values())
-        return F.shiftright(sum(count * (count - 1) for count in counts), 1)
-
-    counted = F.aggregate(codes, F.lit(0).cast("long"), lambda packed, code: packed + steps[code], pairs)
-    return let(most - counted, lambda left: (left >= 0) & has_few_equal_pairs(codes, left, letters[_COUNTERS:]))
+def letter_battery(
+    length: Column, capitals: Column, pairs: Column, crossings: Column, covariance: Column
+) -> dict[str, Column]:
+    """The ``deviation`` and ``classes`` that ``battery`` gives a base 62 string without digits, from its counts."""
+    outcomes = _standardised(length.cast("double"), F.lit(float(len(BASE62))), pairs, crossings, covariance)
+    small, share = length - capitals, len(ascii_uppercase) / len(BASE62)
+    classes = (capitals * capitals / share + small * small / share) / length - length
+    return {"deviation": _deviation(outcomes), "classes": classes}
 
 
 def _classes(value: Column, encoding: Column) -> Column:
@@ -105,18 +88,28 @@ def _classes(value: Column, encoding: Column) -> Column:
 def _outcomes(values: Column, alphabet_size: Column) -> Column:
     def with_size(k: Column) -> Column:
         n, middle = F.size(values).cast("double"), (k - 1) / 2
-        chi_squared = k / n * (n + 2 * let(F.sort_array(values), _equal_pairs)) - n
+        pairs = let(F.sort_array(values), _equal_pairs)
         crossings = _sum_over_neighbours(values, lambda a, b: ((a < middle) != (b < middle)).cast("int"))
         covariance = _sum_over_neighbours(values, lambda a, b: (a - middle) * (b - middle))
-        return record(
-            uniformity=(chi_squared - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n),
-            runs=(2 * crossings - (n - 1)) / F.sqrt(n - 1),
-            serial=covariance / ((k * k - 1) / 12) / F.sqrt(n - 1),
-        )
+        return record(**_standardised(n, k, pairs, crossings, covariance))
 
     return let(alphabet_size.cast("double"), with_size)
 
 
+def _standardised(n: Column, k: Column, pairs: Column, crossings: Column, covariance: Column) -> dict[str, Column]:
+    """The three outcomes for ``n`` characters from an alphabet of ``k``."""
+    chi_squared = k / n * (n + 2 * pairs) - n
+    return {
+        "uniformity": (chi_squared - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n),
+        "runs": (2 * crossings - (n - 1)) / F.sqrt(n - 1),
+        "serial": covariance / ((k * k - 1) / 12) / F.sqrt(n - 1),
+    }
+
+
+def _deviation(outcomes: dict[str, Column]) -> Column:
+    return sum(outcome * outcome for outcome in outcomes.values())
+
+
 def _equal_pairs(ordered: Column) -> Column:
     """The number of pairs of equal elements in a sorted array."""
     positions = F.sequence(F.lit(0), F.size(ordered))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark.llm.columns import let, record, text_or_empty, with_fields
-from earmark.llm.randomness import battery, fewest_capitals, has_few_equal_pairs, most_equal_pairs
+from earmark.llm.letter_runs import run_counts
+from earmark.llm.randomness import battery, fewest_capitals, letter_battery
 from earmark.llm.spans import matches, redact, without_covered
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
@@ -103,36 +104,19 @@ def _decoy_grades(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The length and the grade of every decoy.
 
     Every word of every text starts one decoy of each length that the rest of its text can fill: the words
-    from there on, each with a capital, run together and cut to that length. A decoy with too few words or
-    too many equal letters is spared the battery, which could only confirm the last grade.
+    from there on, each with a capital, run together and cut to that length. A decoy with too few words
+    is spared the battery, which could only confirm the last grade.
     """
     words = F.regexp_extract_all(text_or_empty(), F.lit(_PLAIN_WORD), 0)
-    joined = F.array_join(F.transform(words, lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1)), "")
+    joined = F.array_join(F.transform(words, _capitalised), "")
+    counts = run_counts(docs, joined, {length: fewest_capitals(length, MAX_DEVIATION) for length in lengths})
+    tested = counts.withColumns(letter_battery(**{name: F.col(name) for name in counts.columns}))
+    return tested.select("length", _graded(F.col("deviation"), F.col("classes")).alias("grade"))
 
-    def with_starts(codes: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(codes))
-        return record(codes=codes, starts=F.filter(positions, lambda i: F.get(codes, i) < ord("a")))
 
-    def bounds(length: int) -> Column:
-        pairs, capitals = most_equal_pairs(length, MAX_DEVIATION), fewest_capitals(length, MAX_DEVIATION)
-        return record(length=F.lit(length), most_pairs=F.lit(pairs), fewest_words=F.lit(max(capitals, 1)))
-
-    def decoy_from(start: Column) -> Column:
-        """Inside a lambda, ``slice`` would copy the whole text for each decoy."""
-        return F.transform(F.sequence(start, start + F.col("length") - 1), lambda i: F.get("codes", i))
-
-    def graded(decoy: Column) -> Column:
-        grade = let(F.array_join(F.transform(decoy, F.char), ""), _grade)
-        return F.when(has_few_equal_pairs(decoy, F.col("most_pairs")), grade).otherwise(_NOT_RANDOM)
-
-    def grade_from(start: Column, word: Column) -> Column:
-        has_words = F.get("starts", word + F.col("fewest_words") - 1) < start + F.col("length")
-        return F.when(has_words, let(decoy_from(start), graded)).otherwise(_NOT_RANDOM)
-
-    texts = docs.select(F.inline(F.array(let(F.transform(F.split(joined, ""), F.ascii), with_starts))))
-    texts = texts.select("*", F.inline(F.array(*map(bounds, lengths))))
-    fitting = F.filter("starts", lambda start: start + F.col("length") <= F.size("codes"))
-    return texts.select("length", F.explode(F.transform(fitting, grade_from)))
+def _capitalised(word: Column) -> Column:
+    """For ASCII letters, which need none of the costly Unicode rules behind ``upper``."""
+    return F.overlay(word, F.char(F.ascii(word).bitwiseAND(~(ord("a") - ord("A")))), 1, 1)
 
 
 def _histograms(graded: DataFrame) -> dict[int, Counter]:
@@ -158,10 +142,10 @@ def _length(value: Column) -> Column:
 
 
 def _grade(value: Column) -> Column:
-    """``deviation`` plus ``classes`` in tenths, with one last grade for all where either exceeds ``MAX_DEVIATION``."""
+    return let(battery(value), lambda tests: _graded(tests["deviation"], tests["classes"]))
 
-    def graded(tests: Column) -> Column:
-        tenths = F.ceil((tests["deviation"] + tests["classes"]) * _GRADES_PER_UNIT)
-        return F.when(F.greatest(tests["deviation"], tests["classes"]) <= MAX_DEVIATION, tenths).otherwise(_NOT_RANDOM)
 
-    return let(battery(value), graded)
+def _graded(deviation: Column, classes: Column) -> Column:
+    """``deviation`` plus ``classes`` in tenths, with one last grade for all where either exceeds ``MAX_DEVIATION``."""
+    tenths = F.ceil((deviation + classes) * _GRADES_PER_UNIT)
+    return F.when((classes <= MAX_DEVIATION) & (deviation <= MAX_DEVIATION), tenths).otherwise(_NOT_RANDOM)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -80,6 +81,20 @@ def test_every_run_of_words_is_a_decoy_with_the_grade_of_the_whole_battery(spark
     assert bag(_decoy_grades(documents(spark, enumerate(map(" ".join, texts))), lengths)) == graded
 
 
+def test_decoys_are_graded_exactly_across_blocks_without_being_spelled_out(spark):
+    draw = random.Random(5)
+    # Made-up words of one to three letters, which run together into decoys that look random at any length.
+    words = ["".join(draw.choices(ascii_lowercase, k=draw.randint(1, 3))) for _ in range(250)]
+    lengths = [16, 62, 63, 64, 65, 104]
+    runs = ["".join(map(str.capitalize, words[start:])) for start in range(len(words))]
+    decoys = [(length, run[:length]) for run in runs for length in lengths if len(run) >= length]
+    graded = documents(spark, decoys).select("doc_id", _grade(F.col("text"))).collect()
+    assert {length for length, grade in graded if grade <= 400} == set(lengths)
+    counted = _decoy_grades(documents(spark, [(1, " ".join(words))]), lengths)
+    assert bag(counted) == bag(graded)
+    assert "sort_array" not in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_short_keys_are_found_against_decoys_of_their_own_length(spark, sample_rows):
     texts = [text for _, text in sample_rows[:60]]
     words = [word for text in texts for word in text.split() if re.fullmatch("[a-z]+", word)]
