@@ -5,6 +5,8 @@ commitment, and identical rows then merge into one whose sales are counted once
 show where that happens, and ``commitment_windows`` is the view that is free of it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,25 +59,38 @@ def attributed_sales(spark: SparkSession, source: str, scope: Scope = DEFAULT_SC
 
 
 def attribute(warehouse: Warehouse) -> DataFrame:
-    rows = lookup(attribute_without_supply(warehouse), material_supply(warehouse), "material")
-    return fill_gaps(rows).select(ATTRIBUTED_COLUMNS)
+    attributed = attribute_with(warehouse, lambda rows: lookup(rows, material_supply(warehouse), "material"))
+    return fill_gaps(attributed).select(ATTRIBUTED_COLUMNS)
 
 
-def attribute_without_supply(warehouse: Warehouse) -> DataFrame:
-    """``attributed_sales`` before its lookup by material, which a caller can then combine with its own.
+def attribute_with(warehouse: Warehouse, by_material: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``attributed_sales`` with the caller's own lookup by material, which sees the commitments and their customers.
 
     No repeated row is ever produced. Each input is reduced to its distinct rows and their number of
     copies. Joining those gives distinct rows, and the product of the copies is how often a plain join
     would repeat each.
+
+    Sales, stock and people are looked up for row numbers and keys alone. They meet the commitments in one
+    last shuffle by row number, so that no lookup carries the wide rows along.
     """
     scope = warehouse.scope
     parsed = _distinct_with_copies(parse(warehouse.table("commitments"), scope), "copies")
-    accounts = _with_sellers(_distinct_with_copies(customers(warehouse)), warehouse)
-    rows = _multiply_by(with_expectations(parsed, scope), accounts, ["sold_to"])
-    rows = materialize(with_match_level(rows, scope).withColumn("row", F.monotonically_increasing_id()), "commitments")
-    rows = with_sales(rows, attributable_lines(warehouse), unique_key="row")
+    accounts = in_new_stage(_distinct_with_copies(customers(warehouse)))
+    rows = _multiply_by(parsed, accounts, ["sold_to"])
+    rows = with_expectations(with_match_level(rows, scope), scope)
+    stored = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "commitments")
+
+    sales = with_sales(stored, attributable_lines(warehouse), unique_key="row")
+    partners = stored
     for keys, partner in _repeating_partners(warehouse):
-        rows = _multiply_by(rows, _distinct_with_copies(partner), keys)
+        partners = _multiply_by(partners, _distinct_with_copies(partner), keys)
+    own = [name for name in stored.columns if name not in ("row", "copies")]
+    rows = (
+        by_material(stored.drop("copies"))
+        .join(sales.drop(*own, "copies"), "row")
+        .join(lookup(stored, sellers(warehouse), "sold_to").drop(*own, "copies"), "row")
+        .join(in_new_stage(partners.drop(*own)), "row")
+    )
     return rows.withColumns(
         {
             "actual_sold_qty": (F.col("sold_qty") * F.col("copies")).cast(QUANTITY),

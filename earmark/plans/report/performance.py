@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earmark.functions.dates import STEPS_PER_MONTH, span_steps
 from earmark.functions.decimals import or_zero, quotient, value_at
 from earmark.operators.joins import in_new_stage, lookup
-from earmark.plans.report.enrichment import ATTRIBUTED_COLUMNS, attribute, attribute_without_supply, fill_gaps
+from earmark.plans.report.enrichment import ATTRIBUTED_COLUMNS, attribute, attribute_with, fill_gaps
 from earmark.plans.report.materials import classify_items, is_discontinued_early, latest_prices
 from earmark.plans.report.stock import excess_indicator, material_supply
 from earmark.scope import DEFAULT_SCOPE, Scope
@@ -94,8 +94,9 @@ def build_report(warehouse: Warehouse) -> DataFrame:
     """Price, item and supply are joined to each other first, so that the wide rows meet them in one shuffle."""
     materials = lookup(latest_prices(warehouse), classify_items(warehouse.table("item_master")), "material")
     materials = in_new_stage(fill_gaps(lookup(materials, material_supply(warehouse), "material")))
+    attributed = attribute_with(warehouse, lambda rows: _with_prices(rows, materials, warehouse.scope))
     return (
-        with_rank(with_value(fill_gaps(attribute_without_supply(warehouse)), materials, warehouse.scope))
+        with_rank(_with_costs(fill_gaps(attributed)))
         .withColumns({"report_date": F.lit(warehouse.scope.as_of), "excess_indicator": excess_indicator()})
         .select(REPORT_COLUMNS)
     )
@@ -106,14 +107,7 @@ def with_value(attributed: DataFrame, prices: DataFrame, scope: Scope) -> DataFr
 
     ``mi_cogs`` is the part of the held stock's cost that sales have recovered.
     """
-    sold_out = F.col("actual_sold_qty") > F.col("mi_qty")
-    return (
-        lookup(attributed, prices, "material", "inner", ~is_discontinued_early(scope))
-        .withColumns(
-            {"mi_cost": value_at("mi_qty", "standard_price"), "cogs": value_at("actual_sold_qty", "standard_price")}
-        )
-        .withColumn("mi_cogs", F.when(sold_out, F.col("mi_cost")).otherwise(F.col("cogs")))
-    )
+    return _with_costs(_with_prices(attributed, prices, scope))
 
 
 def with_rank(attributed: DataFrame) -> DataFrame:
@@ -135,6 +129,17 @@ def rank_or_unranked() -> Column:
     return F.coalesce("performance_rank", F.lit(UNRANKED))
 
 
+def _with_prices(commitments: DataFrame, prices: DataFrame, scope: Scope) -> DataFrame:
+    return lookup(commitments, prices, "material", "inner", ~is_discontinued_early(scope))
+
+
+def _with_costs(priced: DataFrame) -> DataFrame:
+    sold_out = F.col("actual_sold_qty") > F.col("mi_qty")
+    return priced.withColumns(
+        {"mi_cost": value_at("mi_qty", "standard_price"), "cogs": value_at("actual_sold_qty", "standard_price")}
+    ).withColumn("mi_cogs", F.when(sold_out, F.col("mi_cost")).otherwise(F.col("cogs")))
+
+
 def _keeps_pace(ordered: Column, months_active: Column) -> Column:
     """Whether the ordered share is at least the elapsed share of the time, compared without dividing."""
     length = span_steps(F.col("start_date"), F.col("end_date"))

@@ -101,6 +101,12 @@ def test_the_wide_report_rows_are_shuffled_once_by_material_and_never_by_account
     assert len(keys) <= 6 and keys.count(["material"]) == 1 and ["sold_to"] not in keys
 
 
+def test_the_lookups_of_sales_stock_and_people_do_not_carry_the_commitments(cluster_like, sample, beyond_size_limits):
+    report = commitment_report(cluster_like, sample)
+    report.collect()
+    assert sum("fixreq_comments_note" in str(plan.output()) for _, plan in shuffles(report)) == 2
+
+
 def test_review_lists_are_cut_before_the_shuffle(cluster_like, sample, explain):
     assert re.search(r"WindowGroupLimit .* 10, Partial", explain(analyst_review_list(cluster_like, sample), "simple"))
 
