@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.dates import utc_date
 from earmark.functions.decimals import total
+from earmark.operators.repeated_keys import RepeatedKeys
 from earmark.operators.versions import latest_rows
 from earmark.plans.report.sales import is_sale, sold_and_missed
 from earmark.scope import DEFAULT_SCOPE, Scope
@@ -14,6 +15,8 @@ from earmark.streaming.arrivals import for_each_batch, replay
 
 ALLOWED_LAG_DAYS = 14
 
+_LINE = ["s_ord_num", "s_ord_item"]
+
 
 def stream_order_line_versions(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Replay the order lines into a table that holds the current version of each."""
@@ -58,7 +61,9 @@ def keep_daily_plant_sales(warehouse: Warehouse, output: str) -> DataFrame:
 
 
 def _current_versions(lines: DataFrame) -> DataFrame:
-    return latest_rows(lines, ["s_ord_num", "s_ord_item"], "loaded_at")
+    """A line that comes only once is current as it is, and is neither sorted nor shuffled."""
+    single, contested = RepeatedKeys(lines.select(_LINE)).split(lines, *_LINE)
+    return single.unionByName(latest_rows(contested, _LINE, "loaded_at"))
 
 
 def _daily_totals(amounts: DataFrame) -> DataFrame:
