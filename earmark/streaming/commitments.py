@@ -68,8 +68,7 @@ def pair_early_orders(warehouse: Warehouse, output: str) -> DataFrame:
         new = stored.where(is_new)
         first, last = (value or 0 for value in new.agg(F.min("moment"), F.max("moment")).first())
         recent = stored.where(F.col("moment").between(first - _EARLY_MICROS, last + _EARLY_MICROS))
-        near = having_keys(recent, new.select(_KEY))
-        found = materialize(_pairs(new, near).union(_pairs(near.where(~is_new), new)).distinct(), "pairs")
+        found = materialize(_pairs(new, recent).union(_pairs(recent.where(~is_new), new)).distinct(), "pairs")
         pairs.merge(_unwritten(found, pairs), label)
 
     for_each_batch(promises.unionByName(lines, allowMissingColumns=True).dropna(subset=_KEY), output, apply)
@@ -77,14 +76,18 @@ def pair_early_orders(warehouse: Warehouse, output: str) -> DataFrame:
 
 
 def _pairs(with_promises: DataFrame, with_lines: DataFrame) -> DataFrame:
-    """Time is cut into slots of 30 days, so that a promise meets only the lines of its own slot and the next."""
+    """Time is cut into slots of 30 days, so that a promise meets only the lines of its own slot and the next.
+
+    Lines of an account that promised nothing for their material are dropped first.
+    """
     slot = F.floor(F.col("moment") / _EARLY_MICROS)
-    promises = with_promises.where("order_guid IS NOT NULL").select(
+    made = with_promises.where("order_guid IS NOT NULL")
+    promises = made.select(
         "order_guid", *_KEY, F.col("moment").alias("promised"), F.explode(F.array(slot, slot + 1)).alias("slot")
     )
-    lines = with_lines.where("order_guid IS NULL").drop("order_guid").withColumn("slot", slot)
+    lines = having_keys(with_lines.where("order_guid IS NULL").drop("order_guid"), made.select(_KEY))
     is_early = (F.col("moment") - F.col("promised")).between(0, _EARLY_MICROS)
-    return lookup(lines, promises, [*_KEY, "slot"], "inner", is_early).select(_PAIR)
+    return lookup(lines.withColumn("slot", slot), promises, [*_KEY, "slot"], "inner", is_early).select(_PAIR)
 
 
 def _unwritten(rows: DataFrame, table: GrowingTable) -> DataFrame:

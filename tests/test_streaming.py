@@ -15,6 +15,7 @@ from earmark.streaming.live import LIVE_JOBS, catch_up
 from tests.support.crashes import crash_before_commit
 from tests.support.results import pick, rows_of
 from tests.support.tables import commitment, line, price, write_rows
+from tests.support.usage import stages_of
 
 
 class Feed:
@@ -147,6 +148,14 @@ def test_a_key_that_turns_hot_in_a_later_batch_is_split(skew_sensitive, make_sou
     assert re.search(r"SortMergeJoin\(skew=true\).*slot.*Inner", plans[0])
 
 
+def test_lines_that_no_commitment_waits_for_are_shuffled_only_to_be_stored(feed, spark):
+    lines = [line(f"M{number}", 1) for number in range(5000)]
+    arrivals, pairs = {"commitments": [commitment("M7", loaded_at="2024-03-01")], "order_lines": lines}, []
+    stages = stages_of(spark, lambda: pairs.extend(feed("early_orders").deliver("material", **arrivals)))
+    assert pairs == [("M7",)]
+    assert sum(stage.rows_shuffled for stage in stages) < 1.1 * len(lines)
+
+
 def test_a_backlog_is_worked_off_in_batches_that_leave_no_scratch(spark, make_source, tmp_path):
     for number in range(3):
         write_rows(tmp_path / "commitments" / f"{number}.parquet", "commitments", [commitment(f"G{number}")])
