@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark.plans.windows.base import WINDOW_SOURCES, current_windows
+from earmark.session import setting
 from earmark.sources.files import Files
 from earmark.sources.schemas import SCHEMAS
 from earmark.sources.scratch import scratch_folder, short_lived_scratch
@@ -41,7 +42,9 @@ def replay(job: Job, warehouse: Warehouse, tables: Sequence[str], deliveries: in
     for name in tables:
         rows = warehouse.table(name)
         numbered = rows.withColumn("delivery", _delivery_number(rows, ARRIVAL_COLUMNS[name], deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}")
+        # With a writer to spare, a task fills all deliveries at once instead of sorting and spilling its rows.
+        with setting(warehouse.spark, "spark.sql.maxConcurrentOutputFileWriters", str(deliveries + 1)):
+            numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}")
         # With this empty file, even an empty table makes one batch.
         rows.where(F.lit(False)).write.parquet(f"{folder}/landing/{name}")
     for number in range(deliveries):
