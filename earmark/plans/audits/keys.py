@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.decimals import total
 from earmark.operators.joins import lookup
+from earmark.operators.repeated_keys import RepeatedKeys
 from earmark.plans.report.materials import newest_snapshot
 from earmark.scope import DEFAULT_SCOPE, Scope
 from earmark.sources.warehouse import Warehouse
@@ -44,7 +45,10 @@ def repeated_key_audit(spark: SparkSession, source: str, scope: Scope = DEFAULT_
             F.col("csg_desc").startswith(scope.seller_team_prefix)
         ),
     )
-    variants = [_variants(in_use.table(table), table, *key) for table, key in keys.items()]
+    keyed = [(in_use.table(table), _audited_key(table, *key)) for table, key in keys.items()]
+    all_keys = reduce(DataFrame.unionByName, (rows.select(key) for rows, key in keyed))
+    repeated = RepeatedKeys(all_keys.dropna(subset="key_value"))
+    variants = [_variants(rows, key, repeated) for rows, key in keyed]
     return (
         reduce(DataFrame.unionByName, variants)
         .groupBy("source_table", "key_value", "key_plant")
@@ -76,18 +80,18 @@ def orphan_key_audit(spark: SparkSession, source: str, scope: Scope = DEFAULT_SC
     )
 
 
-def _variants(rows: DataFrame, table: str, key: str, plant: str | None = None) -> DataFrame:
-    """One row for each distinct row of the table, with its key and its number of copies."""
-    return (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(
-            F.lit(table).alias("source_table"),
-            F.col(key).alias("key_value"),
-            (F.col(plant) if plant else F.lit("")).alias("key_plant"),
-            "copies",
-        )
-    )
+def _audited_key(table: str, key: str, plant: str | None = None) -> list[Column]:
+    return [
+        F.lit(table).alias("source_table"),
+        F.col(key).alias("key_value"),
+        (F.col(plant) if plant else F.lit("")).alias("key_plant"),
+    ]
+
+
+def _variants(rows: DataFrame, key: list[Column], repeated: RepeatedKeys) -> DataFrame:
+    """One row for each distinct row whose key may repeat, with that key and its number of copies."""
+    _, suspects = repeated.split(rows, *key)
+    return suspects.groupBy(rows.columns).agg(F.count("*").alias("copies")).select(*key, "copies")
 
 
 def _master_values(warehouse: Warehouse, table: str) -> DataFrame:
