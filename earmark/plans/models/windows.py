@@ -14,6 +14,7 @@ from earmark.plans.report.matching import ALL_LEVELS, MATERIAL_LEVEL, TRACK_LEVE
 from earmark.plans.report.sales import is_in_reported_years, sale_lines
 from earmark.plans.windows.base import stored_windows, with_quantities
 from earmark.scope import DEFAULT_SCOPE, Scope
+from earmark.session import shuffles_sized_for
 from earmark.sources.scratch import materialize
 from earmark.sources.warehouse import Warehouse
 
@@ -113,7 +114,8 @@ def _cases(warehouse: Warehouse) -> DataFrame:
         *(F.expr(f"max(if(period = '{period}', {total}, NULL)) AS {name}") for name, (period, total) in figures.items())
     )
     cases = windows.join(per_window, "order_guid").withColumn("is_training", F.col("end_date") < cut_off)
-    return materialize(cases, "cases")
+    with shuffles_sized_for(warehouse.spark, warehouse.table("order_lines").count() + periods.count()):
+        return materialize(cases, "cases")
 
 
 def _risk_features(scope: Scope) -> list[Column]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ROWS_PER_TASK = 250_000
+_SMALLEST_SPLIT = "16k"
+
 
 def build_session(app_name: str = "earmark", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
@@ -39,3 +43,20 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give the shuffles of a block one partition per ``ROWS_PER_TASK`` of that many rows, and one per core at least.
+
+    Spark would size them by their compressed bytes. Narrow, repetitive rows take many times that to sort.
+    For the same reason a join splits any partition that is far above the median, however few its bytes.
+    """
+    partitions = max(ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", _SMALLEST_SPLIT),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SMALLEST_SPLIT),
+    ):
+        yield

@@ -8,17 +8,21 @@ from math import log
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from earmark import Warehouse
 from earmark.functions.dates import month_start
 from earmark.plans.models.calibration import calibrate
 from earmark.plans.models.forecast import material_demand_forecast
 from earmark.plans.models.missed_sales import missed_sale_risk
 from earmark.plans.models.reasons import note_reason_suggestion
-from earmark.plans.models.windows import commitment_demand_estimate, zero_sales_risk
+from earmark.plans.models.windows import _cases, commitment_demand_estimate, zero_sales_risk
 from earmark.sources.schemas import SCHEMAS
+from earmark.sources.scratch import materialize
 from earmark.statements import statement
 from tests.support.results import by_key, pick, rows_of, run_sql, stated
 from tests.support.tables import commitment, line
+from tests.support.usage import stages_of
 
 AS_OF = date(2025, 6, 30)
 
@@ -196,3 +200,39 @@ def test_calibration_has_no_cliff_and_no_ceiling(spark):
     *fading, huge = (row.calibrated for row in calibrated.collect())
     assert fading == pytest.approx([10 / 2**size for size in range(13)], abs=0.006)
     assert huge == 5000
+
+
+@pytest.mark.parametrize("model", [zero_sales_risk, commitment_demand_estimate])
+def test_more_sales_make_more_tasks_rather_than_larger_ones(spark, make_source, monkeypatch, model):
+    monkeypatch.setattr("earmark.operators.ranges.MAX_BROADCAST_REACH", 10)
+    monkeypatch.setattr("earmark.operators.range_totals.MAX_BROADCAST_RANGES", 10)
+    monkeypatch.setattr("earmark.session.ROWS_PER_TASK", 1000)
+    source = make_source(
+        commitments=[commitment(f"M{number}") for number in range(200)],
+        order_lines=[line(f"M{number}", 1) for number in range(200)] * 100,
+    )
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    stages = stages_of(spark, lambda: model(spark, source).collect())
+    assert max(stage.rows_received for stage in stages) >= 20_000
+    assert max(stage.rows_received / stage.tasks for stage in stages) < 2500
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_a_best_seller_is_split_however_well_its_sales_compress(spark, make_source, monkeypatch):
+    plans = []
+
+    def recording(rows, purpose):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr("earmark.operators.ranges.MAX_BROADCAST_REACH", 10)
+    monkeypatch.setattr("earmark.operators.range_totals.MAX_BROADCAST_RANGES", 10)
+    monkeypatch.setattr("earmark.plans.models.windows.materialize", recording)
+    source = make_source(commitments=[commitment(f"M{number}") for number in range(40)], order_lines=[line("M", 1)])
+    warehouse = Warehouse(spark, source)
+    lines = warehouse.table("order_lines").withColumn("n", F.expr("explode(sequence(1, 90000))"))
+    lines = lines.withColumn("material", F.expr("'M' || if(n % 9 > 0, 0, 1 + n % 37)")).repartition(8)
+    cases = _cases(warehouse.with_tables(order_lines=materialize(lines, "test-input")))
+    assert {row.order_guid: row.line_count for row in cases.collect()}["M0"] == 80_000
+    assert plans[0].count("SortMergeJoin(skew=true)") == 2
