@@ -36,7 +36,8 @@ def lookup(
     The keys in the result are those of ``rows``, so ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hashed, key_hash = unused_name(rows, "_key_hash"), F.xxhash64(*keys)
+    # The hash travels with every shuffled row and does not compress, so only two of its bytes are kept.
+    hashed, key_hash = unused_name(rows, "_key_hash"), F.shiftrightunsigned(F.xxhash64(*keys), 48)
     other = {key: unused_name(rows, f"_other_{key}") for key in [hashed, *keys]}
     equals = "<=>" if nulls_match else "="
     conditions = [F.expr(" AND ".join(f"{key} {equals} {name}" for key, name in other.items()))]

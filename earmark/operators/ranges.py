@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earmark.operators.joins import lookup
+from earmark.operators.repeated_keys import mark_possible_keys
 
 DAY = "day"
 START = "start_date"
@@ -19,6 +20,9 @@ END = "end_date"
 # Up to this many ranges, their reach is broadcast. At 16 bytes of data each, that is under 200 MB in memory.
 MAX_BROADCAST_REACH = 3_000_000
 
+# Below this many times as many, their keys fill under a tenth of a bitmap, which is broadcast instead.
+_BITMAP_REACH_FACTOR = 4
+
 # A longer list of fingerprints would cost more to search than it saves, and lets all its events pass.
 MAX_LISTED_KEYS = 2048
 
@@ -49,15 +53,20 @@ def within_reach(events: DataFrame, ranges: DataFrame, keys: Sequence[str], *exp
     ``expand`` may be a generator that turns an event into several, and supplies all keys but the first.
 
     The test needs only a hash and two dates per key, so it can be broadcast long after the ranges
-    themselves have outgrown that. Beyond that size each event is shuffled once, unexpanded, by its first
-    key. There it meets short fingerprints of the keys that go with that one, and Spark splits a hot one.
+    themselves have outgrown that, and a bitmap of the keys alone for longer still. Beyond that size each
+    event is shuffled once, unexpanded, by its first key. There it meets short fingerprints of the keys
+    that go with that one, and Spark splits a hot one.
     """
     key_hash = F.xxhash64(*keys)
     dates = F.min(START).alias("_from"), F.max(END).alias("_to")
     is_in_time = F.expr(f"{DAY} BETWEEN _from AND _to")
-    if ranges.count() <= MAX_BROADCAST_REACH:
+    range_count = ranges.count()
+    if range_count <= MAX_BROADCAST_REACH:
         reach = F.broadcast(ranges.groupBy(key_hash.alias("_reached")).agg(*dates))
         return events.select("*", *expand).join(reach, (key_hash == F.col("_reached")) & is_in_time, "left_semi")
+    if range_count < MAX_BROADCAST_REACH * _BITMAP_REACH_FACTOR:
+        marked = mark_possible_keys(events.dropna(subset=DAY).select("*", *expand), ranges.select(*keys), "_reached")
+        return marked.where("_reached").drop("_reached")
 
     fingerprint = F.pmod(key_hash, F.lit(_FINGERPRINTS)).cast("short")
     known = F.collect_set(fingerprint)

@@ -32,6 +32,17 @@ class RepeatedKeys:
         return rows.join(self._words, is_marked, "left_anti"), rows.join(self._words, is_marked, "left_semi")
 
 
+def mark_possible_keys(rows: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
+    """Add ``mark``: true for every row that agrees with a row of ``keys`` on all its columns, and for some others.
+
+    The keys are broadcast as a bitmap. The more there are, the more other rows get marked; the bitmap does not grow.
+    """
+    word, bit = _place(F.xxhash64(*keys.columns))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    met = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return met.withColumn(mark, bit.bitwiseAND(F.col("_bits")).eqNullSafe(bit)).drop("_word", "_bits")
+
+
 def _place(key_hash: Column) -> tuple[Column, Column]:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
     return F.shiftrightunsigned(key_hash, 64 - WORD_INDEX_BITS), bit

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from earmark.functions.decimals import QUANTITY, or_zero
 from earmark.operators.joins import in_new_stage, lookup
-from earmark.plans.report.commitments import EXPECTATION_COLUMNS, parse, with_expectations
+from earmark.operators.repeated_keys import RepeatedKeys
+from earmark.plans.report.commitments import EXPECTATION_COLUMNS, NOTE, parse, with_expectations
 from earmark.plans.report.contacts import CONTACT_COLUMNS, analysts, requestor_name, requestors, sellers
 from earmark.plans.report.matching import customers, with_match_level, with_sales
 from earmark.plans.report.sales import attributable_lines
@@ -41,6 +42,8 @@ ENRICHED_COLUMNS = [
 ]
 ATTRIBUTED_COLUMNS = [*ENRICHED_COLUMNS, "actual_sold_qty", "invoice_count", "missed_sale_qty"]
 
+_FREE_TEXT = {NOTE, "reason_description", "sold_to_name", "track_code_name", "item_description", "item_description_fr"}
+
 
 def commitments_enriched(spark: SparkSession, source: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every commitment in scope with its people, plant, customer, stock, trailing demand and matching level."""
@@ -74,11 +77,11 @@ def attribute_with(warehouse: Warehouse, by_material: Callable[[DataFrame], Data
     last shuffle by row number, so that no lookup carries the wide rows along.
     """
     scope = warehouse.scope
-    parsed = _distinct_with_copies(parse(warehouse.table("commitments"), scope), "copies")
+    parsed = _distinct_commitments(parse(warehouse.table("commitments"), scope))
     accounts = in_new_stage(_distinct_with_copies(customers(warehouse)))
-    rows = _multiply_by(parsed, accounts, ["sold_to"])
-    rows = with_expectations(with_match_level(rows, scope), scope)
-    stored = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "commitments")
+    rows = with_match_level(_multiply_by(_free_text_last(parsed), accounts, ["sold_to"]), scope)
+    numbered = with_expectations(rows, scope).withColumn("row", F.monotonically_increasing_id())
+    stored = materialize(_free_text_last(numbered), "commitments", compression="zstd")
 
     sales = with_sales(stored, attributable_lines(warehouse), unique_key="row")
     partners = stored
@@ -86,7 +89,7 @@ def attribute_with(warehouse: Warehouse, by_material: Callable[[DataFrame], Data
         partners = _multiply_by(partners, _distinct_with_copies(partner), keys)
     own = [name for name in stored.columns if name not in ("row", "copies")]
     rows = (
-        by_material(stored.drop("copies"))
+        _free_text_last(by_material(stored.drop("copies")))
         .join(sales.drop(*own, "copies"), "row")
         .join(lookup(stored, sellers(warehouse), "sold_to").drop(*own, "copies"), "row")
         .join(in_new_stage(partners.drop(*own)), "row")
@@ -126,6 +129,18 @@ def _with_sellers(customer_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return named.join(assigned, "sold_to", "full")
 
 
+def _free_text_last(rows: DataFrame) -> DataFrame:
+    """A text of varying length shifts all values after it in a shuffled row, which then compresses worse."""
+    kinds = dict(rows.dtypes)
+    return rows.select(sorted(kinds, key=lambda name: (kinds[name] == "string", name in _FREE_TEXT, name == NOTE)))
+
+
+def _distinct_commitments(parsed: DataFrame) -> DataFrame:
+    """The distinct rows with their ``copies``. Only those that may share an ``order_guid`` are compared."""
+    single, others = RepeatedKeys(parsed.select("order_guid")).split(parsed, "order_guid")
+    return single.withColumn("copies", F.lit(1).cast("long")).unionByName(_distinct_with_copies(others, "copies"))
+
+
 def _distinct_with_copies(rows: DataFrame, count_as: str = "partner_copies") -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias(count_as))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.operators.joins import lookup
+from earmark.operators.repeated_keys import mark_possible_keys
 from earmark.plans.report.commitments import NOTE, in_scope
 from earmark.plans.report.materials import is_discontinued, is_soon_after_start, latest_prices
 from earmark.scope import DEFAULT_SCOPE, Scope
@@ -54,11 +55,12 @@ def errors_of_kind(warehouse: Warehouse, error: str) -> DataFrame:
 
 
 def build_error_report(warehouse: Warehouse) -> DataFrame:
-    """Every distinct finding, from one pass over the commitments."""
+    """Every distinct finding. Only the commitments that may have one are shuffled."""
     scope = warehouse.scope
     candidates = in_scope(warehouse.table("commitments"), scope, scope.reported_reasons + scope.unreported_reasons)
-    checked = lookup(candidates, _named_accounts(warehouse), "account_number")
-    checked = lookup(checked, _discontinuations(warehouse), "material", where=is_soon_after_start("valid_from", scope))
+    named, discontinued = _named_accounts(warehouse), _discontinuations(warehouse)
+    checked = lookup(_suspects(candidates, named, discontinued, scope), named, "account_number")
+    checked = lookup(checked, discontinued, "material", where=is_soon_after_start("valid_from", scope))
 
     account_error = F.when(F.col("account_number").isNull(), MISSING_ACCOUNT).when(
         F.col("is_named").isNull(), INVALID_ACCOUNT
@@ -76,6 +78,15 @@ def build_error_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _suspects(candidates: DataFrame, named: DataFrame, discontinued: DataFrame, scope: Scope) -> DataFrame:
+    """The commitments less most of those whose account and material are both in order."""
+    needs_account = F.col("reason_code").isin(*scope.account_reasons)
+    needed = candidates.where(needs_account).select("account_number").distinct()
+    marked = mark_possible_keys(candidates, needed.join(named, "account_number", "left_anti"), "_unnamed")
+    marked = mark_possible_keys(marked, discontinued.select("material"), "_discontinued")
+    return marked.where((needs_account & F.col("_unnamed")) | F.col("_discontinued")).select(candidates.columns)
+
+
 def _finding(error: Column, disco_date: Column) -> Column:
     return F.struct(error.alias("error"), disco_date.cast("date").alias("disco_date"))
 

@@ -30,7 +30,7 @@ class Publications:
         begun = self._files.glob(f"{self.output}/versions/*/publication=*")
         number = max((int(folder.rsplit("=", 1)[1]) for folder in begun), default=0) + 1
         for name, rows in tables.items():
-            rows.write.parquet(f"{self.output}/versions/{name}/publication={number}")
+            rows.write.parquet(f"{self.output}/versions/{name}/publication={number}", compression="zstd")
             script = f"{self.output}/views/{name}.sql"
             if not self._files.glob(script):
                 self._files.create_text(script, f"{self._definition(name, temporary=True)};\n")
