@@ -70,10 +70,17 @@ def range_totals(
     if not crowded_keys:
         totals = wanted.by_join(broadcast_if(is_small, usable), events)
     else:
-        crowded = broadcast_if(crowded_keys <= MAX_BROADCAST_RANGES, per_key.where(is_crowded).drop("count"))
+        keys_fit = crowded_keys <= MAX_BROADCAST_RANGES
+        crowded = broadcast_if(keys_fit, per_key.where(is_crowded).drop("count"))
+        if not is_small:
+            # Both ways read the events, which at this size may have taken a shuffle of their own to find.
+            events = materialize(events.select(*wanted.grain, *measures), "events", compression="zstd")
         many, their_events = (lookup(rows, crowded, keys, "left_semi") for rows in (usable, events.dropna(subset=DAY)))
         daily = materialize(their_events.groupBy(wanted.grain).agg(*sums(measures)), "daily-events")
         few = broadcast_if(is_small, lookup(usable, crowded, keys, "left_anti"))
+        if keys_fit and not is_small:
+            # A crowded key's events would all be sorted in one task of the join, only to match nothing.
+            events = lookup(events, crowded, keys, "left_anti")
         totals = wanted.by_join(few, events).unionByName(wanted.by_running_totals(many, daily))
 
     zero_filled = (f"coalesce({name}, 0) AS {name}" for name in wanted.names)

@@ -102,7 +102,6 @@ def _cases(warehouse: Warehouse) -> DataFrame:
         "attributable_quantity": F.when(is_attributable, F.col("cml_or_qty")),
         "attributable_lines": F.when(is_attributable, 1),
     }
-    totals = with_quantities(periods, sale_lines(warehouse), measures, per=["period"], levels=ALL_LEVELS)
     figures = {
         "demand_qty": ("during", "attributable_quantity"),
         "line_count": ("during", "attributable_lines"),
@@ -110,12 +109,14 @@ def _cases(warehouse: Warehouse) -> DataFrame:
         "earlier_lines": ("earlier", "all_lines"),
         "material_lines": ("material", "all_lines"),
     }
-    per_window = totals.groupBy("order_guid").agg(
-        *(F.expr(f"max(if(period = '{period}', {total}, NULL)) AS {name}") for name, (period, total) in figures.items())
-    )
-    cases = windows.join(per_window, "order_guid").withColumn("is_training", F.col("end_date") < cut_off)
+    by_period = [
+        F.expr(f"max(if(period = '{period}', {total}, NULL)) AS {name}") for name, (period, total) in figures.items()
+    ]
     with shuffles_sized_for(warehouse.spark, warehouse.table("order_lines").count() + periods.count()):
-        return materialize(cases, "cases")
+        # Where keys are crowded, this call already shuffles the order lines.
+        totals = with_quantities(periods, sale_lines(warehouse), measures, per=["period"], levels=ALL_LEVELS)
+        cases = windows.join(totals.groupBy("order_guid").agg(*by_period), "order_guid")
+        return materialize(cases.withColumn("is_training", F.col("end_date") < cut_off), "cases")
 
 
 def _risk_features(scope: Scope) -> list[Column]:

@@ -50,12 +50,13 @@ def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
     """Give the shuffles of a block one partition per ``ROWS_PER_TASK`` of that many rows, and one per core at least.
 
     Spark would size them by their compressed bytes. Narrow, repetitive rows take many times that to sort.
-    For the same reason a join splits any partition that is far above the median, however few its bytes.
+    For the same reason a join splits any partition of over twice the median, however few its bytes.
     """
     partitions = max(ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     with (
         setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", _SMALLEST_SPLIT),
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SMALLEST_SPLIT),
     ):
