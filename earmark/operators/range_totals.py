@@ -40,10 +40,10 @@ class DistinctCount:
     unless: str | None = None
 
     def aggregate(self) -> Column:
-        count = F.count_distinct(self.item)
+        """The count over one range's events. With ``unless``, these must have been reduced to one per item."""
         if self.unless:
-            count -= F.count_distinct(F.when(F.col(self.unless), F.col(self.item)))
-        return count.alias(self.name)
+            return F.count(F.when(~F.col(self.unless).eqNullSafe(True), F.col(self.item))).alias(self.name)
+        return F.count_distinct(self.item).alias(self.name)
 
 
 def range_totals(
@@ -113,11 +113,12 @@ class _Totals:
     def by_join(self, ranges: DataFrame, events: DataFrame) -> DataFrame:
         inside = F.expr(f"{DAY} BETWEEN {START} AND {END}")
         counts = [self.distinct.aggregate()] if self.distinct else []
-        return (
-            lookup(events.select(*self.grain, *self.measures), ranges, self.keys, "inner", inside)
-            .groupBy(*self.range_id)
-            .agg(*sums(self.measures), *counts, F.max(DAY).alias(LAST_DAY))
-        )
+        matches = lookup(events.select(*self.grain, *self.measures), ranges, self.keys, "inner", inside)
+        if self.distinct and self.distinct.unless:
+            # A difference of two distinct counts would shuffle the matches once for each.
+            greatest = (F.max(name).alias(name) for name in (DAY, self.distinct.unless))
+            matches = matches.groupBy(*self.range_id, self.distinct.item).agg(*sums(self.measures), *greatest)
+        return matches.groupBy(*self.range_id).agg(*sums(self.measures), *counts, F.max(DAY).alias(LAST_DAY))
 
     def by_running_totals(self, ranges: DataFrame, daily: DataFrame) -> DataFrame:
         """A sum over a range is the running total at its end, less the one before its start.

@@ -44,7 +44,7 @@ def replay(job: Job, warehouse: Warehouse, tables: Sequence[str], deliveries: in
         numbered = rows.withColumn("delivery", _delivery_number(rows, ARRIVAL_COLUMNS[name], deliveries))
         # With a writer to spare, a task fills all deliveries at once instead of sorting and spilling its rows.
         with setting(warehouse.spark, "spark.sql.maxConcurrentOutputFileWriters", str(deliveries + 1)):
-            numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}")
+            numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting/{name}", compression="zstd")
         # With this empty file, even an empty table makes one batch.
         rows.where(F.lit(False)).write.parquet(f"{folder}/landing/{name}")
     for number in range(deliveries):

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.decimals import total
-from earmark.operators.joins import having_keys
 from earmark.operators.range_totals import LAST_DAY, DistinctCount, range_totals
 from earmark.operators.ranges import DAY
+from earmark.operators.repeated_keys import mark_possible_keys
 from earmark.plans.report.matching import MATCH_KEY, sales_in_reach
 from earmark.plans.report.sales import attributable_lines, sold_and_missed
 from earmark.scope import DEFAULT_SCOPE, Scope
@@ -44,8 +44,11 @@ def keep_window_sales(warehouse: Warehouse, output: str) -> DataFrame:
 
 
 def _gains(windows: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
-    """What a batch adds to each window. An order is new to a window unless one of its earlier days is inside."""
-    earlier = having_keys(old.select(*_ORDER, DAY), new.select(_ORDER)).withColumn("was_counted", F.lit(True))
+    """What a batch adds to each window. An order is new to a window unless one of its earlier days is inside.
+
+    The earlier days of an order that is not in the batch change no total, so it does no harm that some get through.
+    """
+    earlier = mark_possible_keys(old.select(*_ORDER, DAY), new.select(_ORDER), "was_counted").where("was_counted")
     events = new.unionByName(earlier, allowMissingColumns=True)
     orders = DistinctCount("s_ord_num", "order_count", unless="was_counted")
     gains = range_totals(windows, ["order_guid"], events, MATCH_KEY, ["sold_qty", "missed_qty"], orders)
